@@ -12,9 +12,8 @@ def wide_payout_ratio(payout: str = "settle", stake: str = "valid_bet_amount") -
     Spark rounds a decimal quotient itself, and rounding that again would turn 1.99999499999 into 2.00000
     and raise a false alert. So the quotient is cut off after six places, which is exact, and then rounded.
     """
-    millionths = f"({payout} * 1000000)"
-    whole_millionths = f"try_divide({millionths} - try_mod({millionths}, {stake}), {stake})"
-    return F.expr(f"CAST({whole_millionths} * 0.000001 AS DECIMAL(37,5))")
+    cut_off = f"try_divide({payout} - try_mod({payout}, {stake} * 0.000001), {stake})"
+    return F.expr(f"CAST({cut_off} AS DECIMAL(34,5))")
 
 
 def payout_ratio(payout: str = "settle", stake: str = "valid_bet_amount") -> Column:

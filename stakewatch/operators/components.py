@@ -19,16 +19,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the two-column ``edges`` with the smallest node of its component as ``root``."""
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
-    stars = materialize(_contract_locally(oriented))
+    stars = materialize(_merge_locally(oriented))
     while not _is_star_forest(stars):
         stars = materialize(_small_star(materialize(_large_star(stars))))
     return stars.union(stars.select("root", "root")).distinct()
 
 
-def _contract_locally(edges: DataFrame) -> DataFrame:
+def _merge_locally(edges: DataFrame) -> DataFrame:
     """Replace each Arrow batch of edges by its own stars, which saves iterations and needs no shuffle."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def find(parents: dict, node: object) -> object:
             while (parent := parents.get(node, node)) != node:
                 parents[node] = parents.get(parent, parent)
@@ -44,7 +44,7 @@ def _contract_locally(edges: DataFrame) -> DataFrame:
             nodes = list(parents)
             yield pa.record_batch([nodes, [find(parents, node) for node in nodes]], schema=batch.schema)
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(to_stars, edges.schema)
 
 
 def _with_lowest_root(edges: DataFrame, key: str) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.horizons import DAY, MONTH
 from stakewatch.operators.history import History, running_max, running_sum
+from stakewatch.operators.joins import join_stored
 from stakewatch.operators.ledger import ARRIVAL_ORDER, CANCELED, CORRECTED, MEASURES, SETTLED
-from stakewatch.operators.since_withdrawal import since_withdrawal
-from stakewatch.operators.skew import join_one
+from stakewatch.operators.since_withdrawal import is_from_reset_on, last_resets
 from stakewatch.operators.totals import sum_where, sums
 from stakewatch.operators.withdrawals import BET, RESET_DELTAS, RESET_MEASURES, find_resets
 from stakewatch.schemas import AMOUNT, TOTAL
+from stakewatch.scratch import materialize
 
 
 def reconcile_horizons(entries: DataFrame) -> DataFrame:
@@ -59,12 +60,12 @@ def find_unmatched_cancellations(entries: DataFrame) -> DataFrame:
     No pairs are formed. Count cancellations minus settlements in arrival order: a cancellation is unmatched
     exactly when it lifts that balance to a new positive peak.
     """
-    cancels = F.col("event_type") == CANCELED
+    alike, cancels = ["username", *MEASURES], F.col("event_type") == CANCELED
     candidates = entries.where(F.col("event_type").isin(SETTLED, CANCELED)).withColumns(
         {"settle": F.coalesce("settle", F.lit(0)).cast(AMOUNT), "step": F.when(cancels, 1).otherwise(-1)}
     )
     return (
-        History.of(candidates, ["username", *MEASURES], ARRIVAL_ORDER)
+        History.of(candidates.select(*alike, *ARRIVAL_ORDER, "step"), alike, ARRIVAL_ORDER)
         .accumulate(balance=running_sum("step"))
         .where("step > 0 AND balance > 0")
         .accumulate(peak=running_max("balance", before=True))
@@ -75,20 +76,17 @@ def find_unmatched_cancellations(entries: DataFrame) -> DataFrame:
 
 def compare_withdrawal_cuts(timeline: DataFrame) -> DataFrame:
     """Members whose since-withdrawal totals would differ if bets were cut by settlement time."""
-    is_timed_bet = (F.col("kind") == BET) & F.isnotnull("settle_time")
-    # A bet that resets never counts. Adding its negative is cheaper than marking every bet.
-    reversals = find_resets(timeline).withColumns({delta: -F.col(delta) for delta in RESET_DELTAS})
-    newest = timeline.where(F.isnotnull("reset_ts")).groupBy("username").agg(F.max("reset_ts").alias("cutoff"))
-    by_time = (
-        join_one(timeline.unionByName(reversals).where(is_timed_bet), newest, ["username"])
-        .where("settle_time > cutoff")
-        .groupBy("username")
-        .agg(*(F.sum(f"delta_{measure}").alias(f"by_time_{measure}") for measure in RESET_MEASURES))
-    )
-    by_arrival = since_withdrawal(timeline).where(F.isnotnull("last_withdraw"))
-    filled = [F.coalesce(name, F.lit(0)).cast(TOTAL).alias(name) for name in by_time.drop("username").columns]
+    candidates = materialize(timeline.where("reset_ts IS NOT NULL"))
+    # A bet that resets counts in neither total. Adding its negative is cheaper than marking every bet.
+    resetting_bets = find_resets(candidates).where(F.col("kind") == BET)
+    rows = timeline.unionByName(resetting_bets.withColumns({delta: -F.col(delta) for delta in RESET_DELTAS}))
+    settled_later = F.expr("settle_time > last_withdraw")
     return (
-        by_arrival.join(by_time, "username", "left")
-        .select("username", "last_withdraw", *RESET_MEASURES, *filled)
+        join_stored(rows, materialize(last_resets(candidates)), ["username"])
+        .groupBy("username", "last_withdraw")
+        .agg(
+            *(sum_where(is_from_reset_on(), measure).alias(measure) for measure in RESET_MEASURES),
+            *(sum_where(settled_later, measure).alias(f"by_time_{measure}") for measure in RESET_MEASURES),
+        )
         .where("valid_bet_amount <> by_time_valid_bet_amount OR settle <> by_time_settle")
     )

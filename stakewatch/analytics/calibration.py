@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
 from stakewatch.functions.horizons import DAY
-from stakewatch.functions.ratio import wide_payout_ratio
+from stakewatch.functions.ratio import UNITS_PER_RATIO, wide_payout_ratio
 from stakewatch.functions.search import count_at_or_below, rows_literal
 from stakewatch.operators.totals import period_totals
 from stakewatch.schemas import DATE, LONG, schema
-from stakewatch.sinks.folders import materialize, scratch_folder
+from stakewatch.scratch import materialize, scratch_folder
 
-_UNITS_PER_RATIO = 100_000
 # Squares of whole ratios would overflow a decimal, so they are summed as a high and a low half.
 _HALF = 10**12
 _BOUNDS = schema(month=DATE, lowest=DecimalType(38, 0), highest=DecimalType(38, 0))
@@ -72,7 +71,7 @@ def calibrate(entries: DataFrame, deviations: int = 3) -> DataFrame:
 
 
 def _ratio_histogram(entries: DataFrame) -> DataFrame:
-    units = (wide_payout_ratio() * _UNITS_PER_RATIO).cast("decimal(38,0)").alias("units")
+    units = (wide_payout_ratio() * UNITS_PER_RATIO).cast("decimal(38,0)").alias("units")
     days = period_totals(entries, DAY).where("valid_bet_amount > 0")
     return days.groupBy(F.trunc("period_start", "month").alias("month"), units).agg(F.count("*").alias("weight"))
 
@@ -96,12 +95,12 @@ def _moments(histogram: DataFrame) -> dict[date, _Moments]:
 
 
 def _suggestion(month: date, ratio_count: int, kept: _Moments, deviations: int) -> Row:
-    scale = kept.count * _UNITS_PER_RATIO
+    scale = kept.count * UNITS_PER_RATIO
     return Row(
         period_start=month,
         ratio_count=ratio_count,
         kept_count=kept.count,
         mean_ratio=kept.total / scale,
         stddev_ratio=math.sqrt(kept.spread) / scale,
-        suggested_reward_bet=kept.bounds(deviations)[1] // _UNITS_PER_RATIO + 1,
+        suggested_reward_bet=kept.bounds(deviations)[1] // UNITS_PER_RATIO + 1,
     )

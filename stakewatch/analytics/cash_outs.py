@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.functions.clock import epoch_micros
+from stakewatch.functions.clock import epoch_micros, in_micros
 from stakewatch.operators.history import History, Running, running_count, running_max
 
 # Rows of one instant sort in this order, so that a look-back includes both of its ends.
@@ -22,7 +22,7 @@ def withdrawals_following(
     blocks as long as the look-back, so that each look-back is the tail of one block plus the head of the
     next. Running aggregates in both directions give the two parts.
     """
-    span = look_back // timedelta(microseconds=1)
+    span = in_micros(look_back)
     micros = epoch_micros(F.col("record_ts"))
     ends = F.array(
         F.struct((micros - span).alias("micros"), F.lit(_OPENS).alias("role")),

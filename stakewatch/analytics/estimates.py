@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import business_date, business_time, micros_between
 from stakewatch.functions.horizons import DAY
-from stakewatch.functions.ratio import payout_ratio
+from stakewatch.functions.ratio import UNITS_PER_RATIO, wide_payout_ratio
 from stakewatch.operators.ledger import MONEY_EVENT_TYPES
 from stakewatch.operators.totals import period_totals
+from stakewatch.schemas import RATIO
 
 PERCENTILES = (50, 90, 95, 99)
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misses a quantile's rank by less than 0.02% of the values, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 16_384
+_LARGEST_LONG = 2**63 - 1
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A frequency is then off by less than 0.05% of all rows.
@@ -45,7 +47,9 @@ def ratio_quantiles(entries: DataFrame, percentiles: Sequence[int] = PERCENTILES
     """Each month's percentiles of its members' daily payout ratios."""
     days = period_totals(entries, DAY).where("valid_bet_amount <> 0")
     month = F.trunc("period_start", "month").alias("period_start")
-    return _quantiles(days.select(month, payout_ratio().alias("payout_ratio")), "ratio_count", percentiles)
+    units = F.least(F.greatest(wide_payout_ratio() * UNITS_PER_RATIO, F.lit(-_LARGEST_LONG)), F.lit(_LARGEST_LONG))
+    quantiles = _quantiles(days.select(month, units.cast("long").alias("payout_ratio")), "ratio_count", percentiles)
+    return quantiles.withColumn("payout_ratio", F.expr("payout_ratio * 0.00001").cast(RATIO))
 
 
 def lateness_quantiles(bets: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -70,9 +74,13 @@ def heavy_members(bets: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def _quantiles(values: DataFrame, count_name: str, percentiles: Sequence[int]) -> DataFrame:
-    """One row per percentile of the second column, for each value of the first."""
+    """One row per percentile of the second column, for each value of the first.
+
+    The values are whole numbers and come back unchanged; ``percentile_approx`` would round them to doubles.
+    """
     group, value = values.columns
-    estimates = F.percentile_approx(value, [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
+    estimates = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE), ranks)
     return (
         values.groupBy(group)
         .agg(F.count("*").alias(count_name), estimates.alias("estimates"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.horizons import DAY
 from stakewatch.operators.components import connected_components
+from stakewatch.operators.joins import join_one
 from stakewatch.operators.ledger import SETTLED
-from stakewatch.operators.skew import join_one
-from stakewatch.sinks.folders import materialize
+from stakewatch.scratch import materialize
 
 _PAIR = ["one", "other"]
 _COHORT_PAIR = ["one_cohort", "other_cohort"]

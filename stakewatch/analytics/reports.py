@@ -81,7 +81,7 @@ def risk_profiles(bets: DataFrame, withdrawals: DataFrame, as_of: date, threshol
     for prefix in (*alerting, "since"):
         stake, payout = f"{prefix}_stake", f"{prefix}_payout"
         columns += [stake, payout, payout_ratio(payout, stake).alias(f"{prefix}_ratio")]
-    breaches = sum(in_breach(F.lit(threshold), f"{name}_payout", f"{name}_stake").cast("int") for name in alerting)
+    breaches = sum(in_breach(threshold, f"{name}_payout", f"{name}_stake").cast("int") for name in alerting)
     return members.select(
         "username", *columns, "last_withdraw", F.lit(threshold).alias("reward_bet"), breaches.alias("breach_count")
     )

@@ -18,6 +18,11 @@ def time_literal(value: datetime | date) -> Column:
     return F.lit(value.isoformat()).cast(TIME)
 
 
+def arrived_before(instant: datetime) -> Column:
+    """Whether a row was received before a UTC time."""
+    return F.col("record_ts") < time_literal(instant)
+
+
 def business_time(utc: Column) -> Column:
     """The business wall-clock time of a UTC time."""
     return utc + F.expr(f"INTERVAL {BUSINESS_OFFSET_HOURS} HOURS")
@@ -61,6 +66,11 @@ def from_instant(instant: Column) -> Column:
     return time_literal(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
 
 
+def in_micros(duration: timedelta) -> int:
+    """A duration in whole microseconds."""
+    return duration // timedelta(microseconds=1)
+
+
 def interval_text(duration: timedelta) -> str:
     """A duration in the form that Spark's windows and watermarks take."""
-    return f"{duration // timedelta(microseconds=1)} microseconds"
+    return f"{in_micros(duration)} microseconds"

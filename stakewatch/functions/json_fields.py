@@ -1,55 +1,47 @@
 """Strict, exact reading of the top-level fields of a JSON object, with built-in expressions only.
 
 On its own ``from_json`` is too forgiving for money. It ignores text after the object, reads ``7`` and
-``"7"`` alike, and can pass a number through a double. So one regular expression first tags every scalar:
-the string ``"abc"`` becomes ``":abc"`` and the number ``1.50`` becomes ``"1.50:"``. After parsing, such a
-token still shows both its kind and its original spelling.
+``"7"`` alike, and accepts ``"1,000"`` as an amount. So a value takes one of two routes:
+
+- Nearly all are *plain*: flat objects whose known fields are spelt in the usual way. One regular expression
+  recognises those, and ``from_json`` can be trusted with them.
+- In any other, every scalar is first *tagged*: the string ``"abc"`` becomes ``":abc"`` and the number ``1.50``
+  becomes ``"1.50:"``. After parsing, such a token still shows both its kind and its original spelling. This is
+  twice the work.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from stakewatch.functions.once import evaluate_once
+from stakewatch.schemas import AMOUNT, INT, TEXT, TIME, schema
 
-from stakewatch.schemas import AMOUNT, TIME
+NOT_OBJECT = "not_object"
+BAD_FIELD = "bad_field"
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
 _NUMBER = _INTEGER + r"(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_SHORT_DECIMAL = r"-?(?:0|[1-9]\d{0,13}+)(?:\.\d{1,4}+)?+"
 _TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?"
-_STRING_OR_NUMBER = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|(:)[ \t\n\r]*+({_NUMBER})'
+_STRING_OR_NUMBER = rf'(?s)"({_CHARACTERS})"?|(:)[ \t\n\r]*+({_NUMBER})'
 _TAGGED = '$2"$3:$1"'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
+    "columnNameOfCorruptRecord": "problem",
 }
 
 
-def object_tokens(value: Column, names: Iterable[str]) -> Column:
-    """A struct with one token per named field; null unless ``value`` is exactly one UTF-8 JSON object."""
-    names = list(names)
-    tagged = F.regexp_replace(F.try_validate_utf8(value.cast("string")), _STRING_OR_NUMBER, _TAGGED)
-    # The end marker exposes trailing text. Its key has no tag, so no message can imitate it.
-    document = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":true}]}'))
-    fields = "".join(f"`:{name}` STRING, " for name in names)
-    parsed = F.from_json(document, f"items ARRAY<STRUCT<{fields}end BOOLEAN>>, error STRING", _STRICT)
-
-    def only_item(result: Column) -> Column:
-        first, second = F.get(result["items"], 0), F.get(result["items"], 1)
-        is_whole = result["error"].isNull() & first.isNotNull() & second["end"]
-        return F.when(is_whole, F.struct(*(first[f":{name}"].alias(name) for name in names)))
-
-    # Passing the result through a lambda parses the text once, however often the result is used.
-    return F.transform(F.array(parsed), only_item)[0]
-
-
-def as_text(token: Column) -> Column:
-    """A JSON string with its escapes resolved; null for any other kind."""
+def _text_of(token: Column) -> Column:
     return F.when(token.startswith(":"), F.substr(token, F.lit(2)))
 
 
-def as_amount(token: Column) -> Column:
-    """A bare or quoted number rounded to four places; null if it is neither or does not fit."""
+def _amount_of(token: Column) -> Column:
     digits = F.btrim(token, F.lit(":"))
     # Rescaling a decimal such as 1e-99999999 would take minutes, so vanishing values are settled first.
     vanishes = F.abs(digits.try_cast("double")) < 1e-5
@@ -57,11 +49,71 @@ def as_amount(token: Column) -> Column:
     return F.when(token.rlike(rf"\A(?:{_NUMBER}:|:{_NUMBER})\z"), exact)
 
 
-def as_time(token: Column) -> Column:
-    """An ISO local date-time string cut to microseconds; null unless it names a real time."""
+def _time_of(token: Column) -> Column:
     return F.when(token.rlike(rf"\A:{_TIME}\z"), F.substr(token, F.lit(2)).try_cast(TIME))
 
 
-def as_integer(token: Column) -> Column:
-    """A bare whole number; null if it has a fraction or an exponent or does not fit 32 bits."""
-    return F.when(token.rlike(rf"\A{_INTEGER}:\z"), F.btrim(token, F.lit(":")).try_cast("int"))
+def _integer_of(token: Column) -> Column:
+    return F.when(token.rlike(rf"\A{_INTEGER}:\z"), F.btrim(token, F.lit(":")).try_cast(INT))
+
+
+class Kind(NamedTuple):
+    """A kind of field: its type, its plain spelling, and its value from a token, which is null if unreadable."""
+
+    data_type: DataType
+    plain_spelling: str
+    value_of: Callable[[Column], Column]
+
+
+# A JSON string with its escapes resolved.
+TEXT_KIND = Kind(TEXT, f'"{_CHARACTERS}"', _text_of)
+# A bare or quoted number, rounded to four places with halves away from zero.
+AMOUNT_KIND = Kind(AMOUNT, f'{_SHORT_DECIMAL}|"{_SHORT_DECIMAL}"', _amount_of)
+# An ISO local date-time string that names a real time, cut to microseconds.
+TIME_KIND = Kind(TIME, f'"{_TIME}"', _time_of)
+# A bare number without fraction or exponent that fits 32 bits.
+INTEGER_KIND = Kind(INT, _INTEGER, _integer_of)
+
+
+def read_object(value: Column, kinds: Mapping[str, Kind]) -> Column:
+    """A struct of the named fields of the object in the bytes ``value``, followed by its ``problem``.
+
+    An absent field is null. The problem is ``NOT_OBJECT`` unless the value is exactly one UTF-8 JSON object,
+    ``BAD_FIELD`` if a named field is not of its kind or does not fit, and otherwise null.
+    """
+    typed = schema(**{name: kind.data_type for name, kind in kinds.items()}, problem=TEXT)
+
+    def read_text(text: Column) -> Column:
+        plain = F.when(text.rlike(_plain_object(kinds)), F.from_json(text, typed, _STRICT))
+        flawless = evaluate_once(plain, lambda parsed: F.when(parsed["problem"].isNull(), parsed))
+        return F.coalesce(flawless, _read_tagged(text, kinds))
+
+    return evaluate_once(F.try_validate_utf8(value.cast("string")), read_text)
+
+
+def _plain_object(kinds: Mapping[str, Kind]) -> str:
+    colon = r'"\s*+:\s*+'
+    known = "|".join(f"{name}{colon}(?:{kind.plain_spelling}|null)" for name, kind in kinds.items())
+    other = rf'(?!(?:{"|".join(kinds)})")[^"\\]*+{colon}(?:"{_CHARACTERS}"|[\w.+-]++)'
+    return rf'\A\{{(?:\s*+"(?:{known}|{other})\s*+(?:,|(?=\}})))*+\}}\z'
+
+
+def _read_tagged(text: Column, kinds: Mapping[str, Kind]) -> Column:
+    # The end marker exposes trailing text. Its key has no tag, so no message can imitate it.
+    document = F.concat(F.lit('{"items":['), F.regexp_replace(text, _STRING_OR_NUMBER, _TAGGED), F.lit(',{"end":1}]}'))
+    token_fields = "".join(f"`:{name}` STRING, " for name in kinds)
+    layout = f"items ARRAY<STRUCT<{token_fields}end INT>>, problem STRING"
+
+    def read_tokens(parsed: Column) -> Column:
+        tokens, marker = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        is_broken = parsed["problem"].isNotNull() | tokens.isNull() | marker["end"].isNull()
+
+        def add_problem(values: Column) -> Column:
+            unreadable = F.array(*(tokens[f":{name}"].isNotNull() & values[name].isNull() for name in kinds))
+            problem = F.when(is_broken, NOT_OBJECT).when(F.array_contains(unreadable, True), BAD_FIELD)
+            return values.withField("problem", problem)
+
+        fields = F.struct(*(kind.value_of(tokens[f":{name}"]).alias(name) for name, kind in kinds.items()))
+        return evaluate_once(fields, add_problem)
+
+    return evaluate_once(F.from_json(document, layout, _STRICT), read_tokens)

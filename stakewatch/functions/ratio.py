@@ -1,19 +1,30 @@
-"""The payout ratio and the alert rule, in exact decimal arithmetic."""
+"""The payout ratio and the alert rule. Both are exact for any totals."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stakewatch.schemas import RATIO
 
+# A ratio has five decimal places.
+UNITS_PER_RATIO = 100_000
+
 
 def wide_payout_ratio(payout: str = "settle", stake: str = "valid_bet_amount") -> Column:
     """Payout over stake, rounded once to five places with halves away from zero; null at zero stake.
 
-    Spark rounds a decimal quotient itself, and rounding that again would turn 1.99999499999 into 2.00000
-    and raise a false alert. So the quotient is cut off after six places, which is exact, and then rounded.
+    Spark rounds a decimal quotient itself, and rounding that again would turn 1.99999499999 into 2.00000. So
+    the quotient is cut off after six places, which is exact, and then rounded. That is five times slower than
+    dividing doubles, so it is kept for the few quotients that a double cannot tell from a tie.
     """
     cut_off = f"try_divide({payout} - try_mod({payout}, {stake} * 0.000001), {stake})"
-    return F.expr(f"CAST({cut_off} AS DECIMAL(34,5))")
+    units = f"try_divide(double({payout}) * {UNITS_PER_RATIO}, double({stake}))"
+    # Below 1e12 units a double is off by less than 0.001.
+    return F.expr(
+        f"""CASE WHEN abs({units}) < 1e12 AND abs({units} - rint({units})) < 0.499
+            THEN CAST(bigint(rint({units})) * 0.00001 AS DECIMAL(34,5))
+            ELSE CAST({cut_off} AS DECIMAL(34,5))
+        END"""
+    )
 
 
 def payout_ratio(payout: str = "settle", stake: str = "valid_bet_amount") -> Column:
@@ -21,6 +32,17 @@ def payout_ratio(payout: str = "settle", stake: str = "valid_bet_amount") -> Col
     return wide_payout_ratio(payout, stake).try_cast(RATIO)
 
 
-def in_breach(threshold: Column, payout: str = "settle", stake: str = "valid_bet_amount") -> Column:
-    """Whether the rounded ratio reaches ``threshold``. Never null; two negative totals can breach."""
-    return F.coalesce(wide_payout_ratio(payout, stake) >= threshold, F.lit(False))
+def in_breach(threshold: int | str, payout: str = "settle", stake: str = "valid_bet_amount") -> Column:
+    """Whether the rounded ratio reaches ``threshold``, a whole number or a column of them. Never null.
+
+    Rounding lifts a ratio to the threshold from half a unit below it, so the test needs no division. Exactly
+    half a unit below, it rounds away from zero, which is up only for a positive threshold. Two negative totals
+    can breach.
+    """
+    halves = 2 * UNITS_PER_RATIO
+    paid, needed = f"{payout} * {halves}", f"{stake} * ({threshold} * {halves}L - 1)"
+    verdict = f"""CASE
+        WHEN {stake} > 0 THEN if({threshold} > 0, {paid} >= {needed}, {paid} > {needed})
+        WHEN {stake} < 0 THEN if({threshold} > 0, {paid} <= {needed}, {paid} < {needed})
+    END"""
+    return F.expr(f"coalesce({verdict}, false)")

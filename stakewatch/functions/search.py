@@ -8,6 +8,8 @@ from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from stakewatch.functions.once import evaluate_once
+
 
 def rows_literal(rows: Sequence[Row], schema: StructType) -> Column:
     """An array-of-structs constant. It crosses to the JVM as one string, which Catalyst folds."""
@@ -21,7 +23,11 @@ def count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
         return F.lit(0)
     strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, found + stride) <= value, found + stride).otherwise(found)
+    def search(sought: Column) -> Column:
+        def advance(found: Column, stride: Column) -> Column:
+            further = found + stride
+            return F.when(F.try_element_at(ascending, further) <= sought, further).otherwise(found)
+
+        return F.aggregate(strides, F.lit(0), advance)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    return evaluate_once(value, search)

@@ -9,40 +9,46 @@ from stakewatch.functions.horizons import DAY
 from stakewatch.jobs.totals_store import TotalsStore
 from stakewatch.operators.ledger import MEASURES, ledger
 from stakewatch.operators.totals import horizon_totals
-from stakewatch.schemas import DATE, LONG, PERIOD_TOTALS, TEXT, TOTAL, TOTALS, schema
+from stakewatch.schemas import DATE, LONG, TEXT, TOTAL, TOTALS, schema
+from stakewatch.scratch import cached
 from stakewatch.sinks.folders import Folder
-from stakewatch.sinks.tables import AppendTable
+from stakewatch.sinks.tables import AppendTable, Table
 
-_KEYS = ["username", "period_start"]
 _OLD_NAMES = {measure: f"old_{measure}" for measure in MEASURES}
-_CHANGES = schema(
+_RESTATED_DAYS = schema(
     schema(username=TEXT, period_start=DATE, late_events=LONG, **dict.fromkeys(_OLD_NAMES.values(), TOTAL)),
     TOTALS,
 )
 
 
 def restate_days(warehouse: Folder, late_bets: DataFrame, published_through: date, run_id: int) -> DataFrame:
-    """Merge ``late_bets`` into the stored days up to ``published_through`` and return what changed.
+    """Merge ``late_bets`` into the stored days up to ``published_through`` and return the rows that changed.
 
-    The changes are first recorded under ``run_id`` with their final values and only then applied, so a
-    repeated or interrupted run adds nothing twice. Run ids must ascend. Days without a late event are not
-    rewritten.
+    The whole new content of each affected day is first recorded under ``run_id`` and only then copied into
+    the table. So a repeated run adds nothing twice, and one that was cut off, even halfway through the copy,
+    is finished by whichever run comes next. Days without a late event are not rewritten.
     """
-    daily = TotalsStore(warehouse).daily
-    journal = AppendTable(warehouse / "daily_restatements", _CHANGES)
-    journal.append(_changes(daily.read(), late_bets, published_through), run_id)
-    changes = journal.read_batches([run_id]).select(*_CHANGES.names)
-    if run_id == journal.batch_ids()[-1]:
-        days = [row.period_start for row in changes.select("period_start").distinct().collect()]
-        unchanged = daily.read().where(F.col("period_start").isin(days)).join(changes, _KEYS, "left_anti")
-        daily.replace_partitions(unchanged.unionByName(changes.select(*PERIOD_TOTALS.names)))
-    return changes
-
-
-def _changes(published: DataFrame, late_bets: DataFrame, published_through: date) -> DataFrame:
-    late = horizon_totals(ledger(late_bets), [DAY], F.count("*").alias("late_events"))
-    return (
-        late.where(F.col("period_start") <= published_through)
-        .join(published.withColumnsRenamed(_OLD_NAMES), _KEYS, "left")
-        .withColumns({name: F.expr(f"{name} + coalesce({old}, 0)").cast(TOTAL) for name, old in _OLD_NAMES.items()})
-    )
+    daily, journal = TotalsStore(warehouse).daily, AppendTable(warehouse / "daily_restatements", _RESTATED_DAYS)
+    _apply_recorded_runs(journal, daily)
+    if not journal.has(run_id):
+        late = horizon_totals(ledger(late_bets), [DAY], F.count("*").alias("late_events"))
+        with cached(late.where(F.col("period_start") <= published_through)) as late:
+            journal.append(_restated_days(daily.read(), late), run_id)
+        _apply_recorded_runs(journal, daily)
+    return journal.read_batches([run_id]).where("late_events > 0")
+
+
+def _restated_days(published: DataFrame, late: DataFrame) -> DataFrame:
+    # One value per calendar day; as constants they limit the scan to those partitions.
+    days = [row.period_start for row in late.select("period_start").distinct().collect()]
+    affected = published.where(F.col("period_start").isin(days)).withColumnsRenamed(_OLD_NAMES)
+    totals = {name: F.expr(f"coalesce({name}, 0) + coalesce({old}, 0)").cast(TOTAL) for name, old in _OLD_NAMES.items()}
+    return late.join(affected, ["username", "period_start"], "full").withColumns(totals)
+
+
+def _apply_recorded_runs(journal: AppendTable, daily: Table) -> None:
+    for run_id in journal.batch_ids():
+        applied = journal.folder / f"_applied/{run_id}"
+        if not applied.exists():
+            daily.replace_partitions(journal.read_batches([run_id]))
+            applied.create()

@@ -9,12 +9,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.functions.clock import business_date, business_day_start, time_literal
+from stakewatch.functions.clock import business_time
 from stakewatch.functions.horizons import MONTH
 from stakewatch.functions.ratio import in_breach
-from stakewatch.operators.totals import period_totals, sums
-from stakewatch.sinks.folders import Folder, materialize
+from stakewatch.operators.ledger import RATIO_MEASURES
+from stakewatch.operators.totals import sums
+from stakewatch.schemas import TOTAL
+from stakewatch.scratch import materialize, scratch_folder
+from stakewatch.sinks.folders import Folder
 
+_MODEL_FOLDER = "breach_model"
 # A ratio says little until a member has sent a good many events, hence its product with the confidence.
 _FEATURES = {
     "ratio_level": "level",
@@ -25,13 +29,21 @@ _FEATURES = {
 }
 
 
-def features_before(entries: DataFrame, months: list[date]) -> DataFrame:
+def monthly_activity(entries: DataFrame) -> DataFrame:
+    """Each member's events and totals by month of arrival and of settlement: the only pass over the bets."""
+    settled = F.col("settle_time")
+    months = entries.groupBy(
+        "username",
+        MONTH.period_start(business_time(F.col("record_ts"))).alias("arrival_month"),
+        F.when(MONTH.counts(settled), MONTH.period_start(settled)).alias("settle_month"),
+    )
+    return materialize(months.agg(F.count("*").alias("events"), *sums(RATIO_MEASURES)))
+
+
+def features_before(activity: DataFrame, months: list[date]) -> DataFrame:
     """For each month, the features of every member known when it began, from earlier arrivals only."""
-    arrival_month = F.trunc(business_date(F.col("record_ts")), "month").alias("arrival_month")
-    monthly = _known_at(entries, max(months)).groupBy("username", arrival_month)
     return (
-        monthly.agg(F.count("*").alias("events"), *sums())
-        .withColumn("period_start", F.explode(F.lit(months)))
+        activity.withColumn("period_start", F.explode(F.lit(months)))
         .where("arrival_month < period_start")
         .groupBy("username", "period_start")
         .agg(
@@ -44,43 +56,48 @@ def features_before(entries: DataFrame, months: list[date]) -> DataFrame:
     )
 
 
-def with_outcomes(members: DataFrame, entries: DataFrame, threshold: int) -> DataFrame:
+def with_outcomes(members: DataFrame, activity: DataFrame, threshold: int) -> DataFrame:
     """Add whether each member ``breached`` in the month ``period_start``; false if they did not play."""
-    outcomes = period_totals(entries, MONTH).select(
-        "username", "period_start", in_breach(F.lit(threshold)).alias("breached")
+    outcomes = (
+        activity.groupBy("username", F.col("settle_month").alias("period_start"))
+        .agg(*(F.sum(measure).cast(TOTAL).alias(measure) for measure in RATIO_MEASURES))
+        .select("username", "period_start", in_breach(threshold).alias("breached"))
     )
     return members.join(outcomes, ["username", "period_start"], "left").fillna({"breached": False})
 
 
-def training_examples(entries: DataFrame, month: date, threshold: int, months_back: int = 12) -> DataFrame:
+def training_examples(activity: DataFrame, month: date, threshold: int, months_back: int = 12) -> DataFrame:
     """Features and outcomes of the months before ``month``, using nothing that arrived after it began."""
     months = [month]
     for _ in range(months_back):
         months.append((months[-1] - timedelta(days=1)).replace(day=1))
-    history = _known_at(entries, month)
+    history = activity.where(F.col("arrival_month") < month)
     return with_outcomes(features_before(history, months[1:]), history, threshold)
 
 
-def train(entries: DataFrame, month: date, threshold: int, model_folder: Folder) -> PipelineModel:
-    """Fit a logistic regression for the month that starts on ``month``, and save it."""
-    examples = training_examples(entries, month, threshold).selectExpr(*_FEATURES, "double(breached) AS label")
+def train(activity: DataFrame, month: date, threshold: int, warehouse: Folder) -> PipelineModel:
+    """Fit a logistic regression for the month that starts on ``month``, and save it in the warehouse."""
+    spark = activity.sparkSession
+    examples = training_examples(activity, month, threshold).selectExpr(*_FEATURES, "double(breached) AS label")
     # One blank example of each outcome keeps the fit defined when history is short or one-sided.
-    blanks = entries.sparkSession.range(2, numPartitions=1).selectExpr(*["0D"] * len(_FEATURES), "double(id)")
+    blanks = spark.range(2, numPartitions=1).selectExpr(*["0D"] * len(_FEATURES), "double(id)")
     stages = [
         VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
         LogisticRegression(regParam=0.01, maxIter=50),
     ]
-    model = Pipeline(stages=stages).fit(materialize(examples.union(blanks)))
-    model.write().overwrite().save(model_folder.path)
+    with scratch_folder(spark, "training") as scratch:
+        model = Pipeline(stages=stages).fit(materialize(examples.union(blanks), scratch / "examples"))
+    model.write().overwrite().save((warehouse / _MODEL_FOLDER).path)
     return model
 
 
-def score(model: PipelineModel, entries: DataFrame, month: date) -> DataFrame:
+def load_model(warehouse: Folder) -> PipelineModel:
+    """The model that ``train`` saved last."""
+    return PipelineModel.load((warehouse / _MODEL_FOLDER).path)
+
+
+def score(model: PipelineModel, activity: DataFrame, month: date) -> DataFrame:
     """Each member known when ``month`` began, with the ``probability`` of ending it in breach."""
     # Digits beyond these only reflect the order in which the fit happened to add its terms.
     probability = F.round(vector_to_array(F.col("probability"))[1], 7).alias("probability")
-    return model.transform(features_before(entries, [month])).select("username", "period_start", probability)
-
-
-def _known_at(entries: DataFrame, month: date) -> DataFrame:
-    return entries.where(F.col("record_ts") < time_literal(business_day_start(month)))
+    return model.transform(features_before(activity, [month])).select("username", "period_start", probability)

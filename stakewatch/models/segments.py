@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.operators.totals import sums
-from stakewatch.sinks.folders import Folder, materialize
+from stakewatch.scratch import materialize
+from stakewatch.sinks.folders import Folder
 
 FEATURES = ["log_events", "log_stake", "capped_ratio"]
+_MODEL_FOLDER = "segment_model"
 _RATIO_CAP = 5
 
 
@@ -24,7 +26,7 @@ def segment_features(entries: DataFrame) -> DataFrame:
     )
 
 
-def learn_segments(entries: DataFrame, model_folder: Folder, segments: int = 5) -> DataFrame:
+def learn_segments(entries: DataFrame, warehouse: Folder, segments: int = 5) -> DataFrame:
     """Fit k-means on the scaled features, save the model, and return every member with their ``segment``."""
     features = materialize(segment_features(entries))
     if features.isEmpty():
@@ -35,13 +37,13 @@ def learn_segments(entries: DataFrame, model_folder: Folder, segments: int = 5)
         KMeans(k=segments, predictionCol="segment", seed=1, maxIter=100, tol=5e-3),
     ]
     model = Pipeline(stages=stages).fit(features)
-    model.write().overwrite().save(model_folder.path)
+    model.write().overwrite().save((warehouse / _MODEL_FOLDER).path)
     return _assign(model, features)
 
 
-def assign_segments(entries: DataFrame, model_folder: Folder) -> DataFrame:
+def assign_segments(entries: DataFrame, warehouse: Folder) -> DataFrame:
     """Place members, new ones included, in the segments that were saved earlier."""
-    return _assign(PipelineModel.load(model_folder.path), segment_features(entries))
+    return _assign(PipelineModel.load((warehouse / _MODEL_FOLDER).path), segment_features(entries))
 
 
 def _assign(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -16,15 +16,14 @@ from stakewatch.schemas import ALERTS
 
 def breach_status(totals: DataFrame, threshold: int) -> DataFrame:
     """Add to any totals their ``payout_ratio``, the threshold and whether they are ``in_breach`` of it."""
-    reward_bet = F.lit(threshold)
     return totals.withColumns(
-        {"payout_ratio": payout_ratio(), "reward_bet": reward_bet, "in_breach": in_breach(reward_bet)}
+        {"payout_ratio": payout_ratio(), "reward_bet": F.lit(threshold), "in_breach": in_breach(threshold)}
     )
 
 
 def select_alerts(tested: DataFrame) -> DataFrame:
     """The alerts among events that carry their running totals and their threshold."""
-    breaching = tested.where(in_breach(F.col("reward_bet")))
+    breaching = tested.where(in_breach("reward_bet"))
     return breaching.withColumn("payout_ratio", payout_ratio()).select(*ALERTS.names)
 
 
@@ -53,8 +52,8 @@ def find_episodes(entries: DataFrame, thresholds: Thresholds) -> DataFrame:
             old_stake=F.expr("valid_bet_amount - delta_valid_bet_amount"),
         )
         .with_columns(
-            breached=in_breach(F.col("reward_bet")),
-            was_breached=in_breach(F.col("previous.reward_bet"), "old_payout", "old_stake"),
+            breached=in_breach("reward_bet"),
+            was_breached=in_breach("previous.reward_bet", "old_payout", "old_stake"),
         )
         .where("breached OR was_breached")
         .accumulate(episode_no=running_count(~F.col("was_breached")))

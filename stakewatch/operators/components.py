@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.operators.skew import join_one
-from stakewatch.sinks.folders import materialize
+from stakewatch.operators.joins import join_one
+from stakewatch.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -3,32 +3,38 @@
 from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.functions.clock import epoch_micros
+from stakewatch.functions.clock import epoch_micros, in_micros
 from stakewatch.schemas import INT, LONG, RATIO, TEXT, TIME, schema
 
 NOTICES = schema(username=TEXT, seq=LONG, record_ts=TIME, payout_ratio=RATIO, reward_bet=INT)
 
 
-def pick_notices(alerts: DataFrame, last_notices: DataFrame, cooldown: timedelta) -> DataFrame:
+def first_per_instant(alerts: DataFrame) -> DataFrame:
+    """Of a member's simultaneous alerts the one with the lowest ``event_no``; only it can become a notice."""
+    details = [F.min_by(name, "event_no").alias(name) for name in ("seq", "payout_ratio", "reward_bet")]
+    return alerts.groupBy("username", "record_ts").agg(*details)
+
+
+def pick_notices(candidates: DataFrame, last_notices: DataFrame, cooldown: timedelta) -> DataFrame:
     """A member's first alert, then each one that comes at least ``cooldown`` after the previous notice.
 
-    ``alerts`` needs an ``event_no`` that orders a member's rows. ``last_notices`` holds the ``record_ts`` of
-    each member's newest earlier notice.
+    ``candidates`` come from ``first_per_instant``. ``last_notices`` holds the ``record_ts`` of each member's
+    newest earlier notice.
 
     Each notice depends on the one before, so that step has to go in order. To keep it short, alert times are
     first sorted, in parallel, into blocks one cooldown long. A block yields at most one notice, so the
     ordered step is one binary search per block, however many alerts a member has.
     """
-    span = cooldown // timedelta(microseconds=1)
-    micros = epoch_micros(F.col("record_ts"))
-    timed = alerts.withColumn("micros", micros)
+    span, micros = in_micros(cooldown), epoch_micros(F.col("record_ts"))
+    timed = candidates.withColumn("micros", micros)
     blocks = (
         timed.groupBy("username", F.expr(f"micros - pmod(micros, {span}) AS block"))
-        .agg(F.sort_array(F.collect_set("micros")).alias("times"))
+        .agg(F.sort_array(F.collect_list("micros")).alias("times"))
         .repartition("username")
         .join(last_notices.select("username", (micros + span).alias("quiet_until")), "username", "left")
         .sortWithinPartitions("username", "block")
@@ -39,10 +45,9 @@ def pick_notices(alerts: DataFrame, last_notices: DataFrame, cooldown: timedelta
         for batch in batches:
             chosen = []
             names, resumed = batch["username"].to_pylist(), batch["quiet_until"].to_pylist()
-            for name, stored, block in zip(names, resumed, batch["times"]):
+            for name, stored, times in zip(names, resumed, np.asarray(batch["times"])):
                 if name != member:
                     member, quiet_until = name, stored
-                times = block.values.to_numpy()
                 place = 0 if quiet_until is None else times.searchsorted(quiet_until)
                 chosen.append(times[place] if place < len(times) else None)
                 if chosen[-1] is not None:
@@ -50,6 +55,4 @@ def pick_notices(alerts: DataFrame, last_notices: DataFrame, cooldown: timedelta
             yield pa.record_batch([batch["username"], pa.array(chosen, pa.int64())], ["username", "micros"])
 
     instants = blocks.mapInArrow(walk, "username STRING, micros BIGINT")
-    details = [F.min_by(name, "event_no").alias(name) for name in ("seq", "payout_ratio", "reward_bet")]
-    noticed = timed.join(instants, ["username", "micros"], "left_semi")
-    return noticed.groupBy("username", "record_ts").agg(*details).select(*NOTICES.names)
+    return timed.join(instants, ["username", "micros"], "left_semi").select(*NOTICES.names)

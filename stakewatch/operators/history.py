@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stakewatch.functions.search import count_at_or_below, rows_literal
-from stakewatch.operators.skew import SAMPLES_PER_SLICE, HotGroups, find_hot_groups
-from stakewatch.sinks.folders import materialize
+from stakewatch.operators.skew import TIE_BREAK, GroupSample, group_hash
+from stakewatch.scratch import cached, materialize
 
 _SLICE = "_slice"
 _SLICE_KEY = "_slice_key"
-_TIE_BREAK = "_tie_break"
 
 
 class Running(NamedTuple):
@@ -53,37 +52,45 @@ class History:
     sliced_rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_split: bool = False
+    is_sliced: Column | None = None
     descending: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "History":
-        """Group and order ``rows``, sampling them to find the groups that need splitting.
+        """Group and order ``rows``, sampling them once to find the groups that need splitting.
 
         Keys may be null. Order columns must be non-null numbers or times. Rows that tie are taken one at a
         time in any order.
         """
-        hot = find_hot_groups(rows, keys)
-        if not hot:
-            return cls(rows, keys, order)
-        cuts = _sample_cuts(rows, hot, order)
-        if len(set(cuts)) < len(cuts):
-            # Copies of one row fill a whole slice. Only a random number can part them, and it is written
-            # down so that every pass and every retry sees the same one.
-            rows, order = materialize(rows.withColumn(_TIE_BREAK, F.rand())), [*order, _TIE_BREAK]
-            cuts = _sample_cuts(rows, hot, order)
-        position = _position(hot, order)
-        ascending = rows_literal(cuts, rows.select(*position).schema)
-        number = count_at_or_below(ascending, len(cuts), F.struct(*position))
-        return cls(rows.withColumn(_SLICE, F.when(hot.holds_row, number)), keys, order, is_split=True)
+        sample = GroupSample(rows, keys, order)
+        with cached(sample.rows):
+            hot = sample.hot_groups()
+            if not hot:
+                return cls(rows, keys, order)
+            cuts = sample.cuts(hot)
+        if len({cut[:-1] for cut in cuts}) == len(cuts):
+            number = F.when(hot.holds_row, _slice_number(rows, keys, order, cuts))
+            return cls(rows.withColumn(_SLICE, number), keys, order, hot.holds_row)
+
+        # Copies of one row fill a whole slice. Only a random number can part them, and the outcome is written
+        # down so that every pass and every retry sees the same one.
+        drawn = rows.where(hot.holds_row).withColumn(TIE_BREAK, F.rand())
+        parted = drawn.withColumn(_SLICE, _slice_number(drawn, keys, [*order, TIE_BREAK], cuts)).drop(TIE_BREAK)
+        rows = rows.where(~hot.holds_row).unionByName(materialize(parted), allowMissingColumns=True)
+        return cls(rows, keys, order, F.isnotnull(_SLICE))
+
+    @property
+    def is_split(self) -> bool:
+        """Whether any group had to be cut into slices."""
+        return self.is_sliced is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.sliced_rows.drop(_SLICE, _TIE_BREAK)
+        return self.sliced_rows.drop(_SLICE)
 
     def accumulate(self, **measures: Running) -> "History":
-        """Add one column per running aggregate."""
+        """Add one column per running aggregate. Further calls reuse the same shuffle and the same sort."""
         window = self._window([*self.keys, _SLICE] if self.is_split else self.keys, self.order)
         rows = self.sliced_rows.withColumns(
             {
@@ -111,7 +118,7 @@ class History:
 
     def _add_earlier_slices(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         per_slice = (
-            self.sliced_rows.where(F.col(_SLICE).isNotNull())
+            self.sliced_rows.where(self.is_sliced)
             .groupBy(*self.keys, _SLICE)
             .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
         )
@@ -135,14 +142,6 @@ def _so_far(window: WindowSpec, before: bool) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1 if before else Window.currentRow)
 
 
-def _position(hot: HotGroups, order: Sequence[str]) -> list[Column]:
-    return [hot.group_hash.alias("_group"), *map(F.col, order)]
-
-
-def _sample_cuts(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> list[Row]:
-    """Ascending positions about one slice apart, from a sample of ``SAMPLES_PER_SLICE`` rows per slice."""
-    stride = min(SAMPLES_PER_SLICE, hot.slice_rows)
-    sample = rows.select(*_position(hot, order), hot.holds_row.alias("_is_hot")).where("_is_hot")
-    sample = sample.drop("_is_hot").sample(fraction=stride / hot.slice_rows, seed=0)
-    place = F.row_number().over(Window.partitionBy("_group").orderBy(*order))
-    return sorted(sample.withColumn("_place", place).where(f"_place % {stride} = 0").drop("_place").collect())
+def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[Row]) -> Column:
+    position = [group_hash(keys), *order]
+    return count_at_or_below(rows_literal(cuts, rows.select(*position).schema), len(cuts), F.struct(*position))

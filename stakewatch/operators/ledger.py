@@ -19,8 +19,10 @@ MONEY_EVENT_TYPES = (SETTLED, CORRECTED, CANCELED)
 
 MEASURES = ("valid_bet_amount", "settle", "win_loss")
 DELTAS = tuple(f"delta_{measure}" for measure in MEASURES)
+RATIO_MEASURES = ("valid_bet_amount", "settle")
 ARRIVAL_ORDER = ("record_ts", "seq")
-PERIOD_KEYS = ("horizon", "username", "period_start")
+# The member comes first because a sort is fastest when its first column tells most rows apart.
+PERIOD_KEYS = ("username", "horizon", "period_start")
 
 # The event types that cannot do without each amount. A settlement without a payout simply paid nothing.
 _NEEDED_BY = {

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stakewatch.functions.clock import business_time
 from stakewatch.functions.horizons import LIFETIME, MONTH, SINCE_WITHDRAWAL
 from stakewatch.operators.history import History
+from stakewatch.operators.joins import join_stored
 from stakewatch.operators.ledger import DELTAS, MEASURES, PERIOD_KEYS, by_horizon, ledger
-from stakewatch.operators.skew import join_one
 from stakewatch.operators.totals import running_sums
 from stakewatch.operators.withdrawals import (
     BET,
@@ -44,7 +44,7 @@ def look_up(totals: DataFrame, members: str | DataFrame) -> DataFrame:
     """
     if isinstance(members, str):
         return totals.where(F.col("username") == members)
-    answers = join_one(members.where(F.isnotnull("username")), totals, ["username"])
+    answers = join_stored(members.where(F.isnotnull("username")), totals, ["username"])
     return answers.select(*members.columns, *totals.drop("username").columns)
 
 

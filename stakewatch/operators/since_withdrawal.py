@@ -1,23 +1,44 @@
 """Each member's stake and payout since their last reset, without sorting anyone's events.
 
 The last reset is the first row that carries the member's greatest ``reset_ts``, which an aggregate finds.
-The totals are then a sum over the rows after it.
+The totals are then a sum over the rows from there on, less the resetting row's own amounts. Subtracting
+rather than skipping it is right for copies of that row too: only the first resets, the others are bets.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.operators.skew import join_one
+from stakewatch.operators.joins import join_one, join_stored
 from stakewatch.operators.totals import sum_where
 from stakewatch.operators.withdrawals import RESET_DELTAS, RESET_MEASURES, TIMELINE_ORDER
 from stakewatch.schemas import INT, LONG, SINCE_WITHDRAWAL_TOTALS, TIME, TOTAL, schema
+from stakewatch.scratch import materialize
 
 # The totals, where on the timeline the last reset lies, and how many rows have been folded in.
 STATE = schema(SINCE_WITHDRAWAL_TOTALS, reset_record_ts=TIME, reset_kind=INT, reset_seq=LONG, row_count=LONG)
 
+# Where a row of ``advance_state`` comes from. A stored reset sorts before a new copy of itself.
 _STORED, _NEW, _EARLIER = 0, 1, 2
 
 
+def last_resets(timeline: DataFrame, *tie_breaks: str) -> DataFrame:
+    """One row per member who was ever reset: ``last_withdraw`` and the resetting row's ``reset_<column>``."""
+    details = (*TIMELINE_ORDER, *tie_breaks, *RESET_DELTAS)
+    newest_first = F.expr("TIMESTAMP_NTZ '1970-01-01' - reset_ts AS age")
+    return (
+        timeline.where("reset_ts IS NOT NULL")
+        .groupBy("username")
+        .agg(F.max("reset_ts").alias("last_withdraw"), F.min(F.struct(newest_first, *details)).alias("reset"))
+        .selectExpr("username", "last_withdraw", *(f"reset.{name} AS reset_{name}" for name in details))
+    )
+
+
+def is_from_reset_on() -> Column:
+    """Whether a timeline row that was joined with ``last_resets`` lies at or after the reset, if there is one."""
+    position, reset_position = (", ".join(prefix + name for name in TIMELINE_ORDER) for prefix in ("", "reset_"))
+    return F.expr(f"last_withdraw IS NULL OR ({position}) >= ({reset_position})")
+
+
 def since_withdrawal(timeline: DataFrame) -> DataFrame:
     """One row per member: both totals and ``last_withdraw``, which is null if nothing ever reset them."""
     return since_withdrawal_state(timeline).select(*SINCE_WITHDRAWAL_TOTALS.names)
@@ -25,58 +46,51 @@ def since_withdrawal(timeline: DataFrame) -> DataFrame:
 
 def since_withdrawal_state(timeline: DataFrame) -> DataFrame:
     """The totals in the form that ``advance_state`` can continue from."""
-    return _fold(timeline.withColumn("origin", F.lit(_NEW)))
+    resets = materialize(last_resets(timeline))
+    members = join_stored(timeline, resets, ["username"], "left").groupBy(*resets.columns)
+    return members.agg(*_totals(is_from_reset_on()), F.count("*").alias("row_count")).select(*STATE.names)
 
 
 def advance_state(state: DataFrame, timeline: DataFrame, earlier_bets: DataFrame) -> DataFrame:
     """The new state of the members that occur in ``timeline``, whose rows ``state`` does not yet include.
 
-    A delayed withdrawal can put the reset before bets that were already folded in. ``earlier_bets`` must
-    hold those, from the oldest ``reset_ts`` row of ``timeline`` on, so that they can be counted anew.
+    If a member's stored reset stands, new rows from there on are added to the stored totals. If a new reset
+    replaces it, the stored totals are void. A delayed withdrawal can put that reset before bets that were
+    already folded in, so ``earlier_bets`` must hold those, from the first ``reset_ts`` row of ``timeline`` on.
     """
-    stored = state.join(timeline.select("username").distinct(), "username", "left_semi").select(
+    new = timeline.selectExpr("username", *TIMELINE_ORDER, "reset_ts", *RESET_DELTAS, f"{_NEW} AS origin")
+    stored_resets = state.selectExpr(
         "username",
-        "row_count",
-        F.lit(_STORED).alias("origin"),
-        F.col("last_withdraw").alias("reset_ts"),
-        *(F.col(f"reset_{column}").alias(column) for column in TIMELINE_ORDER),
-        *(F.col(measure).alias(f"delta_{measure}") for measure in RESET_MEASURES),
+        *(f"reset_{name} AS {name}" for name in TIMELINE_ORDER),
+        "last_withdraw AS reset_ts",
+        *(f"0 AS {delta}" for delta in RESET_DELTAS),
+        f"{_STORED} AS origin",
+    )
+    resets = last_resets(new.unionByName(stored_resets), "origin")
+
+    stored_totals = state.selectExpr(
+        "username", "row_count", *(f"{name} AS delta_{name}" for name in RESET_MEASURES), f"{_STORED} AS origin"
     )
-    earlier = earlier_bets.select("username", *TIMELINE_ORDER, *RESET_DELTAS, F.lit(_EARLIER).alias("origin"))
-    rows = timeline.withColumn("origin", F.lit(_NEW)).unionByName(stored, allowMissingColumns=True)
-    return _fold(rows.unionByName(earlier, allowMissingColumns=True))
-
-
-def _fold(rows: DataFrame) -> DataFrame:
-    origin, cut = F.col("origin"), F.col("cut")
-    candidate = F.struct(
-        F.expr("TIMESTAMP_NTZ '1970-01-01' - reset_ts").alias("age"),
-        F.struct(*TIMELINE_ORDER).alias("position"),
-        "origin",
-        "reset_ts",
-        *RESET_DELTAS,
+    earlier = earlier_bets.selectExpr("username", *TIMELINE_ORDER, *RESET_DELTAS, f"{_EARLIER} AS origin")
+    rows = new.unionByName(stored_totals, allowMissingColumns=True).unionByName(earlier, allowMissingColumns=True)
+    origin, reset_is_new = F.col("origin"), F.col("reset_origin").eqNullSafe(_NEW)
+    counts = (
+        F.when(origin == _STORED, ~reset_is_new)
+        .when(origin == _EARLIER, reset_is_new & is_from_reset_on())
+        .otherwise(is_from_reset_on())
     )
-    cuts = rows.where(F.isnotnull("reset_ts")).groupBy("username").agg(F.min(candidate).alias("cut"))
-
-    cut_is_new = cut["origin"].eqNullSafe(_NEW)
-    from_cut_on = cut.isNull() | (F.struct(*TIMELINE_ORDER) >= cut["position"])
-    counts = F.when(origin == _STORED, ~cut_is_new).otherwise(from_cut_on & ((origin == _NEW) | cut_is_new))
-    # Of several copies of the resetting row only the first loses its amounts; the others are ordinary bets.
-    totals = [
-        sum_where(counts, measure) - F.max(F.when(cut_is_new, cut[f"delta_{measure}"]).otherwise(0))
-        for measure in RESET_MEASURES
-    ]
-    stored_rows = F.coalesce(F.max("row_count"), F.lit(0)) if "row_count" in rows.columns else F.lit(0)
     return (
-        join_one(rows, cuts, ["username"], "left")
-        .groupBy("username")
-        .agg(
-            *(total.cast(TOTAL).alias(measure) for total, measure in zip(totals, RESET_MEASURES)),
-            F.max(cut["reset_ts"]).alias("last_withdraw"),
-            *(F.max(cut["position"][column]).alias(f"reset_{column}") for column in TIMELINE_ORDER),
-            (stored_rows + F.count_if(origin == _NEW)).alias("row_count"),
-            F.bool_or(origin == _NEW).alias("has_new_rows"),
-        )
-        .where("has_new_rows")
+        join_one(rows, resets, ["username"], "left")
+        .groupBy(*resets.columns)
+        .agg(*_totals(counts), F.count_if(origin == _NEW).alias("new_rows"), F.max("row_count").alias("old_rows"))
+        .where("new_rows > 0")
+        .withColumn("row_count", F.expr("coalesce(old_rows, 0) + new_rows"))
         .select(*STATE.names)
     )
+
+
+def _totals(counts: Column) -> list[Column]:
+    return [
+        (sum_where(counts, measure) - F.expr(f"coalesce(reset_delta_{measure}, 0)")).cast(TOTAL).alias(measure)
+        for measure in RESET_MEASURES
+    ]

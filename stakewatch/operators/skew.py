@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, and joining without overloading that task.
+"""Finding the groups that are too large for one task, and where to cut them.
 
 The sample taken here only decides how work is divided. Results never depend on it.
 """
@@ -6,21 +6,26 @@ The sample taken here only decides how work is divided. Results never depend on
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from stakewatch.session import shuffle_partitions
+from stakewatch.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 
-MIN_SLICE_ROWS_KEY = "spark.stakewatch.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 16_000
+GROUP_HASH = "_group_hash"
+TIE_BREAK = "_tie_break"
 MAX_SLICES = 20_000
-SAMPLES_PER_SLICE = 32
+_SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
 
 
+def group_hash(keys: Sequence[str]) -> Column:
+    """The number that stands for a row's group. Groups that collide are merely split together."""
+    return F.expr(_hash_sql(keys)).alias(GROUP_HASH)
+
+
 @dataclass(frozen=True)
 class HotGroups:
-    """The groups that hold more than two slices' worth of rows: fewer than ``MAX_SLICES / 2`` of them."""
+    """The groups that hold more than two slices' worth of rows: at most ``MAX_SLICES / 2`` of them."""
 
     keys: Sequence[str]
     hashes: Sequence[int]
@@ -29,52 +34,48 @@ class HotGroups:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    @property
-    def group_hash(self) -> Column:
-        """The hash that stands for a row's group."""
-        return F.expr(_hash_sql(self.keys))
-
     @property
     def holds_row(self) -> Column:
         """Whether a row belongs to one of the groups."""
-        return F.expr(f"{_hash_sql(self.keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
-
-
-def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
-    """Estimate group sizes from a sample of the key columns.
-
-    A slice is a quarter of a shuffle partition's fair share of ``rows``, but at least
-    ``spark.stakewatch.minSliceRows``, below which splitting costs more than it saves.
-    """
-    spark = rows.sparkSession
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_KEY, str(DEFAULT_MIN_SLICE_ROWS)))
-    slices = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
-    fraction = min(1.0, SAMPLES_PER_SLICE / min_slice_rows)
-    sizes = (
-        rows.sample(fraction=fraction, seed=0)
-        .selectExpr(f"{_hash_sql(keys)} AS group_hash")
-        .rollup("group_hash")
-        .agg((F.count("*") / fraction).alias("size"))
-    )
-    largest = sizes.where(F.col("size") > 2 * min_slice_rows).orderBy(F.desc("size")).take(slices // 2 + 1)
-    total = largest[0].size if largest else 0
-    slice_rows = max(min_slice_rows, int(total / slices))
-    hashes = [row.group_hash for row in largest if row.group_hash is not None and row.size > 2 * slice_rows]
-    return HotGroups(keys, hashes, slice_rows)
-
-
-def join_one(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows per key to a table that has at most one, however skewed ``rows`` is.
-
-    Rows of hot keys stay where they are and meet a broadcast of one row per hot key. The rest use an
-    ordinary join. Spark's own skew handling would stand back when a grouping by the same key follows.
-    """
-    keys = list(keys)
-    hot = find_hot_groups(rows, keys)
-    if not hot:
-        return rows.join(one_per_key, keys, how)
-    in_place = rows.where(hot.holds_row).join(F.broadcast(one_per_key.where(hot.holds_row)), keys, how)
-    return rows.where(~hot.holds_row).join(one_per_key, keys, how).unionByName(in_place)
+        return self.holds_hash(_hash_sql(self.keys))
+
+    def holds_hash(self, expression: str) -> Column:
+        """Whether a group hash is that of one of the groups."""
+        return F.expr(f"{expression} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+
+
+class GroupSample:
+    """A thin sample of some rows, reduced to their group and the columns that ``order`` them within it."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+        self._keys, self._order = keys, order
+        self._min_slice_rows = MIN_SLICE_ROWS.of(rows.sparkSession)
+        self._stride = min(_SAMPLES_PER_SLICE, self._min_slice_rows)
+        self._fraction = self._stride / self._min_slice_rows
+        self.rows = rows.sample(fraction=self._fraction, seed=0).select(group_hash(keys), *order)
+
+    def hot_groups(self) -> HotGroups:
+        """The groups worth splitting. A slice is a quarter of a shuffle partition's fair share of the rows."""
+        slices = min(MAX_SLICES, _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(self.rows.sparkSession))
+        sizes = self.rows.rollup(GROUP_HASH).agg((F.count("*") / self._fraction).alias("size"))
+        largest = sizes.where(f"size > {2 * self._min_slice_rows}").orderBy(F.desc("size")).take(slices // 2 + 1)
+        total = largest[0].size if largest else 0
+        slice_rows = max(self._min_slice_rows, int(total / slices))
+        hashes = [value for value, size in largest if value is not None and size > 2 * slice_rows]
+        return HotGroups(self._keys, hashes, slice_rows)
+
+    def cuts(self, hot: HotGroups) -> list[Row]:
+        """Ascending positions in the hot groups, about one slice apart.
+
+        A position is a group hash, the order columns and a ``TIE_BREAK`` that is uniform between 0 and 1.
+        """
+        # Thinned to a fixed number of rows per slice, so that what is sorted here does not grow with the data.
+        thinned = self.rows.where(hot.holds_hash(GROUP_HASH)).sample(
+            fraction=self._min_slice_rows / hot.slice_rows, seed=1
+        )
+        place = F.row_number().over(Window.partitionBy(GROUP_HASH).orderBy(*self._order, TIE_BREAK))
+        numbered = thinned.withColumn(TIE_BREAK, F.rand()).withColumn("_place", place)
+        return sorted(numbered.where(f"_place % {self._stride} = 0").drop("_place").collect())
 
 
 def _hash_sql(keys: Sequence[str]) -> str:

@@ -30,9 +30,15 @@ class MissingThresholdError(LookupError):
         )
 
 
+def find_stored_threshold(risk_config: DataFrame) -> int | None:
+    """The threshold in the stored member configuration, if there is one."""
+    row = risk_config.where(F.col("config_type") == MEMBER_CONFIG_TYPE).first()
+    return row.reward_bet if row else None
+
+
 def stored_threshold(risk_config: DataFrame) -> int:
-    """The threshold in the stored member configuration, regardless of any change."""
-    return _required(_find_stored(risk_config))
+    """The stored threshold, regardless of any change. It must exist."""
+    return _required(find_stored_threshold(risk_config))
 
 
 class Thresholds:
@@ -43,7 +49,7 @@ class Thresholds:
     ) -> None:
         self._changes = changes.select(*CONFIG_CHANGES.names)
         self._max_embedded = max_embedded
-        self._stored = _find_stored(risk_config)
+        self._stored = find_stored_threshold(risk_config)
 
     def effective(self, reward_bet: int | None) -> int:
         """The threshold that a change's value puts in force."""
@@ -102,11 +108,6 @@ class Thresholds:
         return rows
 
 
-def _find_stored(risk_config: DataFrame) -> int | None:
-    row = risk_config.where(F.col("config_type") == MEMBER_CONFIG_TYPE).first()
-    return row.reward_bet if row else None
-
-
 def _required(threshold: int | None) -> int:
     if threshold is None:
         raise MissingThresholdError

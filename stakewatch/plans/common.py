@@ -2,14 +2,13 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from stakewatch.functions.clock import time_literal
 from stakewatch.operators.ledger import ledger
 from stakewatch.operators.thresholds import Thresholds
 from stakewatch.operators.withdrawals import build_timeline
-from stakewatch.sinks.folders import Folder, new_shared_folder
+from stakewatch.scratch import new_shared_folder
+from stakewatch.sinks.folders import Folder
 from stakewatch.sources.archive import Archive
 
 # Fixed dates keep a query over an archive repeatable. Each query takes its date as an argument.
@@ -39,8 +38,3 @@ def read_thresholds(spark: SparkSession, folder: str) -> Thresholds:
     """The archive's threshold changes and stored configuration."""
     archive = Archive(spark, folder)
     return Thresholds(archive.read("risk_config_changes"), archive.read("risk_config"))
-
-
-def arrived_before(instant: datetime) -> Column:
-    """Whether a row was received before a UTC time."""
-    return F.col("record_ts") < time_literal(instant)

@@ -16,16 +16,16 @@ def next_month_breach_model(
     spark: SparkSession, folder: str, *, as_of: date = FORECAST_MONTH, warehouse: str | None = None
 ) -> DataFrame:
     """Learn from earlier months who will end the month of ``as_of`` in breach, and show who did."""
-    entries, month = read_ledger(spark, folder), as_of.replace(day=1)
     threshold = stored_threshold(Archive(spark, folder).read("risk_config"))
-    model = breach_forecast.train(entries, month, threshold, open_warehouse(spark, warehouse) / "breach_model")
-    scores = breach_forecast.score(model, entries, month)
-    return breach_forecast.with_outcomes(scores, entries, threshold).select("username", "probability", "breached")
+    activity, month = breach_forecast.monthly_activity(read_ledger(spark, folder)), as_of.replace(day=1)
+    model = breach_forecast.train(activity, month, threshold, open_warehouse(spark, warehouse))
+    scores = breach_forecast.score(model, activity, month)
+    return breach_forecast.with_outcomes(scores, activity, threshold).select("username", "probability", "breached")
 
 
 def member_segments(spark: SparkSession, folder: str, *, warehouse: str | None = None) -> DataFrame:
     """Five segments of members by activity, turnover and payout ratio, as peer groups for risk work."""
-    return learn_segments(read_ledger(spark, folder), open_warehouse(spark, warehouse) / "segment_model")
+    return learn_segments(read_ledger(spark, folder), open_warehouse(spark, warehouse))
 
 
 def member_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

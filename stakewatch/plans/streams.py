@@ -10,9 +10,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakewatch.functions.clock import arrived_before
 from stakewatch.functions.horizons import ALERTING_HORIZONS, DAY, LIFETIME, MONTH, Horizon
 from stakewatch.operators.thresholds import Thresholds, stored_threshold
-from stakewatch.plans.common import HISTORY_END, arrived_before, open_warehouse, read_thresholds
+from stakewatch.plans.common import HISTORY_END, open_warehouse, read_thresholds
 from stakewatch.schemas import LIFETIME_TOTALS, SINCE_WITHDRAWAL_TOTALS
 from stakewatch.sources.archive import Archive
 from stakewatch.sources.replay import Inbox, replay

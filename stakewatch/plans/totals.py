@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakewatch.functions.clock import business_day_start, business_time
+from stakewatch.functions.clock import arrived_before, business_day_start, business_time
 from stakewatch.functions.horizons import DAY, LIFETIME, MONTH
 from stakewatch.functions.ratio import payout_ratio
 from stakewatch.jobs.incremental import IncrementalTotals
@@ -14,14 +14,7 @@ from stakewatch.jobs.restatement import restate_days
 from stakewatch.jobs.totals_store import TotalsStore
 from stakewatch.operators.ledger import DELTAS, MEASURES
 from stakewatch.operators.totals import member_totals, with_running_totals
-from stakewatch.plans.common import (
-    HISTORY_END,
-    NIGHTLY_RUN_AT,
-    REPORTING_DATE,
-    arrived_before,
-    open_warehouse,
-    read_ledger,
-)
+from stakewatch.plans.common import HISTORY_END, NIGHTLY_RUN_AT, REPORTING_DATE, open_warehouse, read_ledger
 from stakewatch.sources.archive import Archive
 
 

@@ -15,8 +15,3 @@ _DEFAULTS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master, memory and shuffle partitions are left to ``spark-submit``."""
     return SparkSession.builder.appName("stakewatch").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,15 +1,9 @@
 """Folders on the cluster's shared file system."""
 
-import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -24,55 +18,26 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether anything lies at this path."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def create(self) -> None:
         """Make the folder and its parents."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.mkdirs(path)
 
     def find(self, pattern: str) -> list[str]:
         """The full paths below this folder that match a glob pattern."""
-        file_system, path = (self / pattern)._resolve()
+        file_system, path = (self / pattern).resolve()
         return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder. The target's parent must exist."""
-        file_system, path = self._resolve()
-        if not file_system.rename(path, target._resolve()[1]):
+        file_system, path = self.resolve()
+        if not file_system.rename(path, target.resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system and path behind the folder."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-
-def new_shared_folder(spark: SparkSession, label: str) -> Folder:
-    """An unused folder that every executor can reach, below ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
-        root = tempfile.gettempdir()
-    return Folder(spark, root) / f"stakewatch-{label}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
-    """Make a new shared folder for the length of a block, then remove that same folder."""
-    folder = new_shared_folder(spark, label)
-    folder.create()
-    try:
-        yield folder
-    finally:
-        file_system, path = folder._resolve()
-        file_system.delete(path, True)
-
-
-def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Cut lineage by writing ``rows`` to shared storage, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = (folder or new_shared_folder(spark, "rows")).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

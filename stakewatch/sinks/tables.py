@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakewatch.schemas import LONG, no_rows, schema
-from stakewatch.session import shuffle_partitions
+from stakewatch.settings import SHUFFLE_PARTITIONS
 from stakewatch.sinks.folders import Folder
 
 
@@ -49,7 +49,7 @@ class Table:
         partitions = [self.partition_by] if self.partition_by else []
         layout = [*partitions, *self.sort_by]
         if partitions and self.sort_by:
-            rows = rows.repartitionByRange(shuffle_partitions(self.folder.spark), *layout)
+            rows = rows.repartitionByRange(SHUFFLE_PARTITIONS.of(self.folder.spark), *layout)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
@@ -83,9 +83,17 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, optionally only of those numbered below ``before``."""
-        return self.read_batches(self.batch_ids(before)).drop("batch_id")
+        return self.read_batches(self.batch_ids(before))
+
+    def read_newest(self) -> DataFrame:
+        """The rows of the last complete batch, if there is one."""
+        return self.read_batches(self.batch_ids()[-1:])
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of some complete batches."""
+        return self.read_numbered(batch_ids).drop("batch_id")
+
+    def read_numbered(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of some complete batches, with a ``batch_id`` column."""
         spark, numbered = self.folder.spark, schema(self.schema, batch_id=LONG)
         if not batch_ids:
@@ -143,17 +151,23 @@ class UpsertTable:
             raise ValueError(f"batch {batch_id} comes too late: {self.folder.path} is at batch {batch_ids[-1]}")
         if batch_ids and newest != generation:
             changes = rows.select(*self.schema.names, F.lit(batch_id).cast(LONG).alias("batch_id"))
-            rows = self._newest_rows(changes.unionByName(newest.read_batches(batch_ids)))
+            rows = self._newest_rows(changes.unionByName(newest.read_numbered(batch_ids)))
         generation.append(rows, batch_id)
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch was applied."""
         return self._generation_of(batch_id).has(batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current content, or the content as it was before batch ``before``."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current content, or the content as it was before batch ``before``.
+
+        With ``matching``, only the keys that occur in it are read, and the others are not even merged.
+        """
         generation, batch_ids = self._newest_generation(before)
-        rows = generation.read_batches(batch_ids)
+        rows = generation.read_numbered(batch_ids)
+        if matching is not None:
+            wanted = matching.select(*self.keys).distinct()
+            rows = rows.join(wanted, [rows[key].eqNullSafe(wanted[key]) for key in self.keys], "left_semi")
         return (self._newest_rows(rows) if len(batch_ids) > 1 else rows).select(*self.schema.names)
 
     @property

@@ -8,43 +8,54 @@ typed columns and a ``reason``, which is null for a well-formed message and othe
 - ``bad_field``: a known field has the wrong kind or does not fit, or a bet's key is not UTF-8.
 """
 
-from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.functions.json_fields import as_amount, as_integer, as_text, as_time, object_tokens
+from stakewatch.functions.json_fields import (
+    AMOUNT_KIND,
+    BAD_FIELD,
+    INTEGER_KIND,
+    TEXT_KIND,
+    TIME_KIND,
+    Kind,
+    read_object,
+)
+from stakewatch.functions.once import with_column_once
 from stakewatch.schemas import TEXT, TOTAL, schema
 
 BET_TOPIC = "bet_messages"
 WITHDRAWAL_TOPIC = "withdrawal_messages"
 CONFIG_TOPIC = "config_messages"
 
+NO_VALUE = "no_value"
+
 
 class _Field(NamedTuple):
     name: str
     column: str
-    read: Callable[[Column], Column]
+    kind: Kind
 
 
 # The JSON field names of each topic and the columns they fill.
 _BET_FIELDS = (
-    _Field("eventType", "event_type", as_text),
-    _Field("validBetAmount", "valid_bet_amount", as_amount),
-    _Field("settle", "settle", as_amount),
-    _Field("winLoss", "win_loss", as_amount),
-    _Field("settleDiff", "settle_diff", as_amount),
-    _Field("settleTime", "settle_time", as_time),
-    _Field("lastWithdraw", "last_withdraw", as_time),
+    _Field("eventType", "event_type", TEXT_KIND),
+    _Field("validBetAmount", "valid_bet_amount", AMOUNT_KIND),
+    _Field("settle", "settle", AMOUNT_KIND),
+    _Field("winLoss", "win_loss", AMOUNT_KIND),
+    _Field("settleDiff", "settle_diff", AMOUNT_KIND),
+    _Field("settleTime", "settle_time", TIME_KIND),
+    _Field("lastWithdraw", "last_withdraw", TIME_KIND),
 )
 _WITHDRAWAL_FIELDS = (
-    _Field("username", "username", as_text),
-    _Field("finishedTime", "finished_time", as_time),
+    _Field("username", "username", TEXT_KIND),
+    _Field("finishedTime", "finished_time", TIME_KIND),
 )
 _CONFIG_FIELDS = (
-    _Field("configType", "config_type", as_integer),
-    _Field("rewardBet", "reward_bet", as_integer),
+    _Field("configType", "config_type", INTEGER_KIND),
+    _Field("rewardBet", "reward_bet", INTEGER_KIND),
 )
 _TOTALS_FIELDS = {"validBetAmount": "valid_bet_amount", "settle": "settle", "winLoss": "win_loss"}
 
@@ -56,7 +67,7 @@ def decode_bets(messages: DataFrame) -> DataFrame:
     decoded = _decode(messages, _BET_FIELDS)
     decoded = decoded.withColumn("username", F.try_validate_utf8(F.col("msg_key").cast("string")))
     key_is_broken = F.col("msg_key").isNotNull() & F.col("username").isNull()
-    return decoded.withColumn("reason", F.coalesce("reason", F.when(key_is_broken, "bad_field")))
+    return decoded.withColumn("reason", F.coalesce("reason", F.when(key_is_broken, BAD_FIELD)))
 
 
 def decode_withdrawals(messages: DataFrame) -> DataFrame:
@@ -85,21 +96,15 @@ def decode_totals(messages: DataFrame) -> DataFrame:
     return messages.withColumns({column: value[name] for name, column in _TOTALS_FIELDS.items()})
 
 
-def _decode(messages: DataFrame, fields: Sequence[_Field]) -> DataFrame:
-    value, tokens, typed = F.col("msg_value"), F.col("tokens"), F.col("typed")
-    rows = _with_column_once(messages, "tokens", object_tokens(value, (field.name for field in fields)))
-    rows = _with_column_once(
-        rows, "typed", F.struct(*(field.read(tokens[field.name]).alias(field.column) for field in fields))
-    )
-    unreadable = F.array(*(tokens[field.name].isNotNull() & typed[field.column].isNull() for field in fields))
-    reason = (
-        F.when(value.isNull() | (F.length(value) == 0), "no_value")
-        .when(tokens.isNull(), "not_object")
-        .when(F.array_contains(unreadable, True), "bad_field")
+def _decode(messages: DataFrame, fields: tuple[_Field, ...]) -> DataFrame:
+    return with_column_once(messages, "payload", _payload(fields)).selectExpr(
+        *messages.columns,
+        *(f"payload.{field.name} AS {field.column}" for field in fields),
+        f"if(length(msg_value) > 0, payload.problem, '{NO_VALUE}') AS reason",
     )
-    return rows.select(*messages.columns, "typed.*", reason.alias("reason"))
 
 
-def _with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters cannot copy its expression below it."""
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
+@cache
+def _payload(fields: tuple[_Field, ...]) -> Column:
+    """The expression is large, so it is built once rather than at every start of a query."""
+    return read_object(F.col("msg_value"), {field.name: field.kind for field in fields})

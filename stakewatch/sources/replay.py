@@ -8,19 +8,22 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stakewatch.functions.search import count_at_or_below, rows_literal
 from stakewatch.schemas import TIME, schema
-from stakewatch.sinks.folders import Folder, scratch_folder
+from stakewatch.scratch import scratch_folder
+from stakewatch.settings import MIN_DELIVERIES
+from stakewatch.sinks.folders import Folder
 from stakewatch.sources.archive import TABLE_SCHEMAS, Archive
 from stakewatch.sources.feeds import folder_feed
 
-MIN_DELIVERIES_KEY = "spark.stakewatch.replay.minDeliveries"
-_DEFAULT_MIN_DELIVERIES = 2
-_MAX_DELIVERIES = 240
 _ROWS_PER_CORE_AND_DELIVERY = 5_000_000
+_MIN_ROWS_PER_FILE = 10_000
+_MAX_DELIVERIES = 240
+# Beyond this, every task would write a sliver of every delivery unless the rows are gathered first.
+_MAX_UNGATHERED_DELIVERIES = 8
 
 
 @dataclass(frozen=True)
@@ -45,15 +48,13 @@ def replay(archive: Archive, *names: str, lagging: str | None = None) -> Iterato
     The first table decides where the cuts fall. Deliveries are about equally large and become more numerous
     as it grows. The table named ``lagging`` is handed over one delivery late.
     """
-    delivery, count = _delivery_number(archive.read(names[0]))
+    schedule = _Schedule.for_table(archive.read(names[0]))
     with scratch_folder(archive.spark, "replay") as scratch:
         waiting, inbox = scratch / "waiting", scratch / "inbox"
         for name in names:
-            archive.read(name).withColumn("delivery", delivery).write.parquet(
-                (waiting / name).path, partitionBy="delivery"
-            )
+            schedule.write_pieces(archive.read(name), waiting / name)
             (inbox / name).create()
-        for number in range(count + 1 if lagging else count):
+        for number in range(schedule.deliveries + 1 if lagging else schedule.deliveries):
             for name in names:
                 piece = f"{name}/delivery={number - 1 if name == lagging else number}"
                 if (waiting / piece).exists():
@@ -61,14 +62,31 @@ def replay(archive: Archive, *names: str, lagging: str | None = None) -> Iterato
             yield Inbox(inbox)
 
 
-def _delivery_number(rows: DataFrame) -> tuple[Column, int]:
-    """An expression that gives a row's delivery, and how many deliveries there are."""
-    spark = rows.sparkSession
-    shares = ", ".join(f"{step / _MAX_DELIVERIES}D" for step in range(_MAX_DELIVERIES))
-    size, quantiles = rows.agg(F.count("*"), F.expr(f"percentile_approx(record_ts, array({shares}), 1000)")).first()
-    needed = math.ceil(size / (_ROWS_PER_CORE_AND_DELIVERY * spark.sparkContext.defaultParallelism))
-    wanted = int(spark.conf.get(MIN_DELIVERIES_KEY, str(_DEFAULT_MIN_DELIVERIES)))
-    count = min(max(needed, wanted), _MAX_DELIVERIES) if size else 1
-    cuts = [Row(start=quantiles[number * _MAX_DELIVERIES // count]) for number in range(1, count)]
-    starts = rows_literal(cuts, schema(start=TIME))["start"]
-    return count_at_or_below(starts, len(cuts), F.col("record_ts")), count
+@dataclass(frozen=True)
+class _Schedule:
+    """The times at which the second and later deliveries start, and a file size that gives each core a share."""
+
+    cuts: list[Row]
+    rows_per_file: int
+
+    @classmethod
+    def for_table(cls, rows: DataFrame) -> "_Schedule":
+        spark = rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        shares = ", ".join(f"{step / _MAX_DELIVERIES}D" for step in range(_MAX_DELIVERIES))
+        size, quantiles = rows.selectExpr("count(*)", f"percentile_approx(record_ts, array({shares}), 1000)").first()
+        needed = math.ceil(size / (_ROWS_PER_CORE_AND_DELIVERY * cores))
+        count = min(max(needed, MIN_DELIVERIES.of(spark)), _MAX_DELIVERIES) if size else 1
+        cuts = [Row(start=quantiles[number * _MAX_DELIVERIES // count]) for number in range(1, count)]
+        return cls(cuts, max(_MIN_ROWS_PER_FILE, math.ceil(size / (count * cores))))
+
+    @property
+    def deliveries(self) -> int:
+        return len(self.cuts) + 1
+
+    def write_pieces(self, rows: DataFrame, folder: Folder) -> None:
+        starts = rows_literal(self.cuts, schema(start=TIME))["start"]
+        pieces = rows.withColumn("delivery", count_at_or_below(starts, len(self.cuts), F.col("record_ts")))
+        if self.deliveries > _MAX_UNGATHERED_DELIVERIES:
+            pieces = pieces.hint("rebalance", "delivery")
+        pieces.write.option("maxRecordsPerFile", self.rows_per_file).parquet(folder.path, partitionBy="delivery")

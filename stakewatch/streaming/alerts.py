@@ -20,17 +20,17 @@ from stakewatch.functions.clock import time_literal
 from stakewatch.functions.horizons import LIFETIME, Horizon
 from stakewatch.functions.ratio import in_breach, payout_ratio
 from stakewatch.operators.alerts import select_alerts
-from stakewatch.operators.cooldown import NOTICES, pick_notices
+from stakewatch.operators.cooldown import NOTICES, first_per_instant, pick_notices
 from stakewatch.operators.history import History, running_count, running_sum
-from stakewatch.operators.ledger import ARRIVAL_ORDER, PERIOD_KEYS, by_horizon, ledger
+from stakewatch.operators.ledger import ARRIVAL_ORDER, PERIOD_KEYS, RATIO_MEASURES, by_horizon, ledger
 from stakewatch.operators.thresholds import Thresholds
 from stakewatch.operators.totals import horizon_totals
 from stakewatch.schemas import ALERTS, HORIZON_TOTALS, INT, LONG, TEXT, TIME, TOTAL, schema
+from stakewatch.scratch import cached
 from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import AppendTable, UpsertTable
-from stakewatch.streaming.running import cached, start_batches
+from stakewatch.streaming.running import start_batches
 
-_TESTED_MEASURES = ("valid_bet_amount", "settle")
 _USAGE = schema(change_seq=LONG, reward_bet=INT, event_count=LONG, alert_count=LONG)
 
 
@@ -45,14 +45,14 @@ class _RuleJob(ABC):
     ) -> StreamingQuery:
         """Start or resume. Thresholds are loaded anew for each micro-batch, so changes need no restart."""
         entries = ledger(bets)
-        deltas = [f"delta_{measure}" for measure in _TESTED_MEASURES]
+        deltas = [f"delta_{measure}" for measure in RATIO_MEASURES]
         events = by_horizon(entries, self._horizons).select(*PERIOD_KEYS, *ARRIVAL_ORDER, *deltas)
         rows = events.unionByName(horizon_totals(entries, self._horizons), allowMissingColumns=True)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             self._publish(load_thresholds().attach(_rewind(batch)), batch.where(F.isnull("seq")), batch_id)
 
-        return start_batches(rows, handle, self._folder / "checkpoint", interval)
+        return start_batches(rows, handle, self._folder, interval)
 
     @abstractmethod
     def _publish(self, tested: DataFrame, closing_totals: DataFrame, batch_id: int) -> None:
@@ -86,10 +86,10 @@ class NoticeJob(_RuleJob):
         self.notices = AppendTable(self._folder / "notices", NOTICES)
 
     def _publish(self, tested: DataFrame, closing_totals: DataFrame, batch_id: int) -> None:
-        alerts = tested.where(in_breach(F.col("reward_bet"))).withColumn("payout_ratio", payout_ratio())
-        with cached(alerts.select(*NOTICES.names, "event_no")) as alerts:
+        alerts = tested.where(in_breach("reward_bet")).withColumn("payout_ratio", payout_ratio())
+        with cached(first_per_instant(alerts)) as candidates:
             earlier = self._last_notices.read(before=batch_id)
-            self.notices.append(pick_notices(alerts, earlier, self._cooldown), batch_id)
+            self.notices.append(pick_notices(candidates, earlier, self._cooldown), batch_id)
         sent = self.notices.read_batches([batch_id])
         self._last_notices.upsert(sent.groupBy("username").agg(F.max("record_ts").alias("record_ts")), batch_id)
 
@@ -111,7 +111,7 @@ class ThresholdUsageJob(_RuleJob):
 
     def _publish(self, tested: DataFrame, closing_totals: DataFrame, batch_id: int) -> None:
         counts = tested.groupBy("change_seq", "reward_bet").agg(
-            F.count("*").alias("event_count"), F.count_if(in_breach(F.col("reward_bet"))).alias("alert_count")
+            F.count("*").alias("event_count"), F.count_if(in_breach("reward_bet")).alias("alert_count")
         )
         self._counts.append(counts, batch_id)
 
@@ -123,9 +123,9 @@ def _rewind(batch: DataFrame) -> DataFrame:
         F.isnotnull("seq").alias("is_event"),
         F.coalesce("record_ts", time_literal(datetime.max)).alias("record_ts"),
         F.expr("coalesce(seq, 0) AS seq"),
-        *(F.expr(f"coalesce({measure}, -delta_{measure}) AS {measure}") for measure in _TESTED_MEASURES),
+        *(F.expr(f"coalesce({measure}, -delta_{measure}) AS {measure}") for measure in RATIO_MEASURES),
     )
-    totals = {measure: running_sum(measure, before=True) for measure in _TESTED_MEASURES}
+    totals = {measure: running_sum(measure, before=True) for measure in RATIO_MEASURES}
     backwards = History.of(steps, PERIOD_KEYS, ARRIVAL_ORDER).reversed().accumulate(from_end=running_count(), **totals)
-    narrowed = {measure: F.col(measure).cast(TOTAL) for measure in _TESTED_MEASURES}
+    narrowed = {measure: F.col(measure).cast(TOTAL) for measure in RATIO_MEASURES}
     return backwards.rows.where("is_event").withColumns({**narrowed, "event_no": -F.col("from_end")})

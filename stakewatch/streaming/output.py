@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from stakewatch.schemas import no_rows
 from stakewatch.sinks.folders import Folder
-from stakewatch.streaming.running import start_query
+from stakewatch.streaming.running import checkpoint_of, start_query
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class StreamOutput:
         writer = rows.select(*self.schema.names).writeStream.format("parquet").option("path", self._table.path)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        return start_query(rows.sparkSession, writer, self._checkpoint, interval)
+        return start_query(writer, self.folder, interval)
 
     def read(self) -> DataFrame:
         """The rows written so far."""
@@ -41,7 +41,7 @@ class StreamOutput:
 
     def has_state(self) -> bool:
         """Whether the query has completed a micro-batch."""
-        return bool(self._checkpoint.find("commits/[0-9]*"))
+        return bool(checkpoint_of(self.folder).find("commits/[0-9]*"))
 
     def open_groups(self, **columns: Sequence[str]) -> DataFrame:
         """The groups that the query's aggregation has not emitted yet, with their values so far.
@@ -50,7 +50,7 @@ class StreamOutput:
         state names a value only after its function, so ``columns`` gives each function's results in the order
         of the table's columns, as in ``count=["events"], sum=["stake", "payout"]``.
         """
-        state = self._state()
+        state = self.folder.spark.read.format("statestore").load(checkpoint_of(self.folder).path)
         unused = {function: list(names) for function, names in columns.items()}
         renamed = [
             StructField(unused[field.name].pop(0) if field.name in unused else f"_{place}", field.dataType)
@@ -59,17 +59,6 @@ class StreamOutput:
         groups = state.select("key", F.col("value").cast(StructType(renamed)).alias("value"))
         return groups.select("key.*", *(f"value.{name}" for names in columns.values() for name in names))
 
-    def buffered(self, side: str) -> DataFrame:
-        """The rows that the ``left`` or ``right`` side of the query's join still holds."""
-        return self._state(joinSide=side).select("value.*")
-
-    def _state(self, **options: str) -> DataFrame:
-        return self.folder.spark.read.format("statestore").options(**options).load(self._checkpoint.path)
-
     @property
     def _table(self) -> Folder:
         return self.folder / "rows"
-
-    @property
-    def _checkpoint(self) -> Folder:
-        return self.folder / "checkpoint"

@@ -1,45 +1,61 @@
 """Pairing the bet and withdrawal streams on member and instant."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stakewatch.functions.clock import from_instant, interval_text, to_instant
-from stakewatch.operators.pairing import PAIR_KEYS, PAIRS, bet_side, to_reset_markers, withdrawal_side
+from stakewatch.functions.clock import arrived_before
+from stakewatch.operators.pairing import PAIRS, pair_with_withdrawals
+from stakewatch.operators.withdrawals import BET, WITHDRAWAL
+from stakewatch.schemas import BETS, INT, TIME, schema
 from stakewatch.sinks.folders import Folder
-from stakewatch.streaming.output import StreamOutput
-from stakewatch.streaming.windows import DEFAULT_DISORDER
+from stakewatch.sinks.tables import AppendTable
+from stakewatch.streaming.running import DEFAULT_DISORDER, start_batches
+
+_WAITING = schema(BETS, finished_time=TIME, kind=INT)
 
 
 class PairingJob:
-    """A full outer stream join.
+    """A full outer join of two streams.
 
-    A row is forgotten once both streams are ``disorder`` past its time. After a restart Spark has to see a
-    row from each stream before it knows that.
+    Once both streams are ``disorder`` past an instant, its rows are complete. They are joined as in a batch
+    job, appended and forgotten; only the rows after that point wait for the next micro-batch. Spark's own
+    stream join would put every row through the state store, a storm of copies through one task, and would
+    drop a row that comes later than ``disorder``. Here such a row is still reported, though without partners
+    that have already gone.
     """
 
     def __init__(self, warehouse: Folder, disorder: timedelta = DEFAULT_DISORDER) -> None:
-        self._disorder = disorder
-        self._output = StreamOutput(warehouse / "pairing_job", PAIRS)
+        self._folder, self._disorder = warehouse / "pairing_job", disorder
+        self._pairs = AppendTable(self._folder / "pairs", PAIRS)
+        self._waiting = AppendTable(self._folder / "waiting", _WAITING)
 
     def start(self, bets: DataFrame, withdrawals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on two streams, each in order of arrival."""
-        left, right = self._watermarked(bet_side(bets)), self._watermarked(withdrawal_side(withdrawals))
-        return self._output.start(_as_pairs(left.join(right, PAIR_KEYS, "full")), interval)
+        rows = bets.withColumn("kind", F.lit(BET)).unionByName(
+            withdrawals.withColumn("kind", F.lit(WITHDRAWAL)), allowMissingColumns=True
+        )
+        return start_batches(rows, self._advance, self._folder, interval)
+
+    def waiting(self) -> DataFrame:
+        """The bets and withdrawals that can still find a partner."""
+        return self._waiting.read_newest()
 
     def pairs(self) -> DataFrame:
-        """All pairs and lone rows, those still waiting for a partner included. Read while the job is idle."""
-        if not self._output.has_state():
-            return self._output.read()
-        held = self._output.buffered("left").join(self._output.buffered("right"), PAIR_KEYS, "full")
-        return self._output.read().unionByName(_as_pairs(held.where("bet_seq IS NULL OR withdrawal_seq IS NULL")))
+        """All pairs and lone rows so far, those still waiting included. Safe to read while the job runs."""
+        done = self._waiting.batch_ids()
+        return self._pairs.read_batches(done).unionByName(_pair(self._waiting.read_batches(done[-1:])))
 
-    def _watermarked(self, side: DataFrame) -> DataFrame:
-        timed = side.withColumn("record_ts", to_instant(F.col("record_ts")))
-        return timed.withWatermark("record_ts", interval_text(self._disorder))
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.unionByName(self._waiting.read_batches([batch_id - 1] if batch_id else []))
+        newest = rows.selectExpr(*(f"max(record_ts) FILTER (WHERE kind = {kind})" for kind in (BET, WITHDRAWAL)))
+        progress = newest.first()
+        is_complete = arrived_before(min(progress) - self._disorder if all(progress) else datetime.min)
+        self._pairs.append(_pair(rows.where(is_complete)), batch_id)
+        self._waiting.append(rows.where(~is_complete), batch_id)
 
 
-def _as_pairs(joined: DataFrame) -> DataFrame:
-    return to_reset_markers(joined.withColumn("record_ts", from_instant(F.col("record_ts"))))
+def _pair(rows: DataFrame) -> DataFrame:
+    return pair_with_withdrawals(rows.where(F.col("kind") == BET), rows.where(F.col("kind") == WITHDRAWAL))

@@ -2,14 +2,19 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stakewatch.scratch import cached
 from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import UpsertTable
 
+# How far ``record_ts`` may run backwards between micro-batches, for the jobs that forget old rows.
+DEFAULT_DISORDER = timedelta(minutes=10)
+
 # Used for each query unless the session sets them itself.
 _QUERY_DEFAULTS = {
     # State grows with the number of members, so it must not live on the heap.
@@ -23,17 +28,21 @@ _QUERY_DEFAULTS = {
 _SETTINGS_LOCK = Lock()
 
 
-def start_query(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder, interval: str | None
-) -> StreamingQuery:
-    """Start or resume a query, for good or, without an ``interval``, until it has caught up."""
+def checkpoint_of(job_folder: Folder) -> Folder:
+    """Where a job keeps its progress and state."""
+    return job_folder / "checkpoint"
+
+
+def start_query(writer: DataStreamWriter, job_folder: Folder, interval: str | None) -> StreamingQuery:
+    """Start or resume a job's query, for good or, without an ``interval``, until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _query_defaults(spark):
-        return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+    writer = writer.queryName(job_folder.path).option("checkpointLocation", checkpoint_of(job_folder).path)
+    with _query_defaults(job_folder.spark):
+        return writer.trigger(**trigger).start()
 
 
 def start_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: Folder, interval: str | None
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], job_folder: Folder, interval: str | None
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch, cached for the length of the call, and its id."""
 
@@ -41,11 +50,10 @@ def start_batches(
         with cached(batch):
             handle(batch, batch_id)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle_cached)
-    return start_query(rows.sparkSession, writer, checkpoint, interval)
+    return start_query(rows.writeStream.outputMode("update").foreachBatch(handle_cached), job_folder, interval)
 
 
-def start_upserts(rows: DataFrame, table: UpsertTable, checkpoint: Folder, interval: str | None) -> StreamingQuery:
+def start_upserts(rows: DataFrame, table: UpsertTable, job_folder: Folder, interval: str | None) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate by upserting the rows that each micro-batch changes."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -55,8 +63,7 @@ def start_upserts(rows: DataFrame, table: UpsertTable, checkpoint: Folder, inter
         else:
             table.upsert(batch, batch_id)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(upsert)
-    return start_query(rows.sparkSession, writer, checkpoint, interval)
+    return start_query(rows.writeStream.outputMode("update").foreachBatch(upsert), job_folder, interval)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -70,16 +77,6 @@ def wait_for(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lineage is kept, so a lost executor only costs time."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _query_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the defaults to a session while a query starts and takes its own copy of the settings."""

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakewatch import schemas
 from stakewatch.functions.clock import business_date_at
-from stakewatch.functions.horizons import ALERTING_HORIZONS, LIFETIME, SINCE_WITHDRAWAL
+from stakewatch.functions.horizons import ALERTING_HORIZONS, LIFETIME, SINCE_WITHDRAWAL, Horizon
 from stakewatch.operators.thresholds import Thresholds
 from stakewatch.sinks.folders import Folder
 from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, WITHDRAWAL_TOPIC
@@ -28,21 +28,17 @@ ALL_JOBS = (*TOTALS_JOBS, THRESHOLD_JOB)
 class RiskService:
     """Runs the jobs side by side, each with its own progress and state, and reads their tables.
 
-    The month and day jobs keep the periods that hold ``as_of``, by default today by the business calendar.
-    With ``all_periods`` they keep every period and so run on past midnight; ``as_of`` then only chooses what
-    ``totals`` returns. ``risk_config_path`` is a Parquet table that is read again for each micro-batch.
+    By default the current month and day are those of today by the business calendar, whenever they are read:
+    the jobs keep every period and run on past midnight. ``as_of`` pins them to the periods that hold that
+    date. A pinned job has a folder of its own, so another ``as_of`` starts from the first message again.
+
+    ``risk_config_path`` is the stored configuration, a Parquet table that is read anew for each micro-batch.
+    A process that only reads the tables does not need it.
     """
 
-    def __init__(
-        self, warehouse: Folder, risk_config_path: str, as_of: date | None = None, all_periods: bool = False
-    ) -> None:
-        self._spark, self._risk_config_path = warehouse.spark, risk_config_path
-        as_of = as_of or business_date_at()
-        self._current = {horizon.name: horizon.at(as_of) for horizon in ALERTING_HORIZONS}
-        self._alert_jobs = {
-            name: AlertJob(warehouse, [horizon.at(None) if all_periods else horizon], f"{name}_job")
-            for name, horizon in self._current.items()
-        }
+    def __init__(self, warehouse: Folder, risk_config_path: str | None = None, as_of: date | None = None) -> None:
+        self._spark, self._risk_config_path, self._as_of = warehouse.spark, risk_config_path, as_of
+        self._alert_jobs = {horizon.name: _alert_job(warehouse, horizon.at(as_of)) for horizon in ALERTING_HORIZONS}
         self._since_withdrawal = SinceWithdrawalJob(warehouse)
         self.intake = Intake(warehouse)
         self.listener = ThresholdListener(warehouse, self._load_risk_config)
@@ -68,18 +64,21 @@ class RiskService:
             return self._since_withdrawal.start(bets, self.intake.stream(WITHDRAWAL_TOPIC), interval)
         return self._alert_jobs[job].start(bets, self._load_thresholds, interval)
 
-    def totals(self, horizon: str) -> DataFrame:
-        """One row per member of the named horizon's current totals. Safe to read while the jobs run."""
+    def totals(self, horizon: str, on: date | None = None) -> DataFrame:
+        """One row per member of the named horizon's current totals. Safe to read while the jobs run.
+
+        ``on`` asks for the month or day that holds another date.
+        """
         _check_name(horizon, TOTALS_JOBS)
         if horizon == SINCE_WITHDRAWAL:
             return self._since_withdrawal.totals().select(*schemas.SINCE_WITHDRAWAL_TOTALS.names)
         columns = schemas.LIFETIME_TOTALS if horizon == LIFETIME.name else schemas.PERIOD_TOTALS
-        return self._of_current_period(self._alert_jobs[horizon].totals.read(), horizon).select(*columns.names)
+        return self._of_period(self._alert_jobs[horizon].totals.read(), horizon, on).select(*columns.names)
 
     def totals_with_alert_counts(self, horizon: str) -> DataFrame:
         """``totals`` with each member's ``alert_count``, for a horizon that alerts."""
         _check_name(horizon, tuple(self._alert_jobs))
-        alerts = self._of_current_period(self._alert_jobs[horizon].alerts.read(), horizon)
+        alerts = self._of_period(self._alert_jobs[horizon].alerts.read(), horizon)
         counts = alerts.groupBy("username").agg(F.count("*").alias("alert_count"))
         return self.totals(horizon).join(counts, "username", "left").fillna({"alert_count": 0})
 
@@ -87,16 +86,24 @@ class RiskService:
         """Every lifetime, month and day alert so far."""
         return reduce(DataFrame.unionByName, (job.alerts.read() for job in self._alert_jobs.values()))
 
-    def _of_current_period(self, rows: DataFrame, horizon: str) -> DataFrame:
-        return rows.where(F.col("period_start").eqNullSafe(self._current[horizon].only_period))
+    def _of_period(self, rows: DataFrame, horizon: str, on: date | None = None) -> DataFrame:
+        period = Horizon(horizon, on or self._as_of or business_date_at()).only_period
+        return rows.where(F.col("period_start").eqNullSafe(period))
 
     def _load_risk_config(self) -> DataFrame:
+        if self._risk_config_path is None:
+            return schemas.no_rows(self._spark, schemas.RISK_CONFIG)
         return self._spark.read.schema(schemas.RISK_CONFIG).parquet(self._risk_config_path)
 
     def _load_thresholds(self) -> Thresholds:
         return Thresholds(self.intake.read(CONFIG_TOPIC), self._load_risk_config())
 
 
+def _alert_job(warehouse: Folder, horizon: Horizon) -> AlertJob:
+    pinned_to = f"_{horizon.only_period}" if horizon.only_period else ""
+    return AlertJob(warehouse, [horizon], f"{horizon.name}_job{pinned_to}")
+
+
 def _check_name(name: str, known: Sequence[str]) -> None:
     if name not in known:
         raise ValueError(f"unknown name {name!r}; expected one of {', '.join(known)}")

@@ -10,6 +10,7 @@ from stakewatch.functions.clock import time_literal
 from stakewatch.operators.since_withdrawal import STATE, advance_state, since_withdrawal_state
 from stakewatch.operators.withdrawals import BET, RESET_DELTAS, build_timeline
 from stakewatch.schemas import AMOUNT, ENVELOPE, INT, LONG, SINCE_WITHDRAWAL_TOTALS, TEXT, no_rows, schema
+from stakewatch.scratch import cached
 from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import AppendTableSeries, UpsertTable
 from stakewatch.streaming.running import start_batches
@@ -39,7 +40,7 @@ class SinceWithdrawalJob:
 
     def start(self, bets: DataFrame, withdrawals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Each stream advances on its own."""
-        return start_batches(build_timeline(bets, withdrawals), self._fold, self._folder / "checkpoint", interval)
+        return start_batches(build_timeline(bets, withdrawals), self._fold, self._folder, interval)
 
     def totals(self) -> DataFrame:
         """Each member's totals, and as ``streamed_rows`` how many of their rows came through the streams."""
@@ -54,8 +55,9 @@ class SinceWithdrawalJob:
         ).first()
         if newest_bet is not None:
             self._journal[_hour_of(newest_bet)].append(timeline.where(F.col("kind") == BET), batch_id)
-        earlier = self._journal_since(oldest_reset, batch_id)
-        self._state.upsert(advance_state(self._state.read(before=batch_id), timeline, earlier), batch_id)
+        earlier_bets = self._journal_since(oldest_reset, batch_id)
+        with cached(self._state.read(before=batch_id, matching=timeline)) as state:
+            self._state.upsert(advance_state(state, timeline, earlier_bets), batch_id)
 
     def _journal_since(self, start: datetime | None, batch_id: int) -> DataFrame:
         if start is None:

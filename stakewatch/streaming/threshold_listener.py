@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stakewatch.operators.thresholds import MEMBER_CONFIG_TYPE, Thresholds, stored_threshold
-from stakewatch.schemas import CONFIG_CHANGES, INT, RISK_CONFIG, TIME, schema
+from stakewatch.operators.thresholds import MissingThresholdError, Thresholds, find_stored_threshold
+from stakewatch.schemas import CONFIG_CHANGES, INT, TIME, schema
 from stakewatch.sinks.folders import Folder
-from stakewatch.sinks.tables import UpsertTable
+from stakewatch.sinks.tables import AppendTable, UpsertTable
 from stakewatch.streaming.running import start_batches
 
 _HISTORY = schema(CONFIG_CHANGES, effective_reward_bet=INT, valid_to=TIME)
+_BEFORE_ANY_CHANGE = -1
 
 
 class ThresholdListener:
@@ -20,23 +21,28 @@ class ThresholdListener:
 
     def __init__(self, warehouse: Folder, load_risk_config: Callable[[], DataFrame]) -> None:
         self._folder, self._load_risk_config = warehouse / "threshold_job", load_risk_config
-        self._published = UpsertTable(self._folder / "current", RISK_CONFIG, ["config_type"])
+        self._published = AppendTable(self._folder / "current", schema(reward_bet=INT))
         self.history = UpsertTable(self._folder / "history", _HISTORY, ["seq"])
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of decoded changes in any order."""
-        return start_batches(changes, self._record, self._folder / "checkpoint", interval)
+        if not self._published.batch_ids() and (stored := find_stored_threshold(self._load_risk_config())) is not None:
+            self._publish(stored, _BEFORE_ANY_CHANGE)
+        return start_batches(changes, self._record, self._folder, interval)
 
     def current(self) -> int:
         """The published threshold, which is the stored member configuration until a change arrives."""
-        published = self._published.read().first()
-        return published.reward_bet if published else stored_threshold(self._load_risk_config())
+        published = self._published.read_newest().first()
+        if published is None:
+            raise MissingThresholdError
+        return published.reward_bet
 
     def _record(self, changes: DataFrame, batch_id: int) -> None:
         known = self.history.read(before=batch_id).select(*CONFIG_CHANGES.names)
         thresholds = Thresholds(changes.unionByName(known), self._load_risk_config())
-        current = changes.sparkSession.range(1, numPartitions=1).select(
-            F.lit(MEMBER_CONFIG_TYPE).alias("config_type"), F.lit(thresholds.current()).alias("reward_bet")
-        )
         self.history.upsert(thresholds.history(), batch_id)
-        self._published.upsert(current, batch_id)
+        self._publish(thresholds.current(), batch_id)
+
+    def _publish(self, threshold: int, batch_id: int) -> None:
+        row = self._folder.spark.range(1, numPartitions=1).select(F.lit(threshold).alias("reward_bet"))
+        self._published.append(row, batch_id)

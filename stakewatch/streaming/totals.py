@@ -29,7 +29,7 @@ class TotalsJob:
     def start(self, bets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of bets in any order."""
         totals = horizon_totals(ledger(bets), self._horizons)
-        return start_upserts(totals, self.totals, self._folder / "checkpoint", interval)
+        return start_upserts(totals, self.totals, self._folder, interval)
 
 
 class DeduplicatedTotalsJob:
@@ -43,7 +43,7 @@ class DeduplicatedTotalsJob:
         """Start or resume on a stream of bets in any order."""
         entries = _drop_nearby_copies(ledger(bets).select("seq", "username", *DELTAS)).dropDuplicates(["seq"])
         totals = entries.groupBy("username").agg(F.count("*").alias("message_count"), *sums())
-        return start_upserts(totals, self.totals, self._folder / "checkpoint", interval)
+        return start_upserts(totals, self.totals, self._folder, interval)
 
 
 def _drop_nearby_copies(entries: DataFrame) -> DataFrame:

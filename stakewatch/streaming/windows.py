@@ -14,13 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from stakewatch.functions.clock import business_time, from_instant, interval_text, to_instant
 from stakewatch.functions.horizons import DAY
 from stakewatch.functions.ratio import in_breach, payout_ratio
-from stakewatch.operators.ledger import MEASURES, by_horizon, ledger
+from stakewatch.operators.ledger import MEASURES, RATIO_MEASURES, by_horizon, ledger
 from stakewatch.operators.totals import sums
 from stakewatch.schemas import DATE, ENVELOPE, LONG, RATIO, TEXT, TIME, TOTAL, TOTALS, schema
 from stakewatch.sinks.folders import Folder
 from stakewatch.streaming.output import StreamOutput
-
-DEFAULT_DISORDER = timedelta(minutes=10)
+from stakewatch.streaming.running import DEFAULT_DISORDER
 
 _BURSTS = schema(
     username=TEXT, window_start=TIME, event_count=LONG, valid_bet_amount=TOTAL, settle=TOTAL, payout_ratio=RATIO
@@ -36,8 +35,6 @@ _DAYS_AND_LATE_EVENTS = schema(_LATE_EVENTS, event_count=LONG, part=TEXT)
 class SlidingBreachJob:
     """Finds short winning bursts that calendar totals hide, by testing overlapping windows of arrival time."""
 
-    _MEASURES = ("valid_bet_amount", "settle")
-
     def __init__(
         self,
         warehouse: Folder,
@@ -52,19 +49,19 @@ class SlidingBreachJob:
     def start(self, bets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of bets in order of arrival."""
         window = F.window("arrived", interval_text(self._length), interval_text(self._slide))
-        totals = _arrivals(bets, self._disorder).groupBy("username", window).agg(_event_count(), *sums(self._MEASURES))
+        totals = _arrivals(bets, self._disorder).groupBy("username", window).agg(_event_count(), *sums(RATIO_MEASURES))
         return self._output.start(self._breaching(totals), interval)
 
     def breaches(self) -> DataFrame:
         """The windows whose totals are in breach, open ones included."""
         if not self._output.has_state():
             return self._output.read()
-        still_open = self._output.open_groups(count=["event_count"], sum=self._MEASURES)
+        still_open = self._output.open_groups(count=["event_count"], sum=RATIO_MEASURES)
         return self._output.read().unionByName(self._breaching(still_open))
 
     def _breaching(self, totals: DataFrame) -> DataFrame:
         columns = {"window_start": from_instant(F.col("window.start")), "payout_ratio": payout_ratio()}
-        return totals.where(in_breach(F.lit(self._threshold))).withColumns(columns).select(*_BURSTS.names)
+        return totals.where(in_breach(self._threshold)).withColumns(columns).select(*_BURSTS.names)
 
 
 class SessionJob:

@@ -7,10 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stakewatch.operators.skew import MIN_SLICE_ROWS_KEY
 from stakewatch.session import build_session
+from stakewatch.settings import MAX_BROADCAST_BYTES, MIN_DELIVERIES, MIN_SLICE_ROWS
 from stakewatch.sinks.folders import Folder
-from stakewatch.sources.replay import MIN_DELIVERIES_KEY
 from tests.support.awkward import awkward_tables
 from tests.support.rows import session_settings, write_archive
 
@@ -47,7 +46,13 @@ def warehouse(spark, tmp_path) -> Folder:
 
 @pytest.fixture
 def hostile_session(spark) -> Iterator[None]:
-    """A time zone with daylight saving, slices small enough to split members, and an extra restart."""
-    settings = {"spark.sql.session.timeZone": "America/New_York", MIN_SLICE_ROWS_KEY: "4", MIN_DELIVERIES_KEY: "3"}
+    """A time zone with daylight saving, slices that split members, no room to broadcast, and an extra restart."""
+    settings = {
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        MAX_BROADCAST_BYTES.key: "0",
+        MIN_SLICE_ROWS.key: "4",
+        MIN_DELIVERIES.key: "3",
+    }
     with session_settings(spark, settings):
         yield

@@ -6,8 +6,6 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
-import pytest
-from pyspark.ml import PipelineModel
 
 from stakewatch.models import breach_forecast
 from stakewatch.models.anomalies import anomaly_scores
@@ -45,15 +43,16 @@ def test_the_forecast_ranks_a_held_out_month_at_least_as_well_as_the_lifetime_ra
     assert 0 <= min(probabilities) and max(probabilities) <= 1
     assert area_under_curve(probabilities, outcomes) >= area_under_curve(list(map(ratios.get, usernames)), outcomes)
 
-    saved = PipelineModel.load((warehouse / "breach_model").path)
-    rescored = breach_forecast.score(saved, read_ledger(spark, folder), FEBRUARY)
+    activity = breach_forecast.monthly_activity(read_ledger(spark, folder))
+    rescored = breach_forecast.score(breach_forecast.load_model(warehouse), activity, FEBRUARY)
     assert_same_rows(rescored.drop("period_start"), result.drop("breached"))
 
 
 def test_later_events_change_no_probability(spark, sample_folder, tmp_path):
     history = [row for row in read_rows(sample_folder, "bet_records") if row["record_ts"] < FEBRUARY_BEGINS]
     with_future = models.next_month_breach_model(spark, sample_folder)
-    without_future = models.next_month_breach_model(spark, write_archive(tmp_path, bet_records=history[::-1]))
+    past_only = write_archive(tmp_path, bet_records=history[::-1], risk_config=read_rows(sample_folder, "risk_config"))
+    without_future = models.next_month_breach_model(spark, past_only)
     assert_same_rows(without_future.drop("breached"), with_future.drop("breached"))
 
 
@@ -66,7 +65,7 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, sample_folder, ware
     assert list(means.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == members.segment).mean() >= 0.98
     assert distances[members.index, members.segment].sum() <= 0.6 * points.size
-    assert_same_rows(assign_segments(read_ledger(spark, sample_folder), warehouse / "segment_model"), result)
+    assert_same_rows(assign_segments(read_ledger(spark, sample_folder), warehouse), result)
 
 
 def test_planted_habits_get_the_highest_anomaly_scores(spark):

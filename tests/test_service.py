@@ -143,13 +143,21 @@ def test_bad_messages_are_quarantined_once_even_after_a_crash(warehouse, risk_co
     assert_same_rows(service.totals("since_withdrawal"), [("a", 6, 6, None)])
 
 
-def test_with_all_periods_any_day_can_be_read_and_today_is_the_default(warehouse, risk_config, topics, streams):
-    today = business_date_at()
-    service = RiskService(warehouse, risk_config, all_periods=True)
+def test_today_is_the_default_and_any_other_day_can_be_read(warehouse, risk_config, topics, streams):
+    today, service = business_date_at(), RiskService(warehouse, risk_config)
     topics[BET_TOPIC].send(settlement(1, "a", 1, 1), settlement(2, "a", 2, 2, settleTime=f"{today}T12:00:00"))
     service.catch_up(streams, ["day"])
     assert_same_rows(service.totals("day"), [("a", today, 2, 2, 0)])
-    assert_same_rows(RiskService(warehouse, risk_config, TODAY).totals("day"), [("a", TODAY, 1, 1, 0)])
+    assert_same_rows(RiskService(warehouse).totals("day", on=TODAY), [("a", TODAY, 1, 1, 0)])
+
+
+def test_pinning_another_date_also_counts_the_messages_that_came_before(warehouse, risk_config, topics, streams):
+    tomorrow = date(2024, 1, 16)
+    topics[BET_TOPIC].send(settlement(1, "a", 1, 1), settlement(2, "a", 2, 2, settleTime=f"{tomorrow}T00:00:01"))
+    for as_of, amount in ((TODAY, 1), (tomorrow, 2)):
+        service = RiskService(warehouse, risk_config, as_of)
+        service.catch_up(streams, ["day"])
+        assert_same_rows(service.totals("day"), [("a", as_of, amount, amount, 0)])
 
 
 def test_an_unknown_table_name_is_refused(warehouse, risk_config):

@@ -140,8 +140,10 @@ def test_a_day_closes_by_arrival_time_and_never_changes_again(warehouse, bets):
 def test_a_row_waits_for_its_partner_and_is_forgotten_afterwards(warehouse, bets, withdrawals):
     job = PairingJob(warehouse)
     wait_for(job.start(bets.send(bet(1, "a"), bet(2, "a"), bet(4 * HOUR, "a")), withdrawals.stream))
+    crash(warehouse)
     later = withdrawals.send(withdrawal(2, "a"), withdrawal(5 * HOUR, "b"))
-    assert rows_left_in_state(job.start(bets.send(bet(5 * HOUR, "a")), later)) == 2
+    wait_for(job.start(bets.send(bet(5 * HOUR, "a")), later))
+    assert_same_rows(job.waiting().select("username", "seq"), [("a", 5 * HOUR), ("b", 5 * HOUR)])
     assert_same_rows(
         job.pairs().select("bet_seq", "withdrawal_seq"),
         [(1, None), (2, 2), (4 * HOUR, None), (5 * HOUR, None), (None, 5 * HOUR)],

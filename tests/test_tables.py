@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from stakewatch.schemas import LONG, TEXT, schema
-from stakewatch.sinks.folders import CHECKPOINT_DIR_KEY, new_shared_folder, scratch_folder
+from stakewatch.scratch import CHECKPOINT_DIR_KEY, new_shared_folder, scratch_folder
 from stakewatch.sinks.tables import AppendTable, Table, UpsertTable
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame

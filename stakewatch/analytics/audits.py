@@ -90,3 +90,17 @@ def compare_withdrawal_cuts(timeline: DataFrame) -> DataFrame:
         )
         .where("valid_bet_amount <> by_time_valid_bet_amount OR settle <> by_time_settle")
     )
+
+
+def count_differences(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """One row on how a table of totals per member departs, in its own columns, from a rebuild of it."""
+    values = F.struct(*kept.drop("username").columns)
+    sides = kept.select("username", values.alias("kept")).join(
+        rebuilt.select("username", values.alias("rebuilt")), "username", "full"
+    )
+    return sides.selectExpr(
+        "count_if(kept = rebuilt) AS matching_members",
+        "count_if(kept <> rebuilt) AS differing_members",
+        "count_if(kept IS NULL) AS missing_members",
+        "count_if(rebuilt IS NULL) AS surplus_members",
+    )

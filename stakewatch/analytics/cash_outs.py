@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import epoch_micros, in_micros
 from stakewatch.operators.history import History, Running, running_count, running_max
+from stakewatch.scratch import materialize
 
 # Rows of one instant sort in this order, so that a look-back includes both of its ends.
 _OPENS, _ALERT, _CLOSES = 0, 1, 2
@@ -36,7 +37,8 @@ def withdrawals_following(
         F.col("record_ts").alias("alert_at"),
         "payout_ratio",
     )
-    rows = probes.unionByName(raised, allowMissingColumns=True)
+    # Alerts are costly to derive, and a history reads its rows more than once.
+    rows = materialize(probes.unionByName(raised, allowMissingColumns=True))
     rows = rows.withColumn("block", F.expr(f"micros - pmod(micros, {span})"))
 
     blocks = History.of(rows, ["username", "block"], ["micros", "role"])

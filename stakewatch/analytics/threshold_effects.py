@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.horizons import ALERTING_HORIZONS
-from stakewatch.functions.ratio import wide_payout_ratio
+from stakewatch.functions.once import where_once
+from stakewatch.functions.ratio import in_breach, wide_payout_ratio
 from stakewatch.functions.search import count_at_or_below, rows_literal
-from stakewatch.operators.ledger import PERIOD_KEYS, by_horizon
+from stakewatch.operators.ledger import PERIOD_KEYS, RATIO_MEASURES, by_horizon
 from stakewatch.operators.thresholds import Thresholds
 from stakewatch.operators.totals import sums, with_running_totals
-from stakewatch.schemas import INT, TIME, schema
+from stakewatch.schemas import INT, TIME, TOTAL, schema
 
 _SWITCHES = schema(changed_at=TIME, old_reward_bet=INT, new_reward_bet=INT)
 
@@ -22,9 +23,11 @@ _SWITCHES = schema(changed_at=TIME, old_reward_bet=INT, new_reward_bet=INT)
 def backtest(entries: DataFrame, candidates: Sequence[int] = range(1, 11)) -> DataFrame:
     """The alerts and alerted members that each constant threshold would have produced on each horizon."""
     thresholds = F.lit(list(candidates))
-    running = with_running_totals(by_horizon(entries, ALERTING_HORIZONS), PERIOD_KEYS)
-    levels = running.groupBy("horizon", "username", F.floor(wide_payout_ratio()).alias("level")).count()
-    reached = levels.withColumn("reward_bet", F.explode(thresholds)).where("reward_bet <= level")
+    running = with_running_totals(by_horizon(entries, ALERTING_HORIZONS), PERIOD_KEYS, RATIO_MEASURES)
+    # An event's level is the highest whole threshold that it reaches.
+    level = F.least(F.floor(wide_payout_ratio()), F.lit(max(candidates))).try_cast(INT).alias("level")
+    levels = where_once(running, in_breach(min(candidates))).groupBy("horizon", "username", level).count()
+    reached = levels.withColumn("reward_bet", F.explode(F.filter(thresholds, lambda value: value <= F.col("level"))))
     every_pair = (
         entries.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit([horizon.name for horizon in ALERTING_HORIZONS])).alias("horizon"))
@@ -66,11 +69,11 @@ def _impact_of(entries: DataFrame, switches: Sequence[Row]) -> DataFrame:
     window = Window.partitionBy("username").orderBy("passed")
     standings = (
         entries.groupBy("username", passed)
-        .agg(*sums())
+        .agg(*sums(RATIO_MEASURES))
         .select(
             "passed",
             F.lead("passed", 1, len(switches)).over(window).alias("holds_until"),
-            *(F.sum(name).over(window).cast("decimal(28,4)").alias(name) for name in ("valid_bet_amount", "settle")),
+            *(F.sum(name).over(window).cast(TOTAL).alias(name) for name in RATIO_MEASURES),
         )
         .withColumn("ratio", wide_payout_ratio())
         .select("ratio", "passed", F.inline(F.slice(log, F.expr("passed + 1"), F.expr("holds_until - passed"))))

@@ -14,3 +14,8 @@ def evaluate_once(costly: Column, use: Callable[[Column], Column]) -> Column:
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column through a generator, below which later filters on it cannot be pushed."""
     return rows.select("*", F.explode(F.array(costly)).alias(name))
+
+
+def where_once(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on costly columns as they were computed; pushing the filter down would compute them again."""
+    return with_column_once(rows, "_is_kept", condition).where("_is_kept").drop("_is_kept")

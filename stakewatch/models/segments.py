@@ -34,7 +34,8 @@ def learn_segments(entries: DataFrame, warehouse: Folder, segments: int = 5) ->
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", seed=1, maxIter=100, tol=5e-3),
+        # The block solver fails when there are fewer distinct members than segments.
+        KMeans(k=segments, predictionCol="segment", seed=1, maxIter=100, tol=5e-3, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(features)
     model.write().overwrite().save((warehouse / _MODEL_FOLDER).path)

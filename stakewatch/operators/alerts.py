@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.horizons import Horizon
+from stakewatch.functions.once import where_once
 from stakewatch.functions.ratio import in_breach, payout_ratio
 from stakewatch.operators.history import History, running_count, running_max
-from stakewatch.operators.ledger import ARRIVAL_ORDER, PERIOD_KEYS, by_horizon
+from stakewatch.operators.ledger import ARRIVAL_ORDER, PERIOD_KEYS, RATIO_MEASURES, by_horizon, deltas_of
 from stakewatch.operators.thresholds import Thresholds
 from stakewatch.operators.totals import running_sums, with_running_totals
 from stakewatch.schemas import ALERTS
@@ -21,16 +22,15 @@ def breach_status(totals: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def select_alerts(tested: DataFrame) -> DataFrame:
-    """The alerts among events that carry their running totals and their threshold."""
-    breaching = tested.where(in_breach("reward_bet"))
-    return breaching.withColumn("payout_ratio", payout_ratio()).select(*ALERTS.names)
+def keep_breaches(tested: DataFrame) -> DataFrame:
+    """Of events that carry their running totals and ``reward_bet``, those in breach, with their ratio."""
+    return where_once(tested, in_breach("reward_bet")).withColumn("payout_ratio", payout_ratio())
 
 
 def find_alerts(entries: DataFrame, horizons: Sequence[Horizon], thresholds: Thresholds) -> DataFrame:
     """One alert per entry and horizon after which the period's totals are in breach."""
-    running = with_running_totals(by_horizon(entries, horizons), PERIOD_KEYS)
-    return select_alerts(thresholds.attach(running))
+    running = with_running_totals(by_horizon(entries, horizons), PERIOD_KEYS, RATIO_MEASURES)
+    return keep_breaches(thresholds.attach(running)).select(*ALERTS.names)
 
 
 def alerts_per_period(alerts: DataFrame) -> DataFrame:
@@ -42,11 +42,11 @@ def alerts_per_period(alerts: DataFrame) -> DataFrame:
 
 def find_episodes(entries: DataFrame, thresholds: Thresholds) -> DataFrame:
     """One row per unbroken run of a member's lifetime alerts, ended by the first event that raises none."""
+    tested = thresholds.attach(entries.select("username", *ARRIVAL_ORDER, *deltas_of(RATIO_MEASURES)))
     previous = running_max(F.struct("record_ts", "reward_bet"), before=True)
-    breached = F.col("breached")
     events = (
-        History.of(thresholds.attach(entries), ["username"], ARRIVAL_ORDER)
-        .accumulate(previous=previous, **running_sums())
+        History.of(tested, ["username"], ARRIVAL_ORDER)
+        .accumulate(previous=previous, **running_sums(RATIO_MEASURES))
         .with_columns(
             old_payout=F.expr("settle - delta_settle"),
             old_stake=F.expr("valid_bet_amount - delta_valid_bet_amount"),
@@ -55,10 +55,10 @@ def find_episodes(entries: DataFrame, thresholds: Thresholds) -> DataFrame:
             breached=in_breach("reward_bet"),
             was_breached=in_breach("previous.reward_bet", "old_payout", "old_stake"),
         )
-        .where("breached OR was_breached")
-        .accumulate(episode_no=running_count(~F.col("was_breached")))
-        .rows
+        .accumulate(episode_no=running_count(F.expr("breached AND NOT was_breached")))
+        .rows.where("breached OR was_breached")
     )
+    breached = F.col("breached")
     return events.groupBy("username", "episode_no").agg(
         F.min("record_ts").alias("started_at"),
         F.max(F.when(~breached, F.col("record_ts"))).alias("ended_at"),

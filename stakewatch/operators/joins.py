@@ -1,21 +1,25 @@
-"""Joining many rows per key to a table that has at most one, however skewed the many are."""
+"""Joins in which no task receives all the rows of a hot key.
+
+Spark's own skew handling does not cover these cases: it cannot split a full outer join, and it stands back
+when a grouping by the join key follows.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.operators.skew import GroupSample
+from stakewatch.operators.skew import GROUP_HASH, GroupSample, group_hash
 from stakewatch.settings import MAX_BROADCAST_BYTES
 
 _BYTES_PER_VALUE = 16
 
 
 def join_one(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left`` join in which no task receives a hot key's rows.
+    """An ``inner`` or ``left`` join of many rows per key to a table that has at most one.
 
-    Those stay where they are and meet a broadcast of one row per hot key. The rest use an ordinary join.
-    Spark's own skew handling would stand back when a grouping by the same key follows.
+    Rows of hot keys stay where they are and meet a broadcast of one row per hot key, of which there are
+    boundedly many. The rest use an ordinary join.
     """
     keys = list(keys)
     hot = GroupSample(rows, keys).hot_groups()
@@ -27,12 +31,43 @@ def join_one(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], how:
 
 def join_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``join_one`` for a flat table on storage. It is measured first, and if it is small no row is shuffled."""
-    if _size_in_bytes(stored) <= MAX_BROADCAST_BYTES.of(rows.sparkSession):
+    if _fits_in_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
     return join_one(rows, stored, keys, how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def prune_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose keys occur in ``wanted``. The others are dropped if that needs no shuffle."""
+    hashes = wanted.select(group_hash(keys)).distinct()
+    if not _fits_in_broadcast(hashes):
+        return rows
+    return rows.select("*", group_hash(keys)).join(F.broadcast(hashes), GROUP_HASH, "left_semi").drop(GROUP_HASH)
+
+
+def full_outer_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join of two flat tables, either of which may have hot keys."""
+    left, right, hot_on_left = _join_hot_keys(left, right, list(keys))
+    right, left, hot_on_right = _join_hot_keys(right, left, list(keys))
+    joined = left.join(right, list(keys), "full")
+    for part in (*hot_on_left, *hot_on_right):
+        joined = joined.unionByName(part, allowMissingColumns=True)
+    return joined
+
+
+def _join_hot_keys(side: DataFrame, other: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Both tables without the keys that are hot in ``side``, and the parts of the outer join on those keys."""
+    hot = GroupSample(side, keys).hot_groups()
+    if not hot:
+        return side, other, []
+    many, partners = side.where(hot.holds_row), other.where(hot.holds_row)
+    # Partners too large to broadcast are shuffled instead; unlike a full join, Spark can split a left one.
+    paired = many.join(F.broadcast(partners) if _fits_in_broadcast(partners) else partners, keys, "left")
+    # A key that only shares its hash with a hot one may have no rows in ``many``.
+    unpaired = partners.join(many.select(*keys).distinct(), keys, "left_anti")
+    return side.where(~hot.holds_row), other.where(~hot.holds_row), [paired, unpaired]
+
+
+def _fits_in_broadcast(table: DataFrame) -> bool:
     texts = [f"coalesce(octet_length({name}), 0)" for name, kind in table.dtypes if kind in ("string", "binary")]
     width = " + ".join([f"{_BYTES_PER_VALUE * len(table.columns)}L", *texts])
-    return table.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
+    return table.selectExpr(f"coalesce(sum({width}), 0)").first()[0] <= MAX_BROADCAST_BYTES.of(table.sparkSession)

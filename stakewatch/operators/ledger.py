@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.horizons import Horizon
+from stakewatch.functions.once import with_column_once
 from stakewatch.schemas import AMOUNT
 
 # The event types that move money. They compare exactly, and any other type has no effect.
@@ -18,7 +19,7 @@ CANCELED = "BET_CANCELED"
 MONEY_EVENT_TYPES = (SETTLED, CORRECTED, CANCELED)
 
 MEASURES = ("valid_bet_amount", "settle", "win_loss")
-DELTAS = tuple(f"delta_{measure}" for measure in MEASURES)
+DELTAS = ("delta_valid_bet_amount", "delta_settle", "delta_win_loss")
 RATIO_MEASURES = ("valid_bet_amount", "settle")
 ARRIVAL_ORDER = ("record_ts", "seq")
 # The member comes first because a sort is fastest when its first column tells most rows apart.
@@ -30,6 +31,12 @@ _NEEDED_BY = {
     "settle": (CANCELED,),
     "win_loss": (SETTLED, CANCELED),
 }
+_TYPE_NUMBER = "_type_number"
+
+
+def deltas_of(measures: Sequence[str]) -> tuple[str, ...]:
+    """The names of the ledger's columns for some measures."""
+    return tuple(f"delta_{measure}" for measure in measures)
 
 
 def rejection_reason(measures: Sequence[str] = MEASURES) -> Column:
@@ -47,8 +54,11 @@ def ledger(bets: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     A settlement adds its amounts, a cancellation takes its own amounts back, and a correction moves only the
     payout. Events without effect stay, because they still create a member's row and trigger the alert test.
     """
-    usable = bets.where(F.isnotnull("username") & rejection_reason(measures).isNull())
-    return usable.withColumns({f"delta_{measure}": _delta(measure) for measure in measures})
+    # Each row's type is compared as text once; the dozen tests that follow use its number.
+    number = F.coalesce(F.array_position(F.lit(list(MONEY_EVENT_TYPES)), F.col("event_type")), F.lit(0))
+    numbered = with_column_once(bets.where("username IS NOT NULL"), _TYPE_NUMBER, number)
+    lacks_amount = " OR ".join(f"({measure} IS NULL AND {_is_of_type(*_NEEDED_BY[measure])})" for measure in measures)
+    return numbered.where(f"NOT ({lacks_amount})").selectExpr("*", *map(_delta, measures)).drop(_TYPE_NUMBER)
 
 
 def by_horizon(entries: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
@@ -66,13 +76,17 @@ def by_horizon(entries: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
     return entries.select("*", F.inline(F.array(*candidates))).where("is_counted").drop("is_counted")
 
 
-def _delta(measure: str) -> Column:
-    correction = "settle_diff" if measure == "settle" else "NULL"
-    effect = F.expr(
-        f"""CASE event_type
-            WHEN '{SETTLED}' THEN {measure}
-            WHEN '{CORRECTED}' THEN {correction}
-            WHEN '{CANCELED}' THEN -{measure}
-        END"""
-    )
-    return F.coalesce(effect, F.lit(0)).cast(AMOUNT)
+def _is_of_type(*event_types: str) -> str:
+    numbers = [str(MONEY_EVENT_TYPES.index(event_type) + 1) for event_type in event_types]
+    return f"{_TYPE_NUMBER} IN ({', '.join(numbers)})"
+
+
+def _delta(measure: str) -> str:
+    correction = "coalesce(settle_diff, 0)" if measure == "settle" else "0"
+    effect = f"""CASE
+        WHEN {_is_of_type(SETTLED)} THEN coalesce({measure}, 0)
+        WHEN {_is_of_type(CORRECTED)} THEN {correction}
+        WHEN {_is_of_type(CANCELED)} THEN -{measure}
+        ELSE 0
+    END"""
+    return f"CAST({effect} AS {AMOUNT.simpleString()}) AS delta_{measure}"

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.operators.joins import full_outer_join
 from stakewatch.schemas import AMOUNT, LONG, TEXT, TIME, schema
 
 PAIRS = schema(
@@ -16,37 +17,23 @@ PAIRS = schema(
     settle_diff=AMOUNT,
     last_withdraw=TIME,
 )
-PAIR_KEYS = ["username", "record_ts"]
+_KEYS = ("username", "record_ts")
 _BET_CONTENT = ("event_type", "valid_bet_amount", "settle", "settle_diff")
 
 
-def bet_side(bets: DataFrame) -> DataFrame:
-    """The bets that have a member, ready to be joined."""
-    named = bets.where(F.isnotnull("username"))
-    return named.select(*PAIR_KEYS, F.col("seq").alias("bet_seq"), *_BET_CONTENT, "last_withdraw")
-
-
-def withdrawal_side(withdrawals: DataFrame) -> DataFrame:
-    """The withdrawals that have a member, ready to be joined."""
-    named = withdrawals.where(F.isnotnull("username"))
-    return named.select(*PAIR_KEYS, F.col("seq").alias("withdrawal_seq"), "finished_time")
-
+def pair_with_withdrawals(bets: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """One row per pair and per unpaired row of either side that has a member.
 
-def to_reset_markers(joined: DataFrame) -> DataFrame:
-    """Pass a lone bet through; turn any row that has a withdrawal into a marker with its finish time."""
+    A lone bet passes through. Any row that has a withdrawal becomes a reset marker: it loses the bet's content
+    and carries the withdrawal's finish time as ``last_withdraw``.
+    """
+    has_member = F.isnotnull("username")
+    joined = full_outer_join(
+        bets.where(has_member).selectExpr(*_KEYS, "seq AS bet_seq", *_BET_CONTENT, "last_withdraw"),
+        withdrawals.where(has_member).selectExpr(*_KEYS, "seq AS withdrawal_seq", "finished_time"),
+        _KEYS,
+    )
     is_bet = F.isnull("withdrawal_seq")
     content = {column: F.when(is_bet, F.col(column)) for column in _BET_CONTENT}
     reset_time = F.when(is_bet, F.col("last_withdraw")).otherwise(F.col("finished_time"))
     return joined.withColumns({**content, "last_withdraw": reset_time}).select(*PAIRS.names)
-
-
-def pair_with_withdrawals(bets: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    """One row per pair and per unpaired row of either side.
-
-    This is a full outer join written as a left join plus the lone withdrawals, because Spark can split a
-    skewed left join but not a full one.
-    """
-    left, right = bet_side(bets), withdrawal_side(withdrawals)
-    lone_withdrawals = right.join(left.select(*PAIR_KEYS).distinct(), PAIR_KEYS, "left_anti")
-    joined = left.join(right, PAIR_KEYS, "left").unionByName(lone_withdrawals, allowMissingColumns=True)
-    return to_reset_markers(joined)

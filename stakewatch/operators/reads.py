@@ -1,12 +1,15 @@
 """Answering read requests, from stored totals or as of the moment they were made."""
 
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import business_time
 from stakewatch.functions.horizons import LIFETIME, MONTH, SINCE_WITHDRAWAL
 from stakewatch.operators.history import History
-from stakewatch.operators.joins import join_stored
+from stakewatch.operators.joins import join_stored, prune_to_keys
 from stakewatch.operators.ledger import DELTAS, MEASURES, PERIOD_KEYS, by_horizon, ledger
 from stakewatch.operators.totals import running_sums
 from stakewatch.operators.withdrawals import (
@@ -48,6 +51,16 @@ def look_up(totals: DataFrame, members: str | DataFrame) -> DataFrame:
     return answers.select(*members.columns, *totals.drop("username").columns)
 
 
+def answer_from_totals(requests: DataFrame, totals_of: Callable[[str], DataFrame]) -> DataFrame:
+    """Answer every request for one known member from the totals that ``totals_of`` gives for its horizon."""
+    answers = [
+        look_up(totals_of(horizon), requests_for(requests, horizon)).withColumn("horizon", F.lit(horizon))
+        for horizon in (LIFETIME.name, MONTH.name, SINCE_WITHDRAWAL)
+    ]
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
+    return merged.select("request_id", "horizon", "username", *MEASURES, "last_withdraw")
+
+
 def answer_as_of_request(requests: DataFrame, bets: DataFrame, withdrawals: DataFrame) -> DataFrame:
     """What each request for one member should have been told, given the events that had arrived by then.
 
@@ -71,15 +84,18 @@ def answer_as_of_request(requests: DataFrame, bets: DataFrame, withdrawals: Data
 
 def _calendar_answers(asked: DataFrame, bets: DataFrame) -> DataFrame:
     month = F.when(F.col("horizon") == MONTH.name, MONTH.period_start(business_time(F.col("record_ts"))))
+    asked = asked.withColumn("period_start", month)
     entries = by_horizon(ledger(bets), [LIFETIME, MONTH]).withColumn("kind", F.lit(BET))
-    rows = entries.select(*PERIOD_KEYS, *TIMELINE_ORDER, *DELTAS).unionByName(
-        asked.withColumn("period_start", month), allowMissingColumns=True
-    )
+    rows = _slot_in(asked, entries.select(*PERIOD_KEYS, *TIMELINE_ORDER, *DELTAS), PERIOD_KEYS)
     running = History.of(rows, PERIOD_KEYS, TIMELINE_ORDER).accumulate(**running_sums()).rows
     return running.where(F.col("kind") == _REQUEST).select("request_id", "horizon", "username", *MEASURES)
 
 
 def _reset_answers(asked: DataFrame, bets: DataFrame, withdrawals: DataFrame) -> DataFrame:
-    running = with_epochs(build_timeline(bets, withdrawals).unionByName(asked, allowMissingColumns=True))
+    running = with_epochs(_slot_in(asked, build_timeline(bets, withdrawals), ["username"]))
     answers = running.where(F.col("kind") == _REQUEST)
     return answers.select("request_id", "horizon", "username", *RESET_MEASURES, "last_withdraw")
+
+
+def _slot_in(asked: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return prune_to_keys(events, asked, keys).unionByName(asked, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from stakewatch.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
+from stakewatch.settings import MIN_SLICE_ROWS, shuffle_partitions
 
 GROUP_HASH = "_group_hash"
 TIE_BREAK = "_tie_break"
@@ -56,7 +56,7 @@ class GroupSample:
 
     def hot_groups(self) -> HotGroups:
         """The groups worth splitting. A slice is a quarter of a shuffle partition's fair share of the rows."""
-        slices = min(MAX_SLICES, _SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.of(self.rows.sparkSession))
+        slices = min(MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(self.rows.sparkSession))
         sizes = self.rows.rollup(GROUP_HASH).agg((F.count("*") / self._fraction).alias("size"))
         largest = sizes.where(f"size > {2 * self._min_slice_rows}").orderBy(F.desc("size")).take(slices // 2 + 1)
         total = largest[0].size if largest else 0

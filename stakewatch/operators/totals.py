@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakewatch.functions.clock import business_date
 from stakewatch.functions.horizons import Horizon
 from stakewatch.operators.history import History, Running, running_count, running_sum
-from stakewatch.operators.ledger import ARRIVAL_ORDER, DELTAS, MEASURES, PERIOD_KEYS, by_horizon
+from stakewatch.operators.ledger import ARRIVAL_ORDER, MEASURES, PERIOD_KEYS, by_horizon, deltas_of
 from stakewatch.schemas import TOTAL
 
 
@@ -42,10 +42,12 @@ def horizon_totals(entries: DataFrame, horizons: Sequence[Horizon], *aggregates:
     return by_horizon(entries, horizons).groupBy(*PERIOD_KEYS).agg(*sums(), *aggregates)
 
 
-def with_running_totals(entries: DataFrame, keys: Sequence[str] = ("username",)) -> DataFrame:
+def with_running_totals(
+    entries: DataFrame, keys: Sequence[str] = ("username",), measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Each entry's keys and arrival, its place in its group (``event_no``) and the group's totals just after it."""
-    history = History.of(entries.select(*keys, *ARRIVAL_ORDER, *DELTAS), keys, ARRIVAL_ORDER)
-    return history.accumulate(event_no=running_count(), **running_sums()).rows
+    history = History.of(entries.select(*keys, *ARRIVAL_ORDER, *deltas_of(measures)), keys, ARRIVAL_ORDER)
+    return history.accumulate(event_no=running_count(), **running_sums(measures)).rows
 
 
 def totals_by_arrival_date(entries: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.ratio import payout_ratio
 from stakewatch.operators.history import History, running_count, running_max
-from stakewatch.operators.ledger import ledger
+from stakewatch.operators.ledger import deltas_of, ledger
 from stakewatch.operators.totals import running_sums
 from stakewatch.schemas import AMOUNT, TOTAL
 
 BET, WITHDRAWAL = 0, 1
 TIMELINE_ORDER = ("record_ts", "kind", "seq")
 RESET_MEASURES = ("valid_bet_amount", "settle")
-RESET_DELTAS = tuple(f"delta_{measure}" for measure in RESET_MEASURES)
+RESET_DELTAS = deltas_of(RESET_MEASURES)
 
 
 def build_timeline(bets: DataFrame, withdrawals: DataFrame) -> DataFrame:
@@ -51,14 +51,15 @@ def find_resets(timeline: DataFrame) -> DataFrame:
     return _mark_resets(candidates, ()).rows.where("is_reset").select(*timeline.columns)
 
 
-def with_epochs(
-    timeline: DataFrame, keys: Sequence[str] = ("username",), measures: Sequence[str] = RESET_MEASURES
-) -> DataFrame:
-    """Add ``event_no``, ``is_reset``, the resets so far (``epoch``) and the state just after each row."""
-    marked = _mark_resets(History.of(timeline, keys, TIMELINE_ORDER), measures)
-    at_reset = F.when(F.col("is_reset"), F.struct("reset_ts", *measures))
+def with_epochs(timeline: DataFrame) -> DataFrame:
+    """Add ``event_no``, ``is_reset``, the resets so far (``epoch``) and the state just after each row.
+
+    The sums run on across resets. Each row then subtracts what they stood at when the member was last reset.
+    """
+    marked = _mark_resets(History.of(timeline, ["username"], TIMELINE_ORDER), RESET_MEASURES)
+    at_reset = F.when(F.col("is_reset"), F.struct("reset_ts", *RESET_MEASURES))
     rows = marked.accumulate(epoch=running_count(F.col("is_reset")), reset=running_max(at_reset)).rows
-    since_reset = {measure: _since_reset(measure).cast(TOTAL) for measure in measures}
+    since_reset = {measure: _since_reset(measure).cast(TOTAL) for measure in RESET_MEASURES}
     return rows.withColumns({**since_reset, "last_withdraw": F.col("reset.reset_ts")}).drop("reset")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakewatch.functions.horizons import ALERTING_HORIZONS, DAY, LIFETIME, MONTH, SINCE_WITHDRAWAL
+from stakewatch.operators.reads import answer_from_totals
 from stakewatch.plans.common import REPORTING_DATE, open_warehouse
 from stakewatch.schemas import HORIZON_TOTALS
 from stakewatch.sources.archive import Archive
@@ -16,6 +17,8 @@ from stakewatch.streaming.intake import Intake
 from stakewatch.streaming.running import wait_for
 from stakewatch.streaming.service import THRESHOLD_JOB, TOTALS_JOBS, RiskService
 
+_ALL_TOPICS = (BET_TOPIC, WITHDRAWAL_TOPIC, CONFIG_TOPIC)
+
 
 def ingest_bets(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the raw bet stream into a typed table, setting malformed messages aside."""
@@ -61,7 +64,7 @@ def since_withdrawal_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_service_all_horizons(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Run all four totals jobs and their alerts side by side off the same raw streams."""
-    service = _serve(Archive(spark, folder), [BET_TOPIC, WITHDRAWAL_TOPIC, CONFIG_TOPIC], TOTALS_JOBS, as_of)
+    service = _serve(Archive(spark, folder), _ALL_TOPICS, TOTALS_JOBS, as_of)
     rows = service.totals(SINCE_WITHDRAWAL).withColumn("horizon", F.lit(SINCE_WITHDRAWAL))
     for horizon in ALERTING_HORIZONS:
         totals = service.totals_with_alert_counts(horizon.name).withColumn("horizon", F.lit(horizon.name))
@@ -69,6 +72,18 @@ def risk_service_all_horizons(spark: SparkSession, folder: str, *, as_of: date =
     return rows.select(*HORIZON_TOTALS.names, "last_withdraw", "alert_count")
 
 
+def service_read_requests(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Run the service and answer the requests for one member from the tables that its jobs keep."""
+    archive = Archive(spark, folder)
+    service = _serve(archive, _ALL_TOPICS, [LIFETIME.name, MONTH.name, SINCE_WITHDRAWAL], as_of)
+    return answer_from_totals(archive.read("read_requests"), service.totals)
+
+
+def service_totals_audit(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Run the service and check each of its totals tables against a batch rebuild from the same messages."""
+    return _serve(Archive(spark, folder), _ALL_TOPICS, TOTALS_JOBS, as_of).audit()
+
+
 def _ingest(archive: Archive, topic: str) -> DataFrame:
     intake = Intake(open_warehouse(archive.spark))
     wait_for(intake.start({topic: archive.stream(topic)}))

@@ -97,10 +97,12 @@ def stream_bet_withdrawal_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     """Close each business day after 48 hours of grace, and set later events for it aside."""
-    job = DailyCloseJob(open_warehouse(spark))
-    for inbox in replay(Archive(spark, folder), "bet_records"):
-        wait_for(job.start(inbox.stream("bet_records")))
-    return job.days()
+    return _close_days(Archive(spark, folder)).days()
+
+
+def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """List the events that came after their day had closed, with what each would have added to it."""
+    return _close_days(Archive(spark, folder)).late_events()
 
 
 def stream_sliding_breaches(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +126,10 @@ def _stream_totals(archive: Archive, horizons: Sequence[Horizon]) -> DataFrame:
     job = TotalsJob(open_warehouse(archive.spark), horizons)
     wait_for(job.start(archive.stream("bet_records")))
     return job.totals.read()
+
+
+def _close_days(archive: Archive) -> DailyCloseJob:
+    job = DailyCloseJob(open_warehouse(archive.spark))
+    for inbox in replay(archive, "bet_records"):
+        wait_for(job.start(inbox.stream("bet_records")))
+    return job

@@ -37,6 +37,13 @@ SELECT username, period_start, count(*) AS event_count, {totals()}
 FROM entries WHERE horizon = 'day' AND record_ts + INTERVAL 7 HOUR < period_start + 3 GROUP BY ALL
 """
 
+LATE_EVENTS = f"""{RULES}
+SELECT seq, record_ts, username, period_start, event_type, settle_time,
+    CAST(delta_valid_bet_amount AS DECIMAL(28,4)) AS valid_bet_amount, CAST(delta_settle AS DECIMAL(28,4)) AS settle,
+    CAST(delta_win_loss AS DECIMAL(28,4)) AS win_loss
+FROM entries WHERE horizon = 'day' AND record_ts + INTERVAL 7 HOUR >= period_start + 3
+"""
+
 SLIDING_BREACHES = f"""{RULES},
 windows AS (
     SELECT username, time_bucket(INTERVAL 15 MINUTE, record_ts) - to_minutes(back) AS window_start,

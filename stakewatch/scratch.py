@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakewatch.settings import is_local
 from stakewatch.sinks.folders import Folder
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def new_shared_folder(spark: SparkSession, label: str) -> Folder:
     """An unused folder that every executor can reach, below ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         root = tempfile.gettempdir()
     return Folder(spark, root) / f"stakewatch-{label}-{uuid.uuid4().hex}"

@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
+_MIN_CLUSTER_PARTITIONS = 200
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -17,10 +20,25 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # The smallest piece into which a busy member's rows are cut. Below this, splitting costs more than it saves.
 MIN_SLICE_ROWS = Setting("spark.stakewatch.minSliceRows", 16_000)
 # The largest per-member table, as measured, that is broadcast instead of shuffling the rows it is joined to.
 MAX_BROADCAST_BYTES = Setting("spark.stakewatch.maxBroadcastBytes", 64 << 20)
 # The fewest pieces in which an archive is replayed to a streaming job.
 MIN_DELIVERIES = Setting("spark.stakewatch.replay.minDeliveries", 2)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks to use where Spark cannot adapt the number itself: as configured, or one per core.
+
+    A cluster may not have started all its executors yet, so there it is never less than Spark's default.
+    """
+    if configured := spark.conf.get(SHUFFLE_PARTITIONS_KEY, None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)

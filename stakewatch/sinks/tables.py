@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakewatch.schemas import LONG, no_rows, schema
-from stakewatch.settings import SHUFFLE_PARTITIONS
+from stakewatch.settings import shuffle_partitions
 from stakewatch.sinks.folders import Folder
 
 
@@ -49,7 +49,7 @@ class Table:
         partitions = [self.partition_by] if self.partition_by else []
         layout = [*partitions, *self.sort_by]
         if partitions and self.sort_by:
-            rows = rows.repartitionByRange(SHUFFLE_PARTITIONS.of(self.folder.spark), *layout)
+            rows = rows.repartitionByRange(shuffle_partitions(self.folder.spark), *layout)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*layout)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)

@@ -18,11 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakewatch.functions.clock import time_literal
 from stakewatch.functions.horizons import LIFETIME, Horizon
-from stakewatch.functions.ratio import in_breach, payout_ratio
-from stakewatch.operators.alerts import select_alerts
+from stakewatch.functions.ratio import in_breach
+from stakewatch.operators.alerts import keep_breaches
 from stakewatch.operators.cooldown import NOTICES, first_per_instant, pick_notices
 from stakewatch.operators.history import History, running_count, running_sum
-from stakewatch.operators.ledger import ARRIVAL_ORDER, PERIOD_KEYS, RATIO_MEASURES, by_horizon, ledger
+from stakewatch.operators.ledger import ARRIVAL_ORDER, PERIOD_KEYS, RATIO_MEASURES, by_horizon, deltas_of, ledger
 from stakewatch.operators.thresholds import Thresholds
 from stakewatch.operators.totals import horizon_totals
 from stakewatch.schemas import ALERTS, HORIZON_TOTALS, INT, LONG, TEXT, TIME, TOTAL, schema
@@ -45,8 +45,7 @@ class _RuleJob(ABC):
     ) -> StreamingQuery:
         """Start or resume. Thresholds are loaded anew for each micro-batch, so changes need no restart."""
         entries = ledger(bets)
-        deltas = [f"delta_{measure}" for measure in RATIO_MEASURES]
-        events = by_horizon(entries, self._horizons).select(*PERIOD_KEYS, *ARRIVAL_ORDER, *deltas)
+        events = by_horizon(entries, self._horizons).select(*PERIOD_KEYS, *ARRIVAL_ORDER, *deltas_of(RATIO_MEASURES))
         rows = events.unionByName(horizon_totals(entries, self._horizons), allowMissingColumns=True)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -68,7 +67,7 @@ class AlertJob(_RuleJob):
         self.alerts = AppendTable(warehouse / f"live_alerts/job={name}", ALERTS)
 
     def _publish(self, tested: DataFrame, closing_totals: DataFrame, batch_id: int) -> None:
-        self.alerts.append(select_alerts(tested), batch_id)
+        self.alerts.append(keep_breaches(tested), batch_id)
         self.totals.upsert(closing_totals, batch_id)
 
 
@@ -86,8 +85,7 @@ class NoticeJob(_RuleJob):
         self.notices = AppendTable(self._folder / "notices", NOTICES)
 
     def _publish(self, tested: DataFrame, closing_totals: DataFrame, batch_id: int) -> None:
-        alerts = tested.where(in_breach("reward_bet")).withColumn("payout_ratio", payout_ratio())
-        with cached(first_per_instant(alerts)) as candidates:
+        with cached(first_per_instant(keep_breaches(tested))) as candidates:
             earlier = self._last_notices.read(before=batch_id)
             self.notices.append(pick_notices(candidates, earlier, self._cooldown), batch_id)
         sent = self.notices.read_batches([batch_id])

@@ -2,37 +2,30 @@
 
 import logging
 
-from pyspark.sql.streaming.listener import (
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-    StreamingQueryListener,
-)
+from pyspark.sql.streaming import StreamingQuery
 
 _LOG = logging.getLogger(__name__)
 
 
-class ProgressLogger(StreamingQueryListener):
-    """Logs each query's start, throughput, state size and end. Add it with ``spark.streams.addListener``."""
-
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        _LOG.info("%s started as %s", event.name, event.id)
-
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        progress = event.progress
-        _LOG.info(
-            "%s batch %d: %d rows in %d ms, %d rows of state",
-            progress.name,
-            progress.batchId,
-            progress.numInputRows,
-            progress.batchDuration,
-            sum(operator.numRowsTotal for operator in progress.stateOperators),
-        )
-        if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            _LOG.warning("%s dropped %d rows that came later than its disorder allows", progress.name, dropped)
-
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        if event.exception:
-            _LOG.error("%s failed: %s", event.id, event.exception)
-        else:
-            _LOG.info("%s stopped", event.id)
+class ProgressLog:
+    """Logs a query's throughput and state size at level INFO, and rows lost to a watermark as a warning."""
+
+    def __init__(self, query: StreamingQuery) -> None:
+        self._query, self._last_logged = query, -1
+
+    def catch_up(self) -> None:
+        """Log the micro-batches that have finished since the last call."""
+        for progress in self._query.recentProgress:
+            if progress.batchId <= self._last_logged or not progress.numInputRows:
+                continue
+            self._last_logged = progress.batchId
+            _LOG.info(
+                "%s batch %d: %d rows read in %d ms, %d rows of state",
+                progress.name,
+                progress.batchId,
+                progress.numInputRows,
+                progress.batchDuration,
+                sum(operator.numRowsTotal for operator in progress.stateOperators),
+            )
+            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                _LOG.warning("%s dropped %d rows that came later than its disorder allows", progress.name, dropped)

@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -9,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stakewatch.scratch import cached
+from stakewatch.settings import SHUFFLE_PARTITIONS_KEY, shuffle_partitions
 from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import UpsertTable
+from stakewatch.streaming.monitoring import ProgressLog
 
 # How far ``record_ts`` may run backwards between micro-batches, for the jobs that forget old rows.
 DEFAULT_DISORDER = timedelta(minutes=10)
@@ -26,6 +29,7 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _SETTINGS_LOCK = Lock()
+_REPORT_SECONDS = 30
 
 
 def checkpoint_of(job_folder: Folder) -> Folder:
@@ -67,11 +71,16 @@ def start_upserts(rows: DataFrame, table: UpsertTable, job_folder: Folder, inter
 
 
 def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until all the queries have ended, logging their progress. If one fails, stop the others and raise."""
+    logs, next_report = [ProgressLog(query) for query in queries], time.monotonic() + _REPORT_SECONDS
     try:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            if not running or time.monotonic() >= next_report:
+                next_report = time.monotonic() + _REPORT_SECONDS
+                for log in logs:
+                    log.catch_up()
     finally:
         for query in queries:
             query.stop()
@@ -81,10 +90,11 @@ def wait_for(*queries: StreamingQuery) -> None:
 def _query_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the defaults to a session while a query starts and takes its own copy of the settings."""
     with _SETTINGS_LOCK:
-        unset = [key for key in _QUERY_DEFAULTS if spark.conf.get(key, None) is None]
+        defaults = {**_QUERY_DEFAULTS, SHUFFLE_PARTITIONS_KEY: str(shuffle_partitions(spark))}
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, _QUERY_DEFAULTS[key])
+                spark.conf.set(key, defaults[key])
             yield
         finally:
             for key in unset:

@@ -9,20 +9,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakewatch import schemas
+from stakewatch.analytics.audits import count_differences
 from stakewatch.functions.clock import business_date_at
 from stakewatch.functions.horizons import ALERTING_HORIZONS, LIFETIME, SINCE_WITHDRAWAL, Horizon
-from stakewatch.operators.thresholds import Thresholds
+from stakewatch.operators.ledger import ledger
+from stakewatch.operators.since_withdrawal import since_withdrawal
+from stakewatch.operators.thresholds import Thresholds, stored_threshold
+from stakewatch.operators.totals import period_totals
+from stakewatch.operators.withdrawals import build_timeline
 from stakewatch.sinks.folders import Folder
 from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, WITHDRAWAL_TOPIC
-from stakewatch.streaming.alerts import AlertJob
+from stakewatch.streaming.alerts import AlertJob, NoticeJob, ThresholdUsageJob
 from stakewatch.streaming.intake import Intake
+from stakewatch.streaming.pairing import PairingJob
 from stakewatch.streaming.running import wait_for
 from stakewatch.streaming.since_withdrawal import SinceWithdrawalJob
 from stakewatch.streaming.threshold_listener import ThresholdListener
+from stakewatch.streaming.totals import DeduplicatedTotalsJob
+from stakewatch.streaming.windows import DailyCloseJob, SessionJob, SlidingBreachJob
 
 THRESHOLD_JOB = "threshold"
 TOTALS_JOBS = (*(horizon.name for horizon in ALERTING_HORIZONS), SINCE_WITHDRAWAL)
-ALL_JOBS = (*TOTALS_JOBS, THRESHOLD_JOB)
+DEFAULT_JOBS = (*TOTALS_JOBS, THRESHOLD_JOB)
+
+# Further jobs that can run off the same intake, by what they need. Their classes read their results.
+_BET_JOBS = {"sessions": SessionJob, "daily_close": DailyCloseJob, "deduplicated": DeduplicatedTotalsJob}
+_RULE_JOBS = {"notices": NoticeJob, "threshold_usage": ThresholdUsageJob}
+_BURSTS_JOB, _PAIRING_JOB = "bursts", "pairing"
+OPTIONAL_JOBS = (*_BET_JOBS, *_RULE_JOBS, _BURSTS_JOB, _PAIRING_JOB)
+ALL_JOBS = (*DEFAULT_JOBS, *OPTIONAL_JOBS)
 
 
 class RiskService:
@@ -37,19 +52,19 @@ class RiskService:
     """
 
     def __init__(self, warehouse: Folder, risk_config_path: str | None = None, as_of: date | None = None) -> None:
-        self._spark, self._risk_config_path, self._as_of = warehouse.spark, risk_config_path, as_of
+        self._warehouse, self._risk_config_path, self._as_of = warehouse, risk_config_path, as_of
         self._alert_jobs = {horizon.name: _alert_job(warehouse, horizon.at(as_of)) for horizon in ALERTING_HORIZONS}
         self._since_withdrawal = SinceWithdrawalJob(warehouse)
         self.intake = Intake(warehouse)
         self.listener = ThresholdListener(warehouse, self._load_risk_config)
 
     def start(
-        self, feeds: Mapping[str, DataFrame], interval: str, jobs: Sequence[str] = ALL_JOBS
+        self, feeds: Mapping[str, DataFrame], interval: str, jobs: Sequence[str] = DEFAULT_JOBS
     ) -> dict[str, StreamingQuery]:
         """Start the intake on raw streams, given by topic name, and the jobs. They run until stopped."""
         return {"intake": self.intake.start(feeds, interval), **{job: self.start_job(job, interval) for job in jobs}}
 
-    def catch_up(self, feeds: Mapping[str, DataFrame], jobs: Sequence[str] = ALL_JOBS) -> None:
+    def catch_up(self, feeds: Mapping[str, DataFrame], jobs: Sequence[str] = DEFAULT_JOBS) -> None:
         """Work off everything that has arrived on the raw streams, then return."""
         wait_for(self.intake.start(feeds))
         wait_for(*map(self.start_job, jobs))
@@ -60,9 +75,15 @@ class RiskService:
         if job == THRESHOLD_JOB:
             return self.listener.start(self.intake.stream(CONFIG_TOPIC), interval)
         bets = self.intake.stream(BET_TOPIC)
-        if job == SINCE_WITHDRAWAL:
-            return self._since_withdrawal.start(bets, self.intake.stream(WITHDRAWAL_TOPIC), interval)
-        return self._alert_jobs[job].start(bets, self._load_thresholds, interval)
+        if job in (SINCE_WITHDRAWAL, _PAIRING_JOB):
+            joining = self._since_withdrawal if job == SINCE_WITHDRAWAL else PairingJob(self._warehouse)
+            return joining.start(bets, self.intake.stream(WITHDRAWAL_TOPIC), interval)
+        if job == _BURSTS_JOB:
+            return SlidingBreachJob(self._warehouse, stored_threshold(self._load_risk_config())).start(bets, interval)
+        if job in _BET_JOBS:
+            return _BET_JOBS[job](self._warehouse).start(bets, interval)
+        testing = self._alert_jobs[job] if job in self._alert_jobs else _RULE_JOBS[job](self._warehouse)
+        return testing.start(bets, self._load_thresholds, interval)
 
     def totals(self, horizon: str, on: date | None = None) -> DataFrame:
         """One row per member of the named horizon's current totals. Safe to read while the jobs run.
@@ -86,14 +107,32 @@ class RiskService:
         """Every lifetime, month and day alert so far."""
         return reduce(DataFrame.unionByName, (job.alerts.read() for job in self._alert_jobs.values()))
 
+    def audit(self, on: date | None = None) -> DataFrame:
+        """Per horizon, how ``totals`` compare with a batch rebuild from everything received.
+
+        A job that has not caught up with the intake shows as a difference, so run this while all are idle.
+        """
+        bets, withdrawals = self.intake.read(BET_TOPIC), self.intake.read(WITHDRAWAL_TOPIC)
+        as_of = self._date_to_read(on)
+        rebuilt = {horizon.name: period_totals(ledger(bets), horizon.at(as_of)) for horizon in ALERTING_HORIZONS}
+        rebuilt[SINCE_WITHDRAWAL] = since_withdrawal(build_timeline(bets, withdrawals))
+        comparisons = [
+            count_differences(self.totals(name, as_of), expected).select(F.lit(name).alias("horizon"), "*")
+            for name, expected in rebuilt.items()
+        ]
+        return reduce(DataFrame.unionByName, comparisons)
+
+    def _date_to_read(self, on: date | None) -> date:
+        return on or self._as_of or business_date_at()
+
     def _of_period(self, rows: DataFrame, horizon: str, on: date | None = None) -> DataFrame:
-        period = Horizon(horizon, on or self._as_of or business_date_at()).only_period
+        period = Horizon(horizon, self._date_to_read(on)).only_period
         return rows.where(F.col("period_start").eqNullSafe(period))
 
     def _load_risk_config(self) -> DataFrame:
         if self._risk_config_path is None:
-            return schemas.no_rows(self._spark, schemas.RISK_CONFIG)
-        return self._spark.read.schema(schemas.RISK_CONFIG).parquet(self._risk_config_path)
+            return schemas.no_rows(self._warehouse.spark, schemas.RISK_CONFIG)
+        return self._warehouse.spark.read.schema(schemas.RISK_CONFIG).parquet(self._risk_config_path)
 
     def _load_thresholds(self) -> Thresholds:
         return Thresholds(self.intake.read(CONFIG_TOPIC), self._load_risk_config())

@@ -87,6 +87,18 @@ def test_an_interrupted_restatement_is_completed_by_its_rerun(spark, warehouse,
     assert_same_rows(store.read(DAY.at(TODAY)), [("a", TODAY, 12, 2, -10)])
 
 
+def test_a_restatement_that_dies_with_a_day_half_replaced_is_finished_by_the_next(spark, warehouse, store, monkeypatch):
+    def lose_the_day(table, _):
+        table.replace_partition(TODAY, store.read(DAY).limit(0))
+        raise OSError("storage is down")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "replace_partitions", lose_the_day)
+        restate_days(warehouse, bets(spark, bet(3, "b", 10, 0, -10)), TODAY, run_id=1)
+    restate_days(warehouse, bets(spark, bet(4, "b", 1, 0, -1)), TODAY, run_id=2)
+    assert_same_rows(store.read(DAY.at(TODAY)), [("a", TODAY, 2, 2, 0), ("b", TODAY, 11, 0, -11)])
+
+
 def test_a_repeated_or_interrupted_load_counts_once(spark, warehouse):
     loads, second = IncrementalTotals(warehouse), bets(spark, bet(3, "both", 1, 1, 0), bet(4, "new", 2, 2, 0))
     loads.merge(bets(spark, bet(1, "old", 5, 5, 0), bet(2, "both", 5, 5, 0)), 1)

@@ -9,7 +9,7 @@ import numpy as np
 
 from stakewatch.models import breach_forecast
 from stakewatch.models.anomalies import anomaly_scores
-from stakewatch.models.segments import FEATURES, assign_segments
+from stakewatch.models.segments import FEATURES, assign_segments, learn_segments
 from stakewatch.operators.ledger import CANCELED, CORRECTED, ledger
 from stakewatch.plans import models
 from stakewatch.plans.common import read_ledger
@@ -68,6 +68,13 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, sample_folder, ware
     assert_same_rows(assign_segments(read_ledger(spark, sample_folder), warehouse), result)
 
 
+def test_fewer_distinct_members_than_segments_are_still_placed(spark, warehouse):
+    twins_and_one_more = [bet(1, "a", 1, 1, 0), bet(2, "b", 1, 1, 0), bet(3, "c", 9, 0, -9)]
+    placed = learn_segments(ledger(frame(spark, twins_and_one_more, BETS)), warehouse)
+    segments = dict(placed.select("username", "segment").collect())
+    assert segments["a"] == segments["b"] != segments["c"]
+
+
 def test_planted_habits_get_the_highest_anomaly_scores(spark):
     random, bets = Random(2), []
     for username in [f"member{number}" for number in range(200)] + ["canceller", "corrected", "drainer"]:

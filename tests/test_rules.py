@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import business_date_at
 from stakewatch.functions.horizons import ALERTING_HORIZONS, DAY, MONTH, Horizon
-from stakewatch.functions.ratio import wide_payout_ratio
+from stakewatch.functions.ratio import in_breach, wide_payout_ratio
 from stakewatch.operators.alerts import breach_status, find_alerts
 from stakewatch.operators.ledger import CANCELED, CORRECTED, ledger, rejection_reason
 from stakewatch.operators.since_withdrawal import since_withdrawal
 from stakewatch.operators.totals import member_totals, period_totals
 from stakewatch.operators.withdrawals import build_timeline
-from stakewatch.schemas import BETS, TOTALS, WITHDRAWALS
+from stakewatch.schemas import BETS, INT, TOTALS, WITHDRAWALS, schema
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.rows import MORNING, at, bet, change, frame, thresholds_of, withdrawal
@@ -162,6 +162,26 @@ def test_the_ratio_is_rounded_exactly_once(spark, pairs):
     )
 
 
+@st.composite
+def totals_near_a_threshold(draw):
+    """A threshold, and totals whose ratio is as close as they allow to where rounding starts to reach it."""
+    threshold = draw(st.integers(-3, 12) | st.integers(-(2**31), 2**31 - 1))
+    stake = draw(st.integers(-(10**12), 10**12)) * draw(st.sampled_from([1, 200_000]))
+    payout = stake * (threshold * 200_000 - 1) // 200_000 + draw(st.integers(-1, 1))
+    return {"valid_bet_amount": Decimal(f"{stake}e-4"), "settle": Decimal(f"{payout}e-4"), "reward_bet": threshold}
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(totals_near_a_threshold(), min_size=50, max_size=100))
+def test_the_rule_agrees_with_the_rounded_ratio_although_it_does_not_divide(spark, rows):
+    totals = frame(spark, rows, schema(TOTALS, reward_bet=INT)).drop("win_loss")
+    cases = [tuple(row.values()) for row in rows]
+    assert_same_rows(
+        totals.select("*", in_breach("reward_bet")),
+        [(stake, paid, bar, stake != 0 and brute_force.ratio(paid, stake) >= bar) for stake, paid, bar in cases],
+    )
+
+
 def test_a_ratio_too_large_to_show_still_breaches(spark):
     totals = frame(spark, [{"valid_bet_amount": Decimal("0.0001"), "settle": Decimal(10**13)}], TOTALS)
     assert_same_rows(breach_status(totals, 2).select("payout_ratio", "in_breach"), [(None, True)])

@@ -7,13 +7,18 @@ from pathlib import Path
 import pytest
 
 from stakewatch.functions.clock import business_date_at
+from stakewatch.operators.thresholds import MissingThresholdError
 from stakewatch.plans import service as plans
 from stakewatch.schemas import BETS, WITHDRAWALS
 from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, DECODERS, WITHDRAWAL_TOPIC
-from stakewatch.streaming.service import THRESHOLD_JOB, RiskService
+from stakewatch.streaming.alerts import NoticeJob, ThresholdUsageJob
+from stakewatch.streaming.pairing import PairingJob
+from stakewatch.streaming.service import OPTIONAL_JOBS, THRESHOLD_JOB, RiskService
+from stakewatch.streaming.totals import DeduplicatedTotalsJob
+from stakewatch.streaming.windows import DailyCloseJob, SessionJob, SlidingBreachJob
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
-from tests.support.rows import MORNING, Feed, forget_last_commit, message, read_rows
+from tests.support.rows import MORNING, Feed, at, forget_last_commit, message, read_rows
 
 TODAY = date(2024, 1, 15)
 PERIODS = {"lifetime": None, "month": date(2024, 1, 1), "day": TODAY}
@@ -93,6 +98,60 @@ def test_all_horizons_side_by_side(spark, sample_folder):
     assert_same_rows(plans.risk_service_all_horizons(spark, sample_folder), expected)
 
 
+def test_requests_are_answered_from_the_services_tables(spark, awkward, awkward_folder):
+    since = expected_since_withdrawal(awkward_folder)
+    known = {("since_withdrawal", username): (stake, payout, None, last) for username, stake, payout, last in since}
+    known |= {(name, row[0]): (*row[2:5], None) for name in PERIODS for row in expected_totals(awkward_folder, name)}
+    horizons = {("member", True): "lifetime", ("member", False): "since_withdrawal"}
+    expected = []
+    for request_id, _, route, username, from_beginning in map(dict.values, awkward["read_requests"]):
+        key = ("month" if route == "monthly" else horizons.get((route, from_beginning)), username)
+        if key in known:
+            expected.append((request_id, *key, *known[key]))
+    assert_same_rows(plans.service_read_requests(spark, awkward_folder), expected)
+
+
+def test_the_audit_finds_a_service_that_has_caught_up_in_order(spark, awkward_folder):
+    members = {name: expected_totals(awkward_folder, name) for name in PERIODS}
+    members["since_withdrawal"] = expected_since_withdrawal(awkward_folder)
+    expected = [(name, len(rows), 0, 0, 0) for name, rows in members.items()]
+    assert_same_rows(plans.service_totals_audit(spark, awkward_folder), expected)
+
+
+def test_the_audit_shows_a_job_that_is_behind(warehouse, risk_config, topics, streams):
+    service = RiskService(warehouse, risk_config, TODAY)
+    topics[BET_TOPIC].send(settlement(1, "a", 1, 1), settlement(2, "b", 1, 1))
+    service.catch_up(streams, ["lifetime"])
+    topics[BET_TOPIC].send(settlement(3, "b", 1, 1), settlement(4, "c", 1, 1))
+    service.catch_up(streams, [])
+    never_run = [(name, 0, 0, 3, 0) for name in ("month", "day", "since_withdrawal")]
+    assert_same_rows(service.audit(), [("lifetime", 1, 1, 1, 0), *never_run])
+
+
+def test_the_optional_jobs_run_off_the_same_intake(warehouse, risk_config, topics, streams):
+    win = settlement(1, "a", 10, 50)
+    topics[BET_TOPIC].send(win, win)
+    RiskService(warehouse, risk_config).catch_up(streams, OPTIONAL_JOBS)
+    assert_same_rows(DeduplicatedTotalsJob(warehouse).totals.read(), [("a", 1, 10, 50, 40)])
+    assert_same_rows(DailyCloseJob(warehouse).days(), [("a", TODAY, 2, 20, 100, 80)])
+    assert_same_rows(ThresholdUsageJob(warehouse).usage(), [(None, 2, 2, 2)])
+    assert NoticeJob(warehouse).notices.read().count() == SessionJob(warehouse).sessions().count() == 1
+    assert PairingJob(warehouse).pairs().count() == 2
+    assert SlidingBreachJob(warehouse, threshold=2).breaches().count() == 4
+
+
+def test_without_a_stored_threshold_the_listener_has_none_until_a_change_arrives(warehouse, topics, streams):
+    service = RiskService(warehouse)
+    service.catch_up(streams, [THRESHOLD_JOB])
+    with pytest.raises(MissingThresholdError):
+        service.listener.current()
+    for seq, threshold in ((9, 4), (3, 7)):
+        topics[CONFIG_TOPIC].send(message(seq, json.dumps({"rewardBet": threshold})))
+        service.catch_up(streams, [THRESHOLD_JOB])
+        assert service.listener.current() == 4
+    assert_same_rows(service.listener.history.read().select("seq", "valid_to"), [(3, at(9)), (9, None)])
+
+
 def test_a_running_service_takes_up_changes_and_one_job_can_restart_alone(warehouse, risk_config, topics, streams):
     service = RiskService(warehouse, risk_config, TODAY)
     queries = service.start(streams, "100 milliseconds", ["lifetime", "day", THRESHOLD_JOB])

@@ -150,6 +150,32 @@ def test_a_row_waits_for_its_partner_and_is_forgotten_afterwards(warehouse, bets
     )
 
 
+def test_a_row_that_comes_after_its_instant_was_closed_is_still_reported(warehouse, bets, withdrawals):
+    job = PairingJob(warehouse)
+    wait_for(job.start(bets.send(bet(9 * HOUR, "a")), withdrawals.send(withdrawal(9 * HOUR, "a"))))
+    wait_for(job.start(bets.send(bet(1, "a")), withdrawals.stream))
+    assert_same_rows(job.pairs().select("bet_seq", "withdrawal_seq"), [(9 * HOUR, 9 * HOUR), (1, None)])
+
+
+def test_rows_lost_to_a_watermark_are_logged(warehouse, bets, caplog):
+    job = SessionJob(warehouse)
+    wait_for(job.start(bets.send(bet(9 * HOUR, "a", 1, 1, 0))))
+    wait_for(job.start(bets.send(bet(1, "a", 1, 1, 0))))
+    assert "session_job dropped 1 rows" in caplog.text
+
+
+def test_alerts_stay_exact_when_a_micro_batch_is_lost_from_the_cache(spark, warehouse, bets):
+    def thresholds_after_a_loss():
+        spark.catalog.clearCache()
+        return thresholds_of(spark)
+
+    job = AlertJob(warehouse, [LIFETIME])
+    for seq in (1, 2):
+        wait_for(job.start(bets.send(bet(seq, "a", 1, 5, 4)), thresholds_after_a_loss))
+    assert_same_rows(job.alerts.read().select("seq", "settle"), [(1, 5), (2, 10)])
+    assert_same_rows(job.totals.read(), [("lifetime", "a", None, 2, 10, 8)])
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, warehouse, bets):
     before = dict(spark.conf.getAll)
     wait_for(TotalsJob(warehouse, [LIFETIME]).start(bets.stream))

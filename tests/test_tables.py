@@ -7,6 +7,7 @@ import pytest
 
 from stakewatch.schemas import LONG, TEXT, schema
 from stakewatch.scratch import CHECKPOINT_DIR_KEY, new_shared_folder, scratch_folder
+from stakewatch.settings import SHUFFLE_PARTITIONS_KEY, shuffle_partitions
 from stakewatch.sinks.tables import AppendTable, Table, UpsertTable
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
@@ -52,6 +53,13 @@ def test_upserts_keep_each_keys_newest_row_across_generations(spark, warehouse):
         assert_same_rows(table.read(before=batch_id), earlier)
 
 
+def test_a_read_can_be_narrowed_to_some_keys_null_included(spark, warehouse):
+    table, unnamed = UpsertTable(warehouse, PAIRS, ["key"]), frame(spark, [{"key": None, "value": 0}], PAIRS)
+    table.upsert(pairs(spark, a=1, b=1).union(unnamed), 0)
+    table.upsert(pairs(spark, a=2, b=2), 1)
+    assert_same_rows(table.read(matching=pairs(spark, a=9, z=9).union(unnamed)), [("a", 2), (None, 0)])
+
+
 def test_an_upsert_out_of_order_is_refused(spark, warehouse):
     table = UpsertTable(warehouse, PAIRS, ["key"])
     table.upsert(pairs(spark, a=1), 5)
@@ -66,7 +74,7 @@ def test_a_scratch_folder_is_removed_after_use(spark):
 
 
 def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", defaultParallelism=2, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -75,3 +83,8 @@ def test_a_cluster_must_name_its_shared_folder():
     assert new_shared_folder(named, "rows").path.startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_KEY):
         new_shared_folder(cluster_session({}), "rows")
+
+
+def test_a_cluster_that_is_still_starting_does_not_get_too_few_partitions():
+    assert shuffle_partitions(cluster_session({})) == 200
+    assert shuffle_partitions(cluster_session({SHUFFLE_PARTITIONS_KEY: "16"})) == 16

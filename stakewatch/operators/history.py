@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stakewatch.functions.search import count_at_or_below, rows_literal
-from stakewatch.operators.skew import TIE_BREAK, GroupSample, group_hash
-from stakewatch.scratch import cached, materialize
+from stakewatch.operators.skew import TIE_BREAK, GroupSample, HotGroups, group_hash
+from stakewatch.scratch import cached
+from stakewatch.settings import shuffle_partitions
 
 _SLICE = "_slice"
 _SLICE_KEY = "_slice_key"
+_BUNDLES_PER_SLICE = 32
 
 
 class Running(NamedTuple):
@@ -68,16 +70,11 @@ class History:
             if not hot:
                 return cls(rows, keys, order)
             cuts = sample.cuts(hot)
-        if len({cut[:-1] for cut in cuts}) == len(cuts):
-            number = F.when(hot.holds_row, _slice_number(rows, keys, order, cuts))
-            return cls(rows.withColumn(_SLICE, number), keys, order, hot.holds_row)
-
-        # Copies of one row fill a whole slice. Only a random number can part them, and the outcome is written
-        # down so that every pass and every retry sees the same one.
-        drawn = rows.where(hot.holds_row).withColumn(TIE_BREAK, F.rand())
-        parted = drawn.withColumn(_SLICE, _slice_number(drawn, keys, [*order, TIE_BREAK], cuts)).drop(TIE_BREAK)
-        rows = rows.where(~hot.holds_row).unionByName(materialize(parted), allowMissingColumns=True)
-        return cls(rows, keys, order, F.isnotnull(_SLICE))
+        ties_fill_a_slice = len({cut[:-1] for cut in cuts}) < len(cuts)
+        if ties_fill_a_slice:
+            return cls(_slice_through_ties(rows, hot, order, cuts), keys, order, F.isnotnull(_SLICE))
+        number = F.when(hot.holds_row, _slice_number(rows, keys, order, cuts))
+        return cls(rows.withColumn(_SLICE, number), keys, order, hot.holds_row)
 
     @property
     def is_split(self) -> bool:
@@ -145,3 +142,29 @@ def _so_far(window: WindowSpec, before: bool) -> WindowSpec:
 def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Sequence[Row]) -> Column:
     position = [group_hash(keys), *order]
     return count_at_or_below(rows_literal(cuts, rows.select(*position).schema), len(cuts), F.struct(*position))
+
+
+def _slice_through_ties(rows: DataFrame, hot: HotGroups, order: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
+    """Add the slice where ``order`` cannot part the rows, as in a storm of copies of one message.
+
+    Copies are counted where they lie, cross the shuffle in bundles, and only then become rows again. Each
+    bundle's tie-break comes from its content and its place among the copies, so a retry gives the same one.
+    """
+    size = max(1, hot.slice_rows // _BUNDLES_PER_SLICE)
+    scatter = F.pmod(F.hash(*rows.columns), F.lit(1 << 30)) / (1 << 30)
+    bundles = (
+        rows.where(hot.holds_row)
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {size}L))"))
+        .withColumn(TIE_BREAK, (F.col("_first") + scatter) / F.col("_copies"))
+    )
+    number = _slice_number(bundles, hot.keys, [*order, TIE_BREAK], cuts).alias(_SLICE)
+    return (
+        bundles.select(*rows.columns, number, F.expr(f"least({size}, _copies - _first) AS _copies"))
+        .unionByName(rows.where(~hot.holds_row).withColumn("_copies", F.lit(1)), allowMissingColumns=True)
+        # A fixed number of tasks, because Spark would merge them by the small size of the bundles.
+        .repartition(shuffle_partitions(rows.sparkSession), *hot.keys, _SLICE)
+        .withColumn("_copies", F.expr("explode(sequence(1L, _copies))"))
+        .drop("_copies")
+    )

@@ -43,17 +43,18 @@ def lockstep_groups(bets: DataFrame, min_shared: int = 3, crowd_size: int = 16)
 def _shared_marks(bets: DataFrame) -> DataFrame:
     """Each member's distinct marks that someone else has too, with the number of their ``holders``."""
     counts = F.expr(f"event_type = '{SETTLED}' AND username IS NOT NULL AND valid_bet_amount > 0")
-    marks = bets.where(counts & DAY.counts(F.col("settle_time"))).select(
-        "username", F.struct("settle_time", "valid_bet_amount").alias("mark")
-    )
-    shared = marks.groupBy("mark").agg(F.count_distinct("username").alias("holders")).where("holders > 1")
-    return join_one(marks, shared, ["mark"]).distinct()
+    settled = bets.where(counts & DAY.counts(F.col("settle_time")))
+    marks = materialize(settled.selectExpr("username", "struct(settle_time, valid_bet_amount) AS mark").distinct())
+    shared = marks.groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1")
+    return join_one(marks, shared, ["mark"])
 
 
 def _count_pairs(marks: DataFrame, holder: str) -> DataFrame:
     """How many of ``marks`` each ordered pair of holders has ``shared``, a holder with itself included."""
     one, other = (marks.select("mark", F.col(holder).alias(side)) for side in _PAIR)
-    return one.join(other, "mark").groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    counted = one.join(other, "mark").where("one <= other").groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    both_ways = "array_distinct(array(struct(one, other), struct(other AS one, one AS other)))"
+    return counted.selectExpr(f"inline({both_ways})", "shared")
 
 
 def _member_links(pairs: DataFrame) -> DataFrame:

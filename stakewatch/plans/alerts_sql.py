@@ -30,7 +30,7 @@ FROM alerts GROUP BY ALL
 
 BREACH_EPISODES = f"""{RULES},
 runs AS (
-    SELECT *, count(*) FILTER (NOT breached) OVER so_far AS run, lead(record_ts) OVER so_far AS next_ts
+    SELECT *, sum(CAST(NOT breached AS INTEGER)) OVER so_far AS run, lead(record_ts) OVER so_far AS next_ts
     FROM tested WHERE horizon = 'lifetime'
     WINDOW so_far AS (PARTITION BY username ORDER BY event_no)
 )

@@ -99,7 +99,7 @@ epochs AS (
     SELECT *,
         {total("delta_valid_bet_amount", "FILTER (NOT is_reset) OVER so_far")} AS valid_bet_amount,
         {total("delta_settle", "FILTER (NOT is_reset) OVER so_far")} AS settle
-    FROM (SELECT *, count(*) FILTER (is_reset) OVER (PARTITION BY username ORDER BY event_no) AS epoch FROM marked)
+    FROM (SELECT *, sum(is_reset::INT) OVER (PARTITION BY username ORDER BY event_no)::BIGINT AS epoch FROM marked)
     WINDOW so_far AS (PARTITION BY username, epoch ORDER BY event_no)
 ),
 since AS (

@@ -12,6 +12,8 @@ from stakewatch.schemas import LONG, no_rows, schema
 from stakewatch.settings import shuffle_partitions
 from stakewatch.sinks.folders import Folder
 
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -70,7 +72,8 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as batch ``batch_id``, unless that batch is already complete."""
         if not self.has(batch_id):
-            rows.select(*self.schema.names).write.mode("overwrite").parquet(self.path_of(batch_id))
+            writer = rows.select(*self.schema.names).write.option(_WRITE_SUCCESS_MARKER, "true")
+            writer.mode("overwrite").parquet(self.path_of(batch_id))
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch is complete."""

@@ -11,6 +11,8 @@ Micro-batches must follow ``(record_ts, seq)`` order for each member; within one
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import AppendTable, UpsertTable
 from stakewatch.streaming.running import start_batches
 
+_EVENT = ("username", *ARRIVAL_ORDER, "settle_time", *deltas_of(RATIO_MEASURES))
 _USAGE = schema(change_seq=LONG, reward_bet=INT, event_count=LONG, alert_count=LONG)
 
 
@@ -44,12 +47,14 @@ class _RuleJob(ABC):
         self, bets: DataFrame, load_thresholds: Callable[[], Thresholds], interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume. Thresholds are loaded anew for each micro-batch, so changes need no restart."""
-        entries = ledger(bets)
-        events = by_horizon(entries, self._horizons).select(*PERIOD_KEYS, *ARRIVAL_ORDER, *deltas_of(RATIO_MEASURES))
-        rows = events.unionByName(horizon_totals(entries, self._horizons), allowMissingColumns=True)
+        is_counted = reduce(or_, (horizon.counts(F.col("settle_time")) for horizon in self._horizons))
+        entries = ledger(bets).where(is_counted)
+        rows = entries.select(*_EVENT).unionByName(horizon_totals(entries, self._horizons), allowMissingColumns=True)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self._publish(load_thresholds().attach(_rewind(batch)), batch.where(F.isnull("seq")), batch_id)
+            events, closing_totals = batch.where("horizon IS NULL").select(*_EVENT), batch.where("horizon IS NOT NULL")
+            running = _rewind(by_horizon(events, self._horizons), closing_totals)
+            self._publish(load_thresholds().attach(running), closing_totals, batch_id)
 
         return start_batches(rows, handle, self._folder, interval)
 
@@ -114,16 +119,17 @@ class ThresholdUsageJob(_RuleJob):
         self._counts.append(counts, batch_id)
 
 
-def _rewind(batch: DataFrame) -> DataFrame:
-    """Each event with the totals just after it: the closing totals less the events that follow it."""
-    steps = batch.select(
-        *PERIOD_KEYS,
-        F.isnotnull("seq").alias("is_event"),
-        F.coalesce("record_ts", time_literal(datetime.max)).alias("record_ts"),
-        F.expr("coalesce(seq, 0) AS seq"),
-        *(F.expr(f"coalesce({measure}, -delta_{measure}) AS {measure}") for measure in RATIO_MEASURES),
+def _rewind(events: DataFrame, closing_totals: DataFrame) -> DataFrame:
+    """Each event with the totals just after it, which are the closing totals less the events that follow it.
+
+    ``event_no`` puts a group's events in order, but does not count from 1.
+    """
+    undone = events.selectExpr(
+        *PERIOD_KEYS, *ARRIVAL_ORDER, *(f"-delta_{name} AS {name}" for name in RATIO_MEASURES), "true AS is_event"
     )
-    totals = {measure: running_sum(measure, before=True) for measure in RATIO_MEASURES}
+    after_all_events = {"record_ts": time_literal(datetime.max), "seq": F.lit(0), "is_event": F.lit(False)}
+    steps = undone.unionByName(closing_totals.withColumns(after_all_events).select(*undone.columns))
+    totals = {name: running_sum(name, before=True) for name in RATIO_MEASURES}
     backwards = History.of(steps, PERIOD_KEYS, ARRIVAL_ORDER).reversed().accumulate(from_end=running_count(), **totals)
-    narrowed = {measure: F.col(measure).cast(TOTAL) for measure in RATIO_MEASURES}
+    narrowed = {name: F.col(name).cast(TOTAL) for name in RATIO_MEASURES}
     return backwards.rows.where("is_event").withColumns({**narrowed, "event_no": -F.col("from_end")})

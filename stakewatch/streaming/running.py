@@ -1,7 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 from threading import Lock
@@ -24,10 +24,12 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Merge a busy member's events into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# Committing only the changes to the state is quicker, but relies on snapshots taken in the background. A query
+# that only catches up may end before any is taken, and each restart would then replay a longer log.
+_LONG_RUNNING_DEFAULTS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 _SETTINGS_LOCK = Lock()
 _REPORT_SECONDS = 30
 
@@ -39,10 +41,14 @@ def checkpoint_of(job_folder: Folder) -> Folder:
 
 def start_query(writer: DataStreamWriter, job_folder: Folder, interval: str | None) -> StreamingQuery:
     """Start or resume a job's query, for good or, without an ``interval``, until it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.queryName(job_folder.path).option("checkpointLocation", checkpoint_of(job_folder).path)
-    with _query_defaults(job_folder.spark):
-        return writer.trigger(**trigger).start()
+    spark = job_folder.spark
+    defaults = {**_QUERY_DEFAULTS, SHUFFLE_PARTITIONS_KEY: str(shuffle_partitions(spark))}
+    if interval:
+        writer, defaults = writer.trigger(processingTime=interval), defaults | _LONG_RUNNING_DEFAULTS
+    else:
+        writer = writer.trigger(availableNow=True)
+    with _lend_settings(spark, defaults):
+        return writer.queryName(job_folder.path).option("checkpointLocation", checkpoint_of(job_folder).path).start()
 
 
 def start_batches(
@@ -87,10 +93,9 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def _query_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the defaults to a session while a query starts and takes its own copy of the settings."""
+def _lend_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in what the session leaves unset, only while a query starts and takes its own copy of the settings."""
     with _SETTINGS_LOCK:
-        defaults = {**_QUERY_DEFAULTS, SHUFFLE_PARTITIONS_KEY: str(shuffle_partitions(spark))}
         unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:

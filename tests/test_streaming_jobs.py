@@ -50,6 +50,16 @@ def test_a_late_event_updates_its_own_day_even_after_a_crash(warehouse, bets):
     assert_same_rows(job.totals.read(), [("day", "a", TODAY, 5, 5, 0), ("day", "a", tomorrow.date(), 2, 2, 0)])
 
 
+def test_a_job_can_switch_between_catching_up_and_running_for_good(warehouse, bets):
+    job = TotalsJob(warehouse, [LIFETIME])
+    wait_for(job.start(bets.send(bet(1, "a", 1, 1, 0))))
+    query = job.start(bets.send(bet(2, "a", 2, 2, 0)), "100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    wait_for(job.start(bets.send(bet(3, "a", 4, 4, 0))))
+    assert_same_rows(job.totals.read(), [("lifetime", "a", None, 7, 7, 0)])
+
+
 def test_a_redelivery_is_recognised_after_a_restart(warehouse, bets):
     job, first = DeduplicatedTotalsJob(warehouse), bet(1, "a", 1, 3, 2)
     wait_for(job.start(bets.send(first, first)))

@@ -10,7 +10,7 @@ from stakewatch.scratch import CHECKPOINT_DIR_KEY, new_shared_folder, scratch_fo
 from stakewatch.settings import SHUFFLE_PARTITIONS_KEY, shuffle_partitions
 from stakewatch.sinks.tables import AppendTable, Table, UpsertTable
 from tests.support.compare import assert_same_rows
-from tests.support.rows import frame
+from tests.support.rows import frame, session_settings
 
 PAIRS = schema(key=TEXT, value=LONG)
 
@@ -40,6 +40,13 @@ def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, war
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
 
 
+def test_batches_count_even_where_the_cluster_turns_success_markers_off(spark, warehouse):
+    table = AppendTable(warehouse, PAIRS)
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.append(pairs(spark, a=1), 0)
+    assert_same_rows(table.read(), [("a", 1)])
+
+
 def test_upserts_keep_each_keys_newest_row_across_generations(spark, warehouse):
     table, content, versions = UpsertTable(warehouse, PAIRS, ["key"], generation_length=2), {}, []
     for batch_id, changes in enumerate([{"a": 1, "b": 1}, {"a": None}, {"c": 3}, {}, {"b": 5}]):

@@ -32,9 +32,9 @@ def quarantine_messages(warehouse: Folder, topics: Mapping[str, DataFrame]) -> D
 
 def split_bets(warehouse: Folder, bets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Check ``bets`` against the bet schema, then store and return the accepted and the rejected rows."""
-    judged = require_schema(bets, BETS).withColumn("reason", rejection_reason())
+    checked = require_schema(bets, BETS).withColumn("reason", rejection_reason())
     accepted = Table(warehouse / "accepted_bets", BETS)
     rejected = Table(warehouse / "rejected_bets", schema(BETS, reason=TEXT))
-    accepted.replace(judged.where(F.isnull("reason")))
-    rejected.replace(judged.where(F.isnotnull("reason")))
+    accepted.replace(checked.where(F.isnull("reason")))
+    rejected.replace(checked.where(F.isnotnull("reason")))
     return accepted.read(), rejected.read()

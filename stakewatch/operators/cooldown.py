@@ -12,6 +12,8 @@ from stakewatch.functions.clock import epoch_micros, in_micros
 from stakewatch.schemas import INT, LONG, RATIO, TEXT, TIME, schema
 
 NOTICES = schema(username=TEXT, seq=LONG, record_ts=TIME, payout_ratio=RATIO, reward_bet=INT)
+# Message timestamps are whole milliseconds, so a member's block holds at most 60,000 of them.
+_MAX_BLOCK = timedelta(minutes=1)
 
 
 def first_per_instant(alerts: DataFrame) -> DataFrame:
@@ -27,13 +29,13 @@ def pick_notices(candidates: DataFrame, last_notices: DataFrame, cooldown: timed
     newest earlier notice.
 
     Each notice depends on the one before, so that step has to go in order. To keep it short, alert times are
-    first sorted, in parallel, into blocks one cooldown long. A block yields at most one notice, so the
-    ordered step is one binary search per block, however many alerts a member has.
+    first sorted, in parallel, into blocks no longer than a minute or a cooldown. A block yields at most one
+    notice, so the ordered step is one binary search per block, however many alerts a member has.
     """
     span, micros = in_micros(cooldown), epoch_micros(F.col("record_ts"))
     timed = candidates.withColumn("micros", micros)
     blocks = (
-        timed.groupBy("username", F.expr(f"micros - pmod(micros, {span}) AS block"))
+        timed.groupBy("username", F.expr(f"micros - pmod(micros, {in_micros(min(cooldown, _MAX_BLOCK))}) AS block"))
         .agg(F.sort_array(F.collect_list("micros")).alias("times"))
         .repartition("username")
         .join(last_notices.select("username", (micros + span).alias("quiet_until")), "username", "left")

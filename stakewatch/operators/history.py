@@ -49,12 +49,17 @@ def running_max(value: Column | str, *, before: bool = False) -> Running:
 
 @dataclass(frozen=True)
 class History:
-    """Rows grouped by ``keys`` and ordered by ``order``, ready for running aggregates."""
+    """Rows grouped by ``keys`` and ordered by ``order``, ready for running aggregates::
+
+        History.of(entries, ["username"], ["record_ts", "seq"]).accumulate(paid=running_sum("delta_settle")).rows
+
+    ``in_hot_group`` selects the rows that were cut into slices, and is None if none were.
+    """
 
     sliced_rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_sliced: Column | None = None
+    in_hot_group: Column | None = None
     descending: bool = False
 
     @classmethod
@@ -79,7 +84,7 @@ class History:
     @property
     def is_split(self) -> bool:
         """Whether any group had to be cut into slices."""
-        return self.is_sliced is not None
+        return self.in_hot_group is not None
 
     @property
     def rows(self) -> DataFrame:
@@ -115,7 +120,7 @@ class History:
 
     def _add_earlier_slices(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         per_slice = (
-            self.sliced_rows.where(self.is_sliced)
+            self.sliced_rows.where(self.in_hot_group)
             .groupBy(*self.keys, _SLICE)
             .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
         )

@@ -62,13 +62,13 @@ class Intake:
 def _receive(topic: str, messages: DataFrame) -> DataFrame:
     lacking = {BET_TOPIC: rejection_reason(), WITHDRAWAL_TOPIC: rejection_reason(())}.get(topic, F.lit(None))
     status = F.when(F.isnotnull("reason"), "malformed").when(lacking.isNotNull(), "incomplete").otherwise("accepted")
-    judged = (
+    checked = (
         DECODERS[topic](messages)
         .withColumns({"source_table": F.lit(topic), "status": status, "reason": F.coalesce("reason", lacking)})
         .withColumns({name: F.expr(f"if(reason IS NULL, NULL, {name})") for name in ("msg_key", "msg_value")})
     )
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in _RECEIVED if field.name not in judged.columns}
-    return judged.withColumns(absent)
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in _RECEIVED if field.name not in checked.columns}
+    return checked.withColumns(absent)
 
 
 def _well_formed(received: DataFrame, topic: str) -> DataFrame:

@@ -31,12 +31,8 @@ from stakewatch.streaming.windows import DailyCloseJob, SessionJob, SlidingBreac
 THRESHOLD_JOB = "threshold"
 TOTALS_JOBS = (*(horizon.name for horizon in ALERTING_HORIZONS), SINCE_WITHDRAWAL)
 DEFAULT_JOBS = (*TOTALS_JOBS, THRESHOLD_JOB)
-
-# Further jobs that can run off the same intake, by what they need. Their classes read their results.
-_BET_JOBS = {"sessions": SessionJob, "daily_close": DailyCloseJob, "deduplicated": DeduplicatedTotalsJob}
-_RULE_JOBS = {"notices": NoticeJob, "threshold_usage": ThresholdUsageJob}
-_BURSTS_JOB, _PAIRING_JOB = "bursts", "pairing"
-OPTIONAL_JOBS = (*_BET_JOBS, *_RULE_JOBS, _BURSTS_JOB, _PAIRING_JOB)
+# Further jobs that can run off the same intake. Their own classes read their results.
+OPTIONAL_JOBS = ("notices", "threshold_usage", "bursts", "sessions", "daily_close", "deduplicated", "pairing")
 ALL_JOBS = (*DEFAULT_JOBS, *OPTIONAL_JOBS)
 
 
@@ -72,18 +68,28 @@ class RiskService:
     def start_job(self, job: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume one of ``ALL_JOBS`` on its own."""
         _check_name(job, ALL_JOBS)
-        if job == THRESHOLD_JOB:
-            return self.listener.start(self.intake.stream(CONFIG_TOPIC), interval)
-        bets = self.intake.stream(BET_TOPIC)
-        if job in (SINCE_WITHDRAWAL, _PAIRING_JOB):
-            joining = self._since_withdrawal if job == SINCE_WITHDRAWAL else PairingJob(self._warehouse)
-            return joining.start(bets, self.intake.stream(WITHDRAWAL_TOPIC), interval)
-        if job == _BURSTS_JOB:
-            return SlidingBreachJob(self._warehouse, stored_threshold(self._load_risk_config())).start(bets, interval)
-        if job in _BET_JOBS:
-            return _BET_JOBS[job](self._warehouse).start(bets, interval)
-        testing = self._alert_jobs[job] if job in self._alert_jobs else _RULE_JOBS[job](self._warehouse)
-        return testing.start(bets, self._load_thresholds, interval)
+        warehouse, bets = self._warehouse, self.intake.stream(BET_TOPIC)
+        match job:
+            case "since_withdrawal":
+                return self._since_withdrawal.start(bets, self.intake.stream(WITHDRAWAL_TOPIC), interval)
+            case "threshold":
+                return self.listener.start(self.intake.stream(CONFIG_TOPIC), interval)
+            case "notices":
+                return NoticeJob(warehouse).start(bets, self._load_thresholds, interval)
+            case "threshold_usage":
+                return ThresholdUsageJob(warehouse).start(bets, self._load_thresholds, interval)
+            case "bursts":
+                return SlidingBreachJob(warehouse, stored_threshold(self._load_risk_config())).start(bets, interval)
+            case "sessions":
+                return SessionJob(warehouse).start(bets, interval)
+            case "daily_close":
+                return DailyCloseJob(warehouse).start(bets, interval)
+            case "deduplicated":
+                return DeduplicatedTotalsJob(warehouse).start(bets, interval)
+            case "pairing":
+                return PairingJob(warehouse).start(bets, self.intake.stream(WITHDRAWAL_TOPIC), interval)
+            case horizon:
+                return self._alert_jobs[horizon].start(bets, self._load_thresholds, interval)
 
     def totals(self, horizon: str, on: date | None = None) -> DataFrame:
         """One row per member of the named horizon's current totals. Safe to read while the jobs run.

@@ -111,7 +111,7 @@ def test_long_values_are_read_whole(spark):
 @pytest.mark.parametrize(
     ("topic", "schema"), [(BET_TOPIC, BETS), (WITHDRAWAL_TOPIC, WITHDRAWALS), (CONFIG_TOPIC, CONFIG_CHANGES)]
 )
-def test_random_damage_is_judged_like_a_strict_parser(spark, topic, schema):
+def test_random_damage_is_treated_as_a_strict_parser_would(spark, topic, schema):
     random = Random(3)
     whole = (
         '{"eventType":"A\\"","settle":-1.5e2,"x":[1,{"y":"2"},true],"winLoss":"10","username":"é",'

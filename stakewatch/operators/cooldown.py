@@ -30,7 +30,8 @@ def pick_notices(candidates: DataFrame, last_notices: DataFrame, cooldown: timed
 
     Each notice depends on the one before, so that step has to go in order. To keep it short, alert times are
     first sorted, in parallel, into blocks no longer than a minute or a cooldown. A block yields at most one
-    notice, so the ordered step is one binary search per block, however many alerts a member has.
+    notice, so the ordered step is one binary search per block. Its work for a member is bounded by the time
+    that the alerts span, however many of them there are.
     """
     span, micros = in_micros(cooldown), epoch_micros(F.col("record_ts"))
     timed = candidates.withColumn("micros", micros)

@@ -1,12 +1,14 @@
-"""A replay delivers every row once, in order of arrival, and cleans up after itself."""
+"""An archive reaches a streaming job whole: as it lies, or replayed in order of arrival."""
 
 from pathlib import Path
 
 import pytest
 
+from stakewatch.plans import streams, streams_sql
 from stakewatch.settings import MIN_DELIVERIES
 from stakewatch.sources.archive import Archive
 from stakewatch.sources.replay import replay
+from tests.support.compare import assert_matches_sql
 from tests.support.rows import session_settings
 
 
@@ -39,3 +41,11 @@ def test_the_copy_is_removed_and_the_archive_is_left_alone(spark, awkward_folder
     archived = set(Path(awkward_folder).iterdir())
     *_, inbox = replay(Archive(spark, awkward_folder), "withdrawals")
     assert not inbox.folder.exists() and set(Path(awkward_folder).iterdir()) == archived
+
+
+def test_a_table_can_be_a_partitioned_folder_of_files(spark, awkward_folder, tmp_path):
+    bets = Archive(spark, awkward_folder).bets.selectExpr("*", "month(record_ts) AS month")
+    bets.write.parquet(str(tmp_path / "bet_records.parquet"), partitionBy="month")
+    folder = str(tmp_path)
+    assert_matches_sql(streams.stream_period_totals(spark, folder), streams_sql.PERIOD_TOTALS, awkward_folder)
+    assert_matches_sql(streams.stream_betting_sessions(spark, folder), streams_sql.BETTING_SESSIONS, awkward_folder)

@@ -155,7 +155,8 @@ class UpsertTable:
         if batch_ids and newest != generation:
             changes = rows.select(*self.schema.names, F.lit(batch_id).cast(LONG).alias("batch_id"))
             rows = self._newest_rows(changes.unionByName(newest.read_numbered(batch_ids)))
-        generation.append(rows, batch_id)
+        # Sorted files let a lookup of one key skip nearly every page.
+        generation.append(rows.sortWithinPartitions(*self.keys), batch_id)
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch was applied."""

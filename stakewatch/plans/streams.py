@@ -101,7 +101,7 @@ def stream_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     return _close_days(Archive(spark, folder)).days()
 
 
-def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
+def stream_events_after_close(spark: SparkSession, folder: str) -> DataFrame:
     """List the events that came after their day had closed, with what each would have added to it."""
     return _close_days(Archive(spark, folder)).late_events()
 

@@ -31,7 +31,7 @@ STATEMENTS = {
     streams.stream_since_withdrawal_lagging: withdrawals_sql.SINCE_WITHDRAWAL_TOTALS,
     streams.stream_bet_withdrawal_join: withdrawals_sql.BET_WITHDRAWAL_OUTER_JOIN,
     streams.stream_daily_close: streams_sql.ON_TIME_DAILY_TOTALS,
-    streams.stream_late_events: streams_sql.LATE_EVENTS,
+    streams.stream_events_after_close: streams_sql.LATE_EVENTS,
     streams.stream_sliding_breaches: streams_sql.SLIDING_BREACHES,
     streams.stream_betting_sessions: streams_sql.BETTING_SESSIONS,
     totals.signed_deltas: totals_sql.SIGNED_DELTAS,

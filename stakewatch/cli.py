@@ -23,7 +23,7 @@ from stakewatch.session import build_session
 from stakewatch.sinks.folders import Folder
 from stakewatch.sources.feeds import message_feed
 from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, WITHDRAWAL_TOPIC
-from stakewatch.streaming.running import wait_for
+from stakewatch.streaming.running import LostCheckpointError, wait_for
 from stakewatch.streaming.service import ALL_JOBS, DEFAULT_JOBS, TOTALS_JOBS, RiskService
 
 _LOG = logging.getLogger("stakewatch")
@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     with nullcontext(spark) if spark else build_session() as session:
         try:
             result = options.handler(session, options)
-        except (MissingThresholdError, SchemaMismatchError) as error:
+        except (LostCheckpointError, MissingThresholdError, SchemaMismatchError) as error:
             _LOG.error("%s", error)
             return 1
         if result is not None:

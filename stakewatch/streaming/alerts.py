@@ -31,7 +31,7 @@ from stakewatch.schemas import ALERTS, HORIZON_TOTALS, INT, LONG, TEXT, TIME, TO
 from stakewatch.scratch import cached
 from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import AppendTable, UpsertTable
-from stakewatch.streaming.running import start_batches
+from stakewatch.streaming.running import require_checkpoint_for, start_batches
 
 _EVENT = ("username", *ARRIVAL_ORDER, "settle_time", *deltas_of(RATIO_MEASURES))
 _USAGE = schema(change_seq=LONG, reward_bet=INT, event_count=LONG, alert_count=LONG)
@@ -71,6 +71,13 @@ class AlertJob(_RuleJob):
         self.totals = UpsertTable(self._folder / "totals", HORIZON_TOTALS, PERIOD_KEYS)
         self.alerts = AppendTable(warehouse / f"live_alerts/job={name}", ALERTS)
 
+    def start(
+        self, bets: DataFrame, load_thresholds: Callable[[], Thresholds], interval: str | None = None
+    ) -> StreamingQuery:
+        """Start or resume. The alerts table is shared by all such jobs and so lies outside this one's folder."""
+        require_checkpoint_for(self.alerts.folder, self._folder)
+        return super().start(bets, load_thresholds, interval)
+
     def _publish(self, tested: DataFrame, closing_totals: DataFrame, batch_id: int) -> None:
         self.alerts.append(keep_breaches(tested), batch_id)
         self.totals.upsert(closing_totals, batch_id)

@@ -32,6 +32,12 @@ _QUERY_DEFAULTS = {
 _LONG_RUNNING_DEFAULTS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 _SETTINGS_LOCK = Lock()
 _REPORT_SECONDS = 30
+# What a micro-batch leaves behind in an append table, in a series of them, and in a file sink.
+_BATCH_TRACES = "{batch_id=[0-9]*,*/batch_id=[0-9]*,*/*/batch_id=[0-9]*,*/_spark_metadata/[0-9]*}"
+
+
+class LostCheckpointError(RuntimeError):
+    """A job has output from earlier runs, but not the checkpoint that goes with it."""
 
 
 def checkpoint_of(job_folder: Folder) -> Folder:
@@ -39,8 +45,18 @@ def checkpoint_of(job_folder: Folder) -> Folder:
     return job_folder / "checkpoint"
 
 
+def require_checkpoint_for(output: Folder, job_folder: Folder) -> None:
+    """Refuse to start afresh on old output, which would pass the new micro-batches off as already written."""
+    checkpoint = checkpoint_of(job_folder)
+    if not checkpoint.exists() and output.find(_BATCH_TRACES):
+        raise LostCheckpointError(
+            f"{output.path} holds earlier output but {checkpoint.path} is missing; restore it or use a new warehouse"
+        )
+
+
 def start_query(writer: DataStreamWriter, job_folder: Folder, interval: str | None) -> StreamingQuery:
     """Start or resume a job's query, for good or, without an ``interval``, until it has caught up."""
+    require_checkpoint_for(job_folder, job_folder)
     spark = job_folder.spark
     defaults = {**_QUERY_DEFAULTS, SHUFFLE_PARTITIONS_KEY: str(shuffle_partitions(spark))}
     if interval:

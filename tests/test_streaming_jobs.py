@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from stakewatch.functions.horizons import DAY, LIFETIME
 from stakewatch.streaming.alerts import AlertJob, NoticeJob
 from stakewatch.streaming.pairing import PairingJob
-from stakewatch.streaming.running import wait_for
+from stakewatch.streaming.running import LostCheckpointError, wait_for
 from stakewatch.streaming.since_withdrawal import SinceWithdrawalJob
 from stakewatch.streaming.totals import DeduplicatedTotalsJob, TotalsJob
 from stakewatch.streaming.windows import DailyCloseJob, SessionJob, SlidingBreachJob
@@ -186,6 +186,19 @@ def test_alerts_stay_exact_when_a_micro_batch_is_lost_from_the_cache(spark, ware
     assert_same_rows(job.totals.read(), [("lifetime", "a", None, 2, 10, 8)])
 
 
+@pytest.mark.parametrize("lost", ["totals_job/checkpoint", "session_job/checkpoint", "alert_job"])
+def test_a_job_refuses_to_start_on_old_output_without_its_checkpoint(spark, tmp_path, warehouse, bets, lost):
+    start = {
+        "totals_job/checkpoint": TotalsJob(warehouse, [LIFETIME]).start,
+        "session_job/checkpoint": SessionJob(warehouse).start,
+        "alert_job": partial(AlertJob(warehouse, [LIFETIME]).start, load_thresholds=partial(thresholds_of, spark)),
+    }[lost]
+    wait_for(start(bets.send(bet(1, "a", 1, 5, 4))))
+    Path(warehouse.path, lost).rename(tmp_path / "elsewhere")
+    with pytest.raises(LostCheckpointError, match="use a new warehouse"):
+        start(bets.stream)
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, warehouse, bets):
     before = dict(spark.conf.getAll)
     wait_for(TotalsJob(warehouse, [LIFETIME]).start(bets.stream))

@@ -13,7 +13,7 @@ from stakewatch.functions.horizons import DAY
 from stakewatch.operators.components import connected_components
 from stakewatch.operators.joins import join_one
 from stakewatch.operators.ledger import SETTLED
-from stakewatch.scratch import materialize
+from stakewatch.scratch import materialize, scratch_folder
 
 _PAIR = ["one", "other"]
 _COHORT_PAIR = ["one_cohort", "other_cohort"]
@@ -24,7 +24,7 @@ def lockstep_groups(bets: DataFrame, min_shared: int = 3, crowd_size: int = 16)
 
     ``crowd_size`` is the most members that a rare mark has. It affects the cost, not the result.
     """
-    marks = materialize(_shared_marks(bets))
+    marks = _shared_marks(bets)
     rare_pairs = _count_pairs(marks.where(F.col("holders") <= crowd_size), "username").where("one <> other")
     crowded = marks.where(F.col("holders") > crowd_size)
     if crowded.isEmpty():
@@ -44,9 +44,11 @@ def _shared_marks(bets: DataFrame) -> DataFrame:
     """Each member's distinct marks that someone else has too, with the number of their ``holders``."""
     counts = F.expr(f"event_type = '{SETTLED}' AND username IS NOT NULL AND valid_bet_amount > 0")
     settled = bets.where(counts & DAY.counts(F.col("settle_time")))
-    marks = materialize(settled.selectExpr("username", "struct(settle_time, valid_bet_amount) AS mark").distinct())
-    shared = marks.groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1")
-    return join_one(marks, shared, ["mark"])
+    held = settled.selectExpr("username", "struct(settle_time, valid_bet_amount) AS mark").distinct()
+    with scratch_folder(bets.sparkSession, "marks") as scratch:
+        marks = materialize(held, scratch / "all")
+        shared = marks.groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1")
+        return materialize(join_one(marks, shared, ["mark"]))
 
 
 def _count_pairs(marks: DataFrame, holder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from stakewatch.functions.clock import business_date_at
 from stakewatch.functions.horizons import SINCE_WITHDRAWAL, Horizon
 from stakewatch.jobs.incremental import IncrementalTotals
 from stakewatch.jobs.restatement import restate_days
+from stakewatch.jobs.retention import superseded_folders
 from stakewatch.jobs.totals_store import TotalsStore
 from stakewatch.operators.reads import look_up
 from stakewatch.operators.thresholds import MissingThresholdError
@@ -93,6 +94,12 @@ def _restate(spark: SparkSession, options: Namespace) -> DataFrame:
     return restate_days(Folder(spark, options.warehouse), late_bets, options.through, options.run_id)
 
 
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that the warehouse no longer needs. Nothing is removed."""
+    for path in superseded_folders(Folder(spark, options.warehouse)):
+        print(path)
+
+
 def _run_query(spark: SparkSession, options: Namespace) -> DataFrame:
     query = QUERIES[options.query]
     return query(spark, options.archive, **{name: getattr(options, name) for name in _keywords_of(query)})
@@ -143,6 +150,7 @@ def _parser() -> ArgumentParser:
 
     command("alerts", _alerts, pinned, results)
     command("audit", _audit, pinned, dated, results)
+    command("superseded", _superseded)
 
     merge_load = command("merge-load", _merge_load, results)
     merge_load.add_argument("--bets", required=True, help="a Parquet table of decoded bets")

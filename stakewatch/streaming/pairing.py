@@ -45,8 +45,9 @@ class PairingJob:
 
     def pairs(self) -> DataFrame:
         """All pairs and lone rows so far, those still waiting included. Safe to read while the job runs."""
-        done = self._waiting.batch_ids()
-        return self._pairs.read_batches(done).unionByName(_pair(self._waiting.read_batches(done[-1:])))
+        newest = self._waiting.batch_ids()[-1:]
+        complete = self._pairs.read(before=newest[0] + 1 if newest else 0)
+        return complete.unionByName(_pair(self._waiting.read_batches(newest)))
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.unionByName(self._waiting.read_batches([batch_id - 1] if batch_id else []))

@@ -59,6 +59,12 @@ def _serve(spark: SparkSession, options: Namespace) -> None:
         service.catch_up(feeds, options.jobs)
 
 
+def _job(spark: SparkSession, options: Namespace) -> None:
+    """Run one of the service's jobs alone, off an intake that another process runs."""
+    service = RiskService(Folder(spark, options.warehouse), options.risk_config, options.as_of)
+    wait_for(service.start_job(options.name, options.interval))
+
+
 def _lookup(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read the totals of one member, or of all."""
     warehouse = Folder(spark, options.warehouse)
@@ -120,14 +126,7 @@ def _emit(result: DataFrame, options: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stakewatch", description="Wagering-risk totals, alerts and audits on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    results = ArgumentParser(add_help=False)
-    results.add_argument("--output", help="write the whole result to this new Parquet folder")
-    results.add_argument("--show", type=int, default=20, metavar="N", help="without --output, print N rows as JSON")
-    pinned = ArgumentParser(add_help=False)
-    pinned.add_argument("--as-of", type=date.fromisoformat, help="the date the month and day jobs are pinned to")
-    dated = ArgumentParser(add_help=False)
-    dated.add_argument("--on", type=date.fromisoformat, help="use the month and day that hold this date")
+    results, pinned, dated, running = _shared_options()
 
     def command(name: str, handler: _Handler, *parents: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__, parents=parents)
@@ -135,13 +134,20 @@ def _parser() -> ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    serve = command("serve", _serve, pinned)
+    serve = command("serve", _serve, pinned, running)
     for topic in ("bets", "withdrawals", "changes"):
         serve.add_argument(f"--{topic}", required=True, help="a folder of Parquet files or kafka://servers/topic")
-    serve.add_argument("--risk-config", required=True, help="the Parquet table of stored thresholds")
-    serve.add_argument("--interval", help='keep running, e.g. every "30 seconds"; by default catch up and exit')
-    serve.add_argument("--jobs", nargs="+", choices=ALL_JOBS, default=DEFAULT_JOBS, metavar="JOB", help="%(choices)s")
-    serve.add_argument("--source-option", type=_key_and_value, action="append", default=[], metavar="KEY=VALUE")
+    serve.add_argument("--jobs", nargs="*", choices=ALL_JOBS, default=DEFAULT_JOBS, metavar="JOB", help="%(choices)s")
+    serve.add_argument(
+        "--source-option",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="passed to Spark's file or Kafka source, e.g. maxFilesPerTrigger=100",
+    )
+
+    command("job", _job, pinned, running).add_argument("name", choices=ALL_JOBS)
 
     lookup = command("lookup", _lookup, pinned, dated, results)
     lookup.add_argument("horizon", choices=TOTALS_JOBS)
@@ -165,6 +171,17 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _shared_options() -> tuple[ArgumentParser, ...]:
+    results, pinned, dated, running = (ArgumentParser(add_help=False) for _ in range(4))
+    results.add_argument("--output", help="write the whole result to this new Parquet folder")
+    results.add_argument("--show", type=int, default=20, metavar="N", help="without --output, print N rows as JSON")
+    pinned.add_argument("--as-of", type=date.fromisoformat, help="the date the month and day jobs are pinned to")
+    dated.add_argument("--on", type=date.fromisoformat, help="use the month and day that hold this date")
+    running.add_argument("--risk-config", required=True, help="the Parquet table of stored thresholds")
+    running.add_argument("--interval", help='keep running, e.g. every "30 seconds"; by default catch up and exit')
+    return results, pinned, dated, running
+
+
 def _add_queries(run: ArgumentParser, results: ArgumentParser) -> None:
     """One subcommand per query, with an option for each of its keyword arguments."""
     known_options = {

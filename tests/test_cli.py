@@ -40,8 +40,11 @@ def test_the_service_catches_up_and_can_then_be_read(command, awkward, awkward_f
         folders[option].mkdir()
         shutil.copy(f"{awkward_folder}/{topic}_messages.parquet", folders[option])
     command = partial(command, warehouse=warehouse.path)
-    command("serve", risk_config=f"{awkward_folder}/risk_config.parquet", **folders)
-    assert "lifetime_job batch 0" in caplog.text
+    risk_config = f"{awkward_folder}/risk_config.parquet"
+    command("serve", risk_config=risk_config, **folders)
+    assert "lifetime_job batch 0" in caplog.text and "notice_job" not in caplog.text
+    command("job", "notices", risk_config=risk_config)
+    assert "notice_job batch 0" in caplog.text
 
     bets, changes = (brute_force.decode(topic, awkward[topic])[0] for topic in ("bet_messages", "config_messages"))
     expected = brute_force.totals_and_alert_counts(bets, changes)

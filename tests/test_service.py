@@ -181,6 +181,19 @@ def test_a_running_service_takes_up_changes_and_one_job_can_restart_alone(wareho
     assert_same_rows(service.alerts().select("horizon", "seq", "reward_bet"), expected)
 
 
+def test_a_job_may_start_before_the_intake_has_ever_run(warehouse, risk_config, topics, streams):
+    service = RiskService(warehouse, risk_config)
+    query = service.start_job("lifetime", "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        topics[BET_TOPIC].send(settlement(1, "a", 10, 30))
+        service.catch_up(streams, [])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(service.totals_with_alert_counts("lifetime"), [("a", 10, 30, 20, 1)])
+
+
 def test_bad_messages_are_quarantined_once_even_after_a_crash(warehouse, risk_config, topics, streams):
     service, jobs = RiskService(warehouse, risk_config, TODAY), ["lifetime", "since_withdrawal"]
     # The cut-off value is made up for the test.

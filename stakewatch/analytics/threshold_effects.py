@@ -28,13 +28,14 @@ def backtest(entries: DataFrame, candidates: Sequence[int] = range(1, 11)) -> Da
     level = F.least(F.floor(wide_payout_ratio()), F.lit(max(candidates))).try_cast(INT).alias("level")
     levels = where_once(running, in_breach(min(candidates))).groupBy("horizon", "username", level).count()
     reached = levels.withColumn("reward_bet", F.explode(F.filter(thresholds, lambda value: value <= F.col("level"))))
-    every_pair = (
+    # Without these a horizon and threshold that nobody reaches would have no row.
+    zero_counts = (
         entries.sparkSession.range(1, numPartitions=1)
         .select(F.explode(F.lit([horizon.name for horizon in ALERTING_HORIZONS])).alias("horizon"))
         .select("horizon", F.explode(thresholds).alias("reward_bet"), F.lit(0).alias("count"))
     )
     return (
-        reached.unionByName(every_pair, allowMissingColumns=True)
+        reached.unionByName(zero_counts, allowMissingColumns=True)
         .groupBy("horizon", "reward_bet")
         .agg(F.sum("count").alias("alert_count"), F.count_distinct("username").alias("member_count"))
     )

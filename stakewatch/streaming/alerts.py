@@ -49,6 +49,7 @@ class _RuleJob(ABC):
         """Start or resume. Thresholds are loaded anew for each micro-batch, so changes need no restart."""
         is_counted = reduce(or_, (horizon.counts(F.col("settle_time")) for horizon in self._horizons))
         entries = ledger(bets).where(is_counted)
+        # One stream of two kinds of row: events, and closing totals, which alone have a horizon.
         rows = entries.select(*_EVENT).unionByName(horizon_totals(entries, self._horizons), allowMissingColumns=True)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -64,7 +65,7 @@ class _RuleJob(ABC):
 
 
 class AlertJob(_RuleJob):
-    """Keeps the ``totals`` of some horizons and appends to ``alerts`` whenever an event leaves a breach."""
+    """Keeps the ``totals`` of some horizons and appends to ``alerts`` whenever an event leaves them in breach."""
 
     def __init__(self, warehouse: Folder, horizons: Sequence[Horizon], name: str = "alert_job") -> None:
         super().__init__(warehouse / name, horizons)

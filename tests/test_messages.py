@@ -100,6 +100,11 @@ def test_a_bet_key_must_be_utf8(spark):
     assert_same_rows(decoded, [(1, None, BAD), (2, None, None), (3, "", None), (4, None, NOT_OBJECT)])
 
 
+def test_nesting_beyond_the_parsers_limit_is_quarantined_rather_than_fatal(spark):
+    values = [f'{{"a":{"[" * depth}{"]" * depth},"username":"deep"}}' for depth in (900, 5000)]
+    assert list(outcomes(spark, WITHDRAWAL_TOPIC, "username", values).values()) == ["deep", NOT_OBJECT]
+
+
 def test_long_values_are_read_whole(spark):
     value = '{"note":"' + 'a\\"' * 300_000 + '","username":"at the end"}'
     assert list(outcomes(spark, WITHDRAWAL_TOPIC, "username", [value, value[:-30]]).values()) == [

@@ -7,11 +7,12 @@ from stakewatch.operators.ledger import CANCELED, CORRECTED, SETTLED
 
 # A rate is taken over a few imaginary uneventful bets as well, so that one event cannot make it extreme.
 _PRIOR_EVENTS = 5
+_EVIDENCE = f"settlements / (settlements + {_PRIOR_EVENTS})"
 _SIGNALS = {
     "payout_ratio": "log1p(greatest(coalesce(try_divide(paid, staked), 0), 0))",
     "win_rate": f"wins / (settlements + {_PRIOR_EVENTS})",
     "correction_rate": f"corrections / (event_count + {_PRIOR_EVENTS})",
-    "correction_gain": "asinh(coalesce(try_divide(corrected, staked), 0))",
+    "correction_gain": f"asinh(coalesce(try_divide(corrected, staked), 0) * {_EVIDENCE})",
     "cancellation_rate": f"cancellations / (event_count + {_PRIOR_EVENTS})",
     "withdrawal_rate": f"withdrawal_count / (event_count + {_PRIOR_EVENTS})",
 }
@@ -64,5 +65,7 @@ def _signals(entries: DataFrame, withdrawals: DataFrame) -> DataFrame:
 
 def _z_score(signal: str) -> Column:
     median, p95 = F.col(f"{signal}_norm")[0], F.col(f"{signal}_norm")[1]
-    spread = F.greatest((p95 - median) / _DEVIATIONS_TO_P95, F.lit(_MIN_SPREAD))
+    # Where peers hardly ever show a signal, a single event still moves a rate by no more than two deviations.
+    half_an_event = 0.5 / (F.col("event_count") + _PRIOR_EVENTS)
+    spread = F.greatest((p95 - median) / _DEVIATIONS_TO_P95, half_an_event, F.lit(_MIN_SPREAD))
     return ((F.col(signal) - median) / spread).alias(f"{signal}_z")

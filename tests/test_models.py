@@ -91,3 +91,13 @@ def test_planted_habits_get_the_highest_anomaly_scores(spark):
         scores.orderBy("anomaly_score", ascending=False).limit(3).select("username", "top_signal"),
         [("canceller", "cancellation_rate"), ("corrected", "correction_gain"), ("drainer", "withdrawal_rate")],
     )
+
+
+def test_one_correction_among_few_events_scores_below_a_steady_habit(spark):
+    bets = [bet(0, f"casual{number}", 10, 10, 0) for number in range(100)]
+    bets += [bet(0, f"regular{number}", 10, 10, 0) for number in range(100)] * 30
+    bets += [bet(0, "casual0", event_type=CORRECTED, settle_diff=20)]
+    bets += [bet(0, "regular0", event_type=CORRECTED, settle_diff=20)] * 10
+    scores = anomaly_scores(ledger(frame(spark, bets, BETS)), frame(spark, [], WITHDRAWALS))
+    score_of = dict(scores.select("username", "anomaly_score").collect())
+    assert score_of["casual1"] < score_of["casual0"] < score_of["regular0"]

@@ -7,44 +7,51 @@ edges never grows.
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.batches import gathered
 from stakewatch.operators.joins import join_one
-from stakewatch.scratch import materialize
+from stakewatch.scratch import iterations, materialize
 
+EDGES_PER_MERGE = 250_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the two-column ``edges`` with the smallest node of its component as ``root``."""
+
+def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
+    """Each ``node`` of the two-column ``edges`` with the smallest node of its component as ``root``.
+
+    Tasks first merge ``edges_per_merge`` edges at a time into stars, which saves iterations and needs no shuffle.
+    """
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
-    stars = materialize(_merge_locally(oriented))
-    while not _is_star_forest(stars):
-        stars = materialize(_small_star(materialize(_large_star(stars))))
-    return stars.union(stars.select("root", "root")).distinct()
-
-
-def _merge_locally(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by its own stars, which saves iterations and needs no shuffle."""
-
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def find(parents: dict, node: object) -> object:
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = parents.get(parent, parent)
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            parents = {}
-            for ends in zip(*(column.to_pylist() for column in batch.columns)):
-                low, high = sorted(find(parents, end) for end in ends)
-                if low != high:
-                    parents[high] = low
-            nodes = list(parents)
-            yield pa.record_batch([nodes, [find(parents, node) for node in nodes]], schema=batch.schema)
-
-    return edges.mapInArrow(to_stars, edges.schema)
+    with iterations(edges.sparkSession, "components") as advance:
+        stars = advance(oriented)
+        portions = stars.coalesce(stars.count() // edges_per_merge + 1)
+        stars = advance(portions.mapInArrow(lambda batches: _to_stars(batches, edges_per_merge), stars.schema))
+        while not _is_star_forest(stars):
+            stars = advance(_small_star(advance(_large_star(stars))))
+        return materialize(stars.union(stars.select("root", "root").distinct()))
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given the smallest member of each position's set, the same after linking ``left[i]`` with ``right[i]``."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right, roots = roots[left[apart]], roots[right[apart]], roots.copy()
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+    return roots
+
+
+def _to_stars(batches: Iterator[pa.RecordBatch], edges_per_merge: int) -> Iterator[pa.RecordBatch]:
+    for edges in gathered(batches, edges_per_merge):
+        nodes = pa.concat_arrays(edges.columns).unique().sort()
+        places = np.arange(len(nodes))
+        roots = unite(places, *(pc.index_in(end, nodes).to_numpy() for end in edges.columns))
+        yield pa.record_batch([nodes, nodes.take(roots)], schema=edges.schema).filter(roots != places)
 
 
 def _with_lowest_root(edges: DataFrame, key: str) -> DataFrame:

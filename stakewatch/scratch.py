@@ -2,17 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakewatch.settings import is_local
+from stakewatch.settings import is_local, session_settings
 from stakewatch.sinks.folders import Folder
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # Copies of a row compress to almost nothing, and Spark divides a scan by bytes. This keeps them divisible.
 _MAX_ROWS_PER_FILE = 500_000
+# Without this, the shuffle files behind a stored result stay until the JVM happens to collect its garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def new_shared_folder(spark: SparkSession, label: str) -> Folder:
@@ -41,10 +45,30 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to shared storage."""
     spark = rows.sparkSession
     path = (folder or new_shared_folder(spark, "rows")).path
-    rows.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).parquet(path)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def intermediates(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A ``materialize`` whose results last for the length of a block."""
+    with scratch_folder(spark, label) as folder:
+        yield lambda rows: materialize(rows, folder / uuid.uuid4().hex)
+
+
+@contextmanager
+def iterations(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A ``materialize`` for loops: each result lasts until the next one is stored, or the block ends."""
+    with ExitStack() as latest:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return materialize(rows, latest.enter_context(scratch_folder(spark, label)) / "rows")
+
+        yield advance
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so a lost executor only costs time."""

@@ -1,5 +1,7 @@
 """The Spark settings that tune the library. They change how work is divided, never a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -42,3 +44,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return int(configured)
     cores = spark.sparkContext.defaultParallelism
     return cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

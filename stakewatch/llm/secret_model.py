@@ -77,7 +77,8 @@ def _identifier_styles(phrase: Column) -> list[Column]:
     plain = [joined(lower, separator) for separator in ("", "_", "-", "/")]
     cased = [joined(capitalized, ""), joined(capitalized, "-"), joined(upper, ""), joined(upper, "_")]
     numbered = [F.concat(joined(capitalized, ""), number), F.concat_ws("_", joined(lower, "_"), number)]
-    return plain + cased + numbered
+    framed = [F.concat(F.lit(mark * 2), joined(lower, mark), F.lit(mark * 2)) for mark in "-_"]
+    return plain + cased + numbered + framed
 
 
 def _key_styles(phrase: Column) -> list[Column]:

@@ -136,16 +136,19 @@ def _keep_repeated(parcels: Parcels, batches: Batches) -> Batches:
         named = found.drop_columns(["left", "right"]).append_column("name", pa.array(_names(found)))
         return parcels.pack(named, _document_hashes(named))
 
+    def unsettled(windows: pa.RecordBatch) -> pa.RecordBatch:
+        return windows.filter(windows["state"].to_numpy() != LATER)
+
     held = []
     for batch in batches:
-        windows = _compare(pa.concat_batches([*held, batch]))
-        held = [windows.filter(windows["state"].to_numpy() != LATER)]
-        yield in_state(windows, LATER)
+        compared = _compare(pa.concat_batches([*held, unsettled(batch)]))
+        held = [unsettled(compared)]
+        yield in_state(pa.concat_batches([batch, compared]), LATER)
     yield in_state(*held, EARLIEST)
 
 
 def _compare(windows: pa.RecordBatch) -> pa.RecordBatch:
-    """Update the state of windows that are equal. Of copies of the earliest, from repeated rows, one stays."""
+    """Update the state of equal windows, none yet settled. Of copies of the earliest, from repeated rows, one stays."""
     names = _names(windows)
     order = np.argsort(names)
     namesakes = run_lengths(names[order])

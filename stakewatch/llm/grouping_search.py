@@ -11,8 +11,7 @@ import numpy as np
 
 _UNPLACED = -1
 _INJECTED_BINS = 8
-_MUTATED_BINS = 3
-_ORDER_NOISE = 0.15
+_MUTATED_BINS = 4
 
 
 @dataclass(frozen=True)
@@ -30,7 +29,7 @@ class Island:
 
     def evolve(self, settlers: list[np.ndarray], size: int, generations: int) -> list[np.ndarray]:
         """``size`` packings, best first, bred from the settlers and from best-fit packings that fill the gaps."""
-        founders = [self._founder(_ORDER_NOISE * number / size) for number in range(size - len(settlers))]
+        founders = [self._founder(disorder=number) for number in range(size - len(settlers))]
         population = sorted(settlers + founders, key=self.cost)[:size]
         for _ in range(generations):
             if np.count_nonzero(self._fills(population[0]) < self.capacity) <= 1:
@@ -44,17 +43,18 @@ class Island:
     def crossover(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """The host with some of the donor's best-filled bins injected whole.
 
-        The host's bins that would duplicate an item are removed, and as a mutation so are a few of its emptiest.
-        The items that this displaces are best-fitted, longest first.
+        The host's bins that would duplicate an item are removed, and as a mutation so are a few others, the
+        emptier the likelier. The items that this displaces are best-fitted, roughly the longest first.
         """
         host_fills, donor_fills = self._fills(host), self._fills(donor)
         offered = self.random.permutation(np.unique(donor[donor_fills[donor] > host_fills[host]]))
         best_first = offered[np.argsort(-donor_fills[offered], kind="stable")]
         is_injected = np.isin(donor, best_first[: self.random.integers(1, _INJECTED_BINS + 1)])
-        emptiest = np.argsort(host_fills)[: self.random.integers(1, _MUTATED_BINS + 1)]
-        child = np.where(np.isin(host, np.append(host[is_injected], emptiest)), _UNPLACED, host)
+        chances = (self.capacity - host_fills) * self.random.exponential(size=len(host_fills))
+        mutated = np.argsort(-chances)[: self.random.integers(1, _MUTATED_BINS + 1)]
+        child = np.where(np.isin(host, np.append(host[is_injected], mutated)), _UNPLACED, host)
         child[is_injected] = donor[is_injected] + len(host_fills)
-        return self.best_fit(child, self.lengths)
+        return self.best_fit(child, self._priorities(self.random.random()))
 
     def best_fit(self, partial: np.ndarray, priorities: np.ndarray) -> np.ndarray:
         """Put each unplaced item, by falling priority, into the fullest bin that has room, or into a new one."""
@@ -73,10 +73,12 @@ class Island:
                 insort(rooms, (room - length, number))
         return (np.cumsum(np.bincount(packing) > 0, dtype=np.int32) - 1)[packing]
 
-    def _founder(self, noise: float) -> np.ndarray:
-        """Best fit by decreasing length, with the order disturbed so that founders differ."""
-        priorities = self.lengths * (1 + noise * self.random.random(len(self.lengths)))
-        return self.best_fit(np.full(len(self.lengths), _UNPLACED), priorities)
+    def _founder(self, disorder: float) -> np.ndarray:
+        return self.best_fit(np.full(len(self.lengths), _UNPLACED), self._priorities(disorder))
+
+    def _priorities(self, disorder: float) -> np.ndarray:
+        """The lengths, each stretched by a random share up to ``disorder``, so that packings come to differ."""
+        return self.lengths * (1 + disorder * self.random.random(len(self.lengths)))
 
     def _fills(self, packing: np.ndarray) -> np.ndarray:
         return np.bincount(packing, self.lengths)

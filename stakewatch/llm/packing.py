@@ -24,6 +24,8 @@ from stakewatch.settings import shuffle_partitions
 SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 1
 _WELL_FILLED = 0.99
+# A word is encoded once per chunk, so large chunks save work.
+_CHUNK_BYTES = 24 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 _ISLANDS = "shard long, island int, lengths array<long>, population array<array<int>>, cost array<double>"
 
@@ -55,7 +57,7 @@ def cut_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"])):
+        for texts in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], _CHUNK_BYTES)):
             encoded = tokenizer.encode_texts(texts["text"])
             counts = lengths_of(encoded)
             ids = np.insert(encoded.flatten().to_numpy(), offsets_of(counts)[1:], separator_id)

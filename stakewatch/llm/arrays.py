@@ -15,11 +15,16 @@ CHUNK_BYTES = 12 << 20
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+def chunks(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Even slices that cover elements of these sizes. Each holds at most ``limit`` and one more element."""
+    ends = offsets_of(sizes)
+    marks = np.linspace(0, ends[-1], ends[-1] // limit + 1, endpoint=False)
+    return [slice(*bounds) for bounds in pairwise(sorted({*np.searchsorted(ends, marks).tolist(), len(sizes)}))]
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
-    """Even slices that cover ``texts``. Each holds at most ``chunk_bytes`` and one more text, which is never cut."""
-    ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
-    marks = np.linspace(0, ends[-1], ends[-1] // chunk_bytes + 1, endpoint=False)
-    return [slice(*bounds) for bounds in pairwise(sorted({*np.searchsorted(ends, marks).tolist(), len(texts)}))]
+    """``chunks`` of whole texts by their size in bytes."""
+    return chunks(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -62,6 +67,11 @@ def columns_of(rows: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]
     return [rows[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def joined(values: pa.Array, separator: bytes = b"") -> pa.Buffer:
+    """Texts or byte strings without nulls as one stretch of bytes."""
+    return pc.binary_join(lists_of(values.cast(pa.binary()), [len(values)]), separator)[0].as_buffer()
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """Each text's stretches between ASCII white space. A null text has none."""
     parts = pc.ascii_split_whitespace(texts)

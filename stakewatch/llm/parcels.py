@@ -1,8 +1,8 @@
-"""Grouping very many small records, which travel as arrays instead of as one row each.
+"""Grouping very many small records, which travel as packed bytes instead of as one row each.
 
-A *parcel* is a row that holds, as one array per field, records bound for the same buckets. A task fills at most
-``fan_out`` parcels at a time, so that they stay well filled. Where there are more buckets than that, parcels first
-go to a range of buckets and are divided again there.
+A *parcel* is a row that holds records bound for the same buckets, with one binary column per numeric field, which
+Spark moves without looking inside. A task fills at most ``fan_out`` parcels at a time, so that they stay well
+filled. Where there are more buckets than that, parcels first go to a range of buckets and are divided again there.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,17 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stakewatch.functions.batches import gathered
-from stakewatch.llm.arrays import lists_of, offsets_of, run_lengths
+from stakewatch.llm.arrays import joined, offsets_of, run_lengths
 from stakewatch.llm.columns import dealt
 
 RECORDS_PER_BATCH = 1_500_000
+_BUCKET = {"bucket": "int32"}
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def parcel_schema(fields: dict[str, str]) -> str:
-    """The schema of parcels whose records have these fields and types."""
-    return ", ".join(["address int", *(f"{name} array<{kind}>" for name, kind in {**fields, "bucket": "int"}.items())])
+    """The schema of parcels whose records have these fields and Arrow types. A column is named after both."""
+    return ", ".join(["address int", *(f"{name}_{kind} binary" for name, kind in (fields | _BUCKET).items())])
 
 
 @dataclass(frozen=True)
@@ -71,14 +72,23 @@ def _divide(parcels: DataFrame, width: int, narrower: int) -> DataFrame:
 def _pack(records: pa.RecordBatch, width: int) -> pa.RecordBatch:
     addresses = records["bucket"].to_numpy() // width
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-    lengths = run_lengths(addresses[order])
-    arrays = {name: lists_of(records[name].take(order), lengths) for name in records.column_names}
-    return pa.record_batch({"address": addresses[order[offsets_of(lengths)[:-1]]], **arrays})
+    offsets = offsets_of(run_lengths(addresses[order])).astype(np.int32)
+
+    def as_bytes(field: pa.Array) -> pa.Array:
+        buffers = [None, *map(pa.py_buffer, (offsets * field.type.byte_width, field.to_numpy()[order]))]
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+    contents = {f"{field.name}_{field.type}": as_bytes(records[field.name]) for field in records.schema}
+    return pa.record_batch({"address": addresses[order[offsets[:-1]]], **contents})
 
 
 def _unpack(batches: Batches) -> Batches:
+    def field_in(parcels: pa.RecordBatch, column: str) -> tuple[str, np.ndarray]:
+        name, _, kind = column.rpartition("_")
+        return name, np.frombuffer(joined(parcels[column]), kind)
+
     def records_in(parcels: pa.RecordBatch) -> pa.RecordBatch:
-        names = [field.name for field in parcels.schema if pa.types.is_list(field.type)]
-        return pa.record_batch({name: parcels[name].flatten() for name in names})
+        columns = [column for column in parcels.column_names if column not in ("address", "salt")]
+        return pa.record_batch(dict(field_in(parcels, column) for column in columns))
 
     return gathered(map(records_in, batches), RECORDS_PER_BATCH)

@@ -9,18 +9,20 @@ documents share does not gather in one place.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from stakewatch.llm.arrays import (
     columns_of,
+    joined,
     lengths_of,
-    map_distinct,
     offsets_of,
     run_lengths,
     run_members,
@@ -36,10 +38,11 @@ PLACE = (*DOCUMENT, "start")
 # What is known of a window: no equal one so far, the earliest of several, or equal to an earlier one.
 ALONE, EARLIEST, LATER = range(3)
 
-_PLACE_FIELDS = {"doc_id": "long", "variant": "int", "start": "int"}
-_CANDIDATES = parcel_schema({**_PLACE_FIELDS, "left": "long", "right": "long", "state": "byte"})
-_REPEATS = parcel_schema({**_PLACE_FIELDS, "state": "byte", "name": "long"})
+_PLACE_FIELDS = {"doc_id": "int64", "variant": "int32", "start": "int32"}
+_CANDIDATES = parcel_schema({**_PLACE_FIELDS, "left": "int64", "right": "int64", "state": "int8"})
+_REPEATS = parcel_schema({**_PLACE_FIELDS, "state": "int8", "name": "int64"})
 _CHUNK_BYTES = 4 << 20
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,8 @@ class WindowSearch:
         """
         spark, lengths = self.texts.sparkSession, iter(lengths)
         length = next(lengths)
-        with intermediates(spark, "windows") as store, iterations(spark, "windows") as advance:
+        with ExitStack() as first_level, iterations(spark, "windows") as advance:
+            store = first_level.enter_context(intermediates(spark, "windows"))
             parts = [store(self._repeated(self._shortest(length, part))) for part in range(self.passes)]
             repeats = reduce(DataFrame.union, parts)
             while not repeats.isEmpty():
@@ -69,7 +73,9 @@ class WindowSearch:
                 half, length = length, next(lengths, None)
                 if length is None:
                     return
-                repeats = advance(self._repeated(self._extended(repeats, length - half)))
+                candidates = advance(self._extended(repeats, length - half))
+                first_level.close()
+                repeats = advance(self._repeated(candidates))
 
     def _shortest(self, length: int, part: int) -> DataFrame:
         return self.texts.mapInArrow(partial(_text_windows, self.parcels, length, part, self.passes), _CANDIDATES)
@@ -101,11 +107,10 @@ def spread_starts(windows: pa.RecordBatch) -> np.ndarray:
 def _text_windows(parcels: Parcels, length: int, part: int, parts: int, batches: Batches) -> Batches:
     for texts in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], _CHUNK_BYTES)):
         words = split_words(texts["text"])
-        word_hashes = map_distinct(words.flatten(), _hash_words).to_numpy()
-        rows, starts = run_members(np.maximum(lengths_of(words) - length + 1, 0))
-        firsts = offsets_of(lengths_of(words))[rows] + starts
-        hashes = reduce(_mix, (word_hashes[firsts + at] for at in range(length)))
-        chosen = np.flatnonzero(hashes % parts == part)
+        hashes = _window_hashes(_word_hashes(words.flatten()), length)
+        rows, starts = (places[: len(hashes)] for places in run_members(lengths_of(words)))
+        is_within_text = starts + length <= lengths_of(words)[rows]
+        chosen = np.flatnonzero(is_within_text & (hashes.astype(np.uint32) % parts == part))
         fields = {name: texts[name].take(rows[chosen]) for name in DOCUMENT}
         fields |= {"start": starts[chosen].astype(np.int32), "left": hashes[chosen], "right": np.zeros_like(chosen)}
         yield _nominate(parcels, fields)
@@ -176,9 +181,21 @@ def _document_hashes(windows: pa.RecordBatch) -> np.ndarray:
     return _scramble(_scramble(windows["doc_id"].to_numpy()) + windows["variant"].to_numpy())
 
 
-def _hash_words(words: pa.Array) -> pa.Array:
-    hashes = np.fromiter(map(xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
-    return pa.array(hashes.view(np.int64))
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """Nearly every word fits two 64-bit numbers, which are hashed for all words at once."""
+    lengths = pc.binary_length(words).to_numpy()
+    line, starts = joined(words).to_pybytes() + bytes(16), offsets_of(lengths)[:-1]
+    eight_bytes = np.ndarray(len(line) - 7, "<i8", line, strides=(1,))
+    head, tail = (eight_bytes[starts + skip] & _LOW_BYTES[np.clip(lengths - skip, 0, 8)] for skip in (0, 8))
+    hashes = _mix(_mix(head, tail), lengths)
+    for at in np.flatnonzero(lengths > 16).tolist():
+        hashes.view(np.uint64)[at] = xxh3_64_intdigest(line[starts[at] : starts[at] + lengths[at]])
+    return hashes
+
+
+def _window_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
+    count = max(len(word_hashes) - length + 1, 0)
+    return reduce(_mix, (word_hashes[at : at + count] for at in range(length)))
 
 
 def _mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -187,7 +204,9 @@ def _mix(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer (Steele, Lea and Flood, 2014), a bijection that spreads every bit over all."""
-    bits = values.view(np.uint64)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return (bits ^ (bits >> 31)).view(np.int64)
+    bits = values.view(np.uint64) ^ (values.view(np.uint64) >> 30)
+    bits *= np.uint64(0xBF58476D1CE4E5B9)
+    bits ^= bits >> 27
+    bits *= np.uint64(0x94D049BB133111EB)
+    bits ^= bits >> 31
+    return bits.view(np.int64)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stakewatch.llm.arrays import lengths_of, lists_of, offsets_of, run_members, split_words
+from stakewatch.llm.arrays import joined, lengths_of, offsets_of, run_members, split_words
 from stakewatch.llm.columns import map_texts
 from stakewatch.llm.hamming_trie import PAIR_ROWS, hamming_components
 from stakewatch.operators.joins import join_one
@@ -63,7 +63,7 @@ def drop_near_duplicates(
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     words = split_words(pc.ascii_lower(texts))
     word_counts, flat = lengths_of(words), words.flatten()
-    line = pc.binary_join(lists_of(flat, [len(flat)]), " ")[0].as_buffer().to_pybytes()
+    line = joined(flat, b" ").to_pybytes()
     word_starts = offsets_of(pc.binary_length(flat).to_numpy() + 1)
 
     shingle_counts = np.maximum(word_counts - shingle_words + 1, word_counts > 0)

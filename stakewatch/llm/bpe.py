@@ -5,20 +5,17 @@ joined to the distinct words of each block instead of to every occurrence. A wor
 per block, however frequent it is, and inside the block its ids are copied to each of its positions.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from stakewatch.llm.arrays import concatenate_runs, lengths_of, lists_of, run_members, run_sums, split_words
+from stakewatch.llm.arrays import chunks, concatenate_runs, lengths_of, lists_of, run_sums, split_words
 from stakewatch.llm.columns import dealt, groups_for, map_texts, text_bytes, words_of
 from stakewatch.llm.tokenizer import WordTokenizer
 
 BLOCK_BYTES = 8 << 20
+_CHUNK_IDS = 500_000
 
 
 def word_table(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -43,28 +40,28 @@ def encode(docs: DataFrame, words: DataFrame, block_bytes: int = BLOCK_BYTES) ->
     return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_ids_by_position, schema)
 
 
-def piece_table(spark: SparkSession, tokenizer: WordTokenizer) -> DataFrame:
+def piece_table(tokenizer: WordTokenizer) -> pa.RecordBatch:
     """Each ``id`` of the vocabulary with its ``piece``."""
     vocabulary = tokenizer.vocabulary()
-    return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)}))
+    return pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
 
 
 def decode(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     """Replace ``ids`` by ``decoded``: their pieces, special tokens included, joined by one space.
 
     Null or no ids give the empty string, and an id that is null or not in the vocabulary is skipped. Other columns
-    pass through; one named ``decoded`` is replaced. The vocabulary has a fixed size and is broadcast, so the
-    tokens of a row stay side by side and nothing is shuffled.
+    pass through; one named ``decoded`` is replaced.
+
+    The piece table has the fixed size of the vocabulary. It is broadcast, and each task hash-joins the ids of many
+    rows to it as one Arrow column. No token becomes a row of its own, and nothing is shuffled.
     """
-    others = encoded.drop("ids", "decoded")
-    carried = F.struct(F.lit(True).alias("ids"), *(F.col(f"`{name}`") for name in others.columns))
-    tokens = encoded.select(carried.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    position = F.coalesce("position", F.lit(0))
-    pieces = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left").select(
-        position.alias("position"), "piece", F.when(position == 0, F.array("row")).alias("row")
-    )
-    schema = StructType([*others.schema.toNullable(), StructField("decoded", StringType())])
-    return pieces.mapInArrow(lambda batches: map(_join_pieces, _whole_rows(batches)), schema)
+    table = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
+
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_join_pieces(ids[rows], table.value) for rows in chunks(lengths_of(ids), _CHUNK_IDS)])
+
+    return encoded.withColumn("decoded", decoded(F.col("ids").cast("array<int>"))).drop("ids")
 
 
 def _ids_by_position(texts: pa.Table, known: pa.Table) -> pa.Table:
@@ -76,25 +73,7 @@ def _ids_by_position(texts: pa.Table, known: pa.Table) -> pa.Table:
     return pa.table({"doc_id": texts["doc_id"], "ids": ids})
 
 
-def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of tokens anew, so that no batch ends within the tokens of one row."""
-    unfinished = []
-    for batch in batches:
-        firsts = np.flatnonzero(batch["position"].to_numpy() == 0)
-        if len(firsts):
-            yield pa.concat_batches([*unfinished, batch[: firsts[-1]]])
-            unfinished, batch = [], batch[firsts[-1] :]
-        unfinished.append(batch)
-    if unfinished:
-        yield pa.concat_batches(unfinished)
-
-
-def _join_pieces(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    positions = tokens["position"].to_numpy()
-    lengths = np.diff(np.flatnonzero(positions == 0), append=len(positions))
-    if not np.array_equal(positions, run_members(lengths)[1]):
-        raise RuntimeError("the join with the vocabulary did not keep the tokens in order")
-    is_known = tokens["piece"].is_valid().to_numpy(zero_copy_only=False)
-    pieces = lists_of(tokens["piece"].drop_null(), run_sums(is_known, lengths))
-    rows = pa.RecordBatch.from_struct_array(tokens["row"].flatten())
-    return rows.append_column("decoded", pc.binary_join(pieces, " ")).drop_columns("ids")
+def _join_pieces(ids: pa.ListArray, table: pa.RecordBatch) -> pa.Array:
+    matches = pc.index_in(ids.flatten(), table["id"])
+    matched = run_sums(matches.is_valid().to_numpy(zero_copy_only=False), lengths_of(ids))
+    return pc.binary_join(lists_of(table["piece"].take(matches.drop_null()), matched), " ")

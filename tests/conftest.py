@@ -1,23 +1,29 @@
 """The Spark session and the archives that the tests share."""
 
-import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from stakewatch.session import build_session
-from stakewatch.settings import MAX_BROADCAST_BYTES, MIN_DELIVERIES, MIN_SLICE_ROWS
+from stakewatch.settings import MAX_BROADCAST_BYTES, MIN_DELIVERIES, MIN_SLICE_ROWS, session_settings
 from stakewatch.sinks.folders import Folder
 from tests.support.awkward import awkward_tables
-from tests.support.rows import session_settings, write_archive
+from tests.support.rows import sample_archive, write_archive
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
+            # Each of the many small plans runs once, so optimizing its generated code costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -26,7 +32,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support.rows import session_settings
+from stakewatch.settings import session_settings
 
 
 def physical_plan(frame: DataFrame) -> str:

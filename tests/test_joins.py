@@ -4,10 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakewatch.operators.joins import full_outer_join, join_one, join_stored, prune_to_keys
-from stakewatch.settings import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS
+from stakewatch.settings import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, session_settings
 from tests.support.compare import assert_same_rows
 from tests.support.plans import largest_task_share, physical_plan
-from tests.support.rows import session_settings
 
 
 @pytest.fixture(autouse=True)

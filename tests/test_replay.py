@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 
 from stakewatch.plans import streams, streams_sql
-from stakewatch.settings import MIN_DELIVERIES
+from stakewatch.settings import MIN_DELIVERIES, session_settings
 from stakewatch.sources.archive import Archive
 from stakewatch.sources.replay import replay
 from tests.support.compare import assert_matches_sql
-from tests.support.rows import session_settings
 
 
 def times_in(inbox, name):

@@ -1,9 +1,10 @@
 """Running sums and maxima over ordered groups of any size.
 
 A window partitioned by member sends all of a member's events to one task, and one bot can own a third of
-the data. ``History`` cuts such a group into consecutive slices at sampled positions. Each slice runs its own
-window in parallel and then adds what the earlier slices contributed, which is one small row per slice. The
-rows are still shuffled only once, and without a hot group the plan is a plain window.
+the data. ``History`` stores such a group's rows once, cut into consecutive slices at sampled positions. Each
+slice runs its own window in parallel and then adds what the earlier slices contributed, which is one small row
+per slice. All other groups run a plain window. After sampling, the input is thus read twice at most, however
+many aggregates follow.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.search import count_at_or_below, rows_literal
 from stakewatch.operators.skew import TIE_BREAK, GroupSample, HotGroups, group_hash
-from stakewatch.scratch import cached
+from stakewatch.scratch import Store, cached, materialize
 from stakewatch.settings import shuffle_partitions
 
 _SLICE = "_slice"
@@ -53,21 +54,21 @@ class History:
 
         History.of(entries, ["username"], ["record_ts", "seq"]).accumulate(paid=running_sum("delta_settle")).rows
 
-    ``in_hot_group`` selects the rows that were cut into slices, and is None if none were.
+    ``whole_rows`` are the groups that one task can take. ``sliced_rows`` are the others, if there are any.
     """
 
-    sliced_rows: DataFrame
+    whole_rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    in_hot_group: Column | None = None
+    sliced_rows: DataFrame | None = None
     descending: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "History":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], store: Store = materialize) -> "History":
         """Group and order ``rows``, sampling them once to find the groups that need splitting.
 
         Keys may be null. Order columns must be non-null numbers or times. Rows that tie are taken one at a
-        time in any order.
+        time in any order. The rows of split groups are kept with ``store``.
         """
         sample = GroupSample(rows, keys, order)
         with cached(sample.rows):
@@ -75,54 +76,63 @@ class History:
             if not hot:
                 return cls(rows, keys, order)
             cuts = sample.cuts(hot)
-        ties_fill_a_slice = len({cut[:-1] for cut in cuts}) < len(cuts)
+        hot_rows, ties_fill_a_slice = rows.where(hot.holds_row), len({cut[:-1] for cut in cuts}) < len(cuts)
         if ties_fill_a_slice:
-            return cls(_slice_through_ties(rows, hot, order, cuts), keys, order, F.isnotnull(_SLICE))
-        number = F.when(hot.holds_row, _slice_number(rows, keys, order, cuts))
-        return cls(rows.withColumn(_SLICE, number), keys, order, hot.holds_row)
+            sliced = _slice_through_ties(hot_rows, hot, order, cuts, store)
+        else:
+            sliced = store(hot_rows.withColumn(_SLICE, _slice_number(rows, keys, order, cuts)))
+        return cls(rows.where(~hot.holds_row), keys, order, sliced)
 
     @property
     def is_split(self) -> bool:
         """Whether any group had to be cut into slices."""
-        return self.in_hot_group is not None
+        return self.sliced_rows is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.sliced_rows.drop(_SLICE)
+        return self.whole_rows.unionByName(self.sliced_rows.drop(_SLICE)) if self.is_split else self.whole_rows
 
     def accumulate(self, **measures: Running) -> "History":
-        """Add one column per running aggregate. Further calls reuse the same shuffle and the same sort."""
-        window = self._window([*self.keys, _SLICE] if self.is_split else self.keys, self.order)
-        rows = self.sliced_rows.withColumns(
-            {
-                name: measure.aggregate(measure.value).over(_so_far(window, measure.before))
-                for name, measure in measures.items()
-            }
-        )
-        return replace(self, sliced_rows=self._add_earlier_slices(rows, measures) if self.is_split else rows)
+        """Add one column per running aggregate. For whole groups, further calls reuse the shuffle and the sort."""
+        whole = self._running(self.whole_rows, self.keys, measures)
+        if not self.is_split:
+            return replace(self, whole_rows=whole)
+        within_slices = self._running(self.sliced_rows, [*self.keys, _SLICE], measures)
+        return replace(self, whole_rows=whole, sliced_rows=self._add_earlier_slices(within_slices, measures))
 
     def with_columns(self, **columns: Column) -> "History":
         """Add ordinary columns."""
-        return replace(self, sliced_rows=self.sliced_rows.withColumns(columns))
+        return self._map(lambda rows: rows.withColumns(columns))
 
     def where(self, condition: Column | str) -> "History":
         """Keep some rows; later aggregates run over those alone."""
-        return replace(self, sliced_rows=self.sliced_rows.where(condition))
+        return self._map(lambda rows: rows.where(condition))
 
     def reversed(self) -> "History":
         """Let later aggregates run from each group's other end."""
         return replace(self, descending=not self.descending)
 
+    def _map(self, change: Callable[[DataFrame], DataFrame]) -> "History":
+        sliced = change(self.sliced_rows) if self.is_split else None
+        return replace(self, whole_rows=change(self.whole_rows), sliced_rows=sliced)
+
+    def _running(self, rows: DataFrame, partition: Sequence[str], measures: dict[str, Running]) -> DataFrame:
+        window = self._window(partition, self.order)
+        return rows.withColumns(
+            {
+                name: measure.aggregate(measure.value).over(_so_far(window, measure.before))
+                for name, measure in measures.items()
+            }
+        )
+
     def _window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
         direction = F.desc if self.descending else F.asc
         return Window.partitionBy(*partition).orderBy(*map(direction, order))
 
     def _add_earlier_slices(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
-        per_slice = (
-            self.sliced_rows.where(self.in_hot_group)
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
+        per_slice = self.sliced_rows.groupBy(*self.keys, _SLICE).agg(
+            *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
         )
         earlier = _so_far(self._window(self.keys, [_SLICE]), before=True)
         slice_key = F.struct(*self.keys, _SLICE)
@@ -149,7 +159,9 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cu
     return count_at_or_below(rows_literal(cuts, rows.select(*position).schema), len(cuts), F.struct(*position))
 
 
-def _slice_through_ties(rows: DataFrame, hot: HotGroups, order: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
+def _slice_through_ties(
+    rows: DataFrame, hot: HotGroups, order: Sequence[str], cuts: Sequence[Row], store: Store
+) -> DataFrame:
     """Add the slice where ``order`` cannot part the rows, as in a storm of copies of one message.
 
     Copies are counted where they lie, cross the shuffle in bundles, and only then become rows again. Each
@@ -158,16 +170,14 @@ def _slice_through_ties(rows: DataFrame, hot: HotGroups, order: Sequence[str], c
     size = max(1, hot.slice_rows // _BUNDLES_PER_SLICE)
     scatter = F.pmod(F.hash(*rows.columns), F.lit(1 << 30)) / (1 << 30)
     bundles = (
-        rows.where(hot.holds_row)
-        .groupBy(*rows.columns)
+        rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {size}L))"))
         .withColumn(TIE_BREAK, (F.col("_first") + scatter) / F.col("_copies"))
     )
     number = _slice_number(bundles, hot.keys, [*order, TIE_BREAK], cuts).alias(_SLICE)
     return (
-        bundles.select(*rows.columns, number, F.expr(f"least({size}, _copies - _first) AS _copies"))
-        .unionByName(rows.where(~hot.holds_row).withColumn("_copies", F.lit(1)), allowMissingColumns=True)
+        store(bundles.select(*rows.columns, number, F.expr(f"least({size}, _copies - _first) AS _copies")))
         # A fixed number of tasks, because Spark would merge them by the small size of the bundles.
         .repartition(shuffle_partitions(rows.sparkSession), *hot.keys, _SLICE)
         .withColumn("_copies", F.expr("explode(sequence(1L, _copies))"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import epoch_micros, in_micros
+from stakewatch.functions.ratio import wide_payout_ratio
 from stakewatch.operators.history import History, Running, running_count, running_max
+from stakewatch.schemas import RATIO
 from stakewatch.scratch import materialize
 
 # Rows of one instant sort in this order, so that a look-back includes both of its ends.
@@ -19,6 +21,8 @@ def withdrawals_following(
 ) -> DataFrame:
     """Each distinct withdrawal that has alerts of its member within ``look_back``, with a summary of them.
 
+    ``peak_ratio`` is null if the greatest ratio has more than fourteen whole digits.
+
     Joining the two would pair every alert of a busy member with many withdrawals. Instead time is cut into
     blocks as long as the look-back, so that each look-back is the tail of one block plus the head of the
     next. Running aggregates in both directions give the two parts.
@@ -35,7 +39,7 @@ def withdrawals_following(
         micros.alias("micros"),
         F.lit(_ALERT).alias("role"),
         F.col("record_ts").alias("alert_at"),
-        "payout_ratio",
+        wide_payout_ratio().alias("payout_ratio"),
     )
     # Alerts are costly to derive, and a history reads its rows more than once.
     rows = materialize(probes.unionByName(raised, allowMissingColumns=True))
@@ -52,7 +56,7 @@ def withdrawals_following(
         .agg(
             F.sum(own_part["count"]).alias("alert_count"),
             F.max(own_part["last"]).alias("last_alert_at"),
-            F.max(own_part["peak"]).alias("peak_ratio"),
+            F.max(own_part["peak"]).try_cast(RATIO).alias("peak_ratio"),
         )
         .where("alert_count > 0")
     )

@@ -1,6 +1,7 @@
 """Sketch-based estimates. Each task sends on a sketch of fixed size instead of its rows."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 from stakewatch.functions.clock import business_date, business_time, micros_between
 from stakewatch.functions.horizons import DAY
 from stakewatch.functions.ratio import UNITS_PER_RATIO, wide_payout_ratio
+from stakewatch.operators.history import History, running_count
 from stakewatch.operators.ledger import MONEY_EVENT_TYPES
 from stakewatch.operators.totals import period_totals
 from stakewatch.schemas import RATIO
+from stakewatch.scratch import materialize
 
 PERCENTILES = (50, 90, 95, 99)
 # A KLL sketch of this size misses a quantile's rank by less than 0.02% of the values, 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 16_384
-_LARGEST_LONG = 2**63 - 1
+_SKETCH_END = Decimal(2**63 - 1) / UNITS_PER_RATIO
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A frequency is then off by less than 0.05% of all rows.
@@ -44,12 +47,21 @@ def active_members(bets: DataFrame, window_days: Sequence[int] = (1, 7, 30)) ->
 
 
 def ratio_quantiles(entries: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Each month's percentiles of its members' daily payout ratios."""
+    """Each month's percentiles of its members' daily payout ratios; null beyond fourteen whole digits.
+
+    The sketch holds longs, so the ratios beyond their range enter it as its two ends. A percentile that lands on
+    an end is then looked up among those ratios by its exact rank.
+    """
     days = period_totals(entries, DAY).where("valid_bet_amount <> 0")
-    month = F.trunc("period_start", "month").alias("period_start")
-    units = F.least(F.greatest(wide_payout_ratio() * UNITS_PER_RATIO, F.lit(-_LARGEST_LONG)), F.lit(_LARGEST_LONG))
-    quantiles = _quantiles(days.select(month, units.cast("long").alias("payout_ratio")), "ratio_count", percentiles)
-    return quantiles.withColumn("payout_ratio", F.expr("payout_ratio * 0.00001").cast(RATIO))
+    ratios = days.select(F.trunc("period_start", "month").alias("period_start"), wide_payout_ratio().alias("ratio"))
+    units = f"bigint(least(greatest(ratio, -{_SKETCH_END}), {_SKETCH_END}) * {UNITS_PER_RATIO}) AS units"
+    sketched = _quantiles(ratios.selectExpr("period_start", units), "ratio_count", percentiles)
+    quantiles = materialize(sketched.withColumn("ratio", F.expr("units * 0.00001")))
+    is_extreme = f"abs(ratio) >= {_SKETCH_END}"
+    if not quantiles.where(is_extreme).isEmpty():
+        quantiles = _resolve_ends(quantiles, materialize(ratios.where(is_extreme)))
+    shown = F.col("ratio").try_cast(RATIO).alias("payout_ratio")
+    return quantiles.select("period_start", "percentile", "ratio_count", shown)
 
 
 def lateness_quantiles(bets: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -73,6 +85,22 @@ def heavy_members(bets: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def _resolve_ends(quantiles: DataFrame, extremes: DataFrame) -> DataFrame:
+    """Replace a ``ratio`` at an end of the sketch by the one of its rank, counting inwards from that end."""
+    keys, is_top = ["period_start", "is_top"], "ratio > 0 AS is_top"
+    sided = extremes.selectExpr("period_start", is_top, "-abs(ratio) AS inwards", "ratio AS exact")
+    ranked = History.of(sided, keys, ["inwards"]).accumulate(place=running_count()).rows
+    rank = "ceil(ratio_count * percentile / 100)"
+    place = F.expr(f"greatest(least(if(is_top, ratio_count - {rank} + 1, {rank}), count), 1)")
+    return (
+        quantiles.selectExpr("*", is_top)
+        .join(sided.groupBy(keys).count(), keys, "left")
+        .withColumn("place", F.when(F.abs("ratio") >= _SKETCH_END, place))
+        .join(ranked, [*keys, "place"], "left")
+        .withColumn("ratio", F.coalesce("exact", "ratio"))
+    )
+
+
 def _quantiles(values: DataFrame, count_name: str, percentiles: Sequence[int]) -> DataFrame:
     """One row per percentile of the second column, for each value of the first.
 

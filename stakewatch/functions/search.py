@@ -2,7 +2,8 @@
 
 import json
 from collections.abc import Sequence
-from operator import methodcaller
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from stakewatch.functions.once import evaluate_once
 
 def rows_literal(rows: Sequence[Row], schema: StructType) -> Column:
     """An array-of-structs constant. It crosses to the JVM as one string, which Catalyst folds."""
-    text = json.dumps([row.asDict() for row in rows], default=methodcaller("isoformat"))
+    text = json.dumps([row.asDict() for row in rows], default=_as_text)
     return F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
 
 
@@ -31,3 +32,7 @@ def count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
         return F.aggregate(strides, F.lit(0), advance)
 
     return evaluate_once(value, search)
+
+
+def _as_text(value: date | Decimal) -> str:
+    return value.isoformat() if isinstance(value, date) else str(value)

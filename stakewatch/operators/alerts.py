@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.horizons import Horizon
 from stakewatch.functions.once import where_once
-from stakewatch.functions.ratio import in_breach, payout_ratio
+from stakewatch.functions.ratio import in_breach, payout_ratio, wide_payout_ratio
 from stakewatch.operators.history import History, running_count, running_max
 from stakewatch.operators.ledger import ARRIVAL_ORDER, PERIOD_KEYS, RATIO_MEASURES, by_horizon, deltas_of
 from stakewatch.operators.thresholds import Thresholds
 from stakewatch.operators.totals import running_sums, with_running_totals
-from stakewatch.schemas import ALERTS
+from stakewatch.schemas import ALERTS, RATIO
 
 
 def breach_status(totals: DataFrame, threshold: int) -> DataFrame:
@@ -41,7 +41,10 @@ def alerts_per_period(alerts: DataFrame) -> DataFrame:
 
 
 def find_episodes(entries: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """One row per unbroken run of a member's lifetime alerts, ended by the first event that raises none."""
+    """One row per unbroken run of a member's lifetime alerts, ended by the first event that raises none.
+
+    ``peak_ratio`` is null if the greatest ratio has more than fourteen whole digits.
+    """
     tested = thresholds.attach(entries.select("username", *ARRIVAL_ORDER, *deltas_of(RATIO_MEASURES)))
     previous = running_max(F.struct("record_ts", "reward_bet"), before=True)
     events = (
@@ -63,5 +66,5 @@ def find_episodes(entries: DataFrame, thresholds: Thresholds) -> DataFrame:
         F.min("record_ts").alias("started_at"),
         F.max(F.when(~breached, F.col("record_ts"))).alias("ended_at"),
         F.count_if(breached).alias("alert_count"),
-        F.max(F.when(breached, payout_ratio())).alias("peak_ratio"),
+        F.max(F.when(breached, wide_payout_ratio())).try_cast(RATIO).alias("peak_ratio"),
     )

@@ -1,6 +1,6 @@
 """The results of the threshold and alert queries in DuckDB SQL."""
 
-from stakewatch.plans.common_sql import RULES, ratio, totals
+from stakewatch.plans.common_sql import RULES, narrowed, ratio, totals
 
 MEMBER_BREACH_STATUS = f"""{RULES}
 SELECT *, coalesce(payout_ratio >= reward_bet, false) AS in_breach
@@ -36,15 +36,15 @@ runs AS (
 )
 SELECT username, row_number() OVER (PARTITION BY username ORDER BY run) AS episode_no,
     min(record_ts) AS started_at, last(next_ts ORDER BY event_no) AS ended_at, count(*) AS alert_count,
-    max(payout_ratio) AS peak_ratio
+    {narrowed("max(full_ratio)")} AS peak_ratio
 FROM runs WHERE breached GROUP BY username, run
 """
 
 WITHDRAWALS_AFTER_ALERT = f"""{RULES}
 SELECT w.seq, w.username, w.record_ts, w.finished_time, count(*) AS alert_count,
-    max(a.record_ts) AS last_alert_at, max(a.payout_ratio) AS peak_ratio
+    max(a.record_ts) AS last_alert_at, {narrowed("max(a.full_ratio)")} AS peak_ratio
 FROM (SELECT DISTINCT * FROM withdrawals) w
-JOIN alerts a ON a.horizon = 'day' AND a.username = w.username
+JOIN tested a ON a.breached AND a.horizon = 'day' AND a.username = w.username
     AND a.record_ts BETWEEN w.record_ts - INTERVAL 24 HOUR AND w.record_ts
 GROUP BY ALL
 """
@@ -55,7 +55,7 @@ candidates AS (
     FROM (VALUES ('lifetime'), ('month'), ('day')) AS horizons(horizon)
 )
 SELECT c.horizon, c.reward_bet, count(r.seq) AS alert_count, count(DISTINCT r.username) AS member_count
-FROM candidates c LEFT JOIN running r ON r.horizon = c.horizon AND r.payout_ratio >= c.reward_bet
+FROM candidates c LEFT JOIN running r ON r.horizon = c.horizon AND r.full_ratio >= c.reward_bet
 GROUP BY ALL
 """
 

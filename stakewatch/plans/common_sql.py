@@ -1,11 +1,21 @@
 """DuckDB SQL fragments for the rules that many queries share. They favour plainness over speed."""
 
 
-def ratio(payout: str = "settle", stake: str = "valid_bet_amount") -> str:
+def full_ratio(payout: str = "settle", stake: str = "valid_bet_amount") -> str:
     """The payout ratio, rounded once in whole-number arithmetic because DuckDB divides decimals as doubles."""
     top, bottom = (f"CAST(abs(CAST({value} AS DECIMAL(28,4))) * 10000 AS HUGEINT)" for value in (payout, stake))
     units = f"sign({payout}) * sign({stake}) * (({top} * 200000 + {bottom}) // nullif({bottom} * 2, 0))"
-    return f"TRY_CAST(CAST({units} AS DECIMAL(32,0)) * 0.00001 AS DECIMAL(19,5))"
+    return f"CAST(CAST({units} AS DECIMAL(33,0)) * 0.00001 AS DECIMAL(33,5))"
+
+
+def narrowed(value: str) -> str:
+    """A ratio as reports show it: null beyond fourteen whole digits."""
+    return f"TRY_CAST({value} AS DECIMAL(19,5))"
+
+
+def ratio(payout: str = "settle", stake: str = "valid_bet_amount") -> str:
+    """The payout ratio as reports show it."""
+    return narrowed(full_ratio(payout, stake))
 
 
 def total(amount: str, rest: str = "") -> str:
@@ -53,7 +63,7 @@ numbered AS (
     FROM entries
 ),
 running AS (
-    SELECT *, {ratio()} AS payout_ratio
+    SELECT *, {ratio()} AS payout_ratio, {full_ratio()} AS full_ratio
     FROM (
         SELECT horizon, username, period_start, event_no, seq, record_ts, {totals("OVER so_far")}
         FROM numbered WINDOW so_far AS (PARTITION BY horizon, username, period_start ORDER BY event_no)
@@ -69,7 +79,7 @@ latest AS (
     SELECT coalesce(arg_max(reward_bet, record_ts), (SELECT reward_bet FROM stored)) AS reward_bet FROM switches
 ),
 tested AS (
-    SELECT *, coalesce(payout_ratio >= reward_bet, false) AS breached
+    SELECT *, coalesce(full_ratio >= reward_bet, false) AS breached
     FROM (
         SELECT r.*, s.seq AS change_seq, coalesce(s.reward_bet, (SELECT reward_bet FROM stored)) AS reward_bet
         FROM running r ASOF LEFT JOIN switches s ON r.record_ts >= s.record_ts

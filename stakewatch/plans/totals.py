@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import arrived_before, business_day_start, business_time
 from stakewatch.functions.horizons import DAY, LIFETIME, MONTH
-from stakewatch.functions.ratio import payout_ratio
+from stakewatch.functions.ratio import wide_payout_ratio
 from stakewatch.jobs.incremental import IncrementalTotals
 from stakewatch.jobs.publishing import export_totals
 from stakewatch.jobs.restatement import restate_days
@@ -15,6 +15,7 @@ from stakewatch.jobs.totals_store import TotalsStore
 from stakewatch.operators.ledger import DELTAS, MEASURES
 from stakewatch.operators.totals import member_totals, with_running_totals
 from stakewatch.plans.common import HISTORY_END, NIGHTLY_RUN_AT, REPORTING_DATE, open_warehouse, read_ledger
+from stakewatch.schemas import FULL_RATIO
 from stakewatch.sources.archive import Archive
 
 
@@ -68,8 +69,8 @@ def lifetime_totals_history(spark: SparkSession, folder: str, *, warehouse: str
 
 def running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's lifetime totals and payout ratio after every event, as the alert rule sees them."""
-    running = with_running_totals(read_ledger(spark, folder)).withColumn("payout_ratio", payout_ratio())
-    return running.select("username", "event_no", "seq", "record_ts", *MEASURES, "payout_ratio")
+    running, ratio = with_running_totals(read_ledger(spark, folder)), wide_payout_ratio().cast(FULL_RATIO)
+    return running.select("username", "event_no", "seq", "record_ts", *MEASURES, ratio.alias("payout_ratio"))
 
 
 def totals_upsert(

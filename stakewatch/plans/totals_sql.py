@@ -38,7 +38,10 @@ SELECT username, valid_from, lead(valid_from) OVER (PARTITION BY username ORDER
 FROM days
 """
 
-RUNNING_TOTALS = f"{RULES} SELECT * EXCLUDE (horizon, period_start) FROM running WHERE horizon = 'lifetime'"
+RUNNING_TOTALS = f"""{RULES}
+SELECT * EXCLUDE (horizon, period_start, payout_ratio, full_ratio), full_ratio AS payout_ratio
+FROM running WHERE horizon = 'lifetime'
+"""
 
 TOTALS_UPSERT = f"""{RULES}
 SELECT username, {totals()}, max(record_ts) AS last_record_ts,

@@ -22,6 +22,8 @@ from pyspark.sql.types import (
 AMOUNT = DecimalType(18, 4)
 TOTAL = DecimalType(28, 4)
 RATIO = DecimalType(19, 5)
+# Holds the ratio of any two totals.
+FULL_RATIO = DecimalType(33, 5)
 BYTES = BinaryType()
 DATE = DateType()
 INT = IntegerType()

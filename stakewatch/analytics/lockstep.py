@@ -2,10 +2,13 @@
 
 A *mark* is a settlement time with a stake, and two members are linked when they share enough marks. Listing
 the pairs behind every mark would explode when a popular match settles, so only *rare* marks are paired
-directly. Members with identical *crowded* marks form a cohort that is compared and counted as one, and a
-cohort's commonest marks are only ever looked up, never paired. Every link is still found.
+directly. Members with identical *crowded* marks form a cohort that is compared and counted as one. Cohorts with
+few marks meet only on a *signature*, a combination of as many marks as make a link. Those with too many
+combinations meet on single marks, leaving out their commonest. Every link is still found.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +16,12 @@ from stakewatch.functions.horizons import DAY
 from stakewatch.operators.components import connected_components
 from stakewatch.operators.joins import join_one
 from stakewatch.operators.ledger import SETTLED
-from stakewatch.scratch import materialize, scratch_folder
+from stakewatch.scratch import Store, intermediates, materialize
 
 _PAIR = ["one", "other"]
 _COHORT_PAIR = ["one_cohort", "other_cohort"]
+_MAX_SIGNATURES = 10_000
+_HOLDERS_PER_SALT = 512
 
 
 def lockstep_groups(bets: DataFrame, min_shared: int = 3, crowd_size: int = 16) -> DataFrame:
@@ -24,37 +29,62 @@ def lockstep_groups(bets: DataFrame, min_shared: int = 3, crowd_size: int = 16)
 
     ``crowd_size`` is the most members that a rare mark has. It affects the cost, not the result.
     """
-    marks = _shared_marks(bets)
-    rare_pairs = _count_pairs(marks.where(F.col("holders") <= crowd_size), "username").where("one <> other")
-    crowded = marks.where(F.col("holders") > crowd_size)
-    if crowded.isEmpty():
-        links = _member_links(rare_pairs.where(F.col("shared") >= min_shared))
-    else:
-        links = _links_with_crowds(rare_pairs, crowded, min_shared)
-    links = materialize(links)
-
-    groups = connected_components(links.select(*_PAIR)).toDF("username", "group_name")
+    with intermediates(bets.sparkSession, "lockstep") as store:
+        marks = _shared_marks(bets, store)
+        rare_pairs = _rare_pairs(marks.where(F.col("holders") <= crowd_size))
+        crowded = marks.where(F.col("holders") > crowd_size)
+        if crowded.isEmpty():
+            links = store(_member_links(rare_pairs.where(F.col("shared") >= min_shared)))
+        else:
+            links = store(_links_with_crowds(rare_pairs, crowded, min_shared, store))
+        groups = connected_components(links.select(*_PAIR)).toDF("username", "group_name")
+        counts = materialize(links.groupBy(F.col("one").alias("username")).agg(F.sum("links").alias("link_count")))
+
     sizes = groups.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    counts = links.groupBy(F.col("one").alias("username")).agg(F.sum("links").alias("link_count"))
     members = join_one(groups, sizes, ["group_name"]).join(counts, "username")
     return members.select("username", "group_name", "group_size", "link_count")
 
 
-def _shared_marks(bets: DataFrame) -> DataFrame:
+def candidate_pairs(cohort_marks: DataFrame, min_shared: int, store: Store) -> DataFrame:
+    """Pairs of different cohorts, with repeats, among which are all that share ``min_shared`` marks.
+
+    ``cohort_marks`` has each ``cohort`` with each ``mark`` and its ``holders``. A cohort is *short* if it has
+    fewer signatures than it would meet cohorts on single marks. For pairs with a long one, each cohort sets aside
+    its ``min_shared - 1`` commonest marks: if two share enough, neither has set aside the rarest of those.
+    """
+    by_cohort = Window.partitionBy("cohort")
+    combinations = " * ".join(f"(size - {taken}D)" for taken in range(min_shared)) + f" / {math.factorial(min_shared)}"
+    marks = store(
+        cohort_marks.withColumn("rank", F.row_number().over(by_cohort.orderBy(F.desc("holders"), "mark")))
+        .withColumn("size", F.count("*").over(by_cohort))
+        .withColumn("meetings", F.sum(F.when(F.col("rank") >= min_shared, F.col("holders"))).over(by_cohort))
+        .where(F.col("size") >= min_shared)
+        .selectExpr(
+            "cohort", "rank", "xxhash64(mark) AS key", f"{combinations} > least(meetings, {_MAX_SIGNATURES}) AS is_long"
+        )
+    )
+    signatures = store(_signatures(marks.where("NOT is_long"), min_shared))
+    remaining = marks.where(F.col("rank") >= min_shared)
+    on_signatures = _meetings(signatures, signatures).where("one < other")
+    return on_signatures.union(_meetings(remaining, remaining.where("is_long")))
+
+
+def _shared_marks(bets: DataFrame, store: Store) -> DataFrame:
     """Each member's distinct marks that someone else has too, with the number of their ``holders``."""
     counts = F.expr(f"event_type = '{SETTLED}' AND username IS NOT NULL AND valid_bet_amount > 0")
     settled = bets.where(counts & DAY.counts(F.col("settle_time")))
-    held = settled.selectExpr("username", "struct(settle_time, valid_bet_amount) AS mark").distinct()
-    with scratch_folder(bets.sparkSession, "marks") as scratch:
-        marks = materialize(held, scratch / "all")
-        shared = marks.groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1")
-        return materialize(join_one(marks, shared, ["mark"]))
+    marks = store(settled.selectExpr("username", "struct(settle_time, valid_bet_amount) AS mark").distinct())
+    shared = marks.groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1")
+    return store(join_one(marks, shared, ["mark"]))
+
+
+def _rare_pairs(marks: DataFrame) -> DataFrame:
+    """How many of ``marks`` each ordered pair of different members has ``shared``."""
+    one, other = (marks.select("mark", F.col("username").alias(side)) for side in _PAIR)
+    return _both_ways(one.join(other, "mark").where("one < other").groupBy(*_PAIR).agg(F.count("*").alias("shared")))
 
 
-def _count_pairs(marks: DataFrame, holder: str) -> DataFrame:
-    """How many of ``marks`` each ordered pair of holders has ``shared``, a holder with itself included."""
-    one, other = (marks.select("mark", F.col(holder).alias(side)) for side in _PAIR)
-    counted = one.join(other, "mark").where("one <= other").groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+def _both_ways(counted: DataFrame) -> DataFrame:
     both_ways = "array_distinct(array(struct(one, other), struct(other AS one, one AS other)))"
     return counted.selectExpr(f"inline({both_ways})", "shared")
 
@@ -64,17 +94,17 @@ def _member_links(pairs: DataFrame) -> DataFrame:
     return pairs.select(*_PAIR, F.lit(1).cast("long").alias("links"))
 
 
-def _links_with_crowds(rare_pairs: DataFrame, crowded: DataFrame, min_shared: int) -> DataFrame:
+def _links_with_crowds(rare_pairs: DataFrame, crowded: DataFrame, min_shared: int, store: Store) -> DataFrame:
     """Edges that connect the same members as all links do, and whose ``links`` add up to each one's count."""
-    members = materialize(_cohorts(crowded))
+    members = store(_cohorts(crowded))
     for side in _PAIR:
         cohorts = members.select(F.col("username").alias(side), F.col("cohort").alias(f"{side}_cohort"))
         rare_pairs = rare_pairs.join(cohorts, side, "left")
-    rare_pairs = materialize(rare_pairs)
+    rare_pairs = store(rare_pairs)
     leaders = members.where("username = cohort")
     cohort_marks = join_one(crowded, leaders, ["username"]).select("cohort", "mark", "holders")
     asked = rare_pairs.select(*_COHORT_PAIR).dropna().toDF(*_PAIR)
-    overlaps = materialize(_overlaps(materialize(cohort_marks), asked, min_shared))
+    overlaps = store(_overlaps(store(cohort_marks), asked, min_shared, store))
 
     # Members whose crowded marks do not link them by themselves, but do together with their rare ones.
     topped_up = (
@@ -104,22 +134,43 @@ def _cohorts(crowded: DataFrame) -> DataFrame:
     return join_one(sets, cohorts, ["mark_set"]).drop("mark_set")
 
 
-def _overlaps(cohort_marks: DataFrame, asked: DataFrame, min_shared: int) -> DataFrame:
-    """Exact ``shared`` counts for the ``asked`` pairs of cohorts and for all that reach ``min_shared``.
+def _overlaps(cohort_marks: DataFrame, asked: DataFrame, min_shared: int, store: Store) -> DataFrame:
+    """Exact ``shared`` counts, both ways, for the ``asked`` pairs of cohorts and all that reach ``min_shared``.
 
-    Set aside each cohort's ``min_shared - 1`` commonest marks. If two cohorts share enough marks, neither
-    has set aside the rarest of those, so pairing the remaining marks finds them.
+    A cohort is also paired with itself. The marks of the smaller cohort are looked up among those of the larger.
     """
-    rank = F.row_number().over(Window.partitionBy("cohort").orderBy(F.desc("holders"), "mark"))
-    aside = cohort_marks.withColumn("rank", rank).where(F.col("rank") < min_shared).select("cohort", "mark")
-    remaining = cohort_marks.join(aside, ["cohort", "mark"], "left_anti")
-    paired = _count_pairs(remaining, "cohort")
-    pairs = paired.select(*_PAIR).union(asked).distinct()
-
-    def found(side: str, among: DataFrame, opposite: str) -> DataFrame:
-        probes = pairs.join(aside.withColumnRenamed("cohort", side), side)
-        hits = probes.join(among.withColumnRenamed("cohort", opposite), [opposite, "mark"], "left_semi")
-        return hits.select(*_PAIR, F.lit(1))
-
-    parts = paired.union(found("one", cohort_marks, "other")).union(found("other", remaining, "one"))
-    return parts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+    sizes = cohort_marks.groupBy("cohort").count()
+    found = candidate_pairs(cohort_marks, min_shared, store).union(sizes.select("cohort", "cohort"))
+    pairs = found.withColumn("is_asked", F.lit(False)).union(asked.withColumn("is_asked", F.lit(True)))
+    ends = F.least(*_PAIR).alias("one"), F.greatest(*_PAIR).alias("other")
+    pairs = pairs.groupBy(*ends).agg(F.max("is_asked").alias("is_asked"))
+    for side in _PAIR:
+        pairs = pairs.join(sizes.toDF(side, f"{side}_size"), side)
+    smaller_first = "if(one_size <= other_size, struct(one, other), struct(other AS one, one AS other))"
+    counted = (
+        pairs.selectExpr(f"inline(array({smaller_first}))", "is_asked")
+        .join(cohort_marks.selectExpr("cohort AS one", "mark"), "one")
+        .join(cohort_marks.selectExpr("cohort AS other", "mark"), ["other", "mark"], "left_semi")
+        .groupBy(*_PAIR, "is_asked")
+        .agg(F.count("*").alias("shared"))
+    )
+    return _both_ways(counted.where(F.col("is_asked") | (F.col("shared") >= min_shared)))
+
+
+def _signatures(marks: DataFrame, length: int) -> DataFrame:
+    """Each cohort with a ``key`` for every combination of ``length`` of its marks. A collision only adds a pair."""
+    rows = marks.groupBy("cohort").agg(F.sort_array(F.collect_list("key")).alias("rest"), F.lit(0).alias("key"))
+    for _ in range(length):
+        rows = rows.selectExpr("*", "posexplode(rest) AS (place, next)").selectExpr(
+            "cohort", "slice(rest, place + 2, size(rest)) AS rest", "xxhash64(key, next) AS key"
+        )
+    return rows.drop("rest")
+
+
+def _meetings(hosts: DataFrame, guests: DataFrame) -> DataFrame:
+    """The different cohorts that share a ``key``. Its hosts are salted into parts, and each guest visits them all."""
+    salts = hosts.groupBy("key").agg(F.count("*").alias("hosts")).where("hosts > 1")
+    salts = salts.select("key", F.ceil(F.col("hosts") / _HOLDERS_PER_SALT).alias("salts"))
+    one = hosts.join(salts, "key").selectExpr("key", "pmod(xxhash64(cohort), salts) AS salt", "cohort AS one")
+    other = guests.join(salts, "key").selectExpr("key", "explode(sequence(0, salts - 1)) AS salt", "cohort AS other")
+    return one.join(other, ["key", "salt"]).where("one <> other").select(*_PAIR)

@@ -1,14 +1,18 @@
 """Lockstep groups are exact whichever marks count as crowded, and components follow chains of any length."""
 
+from collections import defaultdict
 from datetime import timedelta
+from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stakewatch.analytics.lockstep import lockstep_groups
+from stakewatch.analytics.lockstep import candidate_pairs, lockstep_groups
 from stakewatch.operators.components import connected_components
 from stakewatch.plans.reports_sql import LOCKSTEP_MEMBER_GROUPS
+from stakewatch.scratch import materialize
 from stakewatch.sources.archive import Archive
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.rows import MORNING, bet, write_archive
@@ -46,9 +50,28 @@ def test_a_huge_crowd_is_counted_without_listing_its_pairs(spark):
     assert_same_rows(summary, [("m00000", 60_000, 59_999, 60_000)])
 
 
+def test_members_with_a_few_popular_marks_meet_only_those_they_are_linked_with(spark):
+    """Pairing these 40,000 members on single marks would give 7.8 million candidates."""
+    random, holders, partners = Random(4), defaultdict(list), defaultdict(set)
+    held = {f"m{number}": sorted(random.sample(range(1, 2001), 6)) for number in range(40_000)}
+    for username, marks in held.items():
+        for triple in combinations(marks, 3):
+            holders[triple].append(username)
+    for one, other in (pair for usernames in holders.values() for pair in combinations(usernames, 2)):
+        partners[one].add(other)
+        partners[other].add(one)
+
+    members = spark.createDataFrame(pa.table({"username": list(held), "marks": list(held.values())}))
+    cohort_marks = members.selectExpr("username AS cohort", "explode(marks) AS mark", "120 AS holders")
+    assert candidate_pairs(cohort_marks, 3, materialize).count() < 1000
+    constants = "'BET_SETTLED' AS event_type", "TIMESTAMP_NTZ '2024-01-15 10:00:00' AS settle_time"
+    groups = lockstep_groups(members.selectExpr("username", *constants, "explode(marks) AS valid_bet_amount"))
+    assert_same_rows(groups.select("username", "link_count"), [(name, len(own)) for name, own in partners.items()])
+
+
 def test_long_chains_spread_over_partitions_become_single_components(spark):
     scrambled = "(id {}) * 7919 % 3001"
     chain = spark.range(3000).where("id <> 999").selectExpr(scrambled.format(""), scrambled.format("+ 1"))
-    components = connected_components(chain.toDF("one", "other").repartition(8))
+    components = connected_components(chain.toDF("one", "other").repartition(8), edges_per_merge=400)
     summary = components.groupBy("root").agg(F.count("*"), F.min("node") == F.col("root")).drop("root")
     assert_same_rows(summary, [(1000, True), (2001, True)])

@@ -28,20 +28,11 @@ def pick_notices(candidates: DataFrame, last_notices: DataFrame, cooldown: timed
     ``candidates`` come from ``first_per_instant``. ``last_notices`` holds the ``record_ts`` of each member's
     newest earlier notice.
 
-    Each notice depends on the one before, so that step has to go in order. To keep it short, alert times are
-    first sorted, in parallel, into blocks no longer than a minute or a cooldown. A block yields at most one
-    notice, so the ordered step is one binary search per block. Its work for a member is bounded by the time
-    that the alerts span, however many of them there are.
+    Each notice depends on the one before, so that step has to go in order. It is one binary search in each of
+    the ``blocks_in_play``.
     """
-    span, micros = in_micros(cooldown), epoch_micros(F.col("record_ts"))
-    timed = candidates.withColumn("micros", micros)
-    blocks = (
-        timed.groupBy("username", F.expr(f"micros - pmod(micros, {in_micros(min(cooldown, _MAX_BLOCK))}) AS block"))
-        .agg(F.sort_array(F.collect_list("micros")).alias("times"))
-        .repartition("username")
-        .join(last_notices.select("username", (micros + span).alias("quiet_until")), "username", "left")
-        .sortWithinPartitions("username", "block")
-    )
+    span = in_micros(cooldown)
+    blocks = blocks_in_play(candidates, last_notices, cooldown)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         member = quiet_until = None
@@ -57,5 +48,52 @@ def pick_notices(candidates: DataFrame, last_notices: DataFrame, cooldown: timed
                     quiet_until = chosen[-1] + span
             yield pa.record_batch([batch["username"], pa.array(chosen, pa.int64())], ["username", "micros"])
 
-    instants = blocks.mapInArrow(walk, "username STRING, micros BIGINT")
-    return timed.join(instants, ["username", "micros"], "left_semi").select(*NOTICES.names)
+    in_order = blocks.repartition("username").sortWithinPartitions("username", "block")
+    instants = in_order.mapInArrow(walk, "username STRING, micros BIGINT")
+    return _timed(candidates).join(instants, ["username", "micros"], "left_semi").select(*NOTICES.names)
+
+
+def blocks_in_play(candidates: DataFrame, last_notices: DataFrame, cooldown: timedelta) -> DataFrame:
+    """The blocks of a member's sorted alert ``times`` that can hold a notice, with the stored ``quiet_until``.
+
+    Alerts are sorted, in parallel, into blocks no longer than a minute or a cooldown, so a block yields at most
+    one notice. Only three numbers of each block go to the member's task, which brackets the notices from them.
+    The denser the alerts, the tighter the brackets: of a bot's alerts, about one block per cooldown is left.
+    """
+    span = in_micros(cooldown)
+    block = F.expr(f"micros - pmod(micros, {in_micros(min(cooldown, _MAX_BLOCK))}) AS block")
+    blocks = _timed(candidates).groupBy("username", block).agg(F.sort_array(F.collect_list("micros")).alias("times"))
+    widest_gap = "array_max(transform(times, (time, at) -> time - times[greatest(at - 1, 0)]))"
+    outline = F.expr(f"struct(block, array_min(times) AS first, array_max(times) AS last, {widest_gap} AS gap)")
+
+    @F.arrow_udf("array<bigint>")
+    def bracketed(outlines: pa.Array, quiet_until: pa.Array) -> pa.Array:
+        members = zip(outlines, quiet_until.to_pylist())
+        return pa.array([_bracket(own.values, start, span) for own, start in members], pa.list_(pa.int64()))
+
+    in_play = (
+        blocks.groupBy("username")
+        .agg(F.sort_array(F.collect_list(outline)).alias("outlines"))
+        .join(_timed(last_notices).selectExpr("username", f"micros + {span} AS quiet_until"), "username", "left")
+        .select("username", "quiet_until", F.explode(bracketed("outlines", "quiet_until")).alias("block"))
+    )
+    return blocks.join(in_play, ["username", "block"])
+
+
+def _bracket(outlines: pa.StructArray, quiet_until: int | None, span: int) -> np.ndarray:
+    """Follow the earliest and the latest time that each notice can have, and keep the blocks between the two."""
+    blocks, firsts, lasts, gaps = (field.to_numpy() for field in outlines.flatten())
+    is_kept = np.zeros(len(blocks), bool)
+    earliest = latest = firsts[0] if quiet_until is None else quiet_until
+    while (low := lasts.searchsorted(earliest)) < len(blocks):
+        high = lasts.searchsorted(latest)
+        is_kept[low : high + 1] = True
+        if high == len(blocks):
+            break
+        earliest = max(earliest, firsts[low]) + span
+        latest = (firsts[high] if latest <= firsts[high] else min(latest + gaps[high], lasts[high])) + span
+    return blocks[is_kept]
+
+
+def _timed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("micros", epoch_micros(F.col("record_ts")))

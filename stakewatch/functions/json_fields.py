@@ -7,10 +7,11 @@ On its own ``from_json`` is too forgiving for money. It ignores text after the o
   recognises those, and ``from_json`` can be trusted with them.
 - In any other, every scalar is first *tagged*: the string ``"abc"`` becomes ``":abc"`` and the number ``1.50``
   becomes ``"1.50:"``. After parsing, such a token still shows both its kind and its original spelling. This is
-  twice the work.
+  twice the work. This route has no limit on nesting or on the length of a number or a name.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from stakewatch.functions.once import evaluate_once
-from stakewatch.schemas import AMOUNT, INT, TEXT, TIME, schema
+from stakewatch.schemas import AMOUNT, INT, TEXT, TIME, TOTAL, schema
 
 NOT_OBJECT = "not_object"
 BAD_FIELD = "bad_field"
@@ -30,7 +31,13 @@ _SHORT_DECIMAL = r"-?(?:0|[1-9]\d{0,13}+)(?:\.\d{1,4}+)?+"
 _TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?"
 _STRING_OR_NUMBER = rf'(?s)"({_CHARACTERS})"?|(:)[ \t\n\r]*+({_NUMBER})'
 _TAGGED = '$2"$3:$1"'
+# The parser's limit on the length of a name cannot be lifted. No known field has so long a name, so one that is
+# well-formed is emptied instead. Every other string is put back as it is.
+_LONG_NAME = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){1000,}+(?="[ \t\n\r]*+:)'
+_STRING_OR_LONG_NAME = rf'(?s)"(?:{_LONG_NAME}|({_CHARACTERS}))("?)'
+_NAME_LIMIT = 40_000
 _STRICT = {
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "problem",
@@ -41,11 +48,11 @@ def _text_of(token: Column) -> Column:
     return F.when(token.startswith(":"), F.substr(token, F.lit(2)))
 
 
-def _amount_of(token: Column) -> Column:
+def _amount_of(data_type: DataType, token: Column) -> Column:
     digits = F.btrim(token, F.lit(":"))
     # Rescaling a decimal such as 1e-99999999 would take minutes, so vanishing values are settled first.
     vanishes = F.abs(digits.try_cast("double")) < 1e-5
-    exact = F.when(vanishes, F.lit(0).cast(AMOUNT)).otherwise(digits.try_cast(AMOUNT))
+    exact = F.when(vanishes, F.lit(0).cast(data_type)).otherwise(digits.try_cast(data_type))
     return F.when(token.rlike(rf"\A(?:{_NUMBER}:|:{_NUMBER})\z"), exact)
 
 
@@ -68,7 +75,9 @@ class Kind(NamedTuple):
 # A JSON string with its escapes resolved.
 TEXT_KIND = Kind(TEXT, f'"{_CHARACTERS}"', _text_of)
 # A bare or quoted number, rounded to four places with halves away from zero.
-AMOUNT_KIND = Kind(AMOUNT, f'{_SHORT_DECIMAL}|"{_SHORT_DECIMAL}"', _amount_of)
+AMOUNT_KIND = Kind(AMOUNT, f'{_SHORT_DECIMAL}|"{_SHORT_DECIMAL}"', partial(_amount_of, AMOUNT))
+# The same with room for a sum of amounts.
+TOTAL_KIND = Kind(TOTAL, AMOUNT_KIND.plain_spelling, partial(_amount_of, TOTAL))
 # An ISO local date-time string that names a real time, cut to microseconds.
 TIME_KIND = Kind(TIME, f'"{_TIME}"', _time_of)
 # A bare number without fraction or exponent that fits 32 bits.
@@ -99,8 +108,10 @@ def _plain_object(kinds: Mapping[str, Kind]) -> str:
 
 
 def _read_tagged(text: Column, kinds: Mapping[str, Kind]) -> Column:
+    shortened = F.when(F.octet_length(text) > _NAME_LIMIT, F.regexp_replace(text, _STRING_OR_LONG_NAME, '"$1$2'))
+    tagged = F.regexp_replace(shortened.otherwise(text), _STRING_OR_NUMBER, _TAGGED)
     # The end marker exposes trailing text. Its key has no tag, so no message can imitate it.
-    document = F.concat(F.lit('{"items":['), F.regexp_replace(text, _STRING_OR_NUMBER, _TAGGED), F.lit(',{"end":1}]}'))
+    document = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":1}]}'))
     token_fields = "".join(f"`:{name}` STRING, " for name in kinds)
     layout = f"items ARRAY<STRUCT<{token_fields}end INT>>, problem STRING"
 

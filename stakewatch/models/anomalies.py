@@ -9,7 +9,7 @@ from stakewatch.operators.ledger import CANCELED, CORRECTED, SETTLED
 _PRIOR_EVENTS = 5
 _EVIDENCE = f"settlements / (settlements + {_PRIOR_EVENTS})"
 _SIGNALS = {
-    "payout_ratio": "log1p(greatest(coalesce(try_divide(paid, staked), 0), 0))",
+    "payout_ratio": "log1p(greatest(coalesce(try_divide(paid, net_stake), 0), 0))",
     "win_rate": f"wins / (settlements + {_PRIOR_EVENTS})",
     "correction_rate": f"corrections / (event_count + {_PRIOR_EVENTS})",
     "correction_gain": f"asinh(coalesce(try_divide(corrected, staked), 0) * {_EVIDENCE})",
@@ -30,7 +30,7 @@ def anomaly_scores(entries: DataFrame, withdrawals: DataFrame) -> DataFrame:
     extreme members cannot shift. Only values above the median add to ``anomaly_score``: losing more or
     cancelling less than one's peers is no risk.
     """
-    members = _signals(entries, withdrawals)
+    members = member_signals(entries, withdrawals)
     norms = members.groupBy("peer_group").agg(
         *(F.percentile_approx(name, [0.5, 0.95]).alias(f"{name}_norm") for name in _SIGNALS)
     )
@@ -45,7 +45,8 @@ def anomaly_scores(entries: DataFrame, withdrawals: DataFrame) -> DataFrame:
     )
 
 
-def _signals(entries: DataFrame, withdrawals: DataFrame) -> DataFrame:
+def member_signals(entries: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Each member's tallies, peer group and signals. ``payout_ratio`` is ln(1 + net payout / net stake)."""
     paid_out = withdrawals.where(F.isnotnull("username")).select("username", "seq").distinct()
     events = entries.unionByName(paid_out.withColumn("is_withdrawal", F.lit(True)), allowMissingColumns=True)
     tallies = {
@@ -56,6 +57,7 @@ def _signals(entries: DataFrame, withdrawals: DataFrame) -> DataFrame:
         "corrections": f"count_if(event_type = '{CORRECTED}')",
         "cancellations": f"count_if(event_type = '{CANCELED}')",
         "staked": f"double(sum(abs(delta_valid_bet_amount)) FILTER (WHERE event_type = '{SETTLED}'))",
+        "net_stake": "double(sum(delta_valid_bet_amount))",
         "paid": "double(sum(delta_settle))",
         "corrected": f"double(sum(delta_settle) FILTER (WHERE event_type = '{CORRECTED}'))",
     }

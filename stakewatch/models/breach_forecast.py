@@ -1,5 +1,6 @@
 """Forecasting which members will end a month in breach, from what had arrived when the month began."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,7 +19,10 @@ from stakewatch.schemas import TOTAL
 from stakewatch.scratch import materialize, scratch_folder
 from stakewatch.sinks.folders import Folder
 
+TRAINING_MONTHS = 12
+_MAX_ITERATIONS = 50
 _MODEL_FOLDER = "breach_model"
+_LOG = logging.getLogger(__name__)
 # A ratio says little until a member has sent a good many events, hence its product with the confidence.
 _FEATURES = {
     "ratio_level": "level",
@@ -66,7 +70,9 @@ def with_outcomes(members: DataFrame, activity: DataFrame, threshold: int) -> Da
     return members.join(outcomes, ["username", "period_start"], "left").fillna({"breached": False})
 
 
-def training_examples(activity: DataFrame, month: date, threshold: int, months_back: int = 12) -> DataFrame:
+def training_examples(
+    activity: DataFrame, month: date, threshold: int, months_back: int = TRAINING_MONTHS
+) -> DataFrame:
     """Features and outcomes of the months before ``month``, using nothing that arrived after it began."""
     months = [month]
     for _ in range(months_back):
@@ -75,18 +81,27 @@ def training_examples(activity: DataFrame, month: date, threshold: int, months_b
     return with_outcomes(features_before(history, months[1:]), history, threshold)
 
 
-def train(activity: DataFrame, month: date, threshold: int, warehouse: Folder) -> PipelineModel:
-    """Fit a logistic regression for the month that starts on ``month``, and save it in the warehouse."""
+def train(
+    activity: DataFrame, month: date, threshold: int, warehouse: Folder, months_back: int = TRAINING_MONTHS
+) -> PipelineModel:
+    """Fit a logistic regression for the month that starts on ``month``, and save it in the warehouse.
+
+    The labelled rows are every known member in each of the ``months_back`` months before it. Their features, like
+    those used for scoring, cover the member's whole history.
+    """
     spark = activity.sparkSession
-    examples = training_examples(activity, month, threshold).selectExpr(*_FEATURES, "double(breached) AS label")
+    labelled = training_examples(activity, month, threshold, months_back)
+    examples = labelled.selectExpr(*_FEATURES, "double(breached) AS label")
     # One blank example of each outcome keeps the fit defined when history is short or one-sided.
     blanks = spark.range(2, numPartitions=1).selectExpr(*["0D"] * len(_FEATURES), "double(id)")
     stages = [
         VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        LogisticRegression(regParam=0.01, maxIter=50),
+        LogisticRegression(regParam=0.01, maxIter=_MAX_ITERATIONS),
     ]
     with scratch_folder(spark, "training") as scratch:
         model = Pipeline(stages=stages).fit(materialize(examples.union(blanks), scratch / "examples"))
+    if model.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+        _LOG.warning("the breach forecast did not converge within %d iterations", _MAX_ITERATIONS)
     model.write().overwrite().save((warehouse / _MODEL_FOLDER).path)
     return model
 

@@ -1,5 +1,7 @@
 """Peer groups of members by activity, turnover and payout ratio."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -13,6 +15,8 @@ from stakewatch.sinks.folders import Folder
 FEATURES = ["log_events", "log_stake", "capped_ratio"]
 _MODEL_FOLDER = "segment_model"
 _RATIO_CAP = 5
+_MAX_ITERATIONS = 100
+_LOG = logging.getLogger(__name__)
 
 
 def segment_features(entries: DataFrame) -> DataFrame:
@@ -35,9 +39,11 @@ def learn_segments(entries: DataFrame, warehouse: Folder, segments: int = 5) ->
         VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
         # The block solver fails when there are fewer distinct members than segments.
-        KMeans(k=segments, predictionCol="segment", seed=1, maxIter=100, tol=5e-3, solver="row"),
+        KMeans(k=segments, predictionCol="segment", seed=1, maxIter=_MAX_ITERATIONS, tol=5e-3, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(features)
+    if model.stages[-1].summary.numIter >= _MAX_ITERATIONS:
+        _LOG.warning("the segments did not settle within %d iterations", _MAX_ITERATIONS)
     model.write().overwrite().save((warehouse / _MODEL_FOLDER).path)
     return _assign(model, features)
 

@@ -1,14 +1,12 @@
 """The models are accurate on held-out data, do not look ahead, and can be loaded again."""
 
-import os
 from datetime import date, datetime
-from pathlib import Path
 from random import Random
 
 import numpy as np
 
 from stakewatch.models import breach_forecast
-from stakewatch.models.anomalies import anomaly_scores
+from stakewatch.models.anomalies import anomaly_scores, member_signals
 from stakewatch.models.segments import FEATURES, assign_segments, learn_segments
 from stakewatch.operators.ledger import CANCELED, CORRECTED, ledger
 from stakewatch.plans import models
@@ -16,7 +14,7 @@ from stakewatch.plans.common import read_ledger
 from stakewatch.schemas import BETS, WITHDRAWALS
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
-from tests.support.rows import bet, frame, read_rows, withdrawal, write_archive
+from tests.support.rows import bet, frame, read_rows, sample_archive, withdrawal, write_archive
 
 FEBRUARY, FEBRUARY_BEGINS = date(2024, 2, 1), datetime(2024, 1, 31, 17)
 
@@ -27,7 +25,7 @@ def area_under_curve(scores, outcomes):
 
 
 def test_the_forecast_ranks_a_held_out_month_at_least_as_well_as_the_lifetime_ratio(spark, warehouse):
-    folder = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    folder = sample_archive("sf0.1")
     bets = read_rows(folder, "bet_records")
     history = brute_force.totals_and_alert_counts([row for row in bets if row["record_ts"] < FEBRUARY_BEGINS])
     ratios = {key[1]: brute_force.ratio(sums[1], sums[0]) or 0 for key, sums in history.items() if key[0] == "lifetime"}
@@ -101,3 +99,18 @@ def test_one_correction_among_few_events_scores_below_a_steady_habit(spark):
     scores = anomaly_scores(ledger(frame(spark, bets, BETS)), frame(spark, [], WITHDRAWALS))
     score_of = dict(scores.select("username", "anomaly_score").collect())
     assert score_of["casual1"] < score_of["casual0"] < score_of["regular0"]
+
+
+def test_cancelling_every_loss_shows_in_the_ratio_signal(spark):
+    bets = [bet(0, "a", 10, 20, 10), bet(0, "a", 10, 0, -10), bet(0, "a", 10, 0, -10, event_type=CANCELED)] * 10
+    signals = member_signals(ledger(frame(spark, bets, BETS)), frame(spark, [], WITHDRAWALS))
+    assert np.isclose(np.expm1(signals.first().payout_ratio), 2.0)
+
+
+def test_the_months_to_learn_from_are_a_parameter(spark, warehouse):
+    bets = frame(spark, [bet(1, "a", 1, 0, -1, record_ts=datetime(2021, 1, 15))], BETS)
+    activity = breach_forecast.monthly_activity(ledger(bets))
+    assert breach_forecast.training_examples(activity, FEBRUARY, 2, months_back=30).count() == 30
+    fits = [breach_forecast.train(activity, FEBRUARY, 2, warehouse, months_back) for months_back in (1, 30)]
+    brief, long = (breach_forecast.score(model, activity, FEBRUARY).first().probability for model in fits)
+    assert long < brief

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from stakewatch.functions.clock import business_date_at
 from stakewatch.functions.horizons import SINCE_WITHDRAWAL, Horizon
 from stakewatch.jobs.incremental import IncrementalTotals
+from stakewatch.jobs.publishing import export_stores
 from stakewatch.jobs.restatement import restate_days
 from stakewatch.jobs.retention import superseded_folders
 from stakewatch.jobs.totals_store import TotalsStore
+from stakewatch.models.breach_forecast import TRAINING_MONTHS
 from stakewatch.operators.reads import look_up
 from stakewatch.operators.thresholds import MissingThresholdError
 from stakewatch.plans.catalog import QUERIES
@@ -23,7 +25,8 @@ from stakewatch.schemas import BETS, SchemaMismatchError, require_schema
 from stakewatch.session import build_session
 from stakewatch.sinks.folders import Folder
 from stakewatch.sources.feeds import message_feed
-from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, WITHDRAWAL_TOPIC
+from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, STORE_MESSAGES, WITHDRAWAL_TOPIC
+from stakewatch.streaming.restore import RestoreError
 from stakewatch.streaming.running import LostCheckpointError, wait_for
 from stakewatch.streaming.service import ALL_JOBS, DEFAULT_JOBS, TOTALS_JOBS, RiskService
 
@@ -40,7 +43,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     with nullcontext(spark) if spark else build_session() as session:
         try:
             result = options.handler(session, options)
-        except (LostCheckpointError, MissingThresholdError, SchemaMismatchError) as error:
+        except (LostCheckpointError, MissingThresholdError, RestoreError, SchemaMismatchError) as error:
             _LOG.error("%s", error)
             return 1
         if result is not None:
@@ -78,8 +81,21 @@ def _lookup(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Read the service's alerts, newest first."""
-    return RiskService(Folder(spark, options.warehouse), as_of=options.as_of).alerts().orderBy(F.desc("record_ts"))
+    """Read the service's lifetime alerts and those on the current month and day, newest first."""
+    service = RiskService(Folder(spark, options.warehouse), as_of=options.as_of)
+    return service.alerts(options.on, options.all_periods, options.raised_on).orderBy(F.desc("record_ts"))
+
+
+def _export(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace the warehouse's store_export with the idle service's current totals as keyed JSON messages."""
+    warehouse = Folder(spark, options.warehouse)
+    return export_stores(warehouse, RiskService(warehouse, as_of=options.as_of).all_totals())
+
+
+def _restore(spark: SparkSession, options: Namespace) -> None:
+    """Load a new service's totals from the export of another, before its first start."""
+    messages = spark.read.schema(STORE_MESSAGES).parquet(options.export)
+    RiskService(Folder(spark, options.warehouse), as_of=options.as_of).restore(messages)
 
 
 def _audit(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -154,7 +170,12 @@ def _parser() -> ArgumentParser:
     lookup.add_argument("--member", help="an exact username; by default every member")
     lookup.add_argument("--batch", action="store_true", help="read the tables of the batch jobs, not the service's")
 
-    command("alerts", _alerts, pinned, results)
+    alerts = command("alerts", _alerts, pinned, dated, results)
+    alerts.add_argument("--all-periods", action="store_true", help="include the alerts on every month and day")
+    alerts.add_argument("--raised-on", type=date.fromisoformat, help="only for bets that arrived on this business day")
+
+    command("export", _export, pinned, results)
+    command("restore", _restore, pinned).add_argument("--export", required=True, help="the folder of an export")
     command("audit", _audit, pinned, dated, results)
     command("superseded", _superseded)
 
@@ -189,6 +210,7 @@ def _add_queries(run: ArgumentParser, results: ArgumentParser) -> None:
         "as_of": {"type": date.fromisoformat, "default": business_date_at(), "help": "a business date; default today"},
         "run_at": {"type": _utc_time, "default": datetime.now(UTC), "help": "the time of the run; default now"},
         "cut": {"type": _utc_time, "required": True, "help": "the UTC time at which history ends"},
+        "months_back": {"type": int, "default": TRAINING_MONTHS, "help": "months to learn from; default %(default)s"},
     }
     queries = run.add_subparsers(required=True, dest="query", metavar="QUERY")
     for name, query in QUERIES.items():

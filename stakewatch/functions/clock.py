@@ -46,6 +46,11 @@ def business_day_start(day: date) -> datetime:
     return datetime(day.year, day.month, day.day) - timedelta(hours=BUSINESS_OFFSET_HOURS)
 
 
+def earlier_by(time: datetime, duration: timedelta) -> datetime | None:
+    """The time so much earlier, or None if the calendar has nothing before that."""
+    return time - duration if time - datetime.min > duration else None
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``. Unlike ``timestampdiff`` it ignores the session's zone."""
     return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("long")
@@ -56,11 +61,6 @@ def epoch_micros(utc: Column) -> Column:
     return micros_between(time_literal(_EPOCH), utc)
 
 
-def to_instant(utc: Column) -> Column:
-    """A zone-less UTC time as the zoned timestamp that watermarks require."""
-    return F.timestamp_micros(epoch_micros(utc))
-
-
 def from_instant(instant: Column) -> Column:
     """A zoned timestamp as zone-less UTC time."""
     return time_literal(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")

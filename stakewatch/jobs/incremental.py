@@ -10,19 +10,40 @@ from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import UpsertTable
 
 _LOADED_TOTALS = schema(LIFETIME_TOTALS, last_record_ts=TIME, first_load_id=LONG, last_load_id=LONG)
+_BEFORE_ANY_LOAD = -1
 
 
 class IncrementalTotals:
-    """Lifetime totals into which numbered loads of bets are merged, each exactly once."""
+    """The stored lifetime totals: rebuilt whole, or advanced by numbered loads that each count exactly once.
+
+    A rebuild starts a new table, which takes over only when it is complete.
+    """
 
     def __init__(self, warehouse: Folder) -> None:
-        self.table = UpsertTable(warehouse / "loaded_lifetime_totals", _LOADED_TOTALS, ["username"])
+        self._folder = warehouse / "lifetime_totals"
+
+    @property
+    def table(self) -> UpsertTable:
+        """The table in force."""
+        builds = map(self._build, reversed(self._folder.numbered("build")))
+        return next((table for table in builds if table.last_batch_id() is not None), self._build(0))
+
+    def read(self) -> DataFrame:
+        """Each member's totals."""
+        return self.table.read().select(*LIFETIME_TOTALS.names)
+
+    def rebuild(self, bets: DataFrame) -> None:
+        """Replace the totals by those of ``bets``. The loads so far are taken to be part of them, and stay done."""
+        last_load_id = self.table.last_batch_id()
+        no_load = dict.fromkeys(("first_load_id", "last_load_id"), F.lit(_BEFORE_ANY_LOAD).cast(LONG))
+        table = self._build(max(self._folder.numbered("build"), default=-1) + 1)
+        table.upsert(_totals_of(bets).withColumns(no_load), _BEFORE_ANY_LOAD if last_load_id is None else last_load_id)
 
     def merge(self, bets: DataFrame, load_id: int) -> None:
-        """Add a load. Ids must ascend; a finished load is skipped and an interrupted one is redone."""
+        """Add a load. Ids ascend from 0 or more; a finished load is skipped and an interrupted one is redone."""
         if self.table.has(load_id):
             return
-        load = ledger(bets).groupBy("username").agg(*sums(), F.max("record_ts").alias("last_record_ts"))
+        load = _totals_of(bets)
         this_load = F.lit(load_id).cast(LONG)
         matched = load.alias("load").join(self.table.read().alias("stored"), "username", "left")
         merged = matched.select(
@@ -43,3 +64,10 @@ class IncrementalTotals:
         )
         rows = self.table.read(before=load_id + 1)
         return rows.select(*LIFETIME_TOTALS.names, "last_record_ts", action.alias("merge_action"))
+
+    def _build(self, number: int) -> UpsertTable:
+        return UpsertTable(self._folder / f"build={number}", _LOADED_TOTALS, ["username"])
+
+
+def _totals_of(bets: DataFrame) -> DataFrame:
+    return ledger(bets).groupBy("username").agg(*sums(), F.max("record_ts").alias("last_record_ts"))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from stakewatch.functions.horizons import ALERTING_HORIZONS
 from stakewatch.operators.alerts import find_alerts
-from stakewatch.operators.ledger import ledger
+from stakewatch.operators.ledger import MEASURES, ledger
 from stakewatch.operators.thresholds import Thresholds
 from stakewatch.schemas import ALERTS
 from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import Table
-from stakewatch.sources.messages import TOTALS_MESSAGES, decode_totals, encode_totals
+from stakewatch.sources.messages import STORE_MESSAGES, TOTALS_MESSAGES, decode_totals, encode_totals
 
 
 def backfill_alerts(warehouse: Folder, bets: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -23,4 +23,14 @@ def export_totals(warehouse: Folder, totals: DataFrame) -> DataFrame:
     """Replace the export with one keyed JSON message per member, and return the messages as read back."""
     table = Table(warehouse / "totals_export", TOTALS_MESSAGES)
     table.replace(encode_totals(totals))
-    return decode_totals(table.read())
+    return decode_totals(table.read()).select(*TOTALS_MESSAGES.names, *MEASURES)
+
+
+def export_stores(warehouse: Folder, totals: DataFrame) -> DataFrame:
+    """Replace the export of all horizons' ``totals``, one folder for each, and return its messages as stored.
+
+    A horizon that keeps no win/loss exports it as 0.
+    """
+    table = Table(warehouse / "store_export", STORE_MESSAGES, partition_by="horizon")
+    table.replace(encode_totals(totals.fillna({"win_loss": 0}), "horizon", "period_start"))
+    return table.read()

@@ -3,20 +3,31 @@
 from collections import defaultdict
 
 from stakewatch.sinks.folders import Folder
+from stakewatch.sinks.timed import RELEASED, released_folders
 
 # The newest version serves new reads, and the one before it those that are still running.
 _VERSIONS_KEPT = 2
 
 
 def superseded_folders(warehouse: Folder) -> list[str]:
-    """The old generations of upserted tables and the old waiting lists, which no job will open again."""
-    generations = warehouse.find("{*,*/*}/generation=*/batch_id=*/_SUCCESS")
-    waiting_lists = warehouse.find("*/waiting/batch_id=*/_SUCCESS")
-    complete = {marker.rsplit("/", 2)[0] for marker in generations}
-    complete |= {marker.rsplit("/", 1)[0] for marker in waiting_lists}
+    """What no job will open again: old versions of tables, and the hours of journals that all streams have passed."""
+    generations = _ancestors(warehouse.find("{*,*/*}/generation=*/batch_id=*/_SUCCESS"), 2)
+    builds = _ancestors(warehouse.find("*/build=*/generation=*/batch_id=*/_SUCCESS"), 3)
+    marks = _ancestors(warehouse.find("*/progress/batch_id=*/_SUCCESS"), 1)
+    old_builds = _all_but_newest(builds)
+    old_generations = [path for path in _all_but_newest(generations) if path.rpartition("/")[0] not in old_builds]
+    journals = sorted(_ancestors(warehouse.find(f"*/*/{RELEASED}"), 1))
+    passed_hours = [path for journal in journals for path in released_folders(Folder(warehouse.spark, journal))]
+    return [*old_builds, *old_generations, *_all_but_newest(marks), *passed_hours]
 
+
+def _ancestors(paths: list[str], levels: int) -> set[str]:
+    return {path.rsplit("/", levels)[0] for path in paths}
+
+
+def _all_but_newest(paths: set[str]) -> list[str]:
     versions = defaultdict(list)
-    for path in complete:
+    for path in paths:
         table, _, number = path.rpartition("=")
         versions[table].append(int(number))
     return [f"{table}={number}" for table in sorted(versions) for number in sorted(versions[table])[:-_VERSIONS_KEPT]]

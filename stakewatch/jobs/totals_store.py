@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stakewatch import schemas
 from stakewatch.functions.clock import business_date_at
 from stakewatch.functions.horizons import DAY, LIFETIME, MONTH, Horizon
+from stakewatch.jobs.incremental import IncrementalTotals
 from stakewatch.operators.ledger import ledger
 from stakewatch.operators.since_withdrawal import since_withdrawal
 from stakewatch.operators.totals import period_totals, totals_by_arrival_date
@@ -26,7 +27,7 @@ class TotalsStore:
     """One Parquet table per horizon in a warehouse folder, and a dated history of the lifetime totals."""
 
     def __init__(self, warehouse: Folder) -> None:
-        self.lifetime = Table(warehouse / "lifetime_totals", schemas.LIFETIME_TOTALS, **_BY_MEMBER)
+        self.lifetime = IncrementalTotals(warehouse)
         self.monthly = Table(warehouse / "monthly_totals", schemas.PERIOD_TOTALS, **_BY_PERIOD)
         self.daily = Table(warehouse / "daily_totals", schemas.PERIOD_TOTALS, **_BY_PERIOD)
         self.since_withdrawal = Table(
@@ -37,11 +38,13 @@ class TotalsStore:
 
     def rebuild(self, horizon: Horizon, bets: DataFrame) -> DataFrame:
         """Recompute and return a horizon's totals: all periods, or only the one it is narrowed to."""
-        table, totals = self._by_horizon[horizon.name], period_totals(ledger(bets), horizon)
-        if horizon.only_period is None:
-            table.replace(totals)
+        table = self._by_horizon[horizon.name]
+        if table is self.lifetime:
+            table.rebuild(bets)
+        elif horizon.only_period is None:
+            table.replace(period_totals(ledger(bets), horizon))
         else:
-            table.replace_partition(horizon.only_period, totals)
+            table.replace_partition(horizon.only_period, period_totals(ledger(bets), horizon))
         return self.read(horizon)
 
     def publish_previous_day(self, bets: DataFrame, run_at: datetime | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.clock import business_time
-from stakewatch.functions.horizons import LIFETIME, MONTH, SINCE_WITHDRAWAL
+from stakewatch.functions.horizons import DAY, LIFETIME, MONTH, SINCE_WITHDRAWAL
 from stakewatch.operators.history import History
 from stakewatch.operators.joins import join_stored, prune_to_keys
 from stakewatch.operators.ledger import DELTAS, MEASURES, PERIOD_KEYS, by_horizon, ledger
@@ -52,11 +52,17 @@ def look_up(totals: DataFrame, members: str | DataFrame) -> DataFrame:
 
 
 def answer_from_totals(requests: DataFrame, totals_of: Callable[[str], DataFrame]) -> DataFrame:
-    """Answer every request for one known member from the totals that ``totals_of`` gives for its horizon."""
+    """Answer every request for one known member from the totals that ``totals_of`` gives for its horizon.
+
+    The ``daily`` route asks for every member's totals of the day. However many requests take it, that snapshot is
+    returned once, with a null ``request_id``.
+    """
     answers = [
         look_up(totals_of(horizon), requests_for(requests, horizon)).withColumn("horizon", F.lit(horizon))
         for horizon in (LIFETIME.name, MONTH.name, SINCE_WITHDRAWAL)
     ]
+    if not requests.where("route = 'daily'").isEmpty():
+        answers.append(totals_of(DAY.name).withColumn("horizon", F.lit(DAY.name)))
     merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
     return merged.select("request_id", "horizon", "username", *MEASURES, "last_withdraw")
 

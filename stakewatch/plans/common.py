@@ -14,6 +14,7 @@ from stakewatch.sources.archive import Archive
 # Fixed dates keep a query over an archive repeatable. Each query takes its date as an argument.
 REPORTING_DATE = date(2024, 1, 15)
 NIGHTLY_RUN_AT = datetime(2024, 1, 14, 18, 30)
+HANDOVER_AT = datetime(2024, 1, 15, 5)
 HISTORY_END = datetime(2024, 2, 1)
 FORECAST_MONTH = date(2024, 2, 1)
 

@@ -13,12 +13,17 @@ from stakewatch.sources.archive import Archive
 
 
 def next_month_breach_model(
-    spark: SparkSession, folder: str, *, as_of: date = FORECAST_MONTH, warehouse: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: date = FORECAST_MONTH,
+    months_back: int = breach_forecast.TRAINING_MONTHS,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Learn from earlier months who will end the month of ``as_of`` in breach, and show who did."""
+    """Learn from the last ``months_back`` months who will end the month of ``as_of`` in breach, and show who did."""
     threshold = stored_threshold(Archive(spark, folder).read("risk_config"))
     activity, month = breach_forecast.monthly_activity(read_ledger(spark, folder)), as_of.replace(day=1)
-    model = breach_forecast.train(activity, month, threshold, open_warehouse(spark, warehouse))
+    model = breach_forecast.train(activity, month, threshold, open_warehouse(spark, warehouse), months_back)
     scores = breach_forecast.score(model, activity, month)
     return breach_forecast.with_outcomes(scores, activity, threshold).select("username", "probability", "breached")
 

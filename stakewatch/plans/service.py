@@ -1,17 +1,19 @@
 """The risk service, or one of its jobs, run over the archived raw topics."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakewatch.functions.horizons import ALERTING_HORIZONS, DAY, LIFETIME, MONTH, SINCE_WITHDRAWAL
+from stakewatch.functions.clock import arrived_before
+from stakewatch.functions.horizons import DAY, LIFETIME, MONTH, SINCE_WITHDRAWAL
+from stakewatch.jobs.publishing import export_stores
 from stakewatch.operators.reads import answer_from_totals
-from stakewatch.plans.common import REPORTING_DATE, open_warehouse
+from stakewatch.plans.common import HANDOVER_AT, REPORTING_DATE, open_warehouse
 from stakewatch.schemas import HORIZON_TOTALS
 from stakewatch.sources.archive import Archive
-from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, WITHDRAWAL_TOPIC
+from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, WITHDRAWAL_TOPIC, decode_totals
 from stakewatch.sources.replay import replay
 from stakewatch.streaming.intake import Intake
 from stakewatch.streaming.running import wait_for
@@ -33,7 +35,7 @@ def ingest_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
 def threshold_listener_job(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the raw configuration stream and keep the threshold's history and current value."""
     archive = Archive(spark, folder)
-    service = RiskService(open_warehouse(spark), archive.path_of("risk_config"))
+    service = _new_service(archive)
     service.catch_up({CONFIG_TOPIC: archive.stream(CONFIG_TOPIC)}, [THRESHOLD_JOB])
     return service.listener.history.read()
 
@@ -64,19 +66,40 @@ def since_withdrawal_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_service_all_horizons(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Run all four totals jobs and their alerts side by side off the same raw streams."""
-    service = _serve(Archive(spark, folder), _ALL_TOPICS, TOTALS_JOBS, as_of)
-    rows = service.totals(SINCE_WITHDRAWAL).withColumn("horizon", F.lit(SINCE_WITHDRAWAL))
-    for horizon in ALERTING_HORIZONS:
-        totals = service.totals_with_alert_counts(horizon.name).withColumn("horizon", F.lit(horizon.name))
-        rows = rows.unionByName(totals, allowMissingColumns=True)
-    return rows.select(*HORIZON_TOTALS.names, "last_withdraw", "alert_count")
+    return _serve(Archive(spark, folder), _ALL_TOPICS, TOTALS_JOBS, as_of).all_totals(alert_counts=True)
 
 
 def service_read_requests(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Run the service and answer the requests for one member from the tables that its jobs keep."""
+    """Run the service and answer the read requests from the tables that its jobs keep."""
     archive = Archive(spark, folder)
-    service = _serve(archive, _ALL_TOPICS, [LIFETIME.name, MONTH.name, SINCE_WITHDRAWAL], as_of)
-    return answer_from_totals(archive.read("read_requests"), service.totals)
+    return answer_from_totals(archive.read("read_requests"), _serve(archive, _ALL_TOPICS, TOTALS_JOBS, as_of).totals)
+
+
+def service_daily_snapshot(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Run the day job across all midnights, and read every member's totals for ``as_of`` from its table."""
+    return _serve(Archive(spark, folder), [BET_TOPIC, CONFIG_TOPIC], [DAY.name]).totals(DAY.name, on=as_of)
+
+
+def service_totals_export(
+    spark: SparkSession, folder: str, *, as_of: date = REPORTING_DATE, warehouse: str | None = None
+) -> DataFrame:
+    """Run the service, export its four totals tables as keyed JSON messages, and read those back."""
+    service = _serve(Archive(spark, folder), _ALL_TOPICS, TOTALS_JOBS, as_of)
+    return decode_totals(export_stores(open_warehouse(spark, warehouse), service.all_totals())).drop("reason")
+
+
+def service_restore(
+    spark: SparkSession, folder: str, *, as_of: date = REPORTING_DATE, cut: datetime = HANDOVER_AT
+) -> DataFrame:
+    """Export a service's totals at ``cut``, and let a new one carry on from those messages and the later events."""
+    archive, events = Archive(spark, folder), (BET_TOPIC, WITHDRAWAL_TOPIC)
+    old, new = _new_service(archive, as_of), _new_service(archive, as_of)
+    _feed(old, archive, _ALL_TOPICS, TOTALS_JOBS, dict.fromkeys(_ALL_TOPICS, arrived_before(cut)))
+    new.restore(export_stores(open_warehouse(spark), old.all_totals()))
+    _feed(new, archive, _ALL_TOPICS, TOTALS_JOBS, dict.fromkeys(events, ~arrived_before(cut)))
+    restored = new.restored.read().select("horizon", "username", F.lit(True).alias("restored"))
+    rows = new.all_totals(alert_counts=True).join(restored, ["horizon", "username"], "left").fillna({"restored": False})
+    return rows.select(*HORIZON_TOTALS.names, "last_withdraw", "restored", "alert_count")
 
 
 def service_totals_audit(spark: SparkSession, folder: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -91,7 +114,21 @@ def _ingest(archive: Archive, topic: str) -> DataFrame:
 
 
 def _serve(archive: Archive, topics: Sequence[str], jobs: Sequence[str], as_of: date | None = None) -> RiskService:
-    service = RiskService(open_warehouse(archive.spark), archive.path_of("risk_config"), as_of)
-    for inbox in replay(archive, *topics):
-        service.catch_up({topic: inbox.stream(topic) for topic in topics}, jobs)
+    service = _new_service(archive, as_of)
+    _feed(service, archive, topics, jobs)
     return service
+
+
+def _new_service(archive: Archive, as_of: date | None = None) -> RiskService:
+    return RiskService(open_warehouse(archive.spark), archive.path_of("risk_config"), as_of)
+
+
+def _feed(
+    service: RiskService,
+    archive: Archive,
+    topics: Sequence[str],
+    jobs: Sequence[str],
+    only: Mapping[str, Column] | None = None,
+) -> None:
+    for inbox in replay(archive, *topics, only=only):
+        service.catch_up({topic: inbox.stream(topic) for topic in topics}, jobs)

@@ -75,7 +75,8 @@ def backfill_then_stream(spark: SparkSession, folder: str, *, cut: datetime = HI
     archive, job = Archive(spark, folder), SinceWithdrawalJob(open_warehouse(spark))
     is_history = arrived_before(cut)
     job.backfill(archive.bets.where(is_history), archive.withdrawals.where(is_history))
-    for inbox in replay(archive, "bet_records", "withdrawals", since=cut):
+    later = dict.fromkeys(("bet_records", "withdrawals"), ~is_history)
+    for inbox in replay(archive, *later, only=later):
         wait_for(job.start(inbox.stream("bet_records"), inbox.stream("withdrawals")))
     return job.totals()
 

@@ -26,6 +26,8 @@ class Setting:
 MIN_SLICE_ROWS = Setting("spark.stakewatch.minSliceRows", 16_000)
 # The largest per-member table, as measured, that is broadcast instead of shuffling the rows it is joined to.
 MAX_BROADCAST_BYTES = Setting("spark.stakewatch.maxBroadcastBytes", 64 << 20)
+# The most stored bytes that a micro-batch takes for each core. A backlog is worked off in such steps.
+BATCH_BYTES_PER_CORE = Setting("spark.stakewatch.batchBytesPerCore", 128 << 20)
 # The fewest pieces in which an archive is replayed to a streaming job.
 MIN_DELIVERIES = Setting("spark.stakewatch.replay.minDeliveries", 2)
 
@@ -46,6 +48,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
 
 
+def batch_limit(spark: SparkSession) -> dict[str, str]:
+    """The option that bounds the micro-batches of a file stream."""
+    return {"maxBytesPerTrigger": str(spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE.of(spark))}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

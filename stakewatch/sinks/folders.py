@@ -1,5 +1,8 @@
 """Folders on the cluster's shared file system."""
 
+import re
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -29,7 +32,31 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The full paths below this folder that match a glob pattern."""
         file_system, path = (self / pattern).resolve()
-        return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+        statuses, jvm = file_system.globStatus(path), self.spark._jvm
+        if not statuses:
+            return []
+        # The paths cross from the JVM as one string, because fetching each on its own takes a round trip.
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths)
+        return listing.mkString("\0").split("\0")
+
+    def numbered(self, label: str, holding: str | None = None) -> list[int]:
+        """Ascending, the numbers of the subfolders called ``label=<number>``, or of those ``holding`` a name."""
+        paths = self.find(f"{label}=*/{holding}" if holding else f"{label}=*")
+        return sorted(int(re.findall(rf"/{label}=(-?\d+)", path)[-1]) for path in paths)
+
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        file_system, path = self.resolve()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Give files of this folder modification times that rise in the given order, from that of the first on."""
+        file_system, first = (self / names[0]).resolve()
+        start = file_system.getFileStatus(first).getModificationTime()
+        for millis, name in enumerate(names[1:], start + 1):
+            file_system.setTimes((self / name).resolve()[1], millis, -1)
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder. The target's parent must exist."""

@@ -1,18 +1,18 @@
 """Three ways of writing Parquet, each of which can be repeated after a failure without counting twice."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stakewatch.schemas import LONG, no_rows, schema
+from stakewatch.schemas import INT, LONG, no_rows, schema
 from stakewatch.settings import shuffle_partitions
 from stakewatch.sinks.folders import Folder
 
-_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_BATCH_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+_BUCKET_COUNTS = [1 << power for power in range(11)]
 
 
 @dataclass(frozen=True)
@@ -68,12 +68,13 @@ class AppendTable:
 
     folder: Folder
     schema: StructType
+    partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as batch ``batch_id``, unless that batch is already complete."""
         if not self.has(batch_id):
-            writer = rows.select(*self.schema.names).write.option(_WRITE_SUCCESS_MARKER, "true")
-            writer.mode("overwrite").parquet(self.path_of(batch_id))
+            writer = rows.select(*self.schema.names).write.options(**_BATCH_OPTIONS)
+            writer.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path_of(batch_id))
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch is complete."""
@@ -81,7 +82,7 @@ class AppendTable:
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in ascending order, optionally only those numbered below ``before``."""
-        found = _numbers("batch_id", self.folder.find("batch_id=*/_SUCCESS"))
+        found = self.folder.numbered("batch_id", holding="_SUCCESS")
         return [batch_id for batch_id in found if before is None or batch_id < before]
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -108,28 +109,6 @@ class AppendTable:
         return (self.folder / f"batch_id={batch_id}").path
 
 
-@dataclass(frozen=True)
-class AppendTableSeries:
-    """Append tables in numbered subfolders, so that a job that runs for years lists only the recent ones."""
-
-    folder: Folder
-    schema: StructType
-    label: str
-
-    def __getitem__(self, number: int) -> AppendTable:
-        return AppendTable(self.folder / f"{self.label}={number}", self.schema)
-
-    def numbers(self) -> list[int]:
-        """The numbers in use, in ascending order."""
-        return _numbers(self.label, self.folder.find(f"{self.label}=*"))
-
-    def read_from(self, first: int, before: int | None = None) -> DataFrame:
-        """The complete batches numbered below ``before`` of the tables numbered ``first`` and up."""
-        spark, tables = self.folder.spark, [self[number] for number in self.numbers() if number >= first]
-        paths = [table.path_of(batch_id) for table in tables for batch_id in table.batch_ids(before)]
-        return spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(spark, self.schema)
-
-
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key that numbered batches update in ascending order.
@@ -137,30 +116,41 @@ class UpsertTable:
     A batch stores only the rows it changed, and readers take each key's newest row. Batches are grouped in
     generations, and the first batch of a generation also carries over all unchanged rows. So a read merges
     at most ``generation_length`` batches, and older generations can be expired at leisure.
+
+    If the table is ``bucketed``, that first batch is divided by the hash of the keys into about one folder per
+    shuffle partition, and a read of a few keys skips the other folders.
     """
 
     folder: Folder
     schema: StructType
     keys: Sequence[str]
     generation_length: int = 32
+    bucketed: bool = False
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, one per key, unless batch ``batch_id`` was already applied."""
-        generation = self._generation_of(batch_id)
+        generation = self._generation(batch_id // self.generation_length)
         if generation.has(batch_id):
             return
         newest, batch_ids = self._newest_generation()
         if batch_ids and batch_id < batch_ids[-1]:
             raise ValueError(f"batch {batch_id} comes too late: {self.folder.path} is at batch {batch_ids[-1]}")
-        if batch_ids and newest != generation:
+        opens_generation = not batch_ids or newest != generation
+        if batch_ids and opens_generation:
             changes = rows.select(*self.schema.names, F.lit(batch_id).cast(LONG).alias("batch_id"))
-            rows = self._newest_rows(changes.unionByName(newest.read_numbered(batch_ids)))
+            rows = self._newest_rows(changes.unionByName(newest.read_numbered(batch_ids).drop("bucket")))
+        if self.bucketed:
+            rows = self._spread(rows) if opens_generation else rows.withColumn("bucket", self._bucket(1))
         # Sorted files let a lookup of one key skip nearly every page.
-        generation.append(rows.sortWithinPartitions(*self.keys), batch_id)
+        generation.append(rows.sortWithinPartitions(*generation.partition_by, *self.keys), batch_id)
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch was applied."""
-        return self._generation_of(batch_id).has(batch_id)
+        return self._generation(batch_id // self.generation_length).has(batch_id)
+
+    def last_batch_id(self) -> int | None:
+        """The batch that was applied last, if any."""
+        return max(self._newest_generation()[1], default=None)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current content, or the content as it was before batch ``before``.
@@ -169,28 +159,38 @@ class UpsertTable:
         """
         generation, batch_ids = self._newest_generation(before)
         rows = generation.read_numbered(batch_ids)
-        if matching is not None:
+        if matching is not None and batch_ids:
             wanted = matching.select(*self.keys).distinct()
+            if self.bucketed:
+                rows = rows.where(self._in_buckets_of(matching))
             rows = rows.join(wanted, [rows[key].eqNullSafe(wanted[key]) for key in self.keys], "left_semi")
         return (self._newest_rows(rows) if len(batch_ids) > 1 else rows).select(*self.schema.names)
 
-    @property
-    def _generations(self) -> AppendTableSeries:
-        return AppendTableSeries(self.folder, self.schema, "generation")
-
-    def _generation_of(self, batch_id: int) -> AppendTable:
-        return self._generations[batch_id // self.generation_length]
+    def _generation(self, number: int) -> AppendTable:
+        folder = self.folder / f"generation={number}"
+        if self.bucketed:
+            return AppendTable(folder, schema(self.schema, bucket=INT), ("bucket",))
+        return AppendTable(folder, self.schema)
 
     def _newest_generation(self, before: int | None = None) -> tuple[AppendTable, list[int]]:
-        for number in reversed(self._generations.numbers()):
-            if batch_ids := self._generations[number].batch_ids(before):
-                return self._generations[number], batch_ids
-        return self._generations[0], []
+        for generation in map(self._generation, reversed(self.folder.numbered("generation"))):
+            if batch_ids := generation.batch_ids(before):
+                return generation, batch_ids
+        return self._generation(0), []
 
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
 
+    def _bucket(self, count: int) -> Column:
+        """A row's bucket. Numbers start at ``count``, a power of two, so each also tells how many there are."""
+        return F.pmod(F.xxhash64(*self.keys), F.lit(count)).cast(INT) + count
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        count = max(count for count in _BUCKET_COUNTS if count <= shuffle_partitions(self.folder.spark))
+        return rows.withColumn("bucket", self._bucket(count)).repartition(count, "bucket")
 
-def _numbers(label: str, paths: Sequence[str]) -> list[int]:
-    return sorted(int(re.findall(rf"/{label}=(-?\d+)", path)[-1]) for path in paths)
+    def _in_buckets_of(self, rows: DataFrame) -> str:
+        finest = [bucket for (bucket,) in rows.select(self._bucket(_BUCKET_COUNTS[-1])).distinct().collect()]
+        buckets = sorted({count + bucket % count for bucket in finest for count in _BUCKET_COUNTS})
+        return f"bucket IN ({', '.join(map(str, buckets))})" if buckets else "false"

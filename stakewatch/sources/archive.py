@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch import schemas
+from stakewatch.settings import batch_limit
 from stakewatch.sources.feeds import folder_feed
 
 TABLE_SCHEMAS = {
@@ -18,8 +19,6 @@ TABLE_SCHEMAS = {
     "config_messages": schemas.MESSAGES,
 }
 
-_BYTES_PER_CORE_AND_BATCH = 128 << 20
-
 
 @dataclass(frozen=True)
 class Archive:
@@ -43,10 +42,9 @@ class Archive:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of bounded micro-batches, in no particular order."""
-        limit = self.spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_BATCH
         # Spark streams a single file only when a pattern names it.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return folder_feed(self.spark, pattern, TABLE_SCHEMAS[name], maxBytesPerTrigger=str(limit))
+        return folder_feed(self.spark, pattern, TABLE_SCHEMAS[name], **batch_limit(self.spark))
 
     @property
     def bets(self) -> DataFrame:

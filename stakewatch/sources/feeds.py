@@ -6,9 +6,11 @@ from pyspark.sql.types import StructType
 
 from stakewatch.functions.clock import from_instant
 from stakewatch.schemas import MESSAGES
+from stakewatch.settings import batch_limit
 
 _KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 1 << 16
+_BATCH_RECORDS_PER_CORE = 2_000_000
 
 
 def folder_feed(
@@ -22,6 +24,7 @@ def folder_feed(
 def kafka_feed(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Stream a topic's raw messages from its beginning. Needs Spark's Kafka connector on the class path."""
     settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    settings["maxOffsetsPerTrigger"] = str(spark.sparkContext.defaultParallelism * _BATCH_RECORDS_PER_CORE)
     return from_kafka_records(spark.readStream.format("kafka").options(**{**settings, **options}).load())
 
 
@@ -36,9 +39,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def message_feed(spark: SparkSession, location: str, **options: str) -> DataFrame:
-    """Stream raw messages from ``kafka://servers/topic`` or from a folder of Parquet files."""
+    """Stream raw messages from ``kafka://servers/topic`` or a folder of Parquet files, in bounded micro-batches."""
     if not location.startswith(_KAFKA_SCHEME):
-        return folder_feed(spark, location, MESSAGES, **options)
+        limit = {} if "maxFilesPerTrigger" in options else batch_limit(spark)
+        return folder_feed(spark, location, MESSAGES, **(limit | options))
     servers, _, topic = location.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not topic:
         raise ValueError(f"expected kafka://servers/topic, got {location!r}")

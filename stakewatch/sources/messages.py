@@ -20,11 +20,12 @@ from stakewatch.functions.json_fields import (
     INTEGER_KIND,
     TEXT_KIND,
     TIME_KIND,
+    TOTAL_KIND,
     Kind,
     read_object,
 )
 from stakewatch.functions.once import with_column_once
-from stakewatch.schemas import TEXT, TOTAL, schema
+from stakewatch.schemas import DATE, TEXT, TIME, schema
 
 BET_TOPIC = "bet_messages"
 WITHDRAWAL_TOPIC = "withdrawal_messages"
@@ -57,9 +58,17 @@ _CONFIG_FIELDS = (
     _Field("configType", "config_type", INTEGER_KIND),
     _Field("rewardBet", "reward_bet", INTEGER_KIND),
 )
-_TOTALS_FIELDS = {"validBetAmount": "valid_bet_amount", "settle": "settle", "winLoss": "win_loss"}
+_TOTALS_FIELDS = (
+    _Field("validBetAmount", "valid_bet_amount", TOTAL_KIND),
+    _Field("settle", "settle", TOTAL_KIND),
+    _Field("winLoss", "win_loss", TOTAL_KIND),
+    _Field("lastWithdraw", "last_withdraw", TIME_KIND),
+)
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
 
 TOTALS_MESSAGES = schema(msg_key=TEXT, msg_value=TEXT)
+# The totals of any horizon, which stands beside the message together with the period.
+STORE_MESSAGES = schema(schema(horizon=TEXT, period_start=DATE), TOTALS_MESSAGES)
 
 
 def decode_bets(messages: DataFrame) -> DataFrame:
@@ -84,16 +93,21 @@ def decode_config_changes(messages: DataFrame) -> DataFrame:
 DECODERS = {BET_TOPIC: decode_bets, WITHDRAWAL_TOPIC: decode_withdrawals, CONFIG_TOPIC: decode_config_changes}
 
 
-def encode_totals(totals: DataFrame) -> DataFrame:
-    """One message per member: the username as key and the three totals as exact JSON numbers."""
-    value = F.struct(*(F.col(column).alias(name) for name, column in _TOTALS_FIELDS.items()))
-    return totals.select(F.col("username").alias("msg_key"), F.to_json(value).alias("msg_value"))
+def encode_totals(totals: DataFrame, *beside: str) -> DataFrame:
+    """One message per row, after the columns ``beside`` it: the username as key and the totals as exact JSON.
+
+    The time of the last withdrawal is included where the row has one.
+    """
+    if "last_withdraw" not in totals.columns:
+        totals = totals.withColumn("last_withdraw", F.lit(None).cast(TIME))
+    value = F.to_json(F.struct(*(F.col(field.column).alias(field.name) for field in _TOTALS_FIELDS)), _EXACT_TIMES)
+    return totals.select(*beside, F.col("username").alias("msg_key"), value.alias("msg_value"))
 
 
 def decode_totals(messages: DataFrame) -> DataFrame:
-    """Add the three totals that ``encode_totals`` wrote into each message."""
-    value = F.from_json("msg_value", schema(**dict.fromkeys(_TOTALS_FIELDS, TOTAL)), {"mode": "FAILFAST"})
-    return messages.withColumns({column: value[name] for name, column in _TOTALS_FIELDS.items()})
+    """Decode what ``encode_totals`` wrote. A message that lacks one of the three totals has a bad field."""
+    lacks_total = F.expr("valid_bet_amount IS NULL OR settle IS NULL OR win_loss IS NULL")
+    return _decode(messages, _TOTALS_FIELDS).withColumn("reason", F.coalesce("reason", F.when(lacks_total, BAD_FIELD)))
 
 
 def _decode(messages: DataFrame, fields: tuple[_Field, ...]) -> DataFrame:

@@ -5,14 +5,12 @@ the tables once, cut at common times, and hands the pieces to the job's input fo
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stakewatch.functions.clock import arrived_before
 from stakewatch.functions.search import count_at_or_below, rows_literal
 from stakewatch.schemas import TIME, schema
 from stakewatch.scratch import scratch_folder
@@ -44,15 +42,16 @@ class Inbox:
         return reader.parquet((self.folder / name).path, recursiveFileLookup=True)
 
 
-def replay(archive: Archive, *names: str, since: datetime | None = None, lagging: str | None = None) -> Iterator[Inbox]:
+def replay(
+    archive: Archive, *names: str, only: Mapping[str, Column] | None = None, lagging: str | None = None
+) -> Iterator[Inbox]:
     """Deliver the named tables in step, yielding after each delivery so that the job can catch up.
 
     The first table decides where the cuts fall. Deliveries are about equally large and become more numerous
-    as it grows. Rows received before ``since`` are left out. The table named ``lagging`` is handed over one
-    delivery late.
+    as it grows. A table named in ``only`` delivers just the rows that meet its condition. The table named
+    ``lagging`` is handed over one delivery late.
     """
-    is_wanted = ~arrived_before(since) if since else F.lit(True)
-    tables = {name: archive.read(name).where(is_wanted) for name in names}
+    tables = {name: archive.read(name).where((only or {}).get(name, F.lit(True))) for name in names}
     schedule = _Schedule.for_table(tables[names[0]])
     with scratch_folder(archive.spark, "replay") as scratch:
         waiting, inbox = scratch / "waiting", scratch / "inbox"

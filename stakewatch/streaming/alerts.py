@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,67 +25,103 @@ from stakewatch.functions.ratio import in_breach
 from stakewatch.operators.alerts import keep_breaches
 from stakewatch.operators.cooldown import NOTICES, first_per_instant, pick_notices
 from stakewatch.operators.history import History, running_count, running_sum
-from stakewatch.operators.ledger import ARRIVAL_ORDER, PERIOD_KEYS, RATIO_MEASURES, by_horizon, deltas_of, ledger
+from stakewatch.operators.ledger import (
+    ARRIVAL_ORDER,
+    DELTAS,
+    MEASURES,
+    PERIOD_KEYS,
+    RATIO_MEASURES,
+    by_horizon,
+    deltas_of,
+    ledger,
+)
 from stakewatch.operators.thresholds import Thresholds
-from stakewatch.operators.totals import horizon_totals
+from stakewatch.operators.totals import sums
 from stakewatch.schemas import ALERTS, HORIZON_TOTALS, INT, LONG, TEXT, TIME, TOTAL, schema
-from stakewatch.scratch import cached
+from stakewatch.scratch import Store, cached, intermediates
 from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import AppendTable, UpsertTable
+from stakewatch.sinks.timed import TimedTable
 from stakewatch.streaming.running import require_checkpoint_for, start_batches
 
 _EVENT = ("username", *ARRIVAL_ORDER, "settle_time", *deltas_of(RATIO_MEASURES))
 _USAGE = schema(change_seq=LONG, reward_bet=INT, event_count=LONG, alert_count=LONG)
 
 
-class _RuleJob(ABC):
+class _Outcome(NamedTuple):
+    """A micro-batch: its events, each of them per horizon with its running totals and threshold, and the totals."""
+
+    events: DataFrame
+    tested: DataFrame
+    closing_totals: DataFrame
+
+
+class RuleJob(ABC):
     """Gives a subclass each event with its running totals and the threshold in force."""
 
     def __init__(self, folder: Folder, horizons: Sequence[Horizon]) -> None:
         self._folder, self._horizons = folder, horizons
 
     def start(
-        self, bets: DataFrame, load_thresholds: Callable[[], Thresholds], interval: str | None = None
+        self,
+        bets: DataFrame,
+        load_thresholds: Callable[[], Thresholds],
+        interval: str | None = None,
+        opening_totals: DataFrame | None = None,
     ) -> StreamingQuery:
-        """Start or resume. Thresholds are loaded anew for each micro-batch, so changes need no restart."""
+        """Start or resume. Thresholds are loaded anew for each micro-batch, so changes need no restart.
+
+        ``opening_totals`` is a stream of totals per horizon, member and period to carry on from. They raise no
+        alert themselves. A job that was first started with such a stream must always be.
+        """
         is_counted = reduce(or_, (horizon.counts(F.col("settle_time")) for horizon in self._horizons))
         entries = ledger(bets).where(is_counted)
+        amounts = by_horizon(entries, self._horizons).select(*PERIOD_KEYS, *DELTAS)
+        if opening_totals is not None:
+            amounts = amounts.union(opening_totals.select(*PERIOD_KEYS, *MEASURES))
         # One stream of two kinds of row: events, and closing totals, which alone have a horizon.
-        rows = entries.select(*_EVENT).unionByName(horizon_totals(entries, self._horizons), allowMissingColumns=True)
+        rows = entries.select(*_EVENT).unionByName(amounts.groupBy(*PERIOD_KEYS).agg(*sums()), allowMissingColumns=True)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             events, closing_totals = batch.where("horizon IS NULL").select(*_EVENT), batch.where("horizon IS NOT NULL")
-            running = _rewind(by_horizon(events, self._horizons), closing_totals)
-            self._publish(load_thresholds().attach(running), closing_totals, batch_id)
+            with intermediates(batch.sparkSession, "alerts") as store:
+                running = _rewind(by_horizon(events, self._horizons), closing_totals, store)
+                self._publish(_Outcome(events, load_thresholds().attach(running), closing_totals), batch_id)
 
         return start_batches(rows, handle, self._folder, interval)
 
     @abstractmethod
-    def _publish(self, tested: DataFrame, closing_totals: DataFrame, batch_id: int) -> None:
+    def _publish(self, outcome: _Outcome, batch_id: int) -> None:
         """Write one micro-batch's results; it may be called again with the same id after a crash."""
 
 
-class AlertJob(_RuleJob):
+class AlertJob(RuleJob):
     """Keeps the ``totals`` of some horizons and appends to ``alerts`` whenever an event leaves them in breach."""
 
     def __init__(self, warehouse: Folder, horizons: Sequence[Horizon], name: str = "alert_job") -> None:
         super().__init__(warehouse / name, horizons)
         self.totals = UpsertTable(self._folder / "totals", HORIZON_TOTALS, PERIOD_KEYS)
-        self.alerts = AppendTable(warehouse / f"live_alerts/job={name}", ALERTS)
+        self.alerts = TimedTable(warehouse / f"live_alerts/job={name}", ALERTS)
 
     def start(
-        self, bets: DataFrame, load_thresholds: Callable[[], Thresholds], interval: str | None = None
+        self,
+        bets: DataFrame,
+        load_thresholds: Callable[[], Thresholds],
+        interval: str | None = None,
+        opening_totals: DataFrame | None = None,
     ) -> StreamingQuery:
         """Start or resume. The alerts table is shared by all such jobs and so lies outside this one's folder."""
         require_checkpoint_for(self.alerts.folder, self._folder)
-        return super().start(bets, load_thresholds, interval)
+        return super().start(bets, load_thresholds, interval, opening_totals)
 
-    def _publish(self, tested: DataFrame, closing_totals: DataFrame, batch_id: int) -> None:
-        self.alerts.append(keep_breaches(tested), batch_id)
-        self.totals.upsert(closing_totals, batch_id)
+    def _publish(self, outcome: _Outcome, batch_id: int) -> None:
+        oldest, newest = outcome.events.selectExpr("min(record_ts)", "max(record_ts)").first()
+        if oldest:
+            self.alerts.append(keep_breaches(outcome.tested), batch_id, oldest, newest)
+        self.totals.upsert(outcome.closing_totals, batch_id)
 
 
-class NoticeJob(_RuleJob):
+class NoticeJob(RuleJob):
     """Turns the repeating lifetime alert into ``notices``, at most one per member and cooldown."""
 
     def __init__(
@@ -93,19 +130,19 @@ class NoticeJob(_RuleJob):
         super().__init__(warehouse / name, [LIFETIME])
         self._cooldown = cooldown
         self._last_notices = UpsertTable(
-            self._folder / "last_notices", schema(username=TEXT, record_ts=TIME), ["username"]
+            self._folder / "last_notices", schema(username=TEXT, record_ts=TIME), ["username"], bucketed=True
         )
         self.notices = AppendTable(self._folder / "notices", NOTICES)
 
-    def _publish(self, tested: DataFrame, closing_totals: DataFrame, batch_id: int) -> None:
-        with cached(first_per_instant(keep_breaches(tested))) as candidates:
-            earlier = self._last_notices.read(before=batch_id)
+    def _publish(self, outcome: _Outcome, batch_id: int) -> None:
+        with cached(first_per_instant(keep_breaches(outcome.tested))) as candidates:
+            earlier = self._last_notices.read(before=batch_id, matching=candidates)
             self.notices.append(pick_notices(candidates, earlier, self._cooldown), batch_id)
         sent = self.notices.read_batches([batch_id])
         self._last_notices.upsert(sent.groupBy("username").agg(F.max("record_ts").alias("record_ts")), batch_id)
 
 
-class ThresholdUsageJob(_RuleJob):
+class ThresholdUsageJob(RuleJob):
     """Counts the events and the lifetime alerts that each threshold change governed."""
 
     def __init__(self, warehouse: Folder, name: str = "threshold_usage_job") -> None:
@@ -120,14 +157,14 @@ class ThresholdUsageJob(_RuleJob):
             .agg(F.sum("event_count").alias("event_count"), F.sum("alert_count").alias("alert_count"))
         )
 
-    def _publish(self, tested: DataFrame, closing_totals: DataFrame, batch_id: int) -> None:
-        counts = tested.groupBy("change_seq", "reward_bet").agg(
+    def _publish(self, outcome: _Outcome, batch_id: int) -> None:
+        counts = outcome.tested.groupBy("change_seq", "reward_bet").agg(
             F.count("*").alias("event_count"), F.count_if(in_breach("reward_bet")).alias("alert_count")
         )
         self._counts.append(counts, batch_id)
 
 
-def _rewind(events: DataFrame, closing_totals: DataFrame) -> DataFrame:
+def _rewind(events: DataFrame, closing_totals: DataFrame, store: Store) -> DataFrame:
     """Each event with the totals just after it, which are the closing totals less the events that follow it.
 
     ``event_no`` puts a group's events in order, but does not count from 1.
@@ -138,6 +175,7 @@ def _rewind(events: DataFrame, closing_totals: DataFrame) -> DataFrame:
     after_all_events = {"record_ts": time_literal(datetime.max), "seq": F.lit(0), "is_event": F.lit(False)}
     steps = undone.unionByName(closing_totals.withColumns(after_all_events).select(*undone.columns))
     totals = {name: running_sum(name, before=True) for name in RATIO_MEASURES}
-    backwards = History.of(steps, PERIOD_KEYS, ARRIVAL_ORDER).reversed().accumulate(from_end=running_count(), **totals)
+    history = History.of(steps, PERIOD_KEYS, ARRIVAL_ORDER, store)
+    backwards = history.reversed().accumulate(from_end=running_count(), **totals)
     narrowed = {name: F.col(name).cast(TOTAL) for name in RATIO_MEASURES}
     return backwards.rows.where("is_event").withColumns({**narrowed, "event_no": -F.col("from_end")})

@@ -1,7 +1,11 @@
 """The intake: decodes the raw topics once, for every job downstream.
 
-All topics go through one query into one table, so a micro-batch's bets, withdrawals and threshold changes
-become visible together and no job can see a bet without the changes that were received with it.
+All topics go through one query, and each gets a table of its own. A micro-batch's threshold changes are published
+before its bets, so no job can see a bet without the changes that were received with it.
+
+The files of a table hold consecutive ranges of ``(record_ts, seq)`` and are dated in that order, which is the order
+in which Spark's file source takes them. A job can therefore work off a backlog in micro-batches of bounded size,
+cut at any file, and still sees the messages in order.
 """
 
 from collections.abc import Mapping
@@ -12,17 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakewatch import schemas
-from stakewatch.operators.ledger import rejection_reason
+from stakewatch.operators.ledger import ARRIVAL_ORDER, rejection_reason
 from stakewatch.schemas import BYTES, TEXT, TIME, schema
+from stakewatch.settings import batch_limit
 from stakewatch.sinks.folders import Folder
+from stakewatch.sinks.tables import AppendTable
+from stakewatch.sources.feeds import folder_feed
 from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, DECODERS, WITHDRAWAL_TOPIC
-from stakewatch.streaming.output import StreamOutput
+from stakewatch.streaming.running import start_batches
 
-_DECODED = {
-    BET_TOPIC: schemas.BETS,
-    WITHDRAWAL_TOPIC: schemas.WITHDRAWALS,
+_QUARANTINE = "quarantine"
+# In the order in which a micro-batch is published to them.
+_TABLES = {
     CONFIG_TOPIC: schemas.CONFIG_CHANGES,
+    _QUARANTINE: schema(schemas.QUARANTINE, status=TEXT),
+    WITHDRAWAL_TOPIC: schemas.WITHDRAWALS,
+    BET_TOPIC: schemas.BETS,
 }
+_BATCHES_PER_FOLDER = 1024
 _RECEIVED = schema(
     schemas.BETS,
     schemas.RISK_CONFIG,
@@ -39,24 +50,46 @@ class Intake:
     """Files each message as ``accepted``, ``incomplete`` (it lacks a member or an amount) or ``malformed``."""
 
     def __init__(self, warehouse: Folder) -> None:
-        self._output = StreamOutput(warehouse / "intake", _RECEIVED, ("source_table", "status"))
+        self._folder = warehouse / "intake"
+        self._staged = AppendTable(self._folder / "staged", schema(_RECEIVED, target=TEXT), ["target"])
 
     def start(self, feeds: Mapping[str, DataFrame], interval: str | None = None) -> StreamingQuery:
         """Decode raw message streams, given by topic name. A restart must name the same topics."""
-        received = [_receive(topic, feeds[topic]) for topic in sorted(feeds)]
-        return self._output.start(reduce(DataFrame.unionByName, received), interval)
+        received = reduce(DataFrame.unionByName, (_receive(topic, feeds[topic]) for topic in sorted(feeds)))
+        targets = f"if(status = 'malformed', NULL, source_table), if(status = 'accepted', NULL, '{_QUARANTINE}')"
+        routed = received.selectExpr("*", f"explode(array_compact(array({targets}))) AS target")
+        return start_batches(routed, self._publish, self._folder, interval)
 
     def read(self, topic: str) -> DataFrame:
         """A topic's well-formed messages as a typed table."""
-        return _well_formed(self._output.read(), topic)
+        spark, table = self._folder.spark, self._folder / topic
+        if not table.exists():
+            return schemas.no_rows(spark, _TABLES[topic])
+        return spark.read.schema(_TABLES[topic]).parquet(table.path, recursiveFileLookup=True)
 
     def stream(self, topic: str) -> DataFrame:
-        """A topic's well-formed messages as a typed stream."""
-        return _well_formed(self._output.stream(), topic)
+        """A topic's well-formed messages as a typed stream of bounded micro-batches."""
+        spark, table = self._folder.spark, self._folder / topic
+        table.create()
+        # Without a cache of leftover files, every micro-batch is filled up to the limit.
+        return folder_feed(spark, table.path, _TABLES[topic], maxCachedFiles="0", **batch_limit(spark))
 
     def quarantine(self) -> DataFrame:
         """The malformed and the incomplete messages, with their reason and their original bytes."""
-        return self._output.read().where("status <> 'accepted'").select(*schemas.QUARANTINE.names, "status")
+        return self.read(_QUARANTINE)
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        order = ["target", *ARRIVAL_ORDER]
+        # The last key lets a range end among the copies of one message.
+        ranges = batch.withColumn("copy", F.monotonically_increasing_id()).repartitionByRange(*order, "copy")
+        self._staged.append(ranges.sortWithinPartitions(*order), batch_id)
+        for table in _TABLES:
+            files = Folder(self._folder.spark, self._staged.path_of(batch_id)) / f"target={table}"
+            if names := [path.rpartition("/")[2] for path in files.find("part-*")]:
+                files.date_in_order(sorted(names, key=lambda name: (int(name.split("-")[1]), name)))
+                parent = self._folder / f"{table}/group={batch_id // _BATCHES_PER_FOLDER}"
+                parent.create()
+                files.move_to(parent / f"batch_id={batch_id}")
 
 
 def _receive(topic: str, messages: DataFrame) -> DataFrame:
@@ -69,8 +102,3 @@ def _receive(topic: str, messages: DataFrame) -> DataFrame:
     )
     absent = {field.name: F.lit(None).cast(field.dataType) for field in _RECEIVED if field.name not in checked.columns}
     return checked.withColumns(absent)
-
-
-def _well_formed(received: DataFrame, topic: str) -> DataFrame:
-    rows = received.where((F.col("source_table") == topic) & (F.col("status") != "malformed"))
-    return rows.select(*_DECODED[topic].names)

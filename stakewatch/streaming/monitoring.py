@@ -8,7 +8,7 @@ _LOG = logging.getLogger(__name__)
 
 
 class ProgressLog:
-    """Logs a query's throughput and state size at level INFO, and rows lost to a watermark as a warning."""
+    """Logs a query's throughput and state size at level INFO, and rows behind its watermark as a warning."""
 
     def __init__(self, query: StreamingQuery) -> None:
         self._query, self._last_logged = query, -1
@@ -27,5 +27,5 @@ class ProgressLog:
                 progress.batchDuration,
                 sum(operator.numRowsTotal for operator in progress.stateOperators),
             )
-            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                _LOG.warning("%s dropped %d rows that came later than its disorder allows", progress.name, dropped)
+            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+                _LOG.warning("%s set aside rows that came later than its disorder allows", progress.name)

@@ -1,6 +1,7 @@
-"""The output of an append-mode query: the rows it has written and those it still holds in its state."""
+"""The output of a windowed aggregation: what it has written, what it still holds, and what it left out."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,49 +9,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from stakewatch.schemas import no_rows
+from stakewatch.schemas import LONG, schema
 from stakewatch.sinks.folders import Folder
-from stakewatch.streaming.running import checkpoint_of, start_query
+from stakewatch.sinks.tables import AppendTable
+from stakewatch.streaming.running import advance_state_only, checkpoint_of, last_commit, start_query
 
 
 @dataclass(frozen=True)
-class StreamOutput:
-    """A table written by Spark's file sink, which publishes each micro-batch atomically and exactly once."""
+class WindowOutput:
+    """The ``windows`` that a watermark has closed, and the ``events`` that came for them afterwards.
+
+    Spark's aggregation leaves such events out without saying which. So all events also pass beside it, and those
+    whose window had closed are written in the same step as the windows, exactly once.
+    """
 
     folder: Folder
-    schema: StructType
-    partition_by: Sequence[str] = ()
-
-    def start(self, rows: DataFrame, interval: str | None) -> StreamingQuery:
-        """Start or resume appending a stream."""
-        writer = rows.select(*self.schema.names).writeStream.format("parquet").option("path", self._table.path)
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        return start_query(writer, self.folder, interval)
-
-    def read(self) -> DataFrame:
-        """The rows written so far."""
-        if not self._table.exists():
-            return no_rows(self.folder.spark, self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(self._table.path).select(*self.schema.names)
-
-    def stream(self) -> DataFrame:
-        """The rows as a stream, which takes the writer's micro-batches whole and in order."""
-        self._table.create()
-        return self.folder.spark.readStream.schema(self.schema).parquet(self._table.path)
-
-    def has_state(self) -> bool:
-        """Whether the query has completed a micro-batch."""
-        return bool(checkpoint_of(self.folder).find("commits/[0-9]*"))
-
-    def open_groups(self, **columns: Sequence[str]) -> DataFrame:
-        """The groups that the query's aggregation has not emitted yet, with their values so far.
+    windows: StructType
+    events: StructType
+
+    def start(self, windows: DataFrame, events: DataFrame, interval: str | None) -> StreamingQuery:
+        """Start or resume. Each of the ``events`` has the instant at which its window ``closes``."""
+        rows = windows.select(*self.windows.names).unionByName(
+            events.select(*self.events.names, F.unix_micros("closes").alias("closes")), allowMissingColumns=True
+        )
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            if self._table.has(batch_id):
+                advance_state_only(batch)
+            else:
+                marked = batch.withColumn("watermark", F.lit(self._watermark_for(batch_id)).cast(LONG))
+                self._table.append(marked.where("closes IS NULL OR closes <= watermark"), batch_id)
+
+        return start_query(rows.writeStream.foreachBatch(append), self.folder, interval)
+
+    def closed(self, before: int | None = None) -> DataFrame:
+        """The windows that are final, or that were before micro-batch ``before``."""
+        return self._table.read(before).where("closes IS NULL").select(*self.windows.names)
+
+    def behind(self) -> DataFrame:
+        """The events whose window had closed, with their ``batch_id`` and its ``watermark`` in microseconds."""
+        rows = self._table.read_numbered(self._table.batch_ids()).where("closes IS NOT NULL")
+        return rows.select(*self.events.names, "batch_id", "watermark")
+
+    def with_open_groups(self, finish: Callable[[DataFrame], DataFrame], **columns: Sequence[str]) -> DataFrame:
+        """The closed windows and, through ``finish``, those still open, as of one micro-batch even while it runs.
 
         Reading the state, rather than pushing the watermark forward, leaves the query able to resume. The
         state names a value only after its function, so ``columns`` gives each function's results in the order
         of the table's columns, as in ``count=["events"], sum=["stake", "payout"]``.
         """
-        state = self.folder.spark.read.format("statestore").load(checkpoint_of(self.folder).path)
+        batch_id = last_commit(self.folder)
+        if batch_id is None:
+            return self.closed(before=0)
+        still_open = finish(self._open_groups(batch_id, columns)).select(*self.windows.names)
+        return self.closed(before=batch_id + 1).unionByName(still_open)
+
+    def _open_groups(self, batch_id: int, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+        state = self.folder.spark.read.load(checkpoint_of(self.folder).path, "statestore", batchId=batch_id)
         unused = {function: list(names) for function, names in columns.items()}
         renamed = [
             StructField(unused[field.name].pop(0) if field.name in unused else f"_{place}", field.dataType)
@@ -59,6 +74,14 @@ class StreamOutput:
         groups = state.select("key", F.col("value").cast(StructType(renamed)).alias("value"))
         return groups.select("key.*", *(f"value.{name}" for names in columns.values() for name in names))
 
+    def _watermark_for(self, batch_id: int) -> int:
+        """Spark judges a micro-batch's rows by the watermark that it recorded for the one before."""
+        if batch_id == 0:
+            return 0
+        metadata = (checkpoint_of(self.folder) / f"offsets/{batch_id - 1}").read_text().splitlines()[1]
+        return json.loads(metadata)["batchWatermarkMs"] * 1000
+
     @property
-    def _table(self) -> Folder:
-        return self.folder / "rows"
+    def _table(self) -> AppendTable:
+        fields = {field.name: field.dataType for field in (*self.windows, *self.events)}
+        return AppendTable(self.folder / "rows", schema(**fields, closes=LONG, watermark=LONG))

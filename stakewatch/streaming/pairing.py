@@ -1,18 +1,20 @@
 """Pairing the bet and withdrawal streams on member and instant."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stakewatch.functions.clock import arrived_before
+from stakewatch.functions.clock import arrived_before, earlier_by, time_literal
 from stakewatch.operators.pairing import PAIRS, pair_with_withdrawals
 from stakewatch.operators.withdrawals import BET, WITHDRAWAL
-from stakewatch.schemas import BETS, INT, TIME, schema
+from stakewatch.schemas import BETS, INT, TIME, no_rows, schema
 from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import AppendTable
-from stakewatch.streaming.running import DEFAULT_DISORDER, start_batches
+from stakewatch.sinks.timed import TimedTable
+from stakewatch.streaming.running import DEFAULT_DISORDER, last_commit, start_batches
 
 _WAITING = schema(BETS, finished_time=TIME, kind=INT)
 
@@ -21,16 +23,17 @@ class PairingJob:
     """A full outer join of two streams.
 
     Once both streams are ``disorder`` past an instant, its rows are complete. They are joined as in a batch
-    job, appended and forgotten; only the rows after that point wait for the next micro-batch. Spark's own
-    stream join would put every row through the state store, a storm of copies through one task, and would
-    drop a row that comes later than ``disorder``. Here such a row is still reported, though without partners
-    that have already gone.
+    job, appended and forgotten. A row after that point is written once, filed by time, and read again when its
+    instant is complete. Spark's own stream join would put every row through the state store, a storm of copies
+    through one task, and would drop a row that comes later than ``disorder``. Here such a row is still
+    reported, though without partners that have already gone.
     """
 
     def __init__(self, warehouse: Folder, disorder: timedelta = DEFAULT_DISORDER) -> None:
         self._folder, self._disorder = warehouse / "pairing_job", disorder
         self._pairs = AppendTable(self._folder / "pairs", PAIRS)
-        self._waiting = AppendTable(self._folder / "waiting", _WAITING)
+        self._waiting = TimedTable(self._folder / "waiting", _WAITING)
+        self._progress = AppendTable(self._folder / "progress", schema(newest_bet=TIME, newest_withdrawal=TIME))
 
     def start(self, bets: DataFrame, withdrawals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on two streams, each in order of arrival."""
@@ -41,21 +44,44 @@ class PairingJob:
 
     def waiting(self) -> DataFrame:
         """The bets and withdrawals that can still find a partner."""
-        return self._waiting.read_newest()
+        return self._waiting_before(self._next_batch())
 
     def pairs(self) -> DataFrame:
         """All pairs and lone rows so far, those still waiting included. Safe to read while the job runs."""
-        newest = self._waiting.batch_ids()[-1:]
-        complete = self._pairs.read(before=newest[0] + 1 if newest else 0)
-        return complete.unionByName(_pair(self._waiting.read_batches(newest)))
+        batch_id = self._next_batch()
+        return self._pairs.read(before=batch_id).unionByName(_pair(self._waiting_before(batch_id)))
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.unionByName(self._waiting.read_batches([batch_id - 1] if batch_id else []))
-        newest = rows.selectExpr(*(f"max(record_ts) FILTER (WHERE kind = {kind})" for kind in (BET, WITHDRAWAL)))
-        progress = newest.first()
-        is_complete = arrived_before(min(progress) - self._disorder if all(progress) else datetime.min)
-        self._pairs.append(_pair(rows.where(is_complete)), batch_id)
-        self._waiting.append(rows.where(~is_complete), batch_id)
+        newest_of = (f"max(record_ts) FILTER (WHERE kind = {kind})" for kind in (BET, WITHDRAWAL))
+        oldest, newest, *reached = batch.selectExpr("min(record_ts)", "max(record_ts)", *newest_of).first()
+        earlier = self._progress_before(batch_id)
+        progress = [max(filter(None, times), default=None) for times in zip(earlier, reached)]
+        since, until = self._complete_until(earlier), self._complete_until(progress)
+
+        is_complete = arrived_before(until) if until else F.lit(False)
+        due = self._waiting.read(since, until, batch_id) if until != since else no_rows(batch.sparkSession, _WAITING)
+        self._pairs.append(_pair(batch.where(is_complete).unionByName(due)), batch_id)
+        if newest and newest >= (first_waiting := max(oldest, until or oldest)):
+            self._waiting.append(batch.where(~is_complete), batch_id, first_waiting, newest)
+        marks = [time_literal(time) if time else F.lit(None).cast(TIME) for time in progress]
+        row = batch.sparkSession.range(1, numPartitions=1).select(marks)
+        self._progress.append(row.toDF(*self._progress.schema.names), batch_id)
+        if since:
+            self._waiting.release(since)
+
+    def _next_batch(self) -> int:
+        batch_id = last_commit(self._folder)
+        return 0 if batch_id is None else batch_id + 1
+
+    def _progress_before(self, batch_id: int) -> Sequence[datetime | None]:
+        """The newest ``record_ts`` that each stream had delivered."""
+        return self._progress.read_batches([batch_id - 1]).first() if batch_id else (None, None)
+
+    def _complete_until(self, progress: Sequence[datetime | None]) -> datetime | None:
+        return earlier_by(min(progress), self._disorder) if all(progress) else None
+
+    def _waiting_before(self, batch_id: int) -> DataFrame:
+        return self._waiting.read(since=self._complete_until(self._progress_before(batch_id)), before=batch_id)
 
 
 def _pair(rows: DataFrame) -> DataFrame:

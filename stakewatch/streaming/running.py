@@ -32,8 +32,8 @@ _QUERY_DEFAULTS = {
 _LONG_RUNNING_DEFAULTS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 _SETTINGS_LOCK = Lock()
 _REPORT_SECONDS = 30
-# What a micro-batch leaves behind in an append table, in a series of them, and in a file sink.
-_BATCH_TRACES = "{batch_id=[0-9]*,*/batch_id=[0-9]*,*/*/batch_id=[0-9]*,*/_spark_metadata/[0-9]*}"
+# What a micro-batch leaves behind in an append table or in a series of them.
+_BATCH_TRACES = "{batch_id=[0-9]*,*/batch_id=[0-9]*,*/*/batch_id=[0-9]*}"
 
 
 class LostCheckpointError(RuntimeError):
@@ -45,6 +45,12 @@ def checkpoint_of(job_folder: Folder) -> Folder:
     return job_folder / "checkpoint"
 
 
+def last_commit(job_folder: Folder) -> int | None:
+    """The last micro-batch that a job has completed, if any."""
+    commits = checkpoint_of(job_folder).find("commits/[0-9]*")
+    return max((int(path.rpartition("/")[2]) for path in commits), default=None)
+
+
 def require_checkpoint_for(output: Folder, job_folder: Folder) -> None:
     """Refuse to start afresh on old output, which would pass the new micro-batches off as already written."""
     checkpoint = checkpoint_of(job_folder)
@@ -84,14 +90,18 @@ def start_upserts(rows: DataFrame, table: UpsertTable, job_folder: Folder, inter
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
-            # The table got this batch before a crash, but the aggregate's state still has to take it in.
-            batch.write.format("noop").mode("append").save()
+            advance_state_only(batch)
         else:
             table.upsert(batch, batch_id)
 
     return start_query(rows.writeStream.outputMode("update").foreachBatch(upsert), job_folder, interval)
 
 
+def advance_state_only(batch: DataFrame) -> None:
+    """Run a micro-batch whose output was written before a crash; the query's state still has to take it in."""
+    batch.write.format("noop").mode("append").save()
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all the queries have ended, logging their progress. If one fails, stop the others and raise."""
     logs, next_report = [ProgressLog(query) for query in queries], time.monotonic() + _REPORT_SECONDS

@@ -1,8 +1,8 @@
 """The risk service: the intake and, downstream of it, one job per horizon and the threshold listener."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
-from functools import reduce
+from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakewatch import schemas
 from stakewatch.analytics.audits import count_differences
-from stakewatch.functions.clock import business_date_at
+from stakewatch.functions.clock import business_date_at, business_day_start
 from stakewatch.functions.horizons import ALERTING_HORIZONS, LIFETIME, SINCE_WITHDRAWAL, Horizon
 from stakewatch.operators.ledger import ledger
 from stakewatch.operators.since_withdrawal import since_withdrawal
@@ -19,9 +19,10 @@ from stakewatch.operators.totals import period_totals
 from stakewatch.operators.withdrawals import build_timeline
 from stakewatch.sinks.folders import Folder
 from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, WITHDRAWAL_TOPIC
-from stakewatch.streaming.alerts import AlertJob, NoticeJob, ThresholdUsageJob
+from stakewatch.streaming.alerts import AlertJob, NoticeJob, RuleJob, ThresholdUsageJob
 from stakewatch.streaming.intake import Intake
 from stakewatch.streaming.pairing import PairingJob
+from stakewatch.streaming.restore import RestoredTotals, RestoreError
 from stakewatch.streaming.running import wait_for
 from stakewatch.streaming.since_withdrawal import SinceWithdrawalJob
 from stakewatch.streaming.threshold_listener import ThresholdListener
@@ -34,6 +35,7 @@ DEFAULT_JOBS = (*TOTALS_JOBS, THRESHOLD_JOB)
 # Further jobs that can run off the same intake. Their own classes read their results.
 OPTIONAL_JOBS = ("notices", "threshold_usage", "bursts", "sessions", "daily_close", "deduplicated", "pairing")
 ALL_JOBS = (*DEFAULT_JOBS, *OPTIONAL_JOBS)
+_BEFORE_FIRST_BATCH = -1
 
 
 class RiskService:
@@ -52,8 +54,23 @@ class RiskService:
         self._alert_jobs = {horizon.name: _alert_job(warehouse, horizon.at(as_of)) for horizon in ALERTING_HORIZONS}
         self._since_withdrawal = SinceWithdrawalJob(warehouse)
         self.intake = Intake(warehouse)
+        self.restored = RestoredTotals(warehouse)
         self.listener = ThresholdListener(warehouse, self._load_risk_config)
 
+    def restore(self, messages: DataFrame) -> None:
+        """Before any job has run, take over the totals in the messages of another service's export.
+
+        The jobs then carry on from those totals, and restoring raises no alert. A restore can be repeated: one
+        that was cut off is finished, and after a complete one nothing changes. A pinned service takes over only
+        its own month and day.
+        """
+        if not self.restored.is_complete():
+            if self._warehouse.find("*_job*/checkpoint"):
+                raise RestoreError(f"jobs have already run in {self._warehouse.path}; restore into a new warehouse")
+            self.restored.load(messages)
+        for job in TOTALS_JOBS:
+            self._take_over(job)
+
     def start(
         self, feeds: Mapping[str, DataFrame], interval: str, jobs: Sequence[str] = DEFAULT_JOBS
     ) -> dict[str, StreamingQuery]:
@@ -68,16 +85,18 @@ class RiskService:
     def start_job(self, job: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume one of ``ALL_JOBS`` on its own."""
         _check_name(job, ALL_JOBS)
+        self.restored.require_settled()
         warehouse, bets = self._warehouse, self.intake.stream(BET_TOPIC)
         match job:
             case "since_withdrawal":
+                self._take_over(job)
                 return self._since_withdrawal.start(bets, self.intake.stream(WITHDRAWAL_TOPIC), interval)
             case "threshold":
                 return self.listener.start(self.intake.stream(CONFIG_TOPIC), interval)
             case "notices":
-                return NoticeJob(warehouse).start(bets, self._load_thresholds, interval)
+                return self._start_rule(NoticeJob(warehouse), LIFETIME.name, interval)
             case "threshold_usage":
-                return ThresholdUsageJob(warehouse).start(bets, self._load_thresholds, interval)
+                return self._start_rule(ThresholdUsageJob(warehouse), LIFETIME.name, interval)
             case "bursts":
                 return SlidingBreachJob(warehouse, stored_threshold(self._load_risk_config())).start(bets, interval)
             case "sessions":
@@ -89,7 +108,7 @@ class RiskService:
             case "pairing":
                 return PairingJob(warehouse).start(bets, self.intake.stream(WITHDRAWAL_TOPIC), interval)
             case horizon:
-                return self._alert_jobs[horizon].start(bets, self._load_thresholds, interval)
+                return self._start_rule(self._alert_jobs[horizon], horizon, interval)
 
     def totals(self, horizon: str, on: date | None = None) -> DataFrame:
         """One row per member of the named horizon's current totals. Safe to read while the jobs run.
@@ -102,6 +121,14 @@ class RiskService:
         columns = schemas.LIFETIME_TOTALS if horizon == LIFETIME.name else schemas.PERIOD_TOTALS
         return self._of_period(self._alert_jobs[horizon].totals.read(), horizon, on).select(*columns.names)
 
+    def all_totals(self, alert_counts: bool = False) -> DataFrame:
+        """The current totals of all four horizons in one table, with null where a horizon has no such column."""
+        read = self.totals_with_alert_counts if alert_counts else self.totals
+        tables = {name: read(name) for name in self._alert_jobs} | {SINCE_WITHDRAWAL: self.totals(SINCE_WITHDRAWAL)}
+        labelled = [rows.withColumn("horizon", F.lit(name)) for name, rows in tables.items()]
+        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+        return merged.select(*schemas.HORIZON_TOTALS.names, "last_withdraw", *(["alert_count"] if alert_counts else []))
+
     def totals_with_alert_counts(self, horizon: str) -> DataFrame:
         """``totals`` with each member's ``alert_count``, for a horizon that alerts."""
         _check_name(horizon, tuple(self._alert_jobs))
@@ -109,9 +136,16 @@ class RiskService:
         counts = alerts.groupBy("username").agg(F.count("*").alias("alert_count"))
         return self.totals(horizon).join(counts, "username", "left").fillna({"alert_count": 0})
 
-    def alerts(self) -> DataFrame:
-        """Every lifetime, month and day alert so far."""
-        return reduce(DataFrame.unionByName, (job.alerts.read() for job in self._alert_jobs.values()))
+    def alerts(self, on: date | None = None, all_periods: bool = False, raised_on: date | None = None) -> DataFrame:
+        """The lifetime alerts, and those on the current month and day or on the ones that hold the date ``on``.
+
+        A late bet is also tested in its own, earlier period; ``all_periods`` includes those alerts. ``raised_on``
+        keeps the alerts for bets that arrived on one business day, and reads no batch of another day.
+        """
+        span = [business_day_start(raised_on + timedelta(days)) for days in (0, 1)] if raised_on else []
+        tables = {name: job.alerts.read(*span) for name, job in self._alert_jobs.items()}
+        chosen = (rows if all_periods else self._of_period(rows, name, on) for name, rows in tables.items())
+        return reduce(DataFrame.unionByName, chosen)
 
     def audit(self, on: date | None = None) -> DataFrame:
         """Per horizon, how ``totals`` compare with a batch rebuild from everything received.
@@ -143,6 +177,24 @@ class RiskService:
     def _load_thresholds(self) -> Thresholds:
         return Thresholds(self.intake.read(CONFIG_TOPIC), self._load_risk_config())
 
+    def _start_rule(self, job: RuleJob, horizon: str, interval: str | None) -> StreamingQuery:
+        opening = self._kept_by(horizon, self.restored.stream()) if self.restored.is_complete() else None
+        return job.start(self.intake.stream(BET_TOPIC), self._load_thresholds, interval, opening)
+
+    def _take_over(self, horizon: str) -> None:
+        """Put the restored totals into a horizon's table, so that they can be read before its job has run."""
+        if not self.restored.is_complete():
+            return
+        totals = self._kept_by(horizon, self.restored.read())
+        if horizon == SINCE_WITHDRAWAL:
+            self._since_withdrawal.restore(totals)
+        elif (table := self._alert_jobs[horizon].totals).last_batch_id() is None:
+            table.upsert(totals, _BEFORE_FIRST_BATCH)
+
+    def _kept_by(self, horizon: str, totals: DataFrame) -> DataFrame:
+        own = totals.where(F.col("horizon") == horizon)
+        return self._of_period(own, horizon) if self._as_of and horizon != SINCE_WITHDRAWAL else own
+
 
 def _alert_job(warehouse: Folder, horizon: Horizon) -> AlertJob:
     pinned_to = f"_{horizon.only_period}" if horizon.only_period else ""

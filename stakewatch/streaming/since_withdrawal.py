@@ -1,19 +1,20 @@
 """Keeping since-withdrawal totals from two streams that need not be in step."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stakewatch.functions.clock import time_literal
+from stakewatch.functions.clock import earlier_by, time_literal
 from stakewatch.operators.since_withdrawal import STATE, advance_state, since_withdrawal_state
-from stakewatch.operators.withdrawals import BET, RESET_DELTAS, build_timeline
+from stakewatch.operators.withdrawals import BET, RESET_DELTAS, WITHDRAWAL, build_timeline
 from stakewatch.schemas import AMOUNT, ENVELOPE, INT, LONG, SINCE_WITHDRAWAL_TOTALS, TEXT, no_rows, schema
 from stakewatch.scratch import cached
 from stakewatch.sinks.folders import Folder
-from stakewatch.sinks.tables import AppendTableSeries, UpsertTable
-from stakewatch.streaming.running import start_batches
+from stakewatch.sinks.tables import UpsertTable
+from stakewatch.sinks.timed import TimedTable
+from stakewatch.streaming.running import DEFAULT_DISORDER, start_batches
 
 _JOURNAL = schema(ENVELOPE, username=TEXT, kind=INT, **dict.fromkeys(RESET_DELTAS, AMOUNT))
 _BACKFILL_BATCH = -1
@@ -24,20 +25,29 @@ class SinceWithdrawalJob:
 
     Two topics never arrive exactly in step. A delayed bet that belongs before the last reset is left out. A
     delayed withdrawal must not wipe the bets that follow it, so bets are also kept in a journal, filed by
-    hour, and only the hours since such a withdrawal are read again.
+    hour, and only the hours since such a withdrawal are read again. The hours that both streams have passed are
+    released. Of the totals, a micro-batch reads only the buckets that hold its members.
     """
 
     def __init__(self, warehouse: Folder, name: str = "since_withdrawal_job") -> None:
         self._folder = warehouse / name
-        self._state = UpsertTable(self._folder / "totals", STATE, ["username"])
-        self._journal = AppendTableSeries(self._folder / "journal", _JOURNAL, "hour")
+        self._state = UpsertTable(self._folder / "totals", STATE, ["username"], bucketed=True)
+        self._journal = TimedTable(self._folder / "journal", _JOURNAL)
 
     def backfill(self, bets: DataFrame, withdrawals: DataFrame) -> None:
         """Before the first start, load the totals of a history that precedes everything in the streams."""
-        if not self._state.has(_BACKFILL_BATCH):
+        if self._state.last_batch_id() is None:
             state = since_withdrawal_state(build_timeline(bets, withdrawals))
             self._state.upsert(state.withColumn("row_count", F.lit(0).cast(LONG)), _BACKFILL_BATCH)
 
+    def restore(self, totals: DataFrame) -> None:
+        """Before the first start, take over ready totals whose resets precede everything in the streams."""
+        if self._state.last_batch_id() is not None:
+            return
+        zero = F.lit(0).cast(LONG)
+        position = {"reset_record_ts": time_literal(datetime.min), "reset_kind": F.lit(BET - 1), "reset_seq": zero}
+        self._state.upsert(totals.withColumns({**position, "row_count": zero}), _BACKFILL_BATCH)
+
     def start(self, bets: DataFrame, withdrawals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Each stream advances on its own."""
         return start_batches(build_timeline(bets, withdrawals), self._fold, self._folder, interval)
@@ -49,22 +59,20 @@ class SinceWithdrawalJob:
     def _fold(self, timeline: DataFrame, batch_id: int) -> None:
         if self._state.has(batch_id):
             return
-        newest_bet, oldest_reset = timeline.agg(
-            F.expr(f"max(record_ts) FILTER (WHERE kind = {BET})"),
-            F.expr("min(record_ts) FILTER (WHERE reset_ts IS NOT NULL)"),
+        oldest_bet, newest_bet, oldest_withdrawal, oldest_reset = timeline.selectExpr(
+            f"min(record_ts) FILTER (WHERE kind = {BET})",
+            f"max(record_ts) FILTER (WHERE kind = {BET})",
+            f"min(record_ts) FILTER (WHERE kind = {WITHDRAWAL})",
+            "min(record_ts) FILTER (WHERE reset_ts IS NOT NULL)",
         ).first()
-        if newest_bet is not None:
-            self._journal[_hour_of(newest_bet)].append(timeline.where(F.col("kind") == BET), batch_id)
-        earlier_bets = self._journal_since(oldest_reset, batch_id)
+        if oldest_bet:
+            self._journal.append(timeline.where(F.col("kind") == BET), batch_id, oldest_bet, newest_bet)
+        if oldest_reset:
+            earlier_bets = self._journal.read(since=oldest_reset, before=batch_id)
+        else:
+            earlier_bets = no_rows(self._folder.spark, _JOURNAL)
         with cached(self._state.read(before=batch_id, matching=timeline)) as state:
             self._state.upsert(advance_state(state, timeline, earlier_bets), batch_id)
-
-    def _journal_since(self, start: datetime | None, batch_id: int) -> DataFrame:
-        if start is None:
-            return no_rows(self._folder.spark, _JOURNAL)
-        bets = self._journal.read_from(_hour_of(start), before=batch_id)
-        return bets.where(F.col("record_ts") >= time_literal(start))
-
-
-def _hour_of(time: datetime) -> int:
-    return (time - datetime(1970, 1, 1)) // timedelta(hours=1)
+        passed = oldest_bet and oldest_withdrawal and earlier_by(min(oldest_bet, oldest_withdrawal), DEFAULT_DISORDER)
+        if passed:
+            self._journal.release(passed)

@@ -1,8 +1,8 @@
 """Jobs over time windows, whose state a watermark releases.
 
-Each appends a window once it is final. Reading a job's result adds the windows that are still open from its
-state; do that while the job is idle or stopped, so that both parts come from the same micro-batch.
-``disorder`` is how far ``record_ts`` may run backwards between micro-batches.
+Each appends a window once it is final, and reading its result adds the windows that are still open from its
+state. ``disorder`` is how far ``record_ts`` may run backwards between micro-batches. An event that comes so late
+that its window has closed is kept in the job's ``late_events``, so every event is either counted or found there.
 """
 
 from datetime import timedelta
@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stakewatch.functions.clock import business_time, from_instant, interval_text, to_instant
+from stakewatch.functions.clock import business_time, epoch_micros, from_instant, in_micros, interval_text
 from stakewatch.functions.horizons import DAY
 from stakewatch.functions.ratio import in_breach, payout_ratio
 from stakewatch.operators.ledger import MEASURES, RATIO_MEASURES, by_horizon, ledger
 from stakewatch.operators.totals import sums
-from stakewatch.schemas import DATE, ENVELOPE, LONG, RATIO, TEXT, TIME, TOTAL, TOTALS, schema
+from stakewatch.schemas import DATE, ENVELOPE, INT, LONG, RATIO, TEXT, TIME, TOTAL, TOTALS, schema
 from stakewatch.sinks.folders import Folder
-from stakewatch.streaming.output import StreamOutput
+from stakewatch.streaming.output import WindowOutput
 from stakewatch.streaming.running import DEFAULT_DISORDER
 
 _BURSTS = schema(
@@ -29,7 +29,9 @@ _SESSIONS = schema(
 )
 _DAYS = schema(schema(username=TEXT, period_start=DATE, event_count=LONG), TOTALS)
 _LATE_EVENTS = schema(ENVELOPE, schema(username=TEXT, period_start=DATE, event_type=TEXT, settle_time=TIME), TOTALS)
-_DAYS_AND_LATE_EVENTS = schema(_LATE_EVENTS, event_count=LONG, part=TEXT)
+_EVENTS = schema(ENVELOPE, schema(username=TEXT), TOTALS)
+# A watermark starts at 1970 and takes everything older for late. Moved on by 2,000 years, no time is older.
+_SHIFT = timedelta(days=730_485)
 
 
 class SlidingBreachJob:
@@ -44,24 +46,28 @@ class SlidingBreachJob:
         disorder: timedelta = DEFAULT_DISORDER,
     ) -> None:
         self._threshold, self._length, self._slide, self._disorder = threshold, length, slide, disorder
-        self._output = StreamOutput(warehouse / "sliding_breach_job", _BURSTS)
+        self._output = WindowOutput(warehouse / "sliding_breach_job", _BURSTS, schema(_EVENTS, window_start=TIME))
 
     def start(self, bets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of bets in order of arrival."""
-        window = F.window("arrived", interval_text(self._length), interval_text(self._slide))
-        totals = _arrivals(bets, self._disorder).groupBy("username", window).agg(_event_count(), *sums(RATIO_MEASURES))
-        return self._output.start(self._breaching(totals), interval)
+        arrivals = _arrivals(bets, self._disorder)
+        window = F.window("arrived", *map(interval_text, (self._length, self._slide, _SHIFT % self._slide)))
+        totals = arrivals.groupBy("username", window).agg(_event_count(), *sums(RATIO_MEASURES))
+        bounds = {"window_start": _window_start(), "closes": F.col("window.end")}
+        events = _with_effects(arrivals).withColumn("window", window).withColumns(bounds)
+        return self._output.start(self._breaching(totals), events, interval)
 
     def breaches(self) -> DataFrame:
         """The windows whose totals are in breach, open ones included."""
-        if not self._output.has_state():
-            return self._output.read()
-        still_open = self._output.open_groups(count=["event_count"], sum=RATIO_MEASURES)
-        return self._output.read().unionByName(self._breaching(still_open))
+        return self._output.with_open_groups(self._breaching, count=["event_count"], sum=RATIO_MEASURES)
+
+    def late_events(self) -> DataFrame:
+        """Each event once for every window that had closed without it, with what it would have added."""
+        return self._output.behind().select(*_EVENTS.names, "window_start")
 
     def _breaching(self, totals: DataFrame) -> DataFrame:
-        columns = {"window_start": from_instant(F.col("window.start")), "payout_ratio": payout_ratio()}
-        return totals.where(in_breach(self._threshold)).withColumns(columns).select(*_BURSTS.names)
+        columns = {"window_start": _window_start(), "payout_ratio": payout_ratio()}
+        return totals.where(in_breach(self._threshold)).withColumns(columns)
 
 
 class SessionJob:
@@ -71,30 +77,38 @@ class SessionJob:
         self, warehouse: Folder, gap: timedelta = timedelta(minutes=30), disorder: timedelta = DEFAULT_DISORDER
     ) -> None:
         self._gap, self._disorder = gap, disorder
-        self._output = StreamOutput(warehouse / "session_job", _SESSIONS)
+        self._output = WindowOutput(warehouse / "session_job", _SESSIONS, schema(_EVENTS, task=INT))
 
     def start(self, bets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of bets in order of arrival."""
-        sessions = (
-            _arrivals(bets, self._disorder)
-            .groupBy("username", F.session_window("arrived", interval_text(self._gap)))
-            .agg(
-                F.min("record_ts").alias("session_start"),
-                F.max("record_ts").alias("session_end"),
-                _event_count(),
-                *sums(),
-            )
+        arrivals = _arrivals(bets, self._disorder)
+        sessions = arrivals.groupBy("username", self._session()).agg(
+            F.min("record_ts").alias("session_start"), F.max("record_ts").alias("session_end"), _event_count(), *sums()
         )
-        return self._output.start(sessions.withColumn("payout_ratio", payout_ratio()), interval)
+        events = _with_effects(arrivals).withColumns({"task": F.spark_partition_id(), "closes": F.col("arrived")})
+        return self._output.start(_with_ratio(sessions), events, interval)
 
     def sessions(self) -> DataFrame:
         """All sessions with their totals, open ones included."""
-        if not self._output.has_state():
-            return self._output.read()
-        still_open = self._output.open_groups(
-            min=["session_start"], max=["session_end"], count=["event_count"], sum=MEASURES
-        ).withColumn("payout_ratio", payout_ratio())
-        return self._output.read().unionByName(still_open.select(*_SESSIONS.names))
+        return self._output.with_open_groups(
+            _with_ratio, min=["session_start"], max=["session_end"], count=["event_count"], sum=MEASURES
+        )
+
+    def late_events(self) -> DataFrame:
+        """The events that are in no session, with what they would have added.
+
+        Each task joins its own events into sessions first. One behind the watermark is still counted if its
+        session there reaches past it.
+        """
+        behind = self._output.behind().withColumn("arrived", _event_time(F.col("record_ts")))
+        keys = ["batch_id", "watermark", "task", "username"]
+        sessions = behind.groupBy(*keys, self._session()).agg(F.max("arrived").alias("last"))
+        ended = sessions.where(F.unix_micros("last") + in_micros(self._gap) <= F.col("watermark"))
+        cuts = ended.groupBy(keys).agg(F.max("last").alias("last"))
+        return behind.join(cuts, keys).where("arrived <= last").select(*_EVENTS.names)
+
+    def _session(self) -> Column:
+        return F.session_window("arrived", interval_text(self._gap))
 
 
 class DailyCloseJob:
@@ -104,49 +118,61 @@ class DailyCloseJob:
         self, warehouse: Folder, grace: timedelta = timedelta(hours=48), disorder: timedelta = DEFAULT_DISORDER
     ) -> None:
         self._grace, self._disorder = grace, disorder
-        self._output = StreamOutput(warehouse / "daily_close_job", _DAYS_AND_LATE_EVENTS, ["part"])
+        self._output = WindowOutput(warehouse / "daily_close_job", _DAYS, _LATE_EVENTS)
 
     def start(self, bets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of bets in order of arrival."""
-        arrived = to_instant(business_time(F.col("record_ts")))
-        deadline = to_instant(F.date_add("period_start", 1).cast(TIME) + F.lit(self._grace))
+        arrived = _event_time(business_time(F.col("record_ts")))
+        deadline = _event_time(F.date_add("period_start", 1).cast(TIME) + F.lit(self._grace))
         entries = by_horizon(ledger(bets), [DAY]).withColumns(
             {"arrived": arrived, "closes": F.greatest(deadline, arrived)}
         )
         # Spark goes by the slower of two watermarks, which here is always the one on arrival. So a day closes
         # by the feed's own clock, and a settle_time in the future closes nothing early.
-        late = entries.withWatermark("arrived", interval_text(self._disorder)).where("arrived >= closes")
+        events = _with_effects(entries.withWatermark("arrived", interval_text(self._disorder)))
         days = (
             entries.withWatermark("closes", "0 seconds")
             .where("arrived < closes")
             .groupBy("username", "period_start", "closes")
             .agg(_event_count(), *sums())
         )
-        effects = {measure: F.col(f"delta_{measure}").cast(TOTAL) for measure in MEASURES}
-        late = late.withColumns(effects).select(*_LATE_EVENTS.names, F.lit("late_events").alias("part"))
-        closed = days.select(*_DAYS.names, F.lit("closed_days").alias("part"))
-        return self._output.start(closed.unionByName(late, allowMissingColumns=True), interval)
+        # An event that misses the deadline is late wherever the watermark stands.
+        closes = F.expr("if(arrived < closes, closes, timestamp_micros(0))")
+        return self._output.start(days, events.withColumn("closes", closes), interval)
 
     def closed_days(self) -> DataFrame:
         """The totals of the closed days, which never change again."""
-        return self._output.read().where("part = 'closed_days'").select(*_DAYS.names)
+        return self._output.closed()
 
     def days(self) -> DataFrame:
         """The totals of all days, open ones included."""
-        if not self._output.has_state():
-            return self.closed_days()
-        still_open = self._output.open_groups(count=["event_count"], sum=MEASURES)
-        return self.closed_days().unionByName(still_open.select(*_DAYS.names))
+        return self._output.with_open_groups(lambda days: days, count=["event_count"], sum=MEASURES)
 
     def late_events(self) -> DataFrame:
-        """The events that came after their day's grace period, with what they would have added to it."""
-        return self._output.read().where("part = 'late_events'").select(*_LATE_EVENTS.names)
+        """The events stamped or delivered after their day's grace period, with what they would have added to it."""
+        return self._output.behind().select(*_LATE_EVENTS.names)
+
+
+def _event_time(time: Column) -> Column:
+    return F.timestamp_micros(epoch_micros(time) + in_micros(_SHIFT))
+
+
+def _window_start() -> Column:
+    return from_instant(F.col("window.start")) - F.lit(_SHIFT)
 
 
 def _arrivals(bets: DataFrame, disorder: timedelta) -> DataFrame:
-    timed = ledger(bets).withColumn("arrived", to_instant(F.col("record_ts")))
+    timed = ledger(bets).withColumn("arrived", _event_time(F.col("record_ts")))
     return timed.withWatermark("arrived", interval_text(disorder))
 
 
+def _with_effects(entries: DataFrame) -> DataFrame:
+    return entries.withColumns({measure: F.col(f"delta_{measure}").cast(TOTAL) for measure in MEASURES})
+
+
+def _with_ratio(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("payout_ratio", payout_ratio())
+
+
 def _event_count() -> Column:
     return F.count("*").alias("event_count")

@@ -114,6 +114,17 @@ def test_a_repeated_or_interrupted_load_counts_once(spark, warehouse):
     assert_same_rows(loads.after_load(2), expected)
 
 
+def test_rebuilds_merges_and_lookups_share_one_lifetime_table(spark, warehouse):
+    store, first, second = TotalsStore(warehouse), bet(1, "a", 100, 0, -100), bet(2, "a", 5, 0, -5)
+    store.rebuild(LIFETIME, bets(spark, first))
+    IncrementalTotals(warehouse).merge(bets(spark, second), 1)
+    assert_same_rows(IncrementalTotals(warehouse).after_load(1), [("a", 105, 0, -105, at(2), "updated")])
+    assert_same_rows(look_up(store.read(LIFETIME), "a"), [("a", 105, 0, -105)])
+    store.rebuild(LIFETIME, bets(spark, first, second))
+    IncrementalTotals(warehouse).merge(bets(spark, second), 1)
+    assert_same_rows(store.read(LIFETIME), [("a", 105, 0, -105)])
+
+
 def test_accepted_and_rejected_bets_make_up_the_input(spark, awkward_folder, warehouse):
     archived = Archive(spark, awkward_folder).bets
     accepted, rejected = split_bets(warehouse, archived)

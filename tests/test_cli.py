@@ -50,10 +50,15 @@ def test_the_service_catches_up_and_can_then_be_read(command, awkward, awkward_f
     expected = brute_force.totals_and_alert_counts(bets, changes)
     (row,) = command("lookup", "month", member="", on="2024-02-10")
     assert tuple(row.values()) == ("", "2024-02-01", *expected["month", "", date(2024, 2, 1)][:3])
-    assert len(command("alerts", show=10**6)) == sum(values[3] for values in expected.values())
+    assert len(command("alerts", "--all-periods", show=10**6)) == sum(values[3] for values in expected.values())
     audit = command("audit", on="2024-01-15")
     assert len(audit) == 4 and all(row["matching_members"] and not row["differing_members"] for row in audit)
 
+    assert {row["horizon"] for row in command("export", show=10**6)} == {"lifetime", "since_withdrawal"}
+    command("restore", export=f"{warehouse.path}/store_export", warehouse=tmp_path / "new")
+    old, new = (command("lookup", "lifetime", member="", warehouse=path) for path in (warehouse.path, tmp_path / "new"))
+    assert old == new != []
+
 
 def test_a_query_stores_its_table_and_writes_its_whole_result(spark, command, archive, tmp_path, warehouse):
     options = {"archive": archive, "warehouse": warehouse.path, "output": tmp_path / "result"}

@@ -100,9 +100,13 @@ def test_a_bet_key_must_be_utf8(spark):
     assert_same_rows(decoded, [(1, None, BAD), (2, None, None), (3, "", None), (4, None, NOT_OBJECT)])
 
 
-def test_nesting_beyond_the_parsers_limit_is_quarantined_rather_than_fatal(spark):
-    values = [f'{{"a":{"[" * depth}{"]" * depth},"username":"deep"}}' for depth in (900, 5000)]
-    assert list(outcomes(spark, WITHDRAWAL_TOPIC, "username", values).values()) == ["deep", NOT_OBJECT]
+def test_an_ignored_field_may_be_as_deep_or_as_long_as_it_likes(spark):
+    deep, name = "[" * 50_000, 'n\\u00e9\\"' * 20_000
+    fields = [f'"a":{deep}{"]" * len(deep)}', f'"a":[{"7" * 1200}]', f'"{name}" :1']
+    fields += [f'"a":{{"{"é" * 60_000}":"{name}"}}']
+    broken = [f'"a":{deep}]', f'"a":[{"7" * 1200}x]', f'"{name}\\x":1', f'"{name}\t":1']
+    values = [f'{{{field},"username":"kept"}}' for field in fields + broken]
+    assert list(outcomes(spark, WITHDRAWAL_TOPIC, "username", values).values()) == ["kept"] * 4 + [NOT_OBJECT] * 4
 
 
 def test_long_values_are_read_whole(spark):
@@ -153,7 +157,7 @@ def test_quarantine_keeps_the_original_bytes_and_can_be_rerun(spark, sample_fold
 def test_totals_survive_encoding_to_the_last_digit(spark):
     totals = ('o"neil', Decimal("999999999999999999999999.9999"), Decimal("-0.0001"), Decimal(0))
     encoded = encode_totals(frame(spark, [dict(zip(LIFETIME_TOTALS.names, totals))], LIFETIME_TOTALS))
-    assert_same_rows(decode_totals(encoded.repartition(1)).drop("msg_value"), [totals])
+    assert_same_rows(decode_totals(encoded.repartition(1)).drop("msg_value"), [(*totals, None, None)])
 
 
 @pytest.mark.usefixtures("hostile_session")

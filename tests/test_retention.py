@@ -1,6 +1,7 @@
 """What is listed as superseded can go without changing any table or stopping any job."""
 
 import shutil
+from collections import Counter
 
 from stakewatch.cli import main
 from stakewatch.jobs.incremental import IncrementalTotals
@@ -8,6 +9,7 @@ from stakewatch.jobs.retention import superseded_folders
 from stakewatch.schemas import BETS
 from stakewatch.streaming.pairing import PairingJob
 from stakewatch.streaming.running import wait_for
+from stakewatch.streaming.since_withdrawal import SinceWithdrawalJob
 from tests.support.compare import assert_same_rows
 from tests.support.rows import Feed, bet, frame, withdrawal
 
@@ -30,17 +32,28 @@ def test_old_generations_of_a_totals_table(spark, warehouse, capsys):
         totals.merge(load, load_id)
     assert main(["superseded", "--warehouse", warehouse.path], spark) == 0
     assert capsys.readouterr().out.split() == superseded_folders(warehouse)
-    assert expire(warehouse) == ["loaded_lifetime_totals/generation=2"]
+    assert expire(warehouse) == ["lifetime_totals/build=0/generation=2"]
     totals.merge(load, 641)
     assert_same_rows(totals.table.read().select("username", "settle"), [("a", 9), ("only_at_first", 5)])
 
 
-def test_old_waiting_lists_of_the_pairing_job(spark, tmp_path, warehouse):
-    job, times = PairingJob(warehouse), [hour * HOUR for hour in range(4)]
+def test_the_hours_that_both_streams_have_passed(spark, tmp_path, warehouse):
+    jobs, times = (PairingJob(warehouse), SinceWithdrawalJob(warehouse)), [hour * HOUR for hour in range(4)]
     bets, withdrawals = Feed(spark, tmp_path, "bet_records"), Feed(spark, tmp_path, "withdrawals")
     expired = []
     for time in times:
-        wait_for(job.start(bets.send(bet(time, "a")), withdrawals.send(withdrawal(time, "a"))))
+        streams = bets.send(bet(time, "a", 1, 0)), withdrawals.send(withdrawal(time, "a"))
+        wait_for(*(job.start(*streams) for job in jobs))
         expired += expire(warehouse)
-    assert expired == ["pairing_job/waiting/batch_id=0", "pairing_job/waiting/batch_id=1"]
-    assert_same_rows(job.pairs().select("bet_seq", "withdrawal_seq"), list(zip(times, times)))
+    tables = Counter(name.rpartition("/")[0] for name in expired)
+    assert tables == {"pairing_job/progress": 2, "pairing_job/waiting": 1, "since_withdrawal_job/journal": 2}
+    assert_same_rows(jobs[0].pairs().select("bet_seq", "withdrawal_seq"), list(zip(times, times)))
+    assert_same_rows(jobs[1].totals().select("username", "valid_bet_amount"), [("a", 3)])
+
+
+def test_old_rebuilds_of_the_lifetime_totals(spark, warehouse):
+    totals = IncrementalTotals(warehouse)
+    for stake in (1, 2, 3):
+        totals.rebuild(frame(spark, [bet(1, "a", stake, 0, -stake)], BETS))
+    assert expire(warehouse) == ["lifetime_totals/build=0"]
+    assert_same_rows(totals.read(), [("a", 3, 0, -3)])

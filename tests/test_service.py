@@ -1,41 +1,55 @@
 """The service from raw messages to tables, against decoding and folding one message at a time."""
 
 import json
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from stakewatch.functions.clock import business_date_at
 from stakewatch.operators.thresholds import MissingThresholdError
 from stakewatch.plans import service as plans
+from stakewatch.plans.common import HANDOVER_AT
 from stakewatch.schemas import BETS, WITHDRAWALS
-from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, DECODERS, WITHDRAWAL_TOPIC
+from stakewatch.settings import BATCH_BYTES_PER_CORE, session_settings
+from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, DECODERS, STORE_MESSAGES, WITHDRAWAL_TOPIC
 from stakewatch.streaming.alerts import NoticeJob, ThresholdUsageJob
 from stakewatch.streaming.pairing import PairingJob
+from stakewatch.streaming.restore import RestoreError
+from stakewatch.streaming.running import last_commit
 from stakewatch.streaming.service import OPTIONAL_JOBS, THRESHOLD_JOB, RiskService
 from stakewatch.streaming.totals import DeduplicatedTotalsJob
 from stakewatch.streaming.windows import DailyCloseJob, SessionJob, SlidingBreachJob
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
-from tests.support.rows import MORNING, Feed, at, forget_last_commit, message, read_rows
+from tests.support.rows import MORNING, Feed, at, forget_last_commit, frame, message, read_rows
 
 TODAY = date(2024, 1, 15)
 PERIODS = {"lifetime": None, "month": date(2024, 1, 1), "day": TODAY}
 
 
-def decoded(folder, topic):
-    return brute_force.decode(topic, read_rows(folder, topic))[0]
+def decoded(folder, topic, until=datetime.max):
+    return brute_force.decode(topic, [row for row in read_rows(folder, topic) if row["record_ts"] < until])[0]
 
 
-def expected_totals(folder, horizon):
+def expected_totals(folder, horizon, until=datetime.max):
     """Rows of username, period_start, the three totals and alert_count."""
-    totals = brute_force.totals_and_alert_counts(decoded(folder, BET_TOPIC), decoded(folder, CONFIG_TOPIC))
+    totals = brute_force.totals_and_alert_counts(*(decoded(folder, name, until) for name in (BET_TOPIC, CONFIG_TOPIC)))
     return [(*key[1:], *values) for key, values in totals.items() if (key[0], key[2]) == (horizon, PERIODS[horizon])]
 
 
-def expected_since_withdrawal(folder):
-    return brute_force.since_withdrawal(decoded(folder, BET_TOPIC), decoded(folder, WITHDRAWAL_TOPIC))
+def expected_since_withdrawal(folder, until=datetime.max):
+    return brute_force.since_withdrawal(decoded(folder, BET_TOPIC, until), decoded(folder, WITHDRAWAL_TOPIC, until))
+
+
+def expected_horizons(folder, until=datetime.max):
+    """Rows of horizon, username, period_start, the three totals, last_withdraw and alert_count."""
+    rows = [(name, *row[:-1], None, row[-1]) for name in PERIODS for row in expected_totals(folder, name, until)]
+    for username, stake, payout, last_withdraw in expected_since_withdrawal(folder, until):
+        rows.append(("since_withdrawal", username, None, stake, payout, None, last_withdraw, None))
+    return rows
 
 
 def settlement(seq, username, stake, payout, **fields):
@@ -92,10 +106,7 @@ def test_the_since_withdrawal_job(spark, awkward_folder):
 
 
 def test_all_horizons_side_by_side(spark, sample_folder):
-    expected = [(name, *row[:-1], None, row[-1]) for name in PERIODS for row in expected_totals(sample_folder, name)]
-    for username, stake, payout, last_withdraw in expected_since_withdrawal(sample_folder):
-        expected.append(("since_withdrawal", username, None, stake, payout, None, last_withdraw, None))
-    assert_same_rows(plans.risk_service_all_horizons(spark, sample_folder), expected)
+    assert_same_rows(plans.risk_service_all_horizons(spark, sample_folder), expected_horizons(sample_folder))
 
 
 def test_requests_are_answered_from_the_services_tables(spark, awkward, awkward_folder):
@@ -103,7 +114,7 @@ def test_requests_are_answered_from_the_services_tables(spark, awkward, awkward_
     known = {("since_withdrawal", username): (stake, payout, None, last) for username, stake, payout, last in since}
     known |= {(name, row[0]): (*row[2:5], None) for name in PERIODS for row in expected_totals(awkward_folder, name)}
     horizons = {("member", True): "lifetime", ("member", False): "since_withdrawal"}
-    expected = []
+    expected = [(None, "day", row[0], *row[2:5], None) for row in expected_totals(awkward_folder, "day")]
     for request_id, _, route, username, from_beginning in map(dict.values, awkward["read_requests"]):
         key = ("month" if route == "monthly" else horizons.get((route, from_beginning)), username)
         if key in known:
@@ -111,6 +122,88 @@ def test_requests_are_answered_from_the_services_tables(spark, awkward, awkward_
     assert_same_rows(plans.service_read_requests(spark, awkward_folder), expected)
 
 
+def test_the_daily_snapshot_is_read_from_the_day_jobs_table(spark, awkward_folder):
+    expected = [row[:-1] for row in expected_totals(awkward_folder, "day")]
+    assert_same_rows(plans.service_daily_snapshot(spark, awkward_folder), expected)
+
+
+def test_the_export_holds_all_four_horizons_to_the_last_digit(spark, awkward_folder):
+    exported = plans.service_totals_export(spark, awkward_folder)
+    totals = exported.select("horizon", "msg_key", "period_start", *brute_force.MEASURES, "last_withdraw")
+    assert_same_rows(totals, [(*row[:5], row[5] or 0, row[6]) for row in expected_horizons(awkward_folder)])
+    for row in exported.collect():
+        fields = json.loads(row.msg_value, parse_float=Decimal)
+        time = fields.pop("lastWithdraw", None)
+        assert fields == {"validBetAmount": row.valid_bet_amount, "settle": row.settle, "winLoss": row.win_loss}
+        assert (time and datetime.fromisoformat(time)) == row.last_withdraw
+
+
+def test_a_restored_service_ends_with_the_same_totals_and_only_the_later_alerts(spark, sample_folder):
+    earlier = {row[:2]: row[-1] for row in expected_horizons(sample_folder, HANDOVER_AT)}
+    expected = [
+        (*row[:-1], row[:2] in earlier, row[-1] and row[-1] - earlier.get(row[:2], 0))
+        for row in expected_horizons(sample_folder)
+    ]
+    assert_same_rows(plans.service_restore(spark, sample_folder), expected)
+
+
+def test_a_failed_or_repeated_restore_counts_exactly_once(spark, warehouse, risk_config, topics, streams):
+    def export(*changes):
+        good = {"horizon": "lifetime", "msg_key": "a", "msg_value": '{"validBetAmount":10,"settle":90,"winLoss":80}'}
+        return frame(spark, [good | change for change in ({}, *changes)], STORE_MESSAGES)
+
+    service = RiskService(warehouse, risk_config, TODAY)
+    # The damaged messages are made up for the test.
+    flaws = {
+        "not_object": {"msg_key": "b", "msg_value": '{"settle":'},
+        "bad_field": {"msg_key": "b", "msg_value": '{"settle":1}'},
+        "wrong_period": {"horizon": "day"},
+        "conflicting_messages": {"msg_value": '{"validBetAmount":1,"settle":1,"winLoss":0}'},
+    }
+    for reason, flaw in flaws.items():
+        with pytest.raises(RestoreError, match=reason):
+            service.restore(export(flaw))
+    with pytest.raises(RestoreError, match="did not finish"):
+        service.start_job("lifetime")
+
+    service.restore(export({}))
+    assert_same_rows(service.totals_with_alert_counts("lifetime"), [("a", 10, 90, 80, 0)])
+    for seq in (1, 2):
+        topics[BET_TOPIC].send(settlement(seq, "a", 20, 0))
+        service.catch_up(streams, ["lifetime"])
+        service.restore(export())
+    assert_same_rows(service.totals_with_alert_counts("lifetime"), [("a", 50, 90, 40, 1)])
+
+
+def test_a_backlog_takes_several_commits_and_gives_the_same_alerts(spark, warehouse, risk_config, topics, streams):
+    service, random = RiskService(warehouse, risk_config), Random(8)
+    sent = [settlement(seq, random.choice("abc"), 10, random.choice([0, 40])) for seq in range(300)]
+    topics[BET_TOPIC].send(*random.sample(sent, len(sent)))
+    topics[CONFIG_TOPIC].send(message(400, '{"rewardBet":5}'))
+    many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    with session_settings(spark, {**many_files, BATCH_BYTES_PER_CORE.key: "1"}):
+        service.catch_up(streams, ["lifetime"])
+    assert last_commit(warehouse / "lifetime_job") == 2
+    totals = brute_force.totals_and_alert_counts(brute_force.decode(BET_TOPIC, sent)[0])
+    expected = [(key[1], *values) for key, values in totals.items() if key[0] == "lifetime"]
+    assert_same_rows(service.totals_with_alert_counts("lifetime"), expected)
+    assert [f"/{CONFIG_TOPIC}/" in path for path in service.intake.read(CONFIG_TOPIC).inputFiles()] == [True]
+    with pytest.raises(RestoreError, match="already run"):
+        service.restore(frame(spark, [], STORE_MESSAGES))
+
+
+def test_alerts_are_read_for_the_current_periods_or_for_one_day_of_arrival(warehouse, risk_config, topics, streams):
+    service, next_day = RiskService(warehouse, risk_config), 86_400
+    for seq in (1, next_day):
+        topics[BET_TOPIC].send(settlement(seq, "a", 1, 9, settleTime="2020-05-05T12:00:00"))
+        service.catch_up(streams, ["day"])
+    assert service.alerts().isEmpty()
+    assert service.alerts(on=date(2020, 5, 5)).count() == service.alerts(all_periods=True).count() == 2
+    one_day = service.alerts(all_periods=True, raised_on=date(2024, 1, 16))
+    assert_same_rows(one_day.select("seq"), [(next_day,)])
+    assert all("batch_id=1" in path for path in one_day.inputFiles())
+
+
 def test_the_audit_finds_a_service_that_has_caught_up_in_order(spark, awkward_folder):
     members = {name: expected_totals(awkward_folder, name) for name in PERIODS}
     members["since_withdrawal"] = expected_since_withdrawal(awkward_folder)

@@ -5,10 +5,13 @@ from functools import partial
 from pathlib import Path
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stakewatch.functions.horizons import DAY, LIFETIME
+from stakewatch.operators.cooldown import blocks_in_play, pick_notices
 from stakewatch.streaming.alerts import AlertJob, NoticeJob
 from stakewatch.streaming.pairing import PairingJob
 from stakewatch.streaming.running import LostCheckpointError, wait_for
@@ -167,11 +170,76 @@ def test_a_row_that_comes_after_its_instant_was_closed_is_still_reported(warehou
     assert_same_rows(job.pairs().select("bet_seq", "withdrawal_seq"), [(9 * HOUR, 9 * HOUR), (1, None)])
 
 
-def test_rows_lost_to_a_watermark_are_logged(warehouse, bets, caplog):
-    job = SessionJob(warehouse)
+def test_a_waiting_row_is_written_only_once(spark, warehouse, bets, withdrawals):
+    job = PairingJob(warehouse)
+    for first in (0, 100, 200):
+        wait_for(job.start(bets.send(*(bet(seq, "a") for seq in range(first, first + 100))), withdrawals.stream))
+    written = spark.read.parquet(f"{warehouse.path}/pairing_job/waiting", recursiveFileLookup=True)
+    assert written.count() == job.waiting().count() == 300
+
+
+def test_windows_count_events_from_before_1970(warehouse, bets):
+    times = [datetime(1, 1, 2, 3), datetime(1969, 6, 1, 3), at(0)]
+    stream = bets.send(*(bet(1, "a", 1, 5, 4, record_ts=time, settle_time=time) for time in times))
+    sessions, bursts, days = SessionJob(warehouse), SlidingBreachJob(warehouse, 2), DailyCloseJob(warehouse)
+    wait_for(*(job.start(stream) for job in (sessions, bursts, days)))
+    assert_same_rows(sessions.sessions().select("session_start"), list(zip(times)))
+    assert_same_rows(days.days().selectExpr("string(period_start)"), [(time.date().isoformat(),) for time in times])
+    starts = [(time - timedelta(minutes=minutes),) for time in times for minutes in (0, 15, 30, 45)]
+    assert_same_rows(bursts.breaches().select("window_start"), starts)
+
+
+def test_every_event_is_either_in_a_session_or_set_aside(warehouse, bets, caplog):
+    job, watermark = SessionJob(warehouse), 9 * HOUR - 600
     wait_for(job.start(bets.send(bet(9 * HOUR, "a", 1, 1, 0))))
-    wait_for(job.start(bets.send(bet(1, "a", 1, 1, 0))))
-    assert "session_job dropped 1 rows" in caplog.text
+    lone = [bet(1, "a", 2, 2, 0), bet(watermark - 1800, "b", 4, 4, 0), bet(watermark - 1799, "c", 8, 8, 0)]
+    chained = [bet(watermark - 3000, "d", 16, 16, 0), bet(watermark - 1500, "d", 32, 32, 0)]
+    wait_for(job.start(bets.send(*lone, *chained)))
+    crash(warehouse)
+    wait_for(job.start(bets.stream))
+    assert_same_rows(job.late_events().select("username", "settle"), [("a", 2), ("b", 4)])
+    assert_same_rows(job.sessions().select("username", "settle"), [("a", 1), ("c", 8), ("d", 48)])
+    assert "session_job set aside rows" in caplog.text
+
+
+def test_an_event_is_set_aside_for_just_the_sliding_windows_that_had_closed(warehouse, bets):
+    job = SlidingBreachJob(warehouse, threshold=2)
+    wait_for(job.start(bets.send(bet(26 * 60, "a", 1, 0, -1))))
+    wait_for(job.start(bets.send(bet(14 * 60, "b", 1, 5, 4))))
+    assert_same_rows(job.late_events().select("username", "window_start", "settle"), [("b", at(-2700), 5)])
+    assert_same_rows(job.breaches().select("window_start"), [(at(-1800),), (at(-900),), (at(0),)])
+
+
+def test_an_event_stamped_in_time_but_delivered_after_its_day_closed_is_set_aside(warehouse, bets):
+    job, closing, minute = DailyCloseJob(warehouse), datetime(2024, 1, 17, 17), timedelta(minutes=1)
+    clock = bet(2, "a", 2, 2, 0, record_ts=closing + 11 * minute, settle_time=closing)
+    wait_for(job.start(bets.send(bet(1, "a", 1, 1, 0), clock)))
+    wait_for(job.start(bets.send(bet(3, "a", 4, 4, 0, record_ts=closing - minute))))
+    crash(warehouse)
+    wait_for(job.start(bets.stream))
+    assert_same_rows(job.days().select("period_start", "settle"), [(TODAY, 1), (closing.date(), 2)])
+    assert_same_rows(job.late_events().select("seq", "period_start", "settle"), [(3, TODAY, 4)])
+
+
+def test_a_bots_notices_are_exact_although_few_of_its_alerts_reach_one_task(spark):
+    random = np.random.default_rng(0)
+    millis = {"bot": random.integers(1, 400, 200_000).cumsum(), "casual": random.integers(1, 10**5, 2000).cumsum()}
+    expected = []
+    for username, times in millis.items():
+        quiet_until = 1000 * HOUR if username == "bot" else 0
+        for time in times.tolist():
+            if time >= quiet_until:
+                expected.append((username, time))
+                quiet_until = time + 1000 * HOUR
+
+    members = spark.createDataFrame(pa.table({"username": list(millis), "millis": list(millis.values())}))
+    start = "TIMESTAMP_NTZ '2024-01-15 03:00:00'"
+    alerts = members.selectExpr("username", "explode(millis) AS seq").selectExpr(
+        "*", f"{start} + seq * INTERVAL '0.001' SECOND AS record_ts", "5.0 AS payout_ratio", "2 AS reward_bet"
+    )
+    arguments = alerts, spark.sql(f"SELECT 'bot' AS username, {start} AS record_ts"), timedelta(hours=1)
+    assert_same_rows(pick_notices(*arguments).select("username", "seq"), expected)
+    assert blocks_in_play(*arguments).where("username = 'bot'").selectExpr("sum(size(times))").first()[0] < 8000
 
 
 def test_alerts_stay_exact_when_a_micro_batch_is_lost_from_the_cache(spark, warehouse, bets):

@@ -3,14 +3,15 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from stakewatch.schemas import LONG, TEXT, schema
-from stakewatch.scratch import CHECKPOINT_DIR_KEY, new_shared_folder, scratch_folder
-from stakewatch.settings import SHUFFLE_PARTITIONS_KEY, shuffle_partitions
+from stakewatch.scratch import CHECKPOINT_DIR_KEY, iterations, new_shared_folder, scratch_folder
+from stakewatch.settings import SHUFFLE_PARTITIONS_KEY, session_settings, shuffle_partitions
 from stakewatch.sinks.tables import AppendTable, Table, UpsertTable
 from tests.support.compare import assert_same_rows
-from tests.support.rows import frame, session_settings
+from tests.support.rows import frame
 
 PAIRS = schema(key=TEXT, value=LONG)
 
@@ -67,6 +68,29 @@ def test_a_read_can_be_narrowed_to_some_keys_null_included(spark, warehouse):
     assert_same_rows(table.read(matching=pairs(spark, a=9, z=9).union(unnamed)), [("a", 2), (None, 0)])
 
 
+def test_a_few_keys_are_read_from_their_own_buckets_only(spark, warehouse):
+    table = UpsertTable(warehouse, PAIRS, ["key"], generation_length=2, bucketed=True)
+    for batch_id, changes in enumerate([{f"k{number}": 0 for number in range(200)}, {"k1": 1}, {"k2": 2}, {"k3": 3}]):
+        table.upsert(pairs(spark, **changes), batch_id)
+    assert table.read().count() == 200 and table.read(matching=pairs(spark)).isEmpty()
+    assert_same_rows(table.read(matching=pairs(spark, k2=0, k3=0)), [("k2", 2), ("k3", 3)])
+    files = list(Path(warehouse.path).glob("generation=1/batch_id=2/bucket=*/*.parquet"))
+    others = [file for file in files if "k1" not in pq.ParquetFile(file).read()["key"].to_pylist()]
+    for file in others:
+        # Damaged on purpose, so that opening the file would fail the read.
+        file.write_bytes(b"unreadable")
+    assert len(others) == 7
+    assert_same_rows(table.read(matching=pairs(spark, k1=0)), [("k1", 1)])
+
+
+def test_a_loop_keeps_only_its_latest_result(spark):
+    with iterations(spark, "loop") as advance:
+        first = Path(advance(pairs(spark, a=1)).inputFiles()[0].removeprefix("file://"))
+        second = Path(advance(pairs(spark, a=2)).inputFiles()[0].removeprefix("file://"))
+        assert second.exists() and not first.exists()
+    assert not second.exists()
+
+
 def test_an_upsert_out_of_order_is_refused(spark, warehouse):
     table = UpsertTable(warehouse, PAIRS, ["key"])
     table.upsert(pairs(spark, a=1), 5)

@@ -26,7 +26,7 @@ TRAINING_BYTES = 2 << 20
 MAX_GRAMS = 8_000_000
 _CHUNK_BYTES = 3 << 20
 _LETTER = r"\p{L}"
-_VERDICT = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
+_RESULT = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class LanguageModels:
             scores[has_letters] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
             rates[has_letters] = bits.min(axis=0) / lengths
         fields = [pa.array(names, pa.string()), scores, pa.array(rates, mask=~has_letters)]
-        return pa.StructArray.from_arrays(fields, list(_VERDICT))
+        return pa.StructArray.from_arrays(fields, list(_RESULT))
 
     def _code_lengths(self, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The bits of each text, with one row for each language. A distinct gram descends each tree once."""
@@ -87,8 +87,8 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     is ``und`` with score 0 and null bits, as is every text if no language was learned. Every row is judged on its
     own. Other columns pass through; those with the new names are replaced.
     """
-    returns = ", ".join(f"{name} {kind}" for name, kind in _VERDICT.items())
-    return docs.drop(*_VERDICT).select("*", F.inline(F.array(map_texts("text", models.judge, returns, _CHUNK_BYTES))))
+    returns = ", ".join(f"{name} {kind}" for name, kind in _RESULT.items())
+    return docs.drop(*_RESULT).select("*", F.inline(F.array(map_texts("text", models.judge, returns, _CHUNK_BYTES))))
 
 
 def _training_sample(labelled: DataFrame, training_bytes: int, store: Store) -> DataFrame:

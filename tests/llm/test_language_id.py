@@ -83,8 +83,8 @@ def test_odd_and_repeated_rows_are_judged_in_place(spark, models):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = train_language_models(spark.createDataFrame([("bb", "same"), ("aa", "same")], LABELLED))
-    verdict = twins.judge(pa.array(["some"]))[0].as_py()
-    assert (verdict["lang_pred"], verdict["score"]) == ("aa", 0.5)
+    result = twins.judge(pa.array(["some"]))[0].as_py()
+    assert (result["lang_pred"], result["score"]) == ("aa", 0.5)
 
 
 def test_without_training_rows_everything_is_undetermined(spark):

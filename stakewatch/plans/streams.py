@@ -65,7 +65,7 @@ def stream_threshold_reload(spark: SparkSession, folder: str) -> DataFrame:
     def thresholds_so_far(inbox: Inbox) -> Thresholds:
         return Thresholds(inbox.read("risk_config_changes"), archive.read("risk_config"))
 
-    for inbox in replay(archive, "bet_records", "risk_config_changes"):
+    for inbox in replay(archive, "bet_records", "risk_config_changes", at_least=2):
         wait_for(job.start(inbox.stream("bet_records"), partial(thresholds_so_far, inbox)))
     return job.usage()
 
@@ -84,7 +84,7 @@ def backfill_then_stream(spark: SparkSession, folder: str, *, cut: datetime = HI
 def stream_since_withdrawal_lagging(spark: SparkSession, folder: str) -> DataFrame:
     """Keep since-withdrawal totals right while the withdrawals run one delivery behind the bets."""
     job = SinceWithdrawalJob(open_warehouse(spark))
-    for inbox in replay(Archive(spark, folder), "bet_records", "withdrawals", lagging="withdrawals"):
+    for inbox in replay(Archive(spark, folder), "bet_records", "withdrawals", lagging="withdrawals", at_least=2):
         wait_for(job.start(inbox.stream("bet_records"), inbox.stream("withdrawals")))
     return job.totals().select(*SINCE_WITHDRAWAL_TOTALS.names)
 

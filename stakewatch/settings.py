@@ -29,7 +29,7 @@ MAX_BROADCAST_BYTES = Setting("spark.stakewatch.maxBroadcastBytes", 64 << 20)
 # The most stored bytes that a micro-batch takes for each core. A backlog is worked off in such steps.
 BATCH_BYTES_PER_CORE = Setting("spark.stakewatch.batchBytesPerCore", 128 << 20)
 # The fewest pieces in which an archive is replayed to a streaming job.
-MIN_DELIVERIES = Setting("spark.stakewatch.replay.minDeliveries", 2)
+MIN_DELIVERIES = Setting("spark.stakewatch.replay.minDeliveries", 1)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -31,6 +31,10 @@ class Archive:
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
 
+    def pattern_of(self, name: str) -> str:
+        """``path_of`` as a glob pattern, without which Spark does not stream a single file."""
+        return f"{self.folder}/{{{name}.parquet}}"
+
     def read(self, name: str) -> DataFrame:
         """The whole table."""
         declared = TABLE_SCHEMAS[name]
@@ -42,9 +46,7 @@ class Archive:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of bounded micro-batches, in no particular order."""
-        # Spark streams a single file only when a pattern names it.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return folder_feed(self.spark, pattern, TABLE_SCHEMAS[name], **batch_limit(self.spark))
+        return folder_feed(self.spark, self.pattern_of(name), TABLE_SCHEMAS[name], **batch_limit(self.spark))
 
     @property
     def bets(self) -> DataFrame:

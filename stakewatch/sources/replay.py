@@ -1,14 +1,15 @@
 """Feeding archived tables to a streaming job in the order in which they were first received.
 
 Archive files are in no particular order, but alerts, sessions and watermarks depend on it. A replay copies
-the tables once, cut at common times, and hands the pieces to the job's input folders one after another.
+the tables once, cut at common times, and hands the pieces to the job's input folders one after another. Tables
+that fit into a single micro-batch need no cutting, and are streamed from where they lie.
 """
 
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stakewatch.functions.search import count_at_or_below, rows_literal
@@ -28,32 +29,45 @@ _MAX_UNGATHERED_DELIVERIES = 8
 
 @dataclass(frozen=True)
 class Inbox:
-    """The folders into which a replay delivers, one per table."""
+    """Where a replay delivers each table, and the condition that the wanted rows there meet."""
 
-    folder: Folder
+    spark: SparkSession
+    paths: Mapping[str, str]
+    conditions: Mapping[str, Column]
 
     def stream(self, name: str) -> DataFrame:
         """A table's deliveries as a stream."""
-        return folder_feed(self.folder.spark, (self.folder / name).path, TABLE_SCHEMAS[name])
+        return folder_feed(self.spark, self.paths[name], TABLE_SCHEMAS[name]).where(self.conditions[name])
 
     def read(self, name: str) -> DataFrame:
         """What has been delivered of a table so far."""
-        reader = self.folder.spark.read.schema(TABLE_SCHEMAS[name])
-        return reader.parquet((self.folder / name).path, recursiveFileLookup=True)
+        reader = self.spark.read.schema(TABLE_SCHEMAS[name])
+        return reader.parquet(self.paths[name], recursiveFileLookup=True).where(self.conditions[name])
 
 
 def replay(
-    archive: Archive, *names: str, only: Mapping[str, Column] | None = None, lagging: str | None = None
+    archive: Archive,
+    *names: str,
+    only: Mapping[str, Column] | None = None,
+    lagging: str | None = None,
+    at_least: int = 1,
 ) -> Iterator[Inbox]:
     """Deliver the named tables in step, yielding after each delivery so that the job can catch up.
 
-    The first table decides where the cuts fall. Deliveries are about equally large and become more numerous
-    as it grows. A table named in ``only`` delivers just the rows that meet its condition. The table named
+    The first table decides where the cuts fall. There are ``at_least`` so many deliveries, about equally large,
+    and more as it grows. A table named in ``only`` delivers just the rows that meet its condition. The table named
     ``lagging`` is handed over one delivery late.
     """
-    tables = {name: archive.read(name).where((only or {}).get(name, F.lit(True))) for name in names}
-    schedule = _Schedule.for_table(tables[names[0]])
-    with scratch_folder(archive.spark, "replay") as scratch:
+    spark, conditions = archive.spark, dict.fromkeys(names, F.lit(True)) | dict(only or {})
+    tables = {name: archive.read(name).where(conditions[name]) for name in names}
+    size = tables[names[0]].count()
+    needed = math.ceil(size / (_ROWS_PER_CORE_AND_DELIVERY * spark.sparkContext.defaultParallelism))
+    count = min(max(needed, at_least, MIN_DELIVERIES.of(spark)), _MAX_DELIVERIES) if size else 1
+    if count == 1 and not lagging:
+        yield Inbox(spark, {name: archive.pattern_of(name) for name in names}, conditions)
+        return
+    schedule = _Schedule.for_table(tables[names[0]], size, count)
+    with scratch_folder(spark, "replay") as scratch:
         waiting, inbox = scratch / "waiting", scratch / "inbox"
         for name, rows in tables.items():
             schedule.write_pieces(rows, waiting / name)
@@ -63,7 +77,7 @@ def replay(
                 piece = f"{name}/delivery={number - 1 if name == lagging else number}"
                 if (waiting / piece).exists():
                     (waiting / piece).move_to(inbox / piece)
-            yield Inbox(inbox)
+            yield Inbox(spark, {name: (inbox / name).path for name in names}, conditions)
 
 
 @dataclass(frozen=True)
@@ -74,13 +88,10 @@ class _Schedule:
     rows_per_file: int
 
     @classmethod
-    def for_table(cls, rows: DataFrame) -> "_Schedule":
-        spark = rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
+    def for_table(cls, rows: DataFrame, size: int, count: int) -> "_Schedule":
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         shares = ", ".join(f"{step / _MAX_DELIVERIES}D" for step in range(_MAX_DELIVERIES))
-        size, quantiles = rows.selectExpr("count(*)", f"percentile_approx(record_ts, array({shares}), 1000)").first()
-        needed = math.ceil(size / (_ROWS_PER_CORE_AND_DELIVERY * cores))
-        count = min(max(needed, MIN_DELIVERIES.of(spark)), _MAX_DELIVERIES) if size else 1
+        (quantiles,) = rows.selectExpr(f"percentile_approx(record_ts, array({shares}), 1000)").first()
         cuts = [Row(start=quantiles[number * _MAX_DELIVERIES // count]) for number in range(1, count)]
         return cls(cuts, max(_MIN_ROWS_PER_FILE, math.ceil(size / (count * cores))))
 

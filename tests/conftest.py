@@ -23,6 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # So that every replayed job is stopped and resumed at least once.
+            MIN_DELIVERIES.key: "2",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -3,12 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stakewatch.plans import streams, streams_sql
 from stakewatch.settings import MIN_DELIVERIES, session_settings
 from stakewatch.sources.archive import Archive
 from stakewatch.sources.replay import replay
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
 def times_in(inbox, name):
@@ -39,7 +40,7 @@ def test_a_lagging_table_comes_one_delivery_late(spark, awkward, awkward_folder)
 def test_the_copy_is_removed_and_the_archive_is_left_alone(spark, awkward_folder):
     archived = set(Path(awkward_folder).iterdir())
     *_, inbox = replay(Archive(spark, awkward_folder), "withdrawals")
-    assert not inbox.folder.exists() and set(Path(awkward_folder).iterdir()) == archived
+    assert not Path(inbox.paths["withdrawals"]).exists() and set(Path(awkward_folder).iterdir()) == archived
 
 
 def test_a_table_can_be_a_partitioned_folder_of_files(spark, awkward_folder, tmp_path):
@@ -47,4 +48,15 @@ def test_a_table_can_be_a_partitioned_folder_of_files(spark, awkward_folder, tmp
     bets.write.parquet(str(tmp_path / "bet_records.parquet"), partitionBy="month")
     folder = str(tmp_path)
     assert_matches_sql(streams.stream_period_totals(spark, folder), streams_sql.PERIOD_TOTALS, awkward_folder)
-    assert_matches_sql(streams.stream_betting_sessions(spark, folder), streams_sql.BETTING_SESSIONS, awkward_folder)
+    for deliveries in "12":
+        with session_settings(spark, {MIN_DELIVERIES.key: deliveries}):
+            sessions = streams.stream_betting_sessions(spark, folder)
+        assert_matches_sql(sessions, streams_sql.BETTING_SESSIONS, awkward_folder)
+
+
+def test_a_table_that_fits_one_delivery_is_not_copied(spark, awkward_folder):
+    archive, is_wanted = Archive(spark, awkward_folder), F.isnotnull("username")
+    with session_settings(spark, {MIN_DELIVERIES.key: "1"}):
+        (inbox,) = replay(archive, "bet_records", only={"bet_records": is_wanted})
+    assert inbox.read("bet_records").inputFiles() == archive.bets.inputFiles()
+    assert_same_rows(inbox.read("bet_records"), archive.bets.where(is_wanted))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.llm.corpus import DOCUMENT_COLUMNS, read_table
 from stakewatch.llm.language_id import identify_language, train_language_models
-from stakewatch.llm.queries import packing_manifest
+from stakewatch.llm.packing import cut_pieces, pack
 from stakewatch.llm.secret_model import RandomnessModel, labelled_samples
 from stakewatch.llm.secret_scan import redact, scan_secrets
 from stakewatch.llm.simhash import drop_near_duplicates
@@ -56,7 +56,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and place every piece of every row in a sequence. A null or empty text is the separator alone."""
-    return packing_manifest(docs, WordTokenizer(spark))
+    return pack(cut_pieces(docs, WordTokenizer(spark), with_ids=False))
 
 
 STAGES = [

@@ -1,11 +1,8 @@
 """Short digests of the operators' outputs, for comparing runs without moving the outputs themselves."""
 
 import hashlib
-import zlib
-from collections.abc import Iterator
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,21 +27,13 @@ def ids_sha256(ids: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def digest(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row).hexdigest() for row in _as_unsigned(lists)], pa.string())
+        values = lists.flatten().to_numpy().astype("<i4", copy=False)
+        bounds = pairwise(offsets_of(lengths_of(lists)).tolist())
+        return pa.array([hashlib.sha256(values[start:end]).hexdigest() for start, end in bounds], pa.string())
 
     return digest(ids)
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The unsigned CRC-32 of token ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row) for row in _as_unsigned(lists)], pa.int64())
-
-    return checksum(ids)
-
-
 def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted segments back, and digest each conversation's turns and the text under its loss mask.
 
@@ -66,8 +55,3 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         sha256(all_loss).alias("loss_sha256"),
         "formatted_chars",
     )
-
-
-def _as_unsigned(lists: pa.ListArray) -> Iterator[np.ndarray]:
-    values = lists.flatten().to_numpy().astype("<i4", copy=False)
-    return (values[start:end] for start, end in pairwise(offsets_of(lengths_of(lists)).tolist()))

@@ -5,6 +5,7 @@ their own; between epochs every island sends its best packing to the next one ar
 left poorly filled are then pooled across shards and searched again.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,9 +25,10 @@ from stakewatch.settings import shuffle_partitions
 SEQUENCE_TOKENS = 4096
 SEPARATOR_ID = 1
 _WELL_FILLED = 0.99
-# A word is encoded once per chunk, so large chunks save work.
+# A word is encoded once per chunk, so large chunks save work. Their ids are spelled out in small parts.
 _CHUNK_BYTES = 24 << 20
-_PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+_PART_BYTES = 1 << 20
+_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _ISLANDS = "shard long, island int, lengths array<long>, population array<array<int>>, cost array<double>"
 
 
@@ -47,27 +49,29 @@ class Search:
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer: WordTokenizer, capacity: int = SEQUENCE_TOKENS, separator_id: int = SEPARATOR_ID
+    docs: DataFrame,
+    tokenizer: WordTokenizer,
+    capacity: int = SEQUENCE_TOKENS,
+    separator_id: int = SEPARATOR_ID,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Each ``text`` as token ids followed by the separator, cut only where it exceeds ``capacity``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``. A null
-    or empty text is the separator alone. Every row gives its own pieces, also a repeated one or one without
-    ``doc_id``. Other columns are ignored.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, ``ids_crc32`` (of
+    the ids as little-endian 32-bit integers) and, unless only a manifest is wanted, the ``ids``. A null or empty
+    text is the separator alone. Every row gives its own pieces, also a repeated one or one without ``doc_id``.
+    Other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], _CHUNK_BYTES)):
-            encoded = tokenizer.encode_texts(texts["text"])
-            counts = lengths_of(encoded)
-            ids = np.insert(encoded.flatten().to_numpy(), offsets_of(counts)[1:], separator_id)
-            rows, numbers = run_members(counts // capacity + 1)
-            starts = numbers * capacity
-            lengths = np.minimum(counts[rows] + 1 - starts, capacity)
-            columns = [texts["doc_id"].take(rows), numbers.astype(np.int32), starts, lengths, lists_of(ids, lengths)]
-            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
+        for rows in (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"], _CHUNK_BYTES)):
+            parts = [rows[part] for part in text_chunks(rows["text"], _PART_BYTES)]
+            for part, ids in zip(parts, tokenizer.encode_texts(*(part["text"] for part in parts))):
+                pieces = _pieces_of(part["doc_id"], ids, capacity, separator_id)
+                yield pieces if with_ids else pieces.drop_columns("ids")
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    schema = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, search: Search = Search()) -> DataFrame:
@@ -113,6 +117,17 @@ def migrate(islands: DataFrame, count: int) -> DataFrame:
     return moved.groupBy("shard", "island").agg(F.first("lengths").alias("lengths"), together.alias("population"))
 
 
+def _pieces_of(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, separator_id: int) -> pa.RecordBatch:
+    counts = lengths_of(encoded)
+    ids = np.insert(encoded.flatten().to_numpy(), offsets_of(counts)[1:], separator_id).astype("<i4", copy=False)
+    rows, numbers = run_members(counts // capacity + 1)
+    starts = numbers * capacity
+    lengths = np.minimum(counts[rows] + 1 - starts, capacity)
+    checksums = [zlib.crc32(piece) for piece in np.split(ids, offsets_of(lengths)[1:-1])]
+    places = {"doc_id": doc_ids.take(rows), "piece": numbers.astype(np.int32), "start": starts, "length": lengths}
+    return pa.record_batch({**places, "ids_crc32": checksums, "ids": lists_of(ids, lengths)})
+
+
 def _repack(items: DataFrame, capacity: int, search: Search) -> DataFrame:
     """Search each shard, starting from the sequences its items are in, so that the result is never worse."""
     shard = dealt(items.count() // search.shard_pieces + 1, "sequence_id").alias("shard")

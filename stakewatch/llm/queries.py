@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakewatch.llm import bpe
 from stakewatch.llm.columns import or_empty
 from stakewatch.llm.corpus import read_in_portions, read_table
-from stakewatch.llm.digests import ids_crc32, ids_sha256, sha256, words_sha256
+from stakewatch.llm.digests import ids_sha256, sha256, words_sha256
 from stakewatch.llm.embedding_dedup import near_duplicate_vectors
 from stakewatch.llm.language_id import identify_language, train_language_models
 from stakewatch.llm.packing import cut_pieces, pack
@@ -60,12 +60,8 @@ def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
-    return packing_manifest(read_table(spark, folder, "documents"), WordTokenizer(spark, tokenizer_file))
-
-
-def packing_manifest(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their ids."""
-    return pack(cut_pieces(docs, tokenizer).withColumn("ids_crc32", ids_crc32("ids")).drop("ids"))
+    docs = read_table(spark, folder, "documents")
+    return pack(cut_pieces(docs, WordTokenizer(spark, tokenizer_file), with_ids=False))
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ space, and a text's ids are those of its words in order. The merges are left to
 import json
 import os
 import re
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from stakewatch.llm.arrays import concatenate_runs, lengths_of, map_distinct, split_words
+from stakewatch.llm.arrays import concatenate_runs, lengths_of, map_distinct, offsets_of, split_words
 
 DEFAULT_FILE_NAME = "word_bpe_49k.json"
 
@@ -90,10 +92,16 @@ class WordTokenizer:
         pre_tokens = self.pre_tokens(words)
         return concatenate_runs(map_distinct(pre_tokens.flatten(), self.merge), lengths_of(pre_tokens))
 
-    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, without added special tokens."""
-        words = split_words(texts)
-        return concatenate_runs(map_distinct(words.flatten(), self.encode_words), lengths_of(words))
+    def encode_texts(self, *parts: pa.Array) -> Iterator[pa.ListArray]:
+        """For each part, the ids of its texts, without added special tokens.
+
+        A word is encoded once for all parts, but only one part's ids are in memory at a time.
+        """
+        counts, words = zip(*((lengths_of(split), split.flatten()) for split in map(split_words, parts)))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        ids, bounds = self.encode_words(words.dictionary), offsets_of([own.sum() for own in counts])
+        for own, (start, end) in zip(counts, pairwise(bounds)):
+            yield concatenate_runs(ids.take(words.indices[start:end]), own)
 
     def _pre_tokens_of(self, word: str) -> list[str]:
         library, found = self._library.value, []

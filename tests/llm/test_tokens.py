@@ -29,12 +29,13 @@ def ids_of(library, text):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(FRAGMENTS, max_size=8).map("".join), max_size=4))
 def test_any_text_is_encoded_as_the_library_does(tokenizer, library, texts):
-    assert tokenizer.encode_texts(pa.array(texts, pa.string())).to_pylist() == [ids_of(library, text) for text in texts]
+    parts = tokenizer.encode_texts(pa.array(texts[:1], pa.string()), pa.array(texts[1:], pa.string()))
+    assert [ids for part in parts for ids in part.to_pylist()] == [ids_of(library, text) for text in texts]
 
 
 def test_every_latin_character_is_encoded_as_the_library_does(tokenizer, library):
     texts = [f"a{character}b {character}{character} 1{character}! '{character}" for character in map(chr, range(0x400))]
-    assert tokenizer.encode_texts(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+    assert next(tokenizer.encode_texts(pa.array(texts))).to_pylist() == [ids_of(library, text) for text in texts]
 
 
 def test_a_tokenizer_whose_tokens_span_white_space_is_refused(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stakewatch.functions.horizons import ALERTING_HORIZONS
 from stakewatch.functions.once import where_once
 from stakewatch.functions.ratio import in_breach, wide_payout_ratio
-from stakewatch.functions.search import count_at_or_below, rows_literal
+from stakewatch.functions.search import rows_literal, times_passed
 from stakewatch.operators.ledger import PERIOD_KEYS, RATIO_MEASURES, by_horizon
 from stakewatch.operators.thresholds import Thresholds
 from stakewatch.operators.totals import sums, with_running_totals
@@ -65,7 +65,7 @@ def _switches(thresholds: Thresholds) -> Iterator[Row]:
 
 def _impact_of(entries: DataFrame, switches: Sequence[Row]) -> DataFrame:
     log = rows_literal(switches, _SWITCHES)
-    passed = count_at_or_below(log["changed_at"], len(switches), F.col("record_ts")).alias("passed")
+    passed = times_passed([switch.changed_at for switch in switches]).alias("passed")
     # A member has at most one row per switch here, so a plain window is safe.
     window = Window.partitionBy("username").orderBy("passed")
     standings = (

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, Row
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from stakewatch.functions.once import evaluate_once
+from stakewatch.schemas import TIME, schema
+
+# A larger tree of comparisons would make the generated method too long for the JVM to compile.
+_MAX_COMPILED_TIMES = 64
 
 
 def rows_literal(rows: Sequence[Row], schema: StructType) -> Column:
@@ -18,6 +22,24 @@ def rows_literal(rows: Sequence[Row], schema: StructType) -> Column:
     return F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
 
 
+def times_passed(ascending: Sequence[datetime]) -> Column:
+    """How many of the times are at or before a row's ``record_ts``.
+
+    A short list becomes a balanced tree of comparisons, which stays inside whole-stage code generation.
+    """
+
+    def tree(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"if(record_ts < TIMESTAMP_NTZ '{ascending[middle]}', {tree(low, middle)}, {tree(middle + 1, high)})"
+
+    if len(ascending) <= _MAX_COMPILED_TIMES:
+        return F.expr(tree(0, len(ascending))).cast("int")
+    times = rows_literal([Row(time=time) for time in ascending], schema(time=TIME))["time"]
+    return count_at_or_below(times, len(ascending), F.col("record_ts"))
+
+
 def count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
     """How many of the ``length`` elements of a sorted array are at most ``value``, by binary search."""
     if length == 0:

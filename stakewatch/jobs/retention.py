@@ -13,7 +13,7 @@ def superseded_folders(warehouse: Folder) -> list[str]:
     """What no job will open again: old versions of tables, and the hours of journals that all streams have passed."""
     generations = _ancestors(warehouse.find("{*,*/*}/generation=*/batch_id=*/_SUCCESS"), 2)
     builds = _ancestors(warehouse.find("*/build=*/generation=*/batch_id=*/_SUCCESS"), 3)
-    marks = _ancestors(warehouse.find("*/progress/batch_id=*/_SUCCESS"), 1)
+    marks = _ancestors(warehouse.find("*/{progress,staged}/batch_id=*/_SUCCESS"), 1)
     old_builds = _all_but_newest(builds)
     old_generations = [path for path in _all_but_newest(generations) if path.rpartition("/")[0] not in old_builds]
     journals = sorted(_ancestors(warehouse.find(f"*/*/{RELEASED}"), 1))

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stakewatch.functions.search import count_at_or_below, rows_literal
+from stakewatch.functions.search import rows_literal, times_passed
 from stakewatch.operators.history import History, running_max
 from stakewatch.operators.ledger import ARRIVAL_ORDER
 from stakewatch.schemas import CONFIG_CHANGES
@@ -90,7 +90,7 @@ class Thresholds:
 
     def _search_log(self, events: DataFrame) -> DataFrame:
         log = rows_literal(self._short_log, CONFIG_CHANGES)
-        in_force = count_at_or_below(log["record_ts"], len(self._short_log), F.col("record_ts"))
+        in_force = times_passed([change.record_ts for change in self._short_log])
         return events.withColumn("change", F.get(log, in_force - 1))
 
     def _merge_with_log(self, events: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ that fit into a single micro-batch need no cutting, and are streamed from where
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakewatch.functions.search import count_at_or_below, rows_literal
-from stakewatch.schemas import TIME, schema
+from stakewatch.functions.search import times_passed
 from stakewatch.scratch import scratch_folder
 from stakewatch.settings import MIN_DELIVERIES
 from stakewatch.sinks.folders import Folder
@@ -84,7 +84,7 @@ def replay(
 class _Schedule:
     """The times at which the second and later deliveries start, and a file size that gives each core a share."""
 
-    cuts: list[Row]
+    cuts: list[datetime]
     rows_per_file: int
 
     @classmethod
@@ -92,7 +92,7 @@ class _Schedule:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         shares = ", ".join(f"{step / _MAX_DELIVERIES}D" for step in range(_MAX_DELIVERIES))
         (quantiles,) = rows.selectExpr(f"percentile_approx(record_ts, array({shares}), 1000)").first()
-        cuts = [Row(start=quantiles[number * _MAX_DELIVERIES // count]) for number in range(1, count)]
+        cuts = [quantiles[number * _MAX_DELIVERIES // count] for number in range(1, count)]
         return cls(cuts, max(_MIN_ROWS_PER_FILE, math.ceil(size / (count * cores))))
 
     @property
@@ -100,8 +100,7 @@ class _Schedule:
         return len(self.cuts) + 1
 
     def write_pieces(self, rows: DataFrame, folder: Folder) -> None:
-        starts = rows_literal(self.cuts, schema(start=TIME))["start"]
-        pieces = rows.withColumn("delivery", count_at_or_below(starts, len(self.cuts), F.col("record_ts")))
+        pieces = rows.withColumn("delivery", times_passed(self.cuts))
         if self.deliveries > _MAX_UNGATHERED_DELIVERIES:
             pieces = pieces.hint("rebalance", "delivery")
         pieces.write.option("maxRecordsPerFile", self.rows_per_file).parquet(folder.path, partitionBy="delivery")

@@ -151,6 +151,7 @@ class RiskService:
         """Per horizon, how ``totals`` compare with a batch rebuild from everything received.
 
         A job that has not caught up with the intake shows as a difference, so run this while all are idle.
+        So do restored totals, whose bets the intake never received.
         """
         bets, withdrawals = self.intake.read(BET_TOPIC), self.intake.read(WITHDRAWAL_TOPIC)
         as_of = self._date_to_read(on)

@@ -30,6 +30,14 @@ def test_a_stored_threshold_is_needed_only_where_no_change_applies(spark):
         thresholds.attach(frame(spark, [bet(4, "a")], BETS))
 
 
+@pytest.mark.parametrize("count", [0, 64, 65])
+def test_each_event_gets_the_change_in_force_however_the_log_is_searched(spark, count):
+    thresholds = thresholds_of(spark, [change(seq, 2 * seq, 3) for seq in range(1, count + 1)])
+    attached = thresholds.attach(frame(spark, [bet(second, "a") for second in range(140)], BETS))
+    expected = [(second, min(second // 2, count) or None) for second in range(140)]
+    assert_same_rows(attached.select("seq", "change_seq"), expected)
+
+
 @pytest.mark.parametrize(
     "query", [alerts.member_breach_status, alerts.threshold_asof_join, alerts.daily_alerts, alerts.alert_table_load]
 )

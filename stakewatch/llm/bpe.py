@@ -15,6 +15,7 @@ from stakewatch.llm.columns import dealt, groups_for, map_texts, text_bytes, wor
 from stakewatch.llm.tokenizer import WordTokenizer
 
 BLOCK_BYTES = 8 << 20
+_WORDS_PER_TASK = 200_000
 _CHUNK_IDS = 500_000
 
 
@@ -32,12 +33,13 @@ def encode(docs: DataFrame, words: DataFrame, block_bytes: int = BLOCK_BYTES) ->
     """
     block = dealt(groups_for(docs, text_bytes(docs), block_bytes), "doc_id")
     # Both branches derive the block from ``doc_id`` after this shuffle, which lets them share it.
-    blocked = docs.select("doc_id", "text").repartition(block)
-    texts = blocked.withColumn("block", block)
-    used = blocked.select(block.alias("block"), F.explode(words_of("text")).alias("word")).distinct()
-    known = used.join(words, "word")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
-    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_ids_by_position, schema)
+    blocked = docs.select(F.col("doc_id").cast("long"), "text").repartition(block)
+    used = blocked.withColumn("block", block).groupBy("block").applyInArrow(_words_of_block, "block long, word string")
+    # Each task holds a bounded share of the table in a hash map, which spares sorting both sides.
+    tasks = groups_for(words, words.count(), _WORDS_PER_TASK)
+    known = used.repartition(tasks, "word").join(words.repartition(tasks, "word").hint("shuffle_hash"), "word")
+    blocks = blocked.withColumn("block", block).groupBy("block").cogroup(known.groupBy("block"))
+    return blocks.applyInArrow(_ids_by_position, "doc_id long, ids array<int>")
 
 
 def piece_table(tokenizer: WordTokenizer) -> pa.RecordBatch:
@@ -64,6 +66,11 @@ def decode(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     return encoded.withColumn("decoded", decoded(F.col("ids").cast("array<int>"))).drop("ids")
 
 
+def _words_of_block(texts: pa.Table) -> pa.Table:
+    words = split_words(texts["text"].combine_chunks()).flatten().unique()
+    return pa.table({"block": pa.repeat(texts["block"][0], len(words)), "word": words})
+
+
 def _ids_by_position(texts: pa.Table, known: pa.Table) -> pa.Table:
     words = split_words(texts["text"].combine_chunks())
     entries = pc.index_in(words.flatten(), known["word"].combine_chunks())

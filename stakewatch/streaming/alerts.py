@@ -60,7 +60,7 @@ class RuleJob(ABC):
     """Gives a subclass each event with its running totals and the threshold in force."""
 
     def __init__(self, folder: Folder, horizons: Sequence[Horizon]) -> None:
-        self._folder, self._horizons = folder, horizons
+        self.folder, self._horizons = folder, horizons
 
     def start(
         self,
@@ -88,7 +88,7 @@ class RuleJob(ABC):
                 running = _rewind(by_horizon(events, self._horizons), closing_totals, store)
                 self._publish(_Outcome(events, load_thresholds().attach(running), closing_totals), batch_id)
 
-        return start_batches(rows, handle, self._folder, interval)
+        return start_batches(rows, handle, self.folder, interval)
 
     @abstractmethod
     def _publish(self, outcome: _Outcome, batch_id: int) -> None:
@@ -100,7 +100,7 @@ class AlertJob(RuleJob):
 
     def __init__(self, warehouse: Folder, horizons: Sequence[Horizon], name: str = "alert_job") -> None:
         super().__init__(warehouse / name, horizons)
-        self.totals = UpsertTable(self._folder / "totals", HORIZON_TOTALS, PERIOD_KEYS)
+        self.totals = UpsertTable(self.folder / "totals", HORIZON_TOTALS, PERIOD_KEYS)
         self.alerts = TimedTable(warehouse / f"live_alerts/job={name}", ALERTS)
 
     def start(
@@ -111,7 +111,7 @@ class AlertJob(RuleJob):
         opening_totals: DataFrame | None = None,
     ) -> StreamingQuery:
         """Start or resume. The alerts table is shared by all such jobs and so lies outside this one's folder."""
-        require_checkpoint_for(self.alerts.folder, self._folder)
+        require_checkpoint_for(self.alerts.folder, self.folder)
         return super().start(bets, load_thresholds, interval, opening_totals)
 
     def _publish(self, outcome: _Outcome, batch_id: int) -> None:
@@ -130,9 +130,9 @@ class NoticeJob(RuleJob):
         super().__init__(warehouse / name, [LIFETIME])
         self._cooldown = cooldown
         self._last_notices = UpsertTable(
-            self._folder / "last_notices", schema(username=TEXT, record_ts=TIME), ["username"], bucketed=True
+            self.folder / "last_notices", schema(username=TEXT, record_ts=TIME), ["username"], bucketed=True
         )
-        self.notices = AppendTable(self._folder / "notices", NOTICES)
+        self.notices = AppendTable(self.folder / "notices", NOTICES)
 
     def _publish(self, outcome: _Outcome, batch_id: int) -> None:
         with cached(first_per_instant(keep_breaches(outcome.tested))) as candidates:
@@ -147,7 +147,7 @@ class ThresholdUsageJob(RuleJob):
 
     def __init__(self, warehouse: Folder, name: str = "threshold_usage_job") -> None:
         super().__init__(warehouse / name, [LIFETIME])
-        self._counts = AppendTable(self._folder / "counts", _USAGE)
+        self._counts = AppendTable(self.folder / "counts", _USAGE)
 
     def usage(self) -> DataFrame:
         """One row per change that governed an event; ``change_seq`` is null before the first change."""

@@ -8,6 +8,7 @@ in which Spark's file source takes them. A job can therefore work off a backlog
 cut at any file, and still sees the messages in order.
 """
 
+import re
 from collections.abc import Mapping
 from functools import reduce
 
@@ -23,7 +24,7 @@ from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import AppendTable
 from stakewatch.sources.feeds import folder_feed
 from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, DECODERS, WITHDRAWAL_TOPIC
-from stakewatch.streaming.running import start_batches
+from stakewatch.streaming.running import files_taken_last, start_batches
 
 _QUARANTINE = "quarantine"
 # In the order in which a micro-batch is published to them.
@@ -33,7 +34,8 @@ _TABLES = {
     WITHDRAWAL_TOPIC: schemas.WITHDRAWALS,
     BET_TOPIC: schemas.BETS,
 }
-_BATCHES_PER_FOLDER = 1024
+BATCHES_PER_GROUP = 256
+_GROUP_DIGITS = 7
 _RECEIVED = schema(
     schemas.BETS,
     schemas.RISK_CONFIG,
@@ -67,12 +69,16 @@ class Intake:
             return schemas.no_rows(spark, _TABLES[topic])
         return spark.read.schema(_TABLES[topic]).parquet(table.path, recursiveFileLookup=True)
 
-    def stream(self, topic: str) -> DataFrame:
-        """A topic's well-formed messages as a typed stream of bounded micro-batches."""
-        spark, table = self._folder.spark, self._folder / topic
-        table.create()
+    def stream(self, topic: str, job_folder: Folder) -> DataFrame:
+        """A topic's well-formed messages as a typed stream of bounded micro-batches, for the job in a folder.
+
+        The stream does not list the groups of batches that the job had left behind before this start.
+        """
+        spark = self._folder.spark
+        reached = re.findall(rf"/{topic}/group=(\d+)/", "\n".join(files_taken_last(job_folder)))
+        remaining = self._folder / topic / _groups_from(max(reached, default="0" * _GROUP_DIGITS))
         # Without a cache of leftover files, every micro-batch is filled up to the limit.
-        return folder_feed(spark, table.path, _TABLES[topic], maxCachedFiles="0", **batch_limit(spark))
+        return folder_feed(spark, remaining.path, _TABLES[topic], maxCachedFiles="0", **batch_limit(spark))
 
     def quarantine(self) -> DataFrame:
         """The malformed and the incomplete messages, with their reason and their original bytes."""
@@ -87,11 +93,17 @@ class Intake:
             files = Folder(self._folder.spark, self._staged.path_of(batch_id)) / f"target={table}"
             if names := [path.rpartition("/")[2] for path in files.find("part-*")]:
                 files.date_in_order(sorted(names, key=lambda name: (int(name.split("-")[1]), name)))
-                parent = self._folder / f"{table}/group={batch_id // _BATCHES_PER_FOLDER}"
+                parent = self._folder / f"{table}/group={batch_id // BATCHES_PER_GROUP:0{_GROUP_DIGITS}}"
                 parent.create()
                 files.move_to(parent / f"batch_id={batch_id}")
 
 
+def _groups_from(first: str) -> str:
+    """A glob pattern for the numbers of equal width from ``first`` on."""
+    higher = [f"{first[:at]}[{int(digit) + 1}-9]*" for at, digit in enumerate(first) if digit != "9"]
+    return f"group={{{','.join([first, *higher])}}}"
+
+
 def _receive(topic: str, messages: DataFrame) -> DataFrame:
     lacking = {BET_TOPIC: rejection_reason(), WITHDRAWAL_TOPIC: rejection_reason(())}.get(topic, F.lit(None))
     status = F.when(F.isnotnull("reason"), "malformed").when(lacking.isNotNull(), "incomplete").otherwise("accepted")

@@ -30,17 +30,17 @@ class PairingJob:
     """
 
     def __init__(self, warehouse: Folder, disorder: timedelta = DEFAULT_DISORDER) -> None:
-        self._folder, self._disorder = warehouse / "pairing_job", disorder
-        self._pairs = AppendTable(self._folder / "pairs", PAIRS)
-        self._waiting = TimedTable(self._folder / "waiting", _WAITING)
-        self._progress = AppendTable(self._folder / "progress", schema(newest_bet=TIME, newest_withdrawal=TIME))
+        self.folder, self._disorder = warehouse / "pairing_job", disorder
+        self._pairs = AppendTable(self.folder / "pairs", PAIRS)
+        self._waiting = TimedTable(self.folder / "waiting", _WAITING)
+        self._progress = AppendTable(self.folder / "progress", schema(newest_bet=TIME, newest_withdrawal=TIME))
 
     def start(self, bets: DataFrame, withdrawals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on two streams, each in order of arrival."""
         rows = bets.withColumn("kind", F.lit(BET)).unionByName(
             withdrawals.withColumn("kind", F.lit(WITHDRAWAL)), allowMissingColumns=True
         )
-        return start_batches(rows, self._advance, self._folder, interval)
+        return start_batches(rows, self._advance, self.folder, interval)
 
     def waiting(self) -> DataFrame:
         """The bets and withdrawals that can still find a partner."""
@@ -70,7 +70,7 @@ class PairingJob:
             self._waiting.release(since)
 
     def _next_batch(self) -> int:
-        batch_id = last_commit(self._folder)
+        batch_id = last_commit(self.folder)
         return 0 if batch_id is None else batch_id + 1
 
     def _progress_before(self, batch_id: int) -> Sequence[datetime | None]:

@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import json
 import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stakewatch.scratch import cached
-from stakewatch.settings import SHUFFLE_PARTITIONS_KEY, shuffle_partitions
+from stakewatch.settings import SHUFFLE_PARTITIONS_KEY, session_settings, shuffle_partitions
 from stakewatch.sinks.folders import Folder
 from stakewatch.sinks.tables import UpsertTable
 from stakewatch.streaming.monitoring import ProgressLog
@@ -24,8 +25,12 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+}
+# These decide which late events an aggregation leaves out, so the jobs that set them aside depend on them.
+_QUERY_SETTINGS = {
     # Merge a busy member's events into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
 }
 # Committing only the changes to the state is quicker, but relies on snapshots taken in the background. A query
 # that only catches up may end before any is taken, and each restart would then replay a longer log.
@@ -51,6 +56,16 @@ def last_commit(job_folder: Folder) -> int | None:
     return max((int(path.rpartition("/")[2]) for path in commits), default=None)
 
 
+def files_taken_last(job_folder: Folder) -> Iterator[str]:
+    """For each file stream of a job, the files of one of its two newest micro-batches."""
+    for source in checkpoint_of(job_folder).find("sources/*"):
+        log = Folder(job_folder.spark, source)
+        # The other entries are compactions, which repeat the whole history.
+        numbers = [int(name) for path in log.find("[0-9]*") if (name := path.rpartition("/")[2]).isdigit()]
+        entries = (log / str(max(numbers))).read_text().splitlines()[1:] if numbers else []
+        yield from (json.loads(entry)["path"] for entry in entries)
+
+
 def require_checkpoint_for(output: Folder, job_folder: Folder) -> None:
     """Refuse to start afresh on old output, which would pass the new micro-batches off as already written."""
     checkpoint = checkpoint_of(job_folder)
@@ -120,13 +135,8 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 @contextmanager
 def _lend_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in what the session leaves unset, only while a query starts and takes its own copy of the settings."""
+    """Change the session only while a query starts and takes its own copy of the settings."""
     with _SETTINGS_LOCK:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with session_settings(spark, unset | _QUERY_SETTINGS):
             yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

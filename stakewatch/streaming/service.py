@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,15 @@ THRESHOLD_JOB = "threshold"
 TOTALS_JOBS = (*(horizon.name for horizon in ALERTING_HORIZONS), SINCE_WITHDRAWAL)
 DEFAULT_JOBS = (*TOTALS_JOBS, THRESHOLD_JOB)
 # Further jobs that can run off the same intake. Their own classes read their results.
-OPTIONAL_JOBS = ("notices", "threshold_usage", "bursts", "sessions", "daily_close", "deduplicated", "pairing")
+_PLAIN_JOBS = {
+    "notices": NoticeJob,
+    "threshold_usage": ThresholdUsageJob,
+    "sessions": SessionJob,
+    "daily_close": DailyCloseJob,
+    "deduplicated": DeduplicatedTotalsJob,
+    "pairing": PairingJob,
+}
+OPTIONAL_JOBS = (*_PLAIN_JOBS, "bursts")
 ALL_JOBS = (*DEFAULT_JOBS, *OPTIONAL_JOBS)
 _BEFORE_FIRST_BATCH = -1
 
@@ -82,33 +91,26 @@ class RiskService:
         wait_for(self.intake.start(feeds))
         wait_for(*map(self.start_job, jobs))
 
-    def start_job(self, job: str, interval: str | None = None) -> StreamingQuery:
+    def start_job(self, name: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume one of ``ALL_JOBS`` on its own."""
-        _check_name(job, ALL_JOBS)
+        _check_name(name, ALL_JOBS)
         self.restored.require_settled()
-        warehouse, bets = self._warehouse, self.intake.stream(BET_TOPIC)
+        job = self._job(name)
+        stream = partial(self.intake.stream, job_folder=job.folder)
         match job:
-            case "since_withdrawal":
-                self._take_over(job)
-                return self._since_withdrawal.start(bets, self.intake.stream(WITHDRAWAL_TOPIC), interval)
-            case "threshold":
-                return self.listener.start(self.intake.stream(CONFIG_TOPIC), interval)
-            case "notices":
-                return self._start_rule(NoticeJob(warehouse), LIFETIME.name, interval)
-            case "threshold_usage":
-                return self._start_rule(ThresholdUsageJob(warehouse), LIFETIME.name, interval)
-            case "bursts":
-                return SlidingBreachJob(warehouse, stored_threshold(self._load_risk_config())).start(bets, interval)
-            case "sessions":
-                return SessionJob(warehouse).start(bets, interval)
-            case "daily_close":
-                return DailyCloseJob(warehouse).start(bets, interval)
-            case "deduplicated":
-                return DeduplicatedTotalsJob(warehouse).start(bets, interval)
-            case "pairing":
-                return PairingJob(warehouse).start(bets, self.intake.stream(WITHDRAWAL_TOPIC), interval)
-            case horizon:
-                return self._start_rule(self._alert_jobs[horizon], horizon, interval)
+            case RuleJob():
+                horizon = name if name in self._alert_jobs else LIFETIME.name
+                opening = self._kept_by(horizon, self.restored.stream()) if self.restored.is_complete() else None
+                return job.start(stream(BET_TOPIC), self._load_thresholds, interval, opening)
+            case SinceWithdrawalJob():
+                self._take_over(name)
+                return job.start(stream(BET_TOPIC), stream(WITHDRAWAL_TOPIC), interval)
+            case PairingJob():
+                return job.start(stream(BET_TOPIC), stream(WITHDRAWAL_TOPIC), interval)
+            case ThresholdListener():
+                return job.start(stream(CONFIG_TOPIC), interval)
+            case _:
+                return job.start(stream(BET_TOPIC), interval)
 
     def totals(self, horizon: str, on: date | None = None) -> DataFrame:
         """One row per member of the named horizon's current totals. Safe to read while the jobs run.
@@ -178,9 +180,12 @@ class RiskService:
     def _load_thresholds(self) -> Thresholds:
         return Thresholds(self.intake.read(CONFIG_TOPIC), self._load_risk_config())
 
-    def _start_rule(self, job: RuleJob, horizon: str, interval: str | None) -> StreamingQuery:
-        opening = self._kept_by(horizon, self.restored.stream()) if self.restored.is_complete() else None
-        return job.start(self.intake.stream(BET_TOPIC), self._load_thresholds, interval, opening)
+    def _job(self, name: str) -> Any:
+        if name == "bursts":
+            return SlidingBreachJob(self._warehouse, stored_threshold(self._load_risk_config()))
+        if name in _PLAIN_JOBS:
+            return _PLAIN_JOBS[name](self._warehouse)
+        return {**self._alert_jobs, SINCE_WITHDRAWAL: self._since_withdrawal, THRESHOLD_JOB: self.listener}[name]
 
     def _take_over(self, horizon: str) -> None:
         """Put the restored totals into a horizon's table, so that they can be read before its job has run."""

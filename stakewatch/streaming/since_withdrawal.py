@@ -30,9 +30,9 @@ class SinceWithdrawalJob:
     """
 
     def __init__(self, warehouse: Folder, name: str = "since_withdrawal_job") -> None:
-        self._folder = warehouse / name
-        self._state = UpsertTable(self._folder / "totals", STATE, ["username"], bucketed=True)
-        self._journal = TimedTable(self._folder / "journal", _JOURNAL)
+        self.folder = warehouse / name
+        self._state = UpsertTable(self.folder / "totals", STATE, ["username"], bucketed=True)
+        self._journal = TimedTable(self.folder / "journal", _JOURNAL)
 
     def backfill(self, bets: DataFrame, withdrawals: DataFrame) -> None:
         """Before the first start, load the totals of a history that precedes everything in the streams."""
@@ -50,7 +50,7 @@ class SinceWithdrawalJob:
 
     def start(self, bets: DataFrame, withdrawals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume. Each stream advances on its own."""
-        return start_batches(build_timeline(bets, withdrawals), self._fold, self._folder, interval)
+        return start_batches(build_timeline(bets, withdrawals), self._fold, self.folder, interval)
 
     def totals(self) -> DataFrame:
         """Each member's totals, and as ``streamed_rows`` how many of their rows came through the streams."""
@@ -70,7 +70,7 @@ class SinceWithdrawalJob:
         if oldest_reset:
             earlier_bets = self._journal.read(since=oldest_reset, before=batch_id)
         else:
-            earlier_bets = no_rows(self._folder.spark, _JOURNAL)
+            earlier_bets = no_rows(self.folder.spark, _JOURNAL)
         with cached(self._state.read(before=batch_id, matching=timeline)) as state:
             self._state.upsert(advance_state(state, timeline, earlier_bets), batch_id)
         passed = oldest_bet and oldest_withdrawal and earlier_by(min(oldest_bet, oldest_withdrawal), DEFAULT_DISORDER)

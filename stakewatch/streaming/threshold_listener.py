@@ -20,15 +20,15 @@ class ThresholdListener:
     """Keeps the ``history`` of the threshold and publishes its current value."""
 
     def __init__(self, warehouse: Folder, load_risk_config: Callable[[], DataFrame]) -> None:
-        self._folder, self._load_risk_config = warehouse / "threshold_job", load_risk_config
-        self._published = AppendTable(self._folder / "current", schema(reward_bet=INT))
-        self.history = UpsertTable(self._folder / "history", _HISTORY, ["seq"])
+        self.folder, self._load_risk_config = warehouse / "threshold_job", load_risk_config
+        self._published = AppendTable(self.folder / "current", schema(reward_bet=INT))
+        self.history = UpsertTable(self.folder / "history", _HISTORY, ["seq"])
 
     def start(self, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of decoded changes in any order."""
         if not self._published.batch_ids() and (stored := find_stored_threshold(self._load_risk_config())) is not None:
             self._publish(stored, _BEFORE_ANY_CHANGE)
-        return start_batches(changes, self._record, self._folder, interval)
+        return start_batches(changes, self._record, self.folder, interval)
 
     def current(self) -> int:
         """The published threshold, which is the stored member configuration until a change arrives."""
@@ -44,5 +44,5 @@ class ThresholdListener:
         self._publish(thresholds.current(), batch_id)
 
     def _publish(self, threshold: int, batch_id: int) -> None:
-        row = self._folder.spark.range(1, numPartitions=1).select(F.lit(threshold).alias("reward_bet"))
+        row = self.folder.spark.range(1, numPartitions=1).select(F.lit(threshold).alias("reward_bet"))
         self._published.append(row, batch_id)

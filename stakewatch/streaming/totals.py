@@ -23,27 +23,27 @@ class TotalsJob:
     """Totals per horizon, member and period. There is no watermark: a late event updates its own period."""
 
     def __init__(self, warehouse: Folder, horizons: Sequence[Horizon], name: str = "totals_job") -> None:
-        self._folder, self._horizons = warehouse / name, horizons
-        self.totals = UpsertTable(self._folder / "totals", HORIZON_TOTALS, PERIOD_KEYS)
+        self.folder, self._horizons = warehouse / name, horizons
+        self.totals = UpsertTable(self.folder / "totals", HORIZON_TOTALS, PERIOD_KEYS)
 
     def start(self, bets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of bets in any order."""
         totals = horizon_totals(ledger(bets), self._horizons)
-        return start_upserts(totals, self.totals, self._folder, interval)
+        return start_upserts(totals, self.totals, self.folder, interval)
 
 
 class DeduplicatedTotalsJob:
     """Lifetime totals in which each ``seq`` counts once. A copy may come at any time, so none is forgotten."""
 
     def __init__(self, warehouse: Folder, name: str = "deduplicated_totals_job") -> None:
-        self._folder = warehouse / name
-        self.totals = UpsertTable(self._folder / "totals", _DEDUPLICATED_TOTALS, ["username"])
+        self.folder = warehouse / name
+        self.totals = UpsertTable(self.folder / "totals", _DEDUPLICATED_TOTALS, ["username"])
 
     def start(self, bets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of bets in any order."""
         entries = _drop_nearby_copies(ledger(bets).select("seq", "username", *DELTAS)).dropDuplicates(["seq"])
         totals = entries.groupBy("username").agg(F.count("*").alias("message_count"), *sums())
-        return start_upserts(totals, self.totals, self._folder, interval)
+        return start_upserts(totals, self.totals, self.folder, interval)
 
 
 def _drop_nearby_copies(entries: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ class SlidingBreachJob:
         disorder: timedelta = DEFAULT_DISORDER,
     ) -> None:
         self._threshold, self._length, self._slide, self._disorder = threshold, length, slide, disorder
-        self._output = WindowOutput(warehouse / "sliding_breach_job", _BURSTS, schema(_EVENTS, window_start=TIME))
+        self.folder = warehouse / "sliding_breach_job"
+        self._output = WindowOutput(self.folder, _BURSTS, schema(_EVENTS, window_start=TIME))
 
     def start(self, bets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of bets in order of arrival."""
@@ -76,8 +77,8 @@ class SessionJob:
     def __init__(
         self, warehouse: Folder, gap: timedelta = timedelta(minutes=30), disorder: timedelta = DEFAULT_DISORDER
     ) -> None:
-        self._gap, self._disorder = gap, disorder
-        self._output = WindowOutput(warehouse / "session_job", _SESSIONS, schema(_EVENTS, task=INT))
+        self.folder, self._gap, self._disorder = warehouse / "session_job", gap, disorder
+        self._output = WindowOutput(self.folder, _SESSIONS, schema(_EVENTS, task=INT))
 
     def start(self, bets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of bets in order of arrival."""
@@ -117,8 +118,8 @@ class DailyCloseJob:
     def __init__(
         self, warehouse: Folder, grace: timedelta = timedelta(hours=48), disorder: timedelta = DEFAULT_DISORDER
     ) -> None:
-        self._grace, self._disorder = grace, disorder
-        self._output = WindowOutput(warehouse / "daily_close_job", _DAYS, _LATE_EVENTS)
+        self.folder, self._grace, self._disorder = warehouse / "daily_close_job", grace, disorder
+        self._output = WindowOutput(self.folder, _DAYS, _LATE_EVENTS)
 
     def start(self, bets: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of bets in order of arrival."""

@@ -1,6 +1,7 @@
 """The service from raw messages to tables, against decoding and folding one message at a time."""
 
 import json
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +16,7 @@ from stakewatch.plans.common import HANDOVER_AT
 from stakewatch.schemas import BETS, WITHDRAWALS
 from stakewatch.settings import BATCH_BYTES_PER_CORE, session_settings
 from stakewatch.sources.messages import BET_TOPIC, CONFIG_TOPIC, DECODERS, STORE_MESSAGES, WITHDRAWAL_TOPIC
+from stakewatch.streaming import intake
 from stakewatch.streaming.alerts import NoticeJob, ThresholdUsageJob
 from stakewatch.streaming.pairing import PairingJob
 from stakewatch.streaming.restore import RestoreError
@@ -192,6 +194,19 @@ def test_a_backlog_takes_several_commits_and_gives_the_same_alerts(spark, wareho
         service.restore(frame(spark, [], STORE_MESSAGES))
 
 
+def test_a_resumed_job_does_not_list_what_it_has_left_behind(warehouse, risk_config, topics, streams, monkeypatch):
+    monkeypatch.setattr(intake, "BATCHES_PER_GROUP", 1)
+    service = RiskService(warehouse, risk_config)
+    for seq in range(3):
+        if seq == 2:
+            # A stray copy in the first group would be counted if that group were listed again.
+            (first,) = Path(warehouse.path, "intake", BET_TOPIC).glob("*/batch_id=0/*.parquet")
+            shutil.copy(first, first.with_name("part-stray.parquet"))
+        topics[BET_TOPIC].send(settlement(seq, "a", 1, 0))
+        service.catch_up(streams, ["since_withdrawal"])
+    assert_same_rows(service.totals("since_withdrawal"), [("a", 3, 0, None)])
+
+
 def test_alerts_are_read_for_the_current_periods_or_for_one_day_of_arrival(warehouse, risk_config, topics, streams):
     service, next_day = RiskService(warehouse, risk_config), 86_400
     for seq in (1, next_day):

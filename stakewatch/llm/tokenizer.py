@@ -47,6 +47,8 @@ class WordTokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("name a tokenizer file, or set TOKENIZER_DIR to the folder that holds the default one")
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE_NAME)
         definition = file.read_text(encoding="utf-8")
         settings = json.loads(definition)

@@ -27,6 +27,11 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     return chunks(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
 
 
+def release_memory() -> None:
+    """Hand Arrow's freed memory back. A worker goes on to other steps, whose NumPy arrays cannot reuse it."""
+    pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

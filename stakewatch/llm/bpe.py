@@ -10,11 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.llm.arrays import chunks, concatenate_runs, lengths_of, lists_of, run_sums, split_words
+from stakewatch.llm.arrays import chunks, concatenate_runs, lengths_of, lists_of, release_memory, run_sums, split_words
 from stakewatch.llm.columns import dealt, groups_for, map_texts, text_bytes, words_of
 from stakewatch.llm.tokenizer import WordTokenizer
 
 BLOCK_BYTES = 8 << 20
+# Settings under which to run a round trip. A batch is in memory several times over, as ids and as decoded text.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 _WORDS_PER_TASK = 200_000
 _CHUNK_IDS = 500_000
 
@@ -77,6 +79,8 @@ def _ids_by_position(texts: pa.Table, known: pa.Table) -> pa.Table:
     if entries.null_count:
         raise ValueError("the word table does not cover the documents")
     ids = concatenate_runs(known["ids"].combine_chunks().take(entries), lengths_of(words))
+    del words, entries
+    release_memory()
     return pa.table({"doc_id": texts["doc_id"], "ids": ids})
 
 

@@ -19,6 +19,7 @@ from stakewatch.llm.substring_dedup import remove_repeats
 from stakewatch.llm.token_counts import count_tokens
 from stakewatch.llm.tokenizer import WordTokenizer
 from stakewatch.scratch import intermediates, materialize
+from stakewatch.settings import session_settings
 
 
 def token_counts(spark: SparkSession, folder: str, limit: int = 2048, tokenizer_file: str | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, portions: int = 4, tokenize
         decoded = bpe.decode(bpe.encode(docs, words).withColumns(digests), tokenizer)
         return decoded.select("doc_id", *digests, sha256("decoded").alias("decoded_sha256"))
 
-    with intermediates(spark, "words") as store:
+    with intermediates(spark, "words") as store, session_settings(spark, bpe.SMALL_BATCHES):
         words = store(bpe.word_table(read_table(spark, folder, "documents"), tokenizer))
         shares = read_in_portions(spark, folder, "documents", portions)
         return reduce(DataFrame.union, [materialize(round_trip(docs, words)) for docs in shares])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakewatch.llm.arrays import lengths_of, lists_of, offsets_of, run_members, text_chunks
+from stakewatch.llm.arrays import lengths_of, lists_of, offsets_of, release_memory, run_members, text_chunks
 from stakewatch.llm.columns import dealt
 from stakewatch.llm.grouping_search import Island
 from stakewatch.llm.tokenizer import WordTokenizer
@@ -69,6 +69,7 @@ def cut_pieces(
             for part, ids in zip(parts, tokenizer.encode_texts(*(part["text"] for part in parts))):
                 pieces = _pieces_of(part["doc_id"], ids, capacity, separator_id)
                 yield pieces if with_ids else pieces.drop_columns("ids")
+        release_memory()
 
     schema = f"{_PIECES}, ids array<int>" if with_ids else _PIECES
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)

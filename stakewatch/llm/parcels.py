@@ -16,7 +16,7 @@ from stakewatch.functions.batches import gathered
 from stakewatch.llm.arrays import joined, offsets_of, run_lengths
 from stakewatch.llm.columns import dealt
 
-RECORDS_PER_BATCH = 1_500_000
+RECORDS_PER_BATCH = 800_000
 _BUCKET = {"bucket": "int32"}
 
 Batches = Iterator[pa.RecordBatch]

@@ -136,8 +136,8 @@ def _nominate(parcels: Parcels, fields: dict) -> pa.RecordBatch:
 def _keep_repeated(parcels: Parcels, batches: Batches) -> Batches:
     """Settle one bucket. Only one window of each kind is held from one batch to the next."""
 
-    def in_state(windows: pa.RecordBatch, state: int) -> pa.RecordBatch:
-        found = windows.filter(windows["state"].to_numpy() == state)
+    def in_state(state: int, *parts: pa.RecordBatch) -> pa.RecordBatch:
+        found = pa.concat_batches([windows.filter(windows["state"].to_numpy() == state) for windows in parts])
         named = found.drop_columns(["left", "right"]).append_column("name", pa.array(_names(found)))
         return parcels.pack(named, _document_hashes(named))
 
@@ -148,8 +148,8 @@ def _keep_repeated(parcels: Parcels, batches: Batches) -> Batches:
     for batch in batches:
         compared = _compare(pa.concat_batches([*held, unsettled(batch)]))
         held = [unsettled(compared)]
-        yield in_state(pa.concat_batches([batch, compared]), LATER)
-    yield in_state(*held, EARLIEST)
+        yield in_state(LATER, batch, compared)
+    yield in_state(EARLIEST, *held)
 
 
 def _compare(windows: pa.RecordBatch) -> pa.RecordBatch:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.llm.arrays import lengths_of, offsets_of
 from stakewatch.llm.chat_format import parse_turns, text_under
-from stakewatch.llm.columns import or_empty
+from stakewatch.llm.columns import or_empty, words_of
 
 
 def sha256(text: Column | str) -> Column:
@@ -19,7 +19,7 @@ def sha256(text: Column | str) -> Column:
 
 def words_sha256(text: Column | str) -> Column:
     """The ``sha256`` of a text's words joined by one space."""
-    return sha256(F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")))
+    return sha256(F.concat_ws(" ", words_of(text)))
 
 
 def ids_sha256(ids: Column | str) -> Column:

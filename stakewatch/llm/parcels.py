@@ -47,7 +47,7 @@ class Parcels:
             width //= self.fan_out
 
         def per_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from process(records.drop_columns("bucket") for records in _unpack(batches))
+            yield from process(_unpack(batches))
 
         return parcels.groupBy("address").applyInArrow(per_bucket, schema)
 
@@ -70,15 +70,19 @@ def _divide(parcels: DataFrame, width: int, narrower: int) -> DataFrame:
 
 
 def _pack(records: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Parcels for ranges of ``width`` buckets. Once an address names one bucket, its records need not repeat it."""
     addresses = records["bucket"].to_numpy() // width
     order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
     offsets = offsets_of(run_lengths(addresses[order])).astype(np.int32)
 
-    def as_bytes(field: pa.Array) -> pa.Array:
-        buffers = [None, *map(pa.py_buffer, (offsets * field.type.byte_width, field.to_numpy()[order]))]
+    def as_bytes(field: pa.Field) -> pa.Array:
+        if field.name == "bucket" and width == 1:
+            return pa.nulls(len(offsets) - 1, pa.binary())
+        values = records[field.name].to_numpy()[order]
+        buffers = [None, pa.py_buffer(offsets * field.type.byte_width), pa.py_buffer(values)]
         return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
-    contents = {f"{field.name}_{field.type}": as_bytes(records[field.name]) for field in records.schema}
+    contents = {f"{field.name}_{field.type}": as_bytes(field) for field in records.schema}
     return pa.record_batch({"address": addresses[order[offsets[:-1]]], **contents})
 
 
@@ -89,6 +93,6 @@ def _unpack(batches: Batches) -> Batches:
 
     def records_in(parcels: pa.RecordBatch) -> pa.RecordBatch:
         columns = [column for column in parcels.column_names if column not in ("address", "salt")]
-        return pa.record_batch(dict(field_in(parcels, column) for column in columns))
+        return pa.record_batch(dict(field_in(parcels, column) for column in columns if not parcels[column].null_count))
 
     return gathered(map(records_in, batches), RECORDS_PER_BATCH)

@@ -26,6 +26,7 @@ from stakewatch.llm.arrays import (
     offsets_of,
     run_lengths,
     run_members,
+    run_sums,
     split_words,
     text_chunks,
 )
@@ -87,21 +88,20 @@ class WindowSearch:
         return self.parcels.apply(candidates, partial(_keep_repeated, self.parcels), _REPEATS)
 
 
-def in_text_order(batches: Batches) -> pa.RecordBatch:
-    """The windows of a bucket of documents, once each and sorted by place."""
-    windows = None
-    for batch in batches:
-        windows = batch if windows is None else pa.concat_batches([windows, batch])
-        places = columns_of(windows, *PLACE)
-        order = np.lexsort(places[::-1])
-        windows = windows.take(order[offsets_of(run_lengths(*(column[order] for column in places)))[:-1]])
-    return windows
-
+def in_text_order(batches: Batches) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The windows of a bucket of documents, once each, sorted along a line, and their positions on that line.
 
-def spread_starts(windows: pa.RecordBatch) -> np.ndarray:
-    """The starts of sorted windows on one line, on which documents lie further apart than any text is long."""
-    documents, _ = run_members(run_lengths(*columns_of(windows, *DOCUMENT)))
-    return (documents << 32) + windows["start"].to_numpy()
+    On the line, each document has a stretch of 2 ** 32 positions to itself.
+    """
+    held, line = [], None
+    for batch in batches:
+        windows = pa.concat_batches([*held, batch])
+        documents = _codes((_codes(windows["doc_id"]) << 32) + windows["variant"].to_numpy())
+        line = (documents << 32) + windows["start"].to_numpy()
+        order = np.argsort(line)
+        order = order[offsets_of(run_lengths(line[order]))[:-1]]
+        held, line = [windows.take(order)], line[order]
+    return held[0], line
 
 
 def _text_windows(parcels: Parcels, length: int, part: int, parts: int, batches: Batches) -> Batches:
@@ -117,8 +117,7 @@ def _text_windows(parcels: Parcels, length: int, part: int, parts: int, batches:
 
 
 def _pair_halves(parcels: Parcels, shift: int, batches: Batches) -> Batches:
-    halves = in_text_order(batches)
-    starts = spread_starts(halves)
+    halves, starts = in_text_order(batches)
     seconds = np.minimum(np.searchsorted(starts, starts + shift), len(starts) - 1)
     firsts = np.flatnonzero(starts[seconds] == starts + shift)
     fields = {name: halves[name].take(firsts) for name in PLACE}
@@ -130,7 +129,9 @@ def _nominate(parcels: Parcels, fields: dict) -> pa.RecordBatch:
     """Send the earliest window of each kind to meet its equals. The others are settled, and can go anywhere."""
     windows = _compare(pa.record_batch({**fields, "state": np.full(len(fields["start"]), ALONE, np.int8)}))
     is_settled = windows["state"].to_numpy() == LATER
-    return parcels.pack(windows, np.where(is_settled, _document_hashes(windows), _names(windows)))
+    destinations = _names(windows)
+    destinations[is_settled] = _document_hashes(windows.select(DOCUMENT).filter(is_settled))
+    return parcels.pack(windows, destinations)
 
 
 def _keep_repeated(parcels: Parcels, batches: Batches) -> Batches:
@@ -154,23 +155,40 @@ def _keep_repeated(parcels: Parcels, batches: Batches) -> Batches:
 
 def _compare(windows: pa.RecordBatch) -> pa.RecordBatch:
     """Update the state of equal windows, none yet settled. Of copies of the earliest, from repeated rows, one stays."""
+    rivals, sizes = _equal_windows(windows)
+    doc_ids, variants, starts = (column[rivals] for column in columns_of(windows, *PLACE))
+    is_earliest = np.ones(len(rivals), bool)
+    for key in (doc_ids, variants, starts):
+        least = np.minimum.reduceat(np.where(is_earliest, key, np.iinfo(key.dtype).max), offsets_of(sizes)[:-1])
+        is_earliest &= key == np.repeat(least, sizes)
+
+    states, stays = windows["state"].to_numpy().copy(), np.ones(windows.num_rows, bool)
+    leaders = rivals[is_earliest][offsets_of(run_sums(is_earliest, sizes))[:-1]]
+    states[leaders[run_sums(~is_earliest | (states[rivals] == EARLIEST), sizes) > 0]] = EARLIEST
+    states[rivals[~is_earliest]] = LATER
+    stays[rivals[is_earliest]] = False
+    stays[leaders] = True
+    updated = windows.drop_columns("state").append_column("state", pa.array(states))
+    return updated if stays.all() else updated.filter(stays)
+
+
+def _equal_windows(windows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the windows that have an equal, kind after kind, and how many each kind has."""
     names = _names(windows)
     order = np.argsort(names)
     namesakes = run_lengths(names[order])
     rivals = order[np.repeat(namesakes > 1, namesakes)]
-    keys = [column[rivals] for column in columns_of(windows, "left", "right", *PLACE)]
-    ranking = np.lexsort(keys[::-1])
-    rivals, (left, right, *places) = rivals[ranking], (key[ranking] for key in keys)
-
-    rank = run_members(run_lengths(left, right))[1]
-    earliest = np.arange(len(rivals)) - rank
-    is_later = np.logical_or.reduce([place != place[earliest] for place in places])
-    states = windows["state"].to_numpy().copy()
-    states[rivals[earliest[is_later | (states[rivals] == EARLIEST)]]] = EARLIEST
-    states[rivals[is_later]] = LATER
-    stays = np.ones(len(states), bool)
-    stays[rivals[(rank > 0) & ~is_later]] = False
-    return windows.drop_columns("state").append_column("state", pa.array(states)).filter(stays)
+    halves = [column[rivals] for column in columns_of(windows, "left", "right")]
+    if len(sizes := run_lengths(*halves)) == np.count_nonzero(namesakes > 1):
+        return rivals, sizes
+    # Different pairs of halves happen to share a name, so the slower sort on both is needed.
+    order = np.lexsort(halves)
+    return rivals[order], run_lengths(*(half[order] for half in halves))
+
+
+def _codes(values: pa.Array | np.ndarray) -> np.ndarray:
+    """Small numbers that are equal where the values are."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
 def _names(windows: pa.RecordBatch) -> np.ndarray:

@@ -12,7 +12,7 @@ from stakewatch.functions.once import evaluate_once
 from stakewatch.llm.arrays import lists_of, offsets_of, run_lengths
 from stakewatch.llm.columns import groups_for, text_bytes, words_of
 from stakewatch.llm.parcels import Batches, Parcels
-from stakewatch.llm.repeated_windows import DOCUMENT, LATER, WindowSearch, in_text_order, spread_starts
+from stakewatch.llm.repeated_windows import DOCUMENT, LATER, WindowSearch, in_text_order
 from stakewatch.scratch import materialize
 
 WINDOW_WORDS = 20
@@ -36,7 +36,8 @@ def remove_repeats(
 
     A null, empty or short text stays as it is. Copies of a row are one document and each get its result. Different
     texts under one id are ordered by their hash. A row without ``doc_id`` is left alone and causes no removal.
-    ``passes`` and ``bucket_bytes`` only divide the work.
+    ``passes`` and ``bucket_bytes`` only divide the work. ``docs`` is read several times, so it should be a
+    stored table.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -66,7 +67,7 @@ def repeat_profile(docs: DataFrame, shortest: int = 5) -> dict[int, int]:
     """
 
     def count_windows(batches: Batches) -> Batches:
-        yield pa.record_batch({"windows": [in_text_order(batches).num_rows]})
+        yield pa.record_batch({"windows": [in_text_order(batches)[0].num_rows]})
 
     search = _search(docs, PASSES, BUCKET_BYTES)
     return {
@@ -91,10 +92,10 @@ def _document_key() -> list[Column]:
 
 def _covered_spans(window: int, batches: Batches) -> Batches:
     """Merge the later windows of each document of a bucket wherever they overlap or touch."""
-    later = in_text_order(batch.filter(batch["state"].to_numpy() == LATER) for batch in batches)
+    later, line = in_text_order(batch.filter(batch["state"].to_numpy() == LATER) for batch in batches)
     if not later.num_rows:
         return
-    line, starts = spread_starts(later), later["start"].to_numpy()
+    starts = later["start"].to_numpy()
     firsts = np.flatnonzero(np.diff(line, prepend=-window - 1) > window)
     lasts = np.append(firsts[1:], len(line)) - 1
     spans = pa.StructArray.from_arrays([starts[firsts], starts[lasts] + window], ["start", "end"])

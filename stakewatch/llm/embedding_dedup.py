@@ -22,7 +22,7 @@ from stakewatch.operators.joins import join_one, join_stored
 from stakewatch.scratch import Store, intermediates, materialize
 
 MIN_COSINE = 0.95
-_PAIRS_AT_ONCE = 500_000
+_SQUARE_SIDE = 512
 _CELL = ["block", "cell"]
 _LINKS = "node long, n_links long, root long"
 
@@ -132,20 +132,20 @@ def _link_tile(subspaces: Subspaces, min_cosine: float, tile: pa.Table) -> pa.Ta
     tile = tile.sort_by([("is_home", "descending")])
     nodes, copies, parts, is_home = columns_of(tile, "node", "copies", "part", "is_home")
     units = _units(tile["vector"].combine_chunks())
-    points = np.asfortranarray(subspaces.points(units))
+    points = subspaces.points(units)
+    left, right = block.screening_factors(points)
     n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
 
-    for own, others in _strips(int(is_home.sum()), len(nodes)):
-        in_range = block.in_range(points[own], points[others])
-        if own.start == others.start:
-            in_range = np.triu(in_range, 1)
-        rows, columns = np.flatnonzero(in_range.any(axis=1)), np.flatnonzero(in_range.any(axis=0))
-        first, second = rows + own.start, columns + others.start
-        is_link = in_range[np.ix_(rows, columns)] & (units[first] @ units[second].T >= min_cosine)
-        is_link &= is_one_part | (parts[first, None] != parts[second])
+    for own, others in _squares(int(is_home.sum()), len(nodes)):
+        room = left[own] @ right[others].T
+        rows = np.flatnonzero(room.max(axis=1) > 0)
+        first, second = rows + own.start, np.flatnonzero((room[rows] > 0).any(axis=0)) + others.start
+        is_link = (units[first] @ units[second].T >= min_cosine) & (first[:, None] < second)
+        if not is_link.any():
+            continue
+        is_link &= block.in_range(points[first], points[second]) & (is_one_part | (parts[first, None] != parts[second]))
         for earlier in earlier_blocks:
-            if is_link.any():
-                is_link &= ~earlier.in_range(points[first], points[second])
+            is_link &= ~earlier.in_range(points[first], points[second])
         n_links[first] += is_link @ copies[second]
         n_links[second] += copies[first] @ is_link
         at_first, at_second = np.nonzero(is_link)
@@ -154,11 +154,10 @@ def _link_tile(subspaces: Subspaces, min_cosine: float, tile: pa.Table) -> pa.Ta
     return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(n_links > 0)
 
 
-def _strips(residents: int, rows: int) -> list[tuple[slice, slice]]:
+def _squares(residents: int, rows: int) -> list[tuple[slice, slice]]:
     """Squares of bounded size that cover the pairs of each of the first ``residents`` rows with every later row."""
-    side = int(_PAIRS_AT_ONCE**0.5)
     return [
-        (slice(first, min(first + side, residents)), slice(second, second + side))
-        for first in range(0, residents, side)
-        for second in range(first, rows, side)
+        (slice(first, min(first + _SQUARE_SIDE, residents)), slice(second, second + _SQUARE_SIDE))
+        for first in range(0, residents, _SQUARE_SIDE)
+        for second in range(first, rows, _SQUARE_SIDE)
     ]

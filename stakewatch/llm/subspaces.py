@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _STEPS = 1 << 22
+_SCREENING_SLACK = 1e-5
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -36,6 +37,14 @@ class Block:
         closeness -= (second * second).sum(axis=1) / 2
         return closeness >= ((first * first).sum(axis=1, keepdims=True) - self.budget) / 2
 
+    def screening_factors(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Single-precision rows whose product is positive for every pair ``in_range``, and for hardly any other."""
+        own = points[:, self.axes] / _STEPS
+        half_room = (self.budget / _STEPS**2 / 2 - (own * own).sum(axis=1)) / 2 + _SCREENING_SLACK
+        ones = np.ones(len(own))
+        factors = np.column_stack([own, half_room, ones]), np.column_stack([own, ones, half_room])
+        return factors[0].astype(np.float32), factors[1].astype(np.float32)
+
     def home_cells(self, points: np.ndarray) -> np.ndarray:
         """The cell in which each point lies."""
         cells = np.zeros(len(points), np.int64)

@@ -23,6 +23,8 @@ from stakewatch.scratch import Store, intermediates, materialize
 
 MIN_COSINE = 0.95
 _SQUARE_SIDE = 512
+_SAMPLE_MARGIN = 100
+_PLACED_AT_ONCE = 512
 _CELL = ["block", "cell"]
 _LINKS = "node long, n_links long, root long"
 
@@ -86,13 +88,15 @@ def _has_direction(vector: str) -> Column:
 
 def _join(distinct: DataFrame, count: int, min_cosine: float, layout: JoinLayout, store: Store) -> DataFrame:
     """The links among ``count`` distinct vectors of one length."""
-    sample = distinct.orderBy(draw("node")).limit(layout.sample_rows).select("vector").toArrow()["vector"]
+    thinned = distinct.where(draw("node") < (2 * layout.sample_rows + _SAMPLE_MARGIN) / count)
+    sample = thinned.orderBy(draw("node")).limit(layout.sample_rows).select("vector").toArrow()["vector"]
     cells = -(-count // layout.cell_rows)
     subspaces = Subspaces.fit(_units(sample.combine_chunks()), min_cosine, layout.block_dimensions, cells)
 
     @F.arrow_udf("array<struct<block: long, cell: long, is_home: boolean>>")
     def places(vectors: pa.Array) -> pa.Array:
-        return _places(subspaces, vectors)
+        starts = range(0, len(vectors), _PLACED_AT_ONCE)
+        return pa.concat_arrays([_places(subspaces, vectors.slice(start, _PLACED_AT_ONCE)) for start in starts])
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(subspaces, min_cosine, tile)

@@ -66,13 +66,20 @@ def best_fit_packing(spark: SparkSession, folder: str, tokenizer_file: str | Non
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the rules found."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the rules found.
+
+    A span is the whole match, so an assignment starts at its keyword. Spans are ordered by that start, then by kind.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
+    def as_entry(span: Column) -> Column:
+        rank = F.array_position(F.lit([*kinds, RANDOM.kind]), span.kind)
+        return F.struct(span.match_start, rank, F.concat_ws(":", span.kind, span.match_start, span.end).alias("label"))
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, as_entry)).label, ",")
 
     docs, kinds = read_table(spark, folder, "documents"), [rule.kind for rule in RULES]
     return scan_secrets(docs, RandomnessModel.fit(labelled_samples(docs))).select(

@@ -42,6 +42,9 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_
     overlap, so different kinds can cover the same characters. A token that scores ``min_bits`` is added as
     ``random`` unless a rule's span covers it. Spans are ordered by start, then by kind as in ``RULES``.
 
+    Each also has ``match_start``, where its whole match begins. In ``password=...`` that is the keyword, while
+    ``start`` is the value, which is all that ``redact`` hides. For the other kinds the two are equal.
+
     A null or empty text has none. Every row is scanned on its own, repeated rows too. Other columns pass through;
     one named ``secrets`` is replaced.
     """
@@ -52,7 +55,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_
 
         def as_span(match: Column) -> Column:
             start, kind = (match.end - F.length(match.value)).alias("start"), F.lit(rule.kind).alias("kind")
-            return F.struct(start, F.lit(rank).alias("rank"), match.end.alias("end"), kind)
+            match_start = match.start.alias("match_start")
+            return F.struct(start, F.lit(rank).alias("rank"), match.end.alias("end"), kind, match_start)
 
         return F.transform(F.filter(_matches(or_empty("text"), rule), is_secret), as_span)
 
@@ -82,7 +86,7 @@ def redact(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> Col
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """The ``value`` and ``end`` of each match. Spark reports no positions, so they are added up from lengths."""
+    """Each match's ``value``, ``start`` and ``end``. Spark reports no positions, so they are added up from lengths."""
 
     def locate(matches: Column) -> Column:
         gaps = F.when(F.size(matches) > 0, F.slice(F.split(text, rule.pattern), 1, F.size(matches))).otherwise(matches)
@@ -90,7 +94,8 @@ def _matches(text: Column, rule: Rule) -> Column:
         return F.zip_with(matches, ends, describe)
 
     def describe(match: Column, end: Column) -> Column:
-        return F.struct(F.regexp_extract(match, rule.pattern, rule.group).alias("value"), end.alias("end"))
+        value = F.regexp_extract(match, rule.pattern, rule.group)
+        return F.struct(value.alias("value"), (end - F.length(match)).alias("start"), end.alias("end"))
 
     return evaluate_once(F.regexp_extract_all(text, F.lit(rule.pattern), 0), locate)
 

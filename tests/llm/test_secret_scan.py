@@ -39,9 +39,9 @@ IDENTIFIERS = [
 ]
 
 
-def rule_spans(text):
+def rule_spans(text, whole_match=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_match else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -103,9 +103,27 @@ def test_the_report_matches_plain_python_and_adds_no_ordinary_word(spark, sample
     texts, rows = stored_texts(sample_folder), queries.secret_scan(spark, sample_folder).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        spans = rule_spans(texts[row.doc_id])
+        spans = rule_spans(texts[row.doc_id], whole_match=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert list(row[1:4]) == [sum(span[0] == rule[0] for span in spans) for rule in PLAIN_RULES]
         for start, end in re.findall(r"random:(\d+):(\d+)", row.spans):
             assert not texts[row.doc_id][int(start) : int(end)].isalpha()
+
+
+def test_the_report_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("password=not-a-real-value", "assign:0:25"),
+        ('é🙂 "API_KEY" : "0a1b2c3d4e5f6071"', "assign:4:32,hex:16:32"),
+        ("Secret=AKIAEXAMPLEEXAMPLE token:twelve-chars", "assign:0:25,access:7:25,assign:26:44"),
+        ("0a1b2c3d4e5f607apikey=twelve-chars", "hex:0:16,assign:15:34"),
+        ("password = eleven-char", ""),
+        ("token=secret: not-a-real-value", ""),
+        (None, ""),
+    ]
+    documents(spark, enumerate(text for text, _ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_scan(spark, str(tmp_path)).collect())
+    for row, (_, listed) in zip(rows, cases, strict=True):
+        assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert [row.n_assign, row.n_access, row.n_hex] == [listed.count(kind) for kind, *_ in PLAIN_RULES]
